@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from normwright.functions.sql import begins_and_ends_within, literal, quoted
 from normwright.functions.text import WHITE_SPACE
 
 _PADDING = f"[{WHITE_SPACE}]*+"
@@ -14,9 +15,14 @@ def to_number(col: Column | str) -> Column:
     """Parse text as a double, or give null.
 
     Only signed ASCII decimals, exponents and infinity count. A plain cast would also take `1d` (a duration),
-    `0x1p3` and `NaN` for numbers.
+    `0x1p3` and `NaN` for numbers. On text that begins and ends in a digit and is not hexadecimal the two agree, so
+    a column given by name skips the pattern there.
     """
-    return F.nullif(F.regexp_extract(col, _NUMBER, 1), F.lit("")).cast("double")
+    if isinstance(col, Column):
+        return F.regexp_extract(col, _NUMBER, 1).try_cast("double")
+    text = f"string({quoted(col)})"
+    plain = f"{begins_and_ends_within(text, '0', '9')} AND ({text} >= '1' OR {text} < '0X')"
+    return F.expr(f"try_cast(if({plain}, {text}, nullif(regexp_extract({text}, {literal(_NUMBER)}), '')) AS double)")
 
 
 def number_text(col: Column | str) -> Column:

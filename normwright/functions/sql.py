@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from normwright.columns import DERIVED_TYPES, MATERIAL
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier; headers such as `BOQ Item No.` contain dots."""
@@ -34,6 +36,16 @@ def is_finite(value: str) -> str:
     return f"(abs({value}) < double('inf'))"
 
 
+def begins_and_ends_within(text: str, low: str, high: str) -> str:
+    """Whether the first and last character of `text` lie in an ASCII range. Bytes are compared, never decoded."""
+    last, beyond = f"substring(binary({text}), -1)", chr(ord(high) + 1)
+    return f"{text} >= '{low}' AND {text} < '{beyond}' AND {last} >= binary('{low}') AND {last} < binary('{beyond}')"
+
+
 def has_type(*types: str, column: str = "rsrc_type") -> str:
-    """Whether a stripped resource type is one of `types`, in any case. Never null."""
-    return f"coalesce({column} RLIKE r'(?i)^(?:{'|'.join(types)})\\z', false)"
+    """Whether a stripped resource type is one of `types`, in any case. Never null.
+
+    The scheduler's own spellings are settled by comparison, which spares most rows the pattern.
+    """
+    usual = " ".join(f"WHEN '{name.title()}' THEN {name in types}" for name in (*DERIVED_TYPES, MATERIAL))
+    return f"CASE {column} {usual} ELSE coalesce({column} RLIKE r'(?i)^(?:{'|'.join(types)})\\z', false) END"

@@ -3,13 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from normwright.functions.sql import begins_and_ends_within, literal, quoted
+
 # Every Unicode white-space character; the last one is the ideographic space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
 
 
 def clean_text(col: Column | str) -> Column:
-    """Strip outer white space, including the tabs, newlines and no-break spaces that `trim` leaves."""
-    return F.btrim(col, F.lit(WHITE_SPACE))
+    """Strip outer white space, including the tabs, newlines and no-break spaces that `trim` leaves.
+
+    Trimming a set of characters costs several times as much as reading the value. A column given by name skips it
+    for text that begins and ends in visible ASCII, as nearly all keys do.
+    """
+    if isinstance(col, Column):
+        return F.btrim(col, F.lit(WHITE_SPACE))
+    text = f"string({quoted(col)})"
+    return F.expr(f"if({begins_and_ends_within(text, '!', 'z')}, {text}, btrim({text}, {literal(WHITE_SPACE)}))")
 
 
 def fold_case(col: Column | str) -> Column:

@@ -4,16 +4,17 @@ Each checks its inputs before it writes, can be run again, and returns what it s
 """
 
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from normwright.operators.checks import require_no_rows
+from normwright.operators.diff import OUTCOMES, Comparison
 from normwright.operators.frames import observe
 from normwright.plans import quality, snapshots, workflows
-from normwright.plans.snapshots import SnapshotDiff
 from normwright.sources.storage import PathLike
-from normwright.sources.tables import read_table, replace_table, require_apart
+from normwright.sources.tables import read_table, replace_table, replacing, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 class StoredDiff(NamedTuple):
     """The three tables of a comparison, and the number of rows in each."""
 
-    tables: SnapshotDiff
+    tables: Comparison
     counts: dict[str, int]
 
 
@@ -80,13 +81,25 @@ def generate_resources(
 
 
 def snapshot_diff(spark: SparkSession, before: PathLike, after: PathLike, output: PathLike) -> StoredDiff:
-    """Compare two exports, and write the tables `removed`, `added` and `common` below `output`."""
-    paths = {outcome: f"{output}/{outcome}" for outcome in SnapshotDiff._fields}
-    require_apart(spark, list(paths.values()), [before, after])
-    stored, counts = [], {}
-    for outcome, rows in snapshots.snapshot_diff(read_table(spark, before), read_table(spark, after))._asdict().items():
-        watched, observation = observe(rows, **{outcome: "count(*)"})
-        stored.append(replace_table(watched, paths[outcome]))
-        counts |= observation.get
-    log.info("compared %s with %s: %s", before, after, counts)
-    return StoredDiff(SnapshotDiff(*stored), counts)
+    """Compare two exports, and replace `output` with a folder of the tables `removed`, `added` and `common`.
+
+    One pass writes all rows, partitioned by outcome. The common pairs, which are most of them, are then already in
+    their final form; only the other two are rewritten with their own side's columns.
+    """
+    require_apart(spark, [output], [before, after])
+    comparison = snapshots.snapshot_diff(read_table(spark, before), read_table(spark, after))
+    watched, counts = observe(comparison.rows, **{name: f"count_if(outcome = '{name}')" for name in OUTCOMES})
+    with replacing(spark, output) as staged:
+        by_outcome = staged / "by_outcome"
+        watched.write.partitionBy("outcome").parquet(by_outcome.path)
+        written = replace(comparison, rows=spark.read.schema(watched.schema).parquet(by_outcome.path))
+        written.removed.write.parquet(f"{staged.path}/removed")
+        written.added.write.parquet(f"{staged.path}/added")
+        if (pairs := by_outcome / "outcome=common").exists():
+            pairs.rename(staged / "common")
+        else:
+            written.common.write.parquet(f"{staged.path}/common")
+        by_outcome.discard()
+    log.info("compared %s with %s: %s", before, after, counts.get)
+    stored = (spark.read.schema(getattr(written, name).schema).parquet(f"{output}/{name}") for name in OUTCOMES)
+    return StoredDiff(comparison.reassembled(*stored), counts.get)

@@ -9,6 +9,7 @@ skips the workbooks whose stamp still matches, and moves outdated ones to the hi
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from normwright import __version__
 from normwright.columns import ASSIGNMENT_COLUMNS, BOQ_HEADERS, NORM_KEY, SNAPSHOT_KEY, STATUS
 from normwright.errors import InputError
 from normwright.functions.sql import literal
-from normwright.operators.frames import extend, union_widening
+from normwright.operators.diff import OUTCOMES, Comparison
+from normwright.operators.frames import extend, summarize, union_widening
 from normwright.operators.joins import join_on
 from normwright.plans import snapshots, workflows
 from normwright.plans.intake import BOQ_FILE, EXPORT_FILE, LATER_EXPORT_FILE, Layout, boq_layout, export_layout, named
 from normwright.plans.sites import SCOPE, Sheet, Sites, diff_sheets, generated_sheet, open_sites, recalculated_sheet, report_sheet
-from normwright.plans.snapshots import SnapshotDiff
 from normwright.sources.files import REPORTS_FOLDER, as_files, read_files, retire_files, split_path, visible_entries
 from normwright.sources.scratch import materialize
 from normwright.sources.storage import Location, PathLike
@@ -48,10 +49,10 @@ class SiteRun(NamedTuple):
 
 
 class SiteDiff(NamedTuple):
-    """A comparison of every site's exports: the run, the rows, and each folder's `row_count` per outcome."""
+    """A comparison of every site's exports: the run, the rows, and each folder's number of rows per outcome."""
 
     run: SiteRun
-    rows: SnapshotDiff
+    comparison: Comparison
     counts: DataFrame
 
 
@@ -115,13 +116,13 @@ def workbook_snapshot_diff(
 ) -> SiteDiff:
     """Write `removed.xlsx`, `added.xlsx` and `common.xlsx` for each site, and their sizes to `_reports/counts`."""
     opened = _open(spark, sites, before=export_layout(before, SNAPSHOT_KEY), after=export_layout(after, SNAPSHOT_KEY))
-    sides = opened.table("before"), opened.table("after")
-    diff = snapshots.snapshot_diff(*sides, [*SCOPE, *SNAPSHOT_KEY])
-    run = _publish(opened, diff_sheets(diff), output)
+    compared = snapshots.snapshot_diff(opened.table("before"), opened.table("after"), [*SCOPE, *SNAPSHOT_KEY])
+    comparison = replace(compared, rows=materialize(compared.rows))
+    run = _publish(opened, diff_sheets(comparison), output)
 
-    outcomes = run.accepted.selectExpr("folder", "explode(array('removed', 'added', 'common')) AS outcome")
-    counts = join_on(outcomes, snapshots.snapshot_counts(*sides, by=SCOPE), ["folder", "outcome"], "left").fillna(0)
-    return SiteDiff(run, diff, _report(counts, output, "counts"))
+    outcomes = union_widening(comparison.rows.select("folder", "outcome"), run.accepted)
+    counts = summarize(outcomes, SCOPE, **{name: f"count_if(outcome = '{name}')" for name in OUTCOMES})
+    return SiteDiff(run, comparison, _report(counts, output, "counts"))
 
 
 def _open(spark: SparkSession, sites: PathLike | DataFrame, **layouts: Layout) -> Sites:

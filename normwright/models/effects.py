@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from normwright.operators.frames import extend, summarize
-from normwright.operators.joins import join_on
+from normwright.operators.joins import join_on, join_salted
+from normwright.operators.skew import HotValues, hot_values
 from normwright.sources.scratch import materialize, materialize_measured
 
 # exp() of anything within this bound is positive and finite.
@@ -38,8 +39,9 @@ def fit_effects(rows: DataFrame, factors: Sequence[Factor]) -> DataFrame:
     """
     rows, overall = materialize_measured(rows, mean="coalesce(avg(label), 0D)")
     rows = extend(rows, fitted=f"{overall['mean']!r}D")
+    hot = hot_values(rows, list({column: None for factor in factors for column in factor.columns}))
     for factor in factors:
-        rows = extend(_attach_effect(rows, factor), fitted="fitted + coalesce(effect, 0D)").drop("effect")
+        rows = extend(_attach_effect(rows, factor, hot), fitted="fitted + coalesce(effect, 0D)").drop("effect")
     return rows
 
 
@@ -48,10 +50,10 @@ def from_log(value: str) -> str:
     return f"exp({_clamp(value, _LARGEST_EXPONENT)})"
 
 
-def _attach_effect(rows: DataFrame, factor: Factor) -> DataFrame:
+def _attach_effect(rows: DataFrame, factor: Factor, hot: HotValues) -> DataFrame:
     column = factor.columns[0]
     if not isinstance(rows.schema[column].dataType, ArrayType):
-        return join_on(rows, _learn(rows, factor), factor.columns, "left")
+        return join_salted(rows, _learn(rows, factor), factor.columns, "left", hot=hot)
     values = rows.selectExpr("row_id", "label", "fitted", f"explode({column}) AS {column}")
     effects = join_on(values, _learn(values, factor), factor.columns)
     strongest = summarize(effects, ["row_id"], effect="if(max(effect) > -min(effect), max(effect), min(effect))")

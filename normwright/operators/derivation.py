@@ -1,19 +1,21 @@
 """The steps from material quantities and norms to labor and equipment units.
 
 All operators take prepared tables (see `operators.cleaning`). `scope` names further key columns, present in every
-input, for data whose activities and items only mean something within a site or folder.
+input, for data whose activities and items only mean something within a site or folder. `hot` holds the hot key
+values of the assignments, if they are already known (see `join_salted`).
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from normwright.columns import MATERIAL, NORM_KEY, QUANTITIES, TO_ITEM, TO_NORM, TO_WORK, UNITS
+from normwright.columns import MATERIAL, NORM_KEY, QUANTITIES, TO_ITEM, TO_NORM, TO_WORK, UNITS, WORK_KEY
 from normwright.functions import derive_units
 from normwright.functions.sql import has_type, no_nan, total
 from normwright.operators.cleaning import filter_type, filter_types
 from normwright.operators.frames import extend, rename_columns, summarize
-from normwright.operators.joins import join_on
+from normwright.operators.joins import join_salted
+from normwright.operators.skew import HotValues, hot_values
 from normwright.operators.updates import update_where
 
 MATERIAL_TOTALS = {quantity: f"{quantity}_mat" for quantity in QUANTITIES}
@@ -35,31 +37,41 @@ def current_norms(norms: DataFrame, scope: Sequence[str] = (), keep: Sequence[st
     return summarize(norms, [*scope, *NORM_KEY], **{name: f"max_by({name}, norm_row_id)" for name in keep})
 
 
-def attach_material_totals(rows: DataFrame, totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def hot_keys(assignments: DataFrame, scope: Sequence[str] = ()) -> HotValues:
+    """The hot activities, items and resources, found once for all the joins of a workflow."""
+    return hot_values(assignments, [*scope, "task_id", "user_field_130", "rsrc_id"])
+
+
+def attach_material_totals(
+    rows: DataFrame, totals: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None
+) -> DataFrame:
     """Add the totals of each row's activity and item as `<quantity>_mat`; null where there is no material."""
-    suffixed = [f"{quantity} AS {name}" for quantity, name in MATERIAL_TOTALS.items()]
-    return join_on(rows, totals.selectExpr(*scope, "task_id", "boq_item", *suffixed), [*scope, *TO_WORK], "left")
+    suffixed = totals.selectExpr(*scope, *WORK_KEY, *(f"{old} AS {new}" for old, new in MATERIAL_TOTALS.items()))
+    return join_salted(rows, suffixed, [*scope, *TO_WORK], "left", hot=hot)
 
 
-def attach_norms(rows: DataFrame, norms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def attach_norms(rows: DataFrame, norms: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None) -> DataFrame:
     """Add every column of each norm row with the row's item and resource; a repeated norm repeats the row.
 
     A norm column whose name the row already has gets the suffix `_boq`.
     """
     taken = {name.lower() for name in rows.columns} - {*scope, *NORM_KEY}
     distinct = rename_columns(norms, {name: f"{name}_boq" for name in norms.columns if name.lower() in taken})
-    return join_on(rows, distinct, [*scope, *TO_NORM], "left")
+    return join_salted(rows, distinct, [*scope, *TO_NORM], "left", hot=hot)
 
 
-def lookup_norm(rows: DataFrame, norms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def lookup_norm(rows: DataFrame, norms: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None) -> DataFrame:
     """Add the `norm` that counts for each row's item and resource, or null. Rows are never repeated."""
-    return join_on(rows, current_norms(norms, scope), [*scope, *TO_NORM], "left")
+    return join_salted(rows, current_norms(norms, scope), [*scope, *TO_NORM], "left", hot=hot)
 
 
-def with_basis(assignments: DataFrame, norms: DataFrame, types: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+def with_basis(
+    assignments: DataFrame, norms: DataFrame, types: Sequence[str], scope: Sequence[str] = (), hot: HotValues | None = None
+) -> DataFrame:
     """The assignments of `types` with what their units derive from: the material totals and the norm."""
+    hot = hot_keys(assignments, scope) if hot is None else hot
     totals = material_totals(assignments, [*scope, "task_id"])
-    return lookup_norm(attach_material_totals(filter_types(assignments, types), totals, scope), norms, scope)
+    return lookup_norm(attach_material_totals(filter_types(assignments, types), totals, scope, hot), norms, scope, hot)
 
 
 def flag_calc_ok(rows: DataFrame) -> DataFrame:
@@ -80,27 +92,27 @@ def rederive(
     if_missing: float | None = None,
     where: Column | None = None,
     scope: Sequence[str] = (),
+    hot: HotValues | None = None,
 ) -> DataFrame:
     """The same table with derived quantities on the rows of `types` that meet `where`.
 
     Rows without material or norm get `if_missing`. Rows of other types bypass the joins and are never shuffled.
     """
-    based, values = with_basis(assignments, norms, types, scope), derived_quantities(if_missing)
+    based, values = with_basis(assignments, norms, types, scope, hot), derived_quantities(if_missing)
     derived = based.withColumns(values) if where is None else update_where(based, where, values)
     return assignments.filter(f"NOT {has_type(*types)}").union(derived.drop("norm", *MATERIAL_TOTALS.values()))
 
 
-def material_demand(
-    assignments: DataFrame, norms: DataFrame, by: Sequence[str] = (), scope: Sequence[str] = ()
-) -> DataFrame:
-    """What the material of each `by` and item demands of each resource in the item's norms, assigned or not.
+def material_demand(assignments: DataFrame, rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What the material of each `by` and item demands of each resource in the item's rates, assigned or not.
 
-    Material is totalled before it meets the norms, so a hot item enters the join with one row per `by`.
+    Material is totalled before it meets the rates, so an item can only be hot if it is totalled by activity.
     """
-    return apply_norms(material_totals(assignments, [*scope, *by]), current_norms(norms, scope), scope)
+    hot = hot_values(material_rows(assignments), ["boq_item"]) if "task_id" in by else {}
+    return apply_norms(material_totals(assignments, by), rates, hot=hot)
 
 
-def apply_norms(totals: DataFrame, rates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def apply_norms(totals: DataFrame, rates: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None) -> DataFrame:
     """Pair material totals with each rate of their item, adding `target_units`, `act_units` and `remain_units`."""
-    units = {name: no_nan(f"{quantity} * norm") for quantity, name in UNITS.items()}
-    return extend(join_on(totals, rates, [*scope, "boq_item"]), **units)
+    paired = join_salted(totals, rates, [*scope, "boq_item"], hot=hot or {}, spread_by=["task_id"])
+    return extend(paired, **{name: no_nan(f"{quantity} * norm") for quantity, name in UNITS.items()})

@@ -1,41 +1,89 @@
 """Compare two tables by key. Values are never compared, and repeated rows stay."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from normwright.operators.frames import rename_columns, summarize
+from normwright.operators.frames import extend, project_columns, rename_columns, summarize, union_widening
 from normwright.operators.joins import drop_matching, join_many_to_many, key_counts
+from normwright.operators.skew import hot_values
 
 # Per outcome: which keys it covers, and how many rows one such key contributes.
-_OUTCOMES = {
+OUTCOMES = {
     "removed": ("right_rows = 0", "left_rows"),
     "added": ("left_rows = 0", "right_rows"),
     "common": ("left_rows > 0 AND right_rows > 0", "left_rows * right_rows"),
 }
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """All `rows` of a comparison, told apart by `outcome`, and what each side's columns are called in them.
+
+    Keys appear once. Other columns that both sides have end in `_before` and `_after`.
+    """
+
+    rows: DataFrame
+    before_names: Mapping[str, str]
+    after_names: Mapping[str, str]
+
+    @property
+    def removed(self) -> DataFrame:
+        """The earlier rows whose key is gone, with their own columns."""
+        return self._one_side("removed", self.before_names)
+
+    @property
+    def added(self) -> DataFrame:
+        """The later rows whose key is new, with their own columns."""
+        return self._one_side("added", self.after_names)
+
+    @property
+    def common(self) -> DataFrame:
+        """Each pair of rows with the same key: m rows before and n after give m * n."""
+        return self.rows.filter("outcome = 'common'").drop("outcome")
+
+    def reassembled(self, removed: DataFrame, added: DataFrame, common: DataFrame) -> "Comparison":
+        """The same comparison on top of its three stored tables."""
+        rows = union_widening(
+            extend(rename_columns(removed, self.before_names), outcome="'removed'"),
+            extend(rename_columns(added, self.after_names), outcome="'added'"),
+            extend(common, outcome="'common'"),
+        )
+        return replace(self, rows=project_columns(rows, self.rows.columns))
+
+    def _one_side(self, outcome: str, names: Mapping[str, str]) -> DataFrame:
+        return project_columns(self.rows.filter(f"outcome = '{outcome}'"), names.values()).toDF(*names)
+
+
+def compare(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Comparison:
+    """All three outcomes from one join, so that each side is shuffled once."""
+    in_after = {name.lower() for name in after.columns} - {key.lower() for key in keys}
+    shared = {name.lower(): name for name in before.columns if name.lower() in in_after}
+    sides, names, order = [], [], list(keys)
+    for side, suffix in ((before, "_before"), (after, "_after")):
+        suffixed = {folded: name + suffix for folded, name in shared.items()}
+        sides.append(rename_columns(side, {**suffixed, **dict(zip(keys, keys))}))
+        names.append(dict(zip(side.columns, sides[-1].columns)))
+        order += [*suffixed.values(), *sides[-1].columns]
+    outcome = "if(in_left AND in_right, 'common', if(in_left, 'removed', 'added'))"
+    rows = extend(join_many_to_many(*sides, keys), outcome=outcome)
+    return Comparison(project_columns(rows, dict.fromkeys(["outcome", *order])), *names)
+
+
 def only_before(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `before` whose key is absent from `after`."""
-    return drop_matching(before, after, keys)
+    """Just the rows of `before` whose key is absent from `after`, of which only the keys are read."""
+    return drop_matching(before, after, keys, hot_values(before, keys))
 
 
 def only_after(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `after` whose key is absent from `before`."""
-    return drop_matching(after, before, keys)
+    """Just the rows of `after` whose key is absent from `before`."""
+    return only_before(after, before, keys)
 
 
 def in_both(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each pair of rows with the same key. Other columns that both sides have end in `_before` and `_after`."""
-    return join_many_to_many(
-        suffix_shared(before, after, keys, "_before"), suffix_shared(after, before, keys, "_after"), keys
-    )
-
-
-def suffix_shared(side: DataFrame, other: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
-    """Append `suffix` to the non-key columns of `side` that `other` also has."""
-    shared = {name.lower() for name in other.columns} - {key.lower() for key in keys}
-    return rename_columns(side, {name: name + suffix for name in side.columns if name.lower() in shared})
+    """Just the pairs of rows with the same key."""
+    return compare(before, after, keys).common
 
 
 def diff_counts(before: DataFrame, after: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +94,7 @@ def diff_counts(before: DataFrame, after: DataFrame, keys: Sequence[str], by: Se
     outcomes = ", ".join(
         f"struct('{outcome}' AS outcome, count_if({covered}) AS key_count,"
         f" coalesce(sum({rows}) FILTER (WHERE {covered}), 0) AS row_count)"
-        for outcome, (covered, rows) in _OUTCOMES.items()
+        for outcome, (covered, rows) in OUTCOMES.items()
     )
     counts = summarize(key_counts(before, after, [*by, *keys]), by, outcomes=f"array({outcomes})")
     return counts.selectExpr(*by, "inline(outcomes)")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from normwright.operators.frames import summarize
-from normwright.operators.joins import join_on
+from normwright.operators.joins import join_on, join_salted
 from normwright.sources.scratch import materialize, materialize_measured
 
 # A path never meets a node twice, so the recursion ends by itself; Spark's limits on levels and rows are lifted.
@@ -58,8 +58,8 @@ def _double(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     jumping = state.filter("jump IS NOT NULL")
     handed_up = summarize(jumping, ["jump"], senders="count(*)", **{f"up_{name}": f"sum({name})" for name in measures})
     onward = state.selectExpr("node", "jump AS next_jump", "lowest AS next_lowest")
-    joined = join_on(join_on(state, handed_up, [("node", "jump")], "left"), onward, [("jump", "node")], "left")
-    return joined.selectExpr(
+    jumped = join_salted(state, onward, [("jump", "node")], "left", spread_by=["node"])
+    return join_on(jumped, handed_up, [("node", "jump")], "left").selectExpr(
         "node",
         "next_jump AS jump",
         "least(lowest, next_lowest) AS lowest",

@@ -1,4 +1,7 @@
-"""Equi-joins in which a missing key matches a missing key, as blank cells do in a spreadsheet lookup."""
+"""Equi-joins in which a missing key matches a missing key, as blank cells do in a spreadsheet lookup.
+
+None of them asks for a broadcast: Spark chooses one only when a side is below its size threshold.
+"""
 
 from collections.abc import Sequence
 
@@ -7,40 +10,71 @@ from pyspark.sql import functions as F
 
 from normwright.functions.sql import quoted
 from normwright.operators.frames import extend, summarize
-from normwright.sources.scratch import materialize_counted, task_count
+from normwright.operators.skew import HotValues, hot_values, task_count
+from normwright.sources.scratch import materialize_counted
 
+# A column that both sides call the same, or a (left, right) pair of names.
 JoinKey = str | tuple[str, str]
 
-PAIRS_PER_TILE = 1_000_000
+ROWS_PER_TILE = 100_000
 
+# With several salts per task, a hot key spreads evenly although salts collide.
+_SALTS_PER_TASK = 8
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[JoinKey], how: str = "inner") -> DataFrame:
-    """Inner, left, semi or anti join on `keys`, each a shared name or a (left, right) pair of names.
 
-    The result has the left key columns only. The strategy is left to Spark, which broadcasts a side only below
-    its size threshold and otherwise splits the partitions of hot keys adaptively.
-    """
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[JoinKey], how: str = "inner") -> DataFrame:
+    """Inner, left, semi or anti join. The result has the left key columns only."""
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
-    pairs = [(key, key) if isinstance(key, str) else key for key in keys]
-    hidden = {theirs: f"_right_{position}" for position, (_, theirs) in enumerate(pairs)}
-    condition = " AND ".join(f"{quoted(ours)} <=> {hidden[theirs]}" for ours, theirs in pairs)
+    hidden = {theirs: f"_right_{position}" for position, (_, theirs) in enumerate(_pairs(keys))}
+    condition = " AND ".join(f"{quoted(ours)} <=> {hidden[theirs]}" for ours, theirs in _pairs(keys))
     return left.join(right.withColumnsRenamed(hidden), F.expr(condition), how).drop(*hidden.values())
 
 
-def keep_matching(rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey]) -> DataFrame:
-    """The `rows` whose key occurs in `other`, however often it does."""
-    return join_on(rows, _distinct_keys(other, keys), keys, "semi")
+def join_salted(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[JoinKey],
+    how: str = "inner",
+    *,
+    hot: HotValues | None = None,
+    spread_by: Sequence[str] = ("row_id",),
+) -> DataFrame:
+    """`join_on` for a large left side in which a few keys may hold much of the table.
+
+    Left rows with a hot key are dealt out by a hash of `spread_by`, and their right rows are copied to every salt.
+    Adaptive execution alone notices such keys late, because it goes by bytes and their rows compress so well.
 
+    The left side is sampled for its hot values unless they are given. If it is itself the result of a join, pass
+    those of the table that it started from.
+    """
+    pairs = _pairs(keys)
+    hot = hot_values(left, [ours for ours, _ in pairs]) if hot is None else hot
+    if not all(hot.get(ours) for ours, _ in pairs):
+        return join_on(left, right, keys, how)
+
+    def is_hot(side: int) -> str:
+        types = dict(left.select(*(ours for ours, _ in pairs)).dtypes)
+        return " AND ".join(
+            f"xxhash64(CAST({pair[side]} AS {types[pair[0]]})) IN ({', '.join(f'{value}L' for value in hot[pair[0]])})"
+            for pair in pairs
+        )
 
-def drop_matching(rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey]) -> DataFrame:
-    """The `rows` whose key does not occur in `other`."""
-    return join_on(rows, _distinct_keys(other, keys), keys, "anti")
+    salts = _SALTS_PER_TASK * task_count(left.sparkSession)
+    spread = ", ".join(name for name in spread_by if name in left.columns) or "*"
+    dealt = extend(left, _salt=f"if({is_hot(0)}, pmod(xxhash64({spread}), {salts}), 0)")
+    copied = extend(right, _salt=f"explode(sequence(0L, if({is_hot(1)}, {salts - 1}, 0)))")
+    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _distinct_keys(right: DataFrame, keys: Sequence[JoinKey]) -> DataFrame:
-    """Spark cannot split a hot key on the right of a semi or anti join, so repeats are removed before it."""
-    return right.select(*(key if isinstance(key, str) else key[1] for key in keys)).distinct()
+def keep_matching(rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues | None = None) -> DataFrame:
+    """The `rows` whose key occurs in `other`, however often it does. Keys of `hot` values are salted."""
+    return join_salted(rows, _distinct_keys(other, keys), keys, "semi", hot=hot or {})
+
+
+def drop_matching(rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues | None = None) -> DataFrame:
+    """The `rows` whose key does not occur in `other`. Keys of `hot` values are salted."""
+    return join_salted(rows, _distinct_keys(other, keys), keys, "anti", hot=hot or {})
 
 
 def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,34 +83,59 @@ def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return summarize(sides, keys, left_rows="count_if(_left)", right_rows="count_if(NOT _left)")
 
 
-def join_many_to_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_tile: int = PAIRS_PER_TILE
-) -> DataFrame:
-    """Inner join for keys that may repeat heavily on both sides.
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Full outer join for keys that may repeat heavily on both sides; `in_left` and `in_right` say what matched.
 
-    Adaptive execution sizes tasks by their input, so it misses a key whose few thousand rows make millions of
-    pairs. Such keys are cut into a grid of tiles of about `pairs_per_tile` pairs, spread over the cluster: a left
-    row takes one band of the grid, a right row one column, and each pair meets in exactly one tile.
+    A key with a few thousand rows a side makes millions of pairs, which no sample or size reveals, and adaptive
+    execution cannot split an outer join at all. So keys are counted exactly, and a heavy one is cut into a grid of
+    tiles that yield about `ROWS_PER_TILE` rows each. A left row goes to one band of the grid and a right row to one
+    column, so that each pair meets in exactly one tile.
     """
-    hot = key_counts(left, right, keys).filter(f"double(left_rows) * right_rows > {pairs_per_tile}")
-    grids, hot_keys = materialize_counted(
-        hot.selectExpr(
-            *keys,
-            f"ceil(left_rows / greatest(sqrt({pairs_per_tile}), {pairs_per_tile} / right_rows)) AS _bands",
-            f"ceil(right_rows / greatest(sqrt({pairs_per_tile}), {pairs_per_tile} / left_rows)) AS _columns",
-        )
+    grids, any_heavy = materialize_counted(_heavy_grids(left, right, keys))
+    key_fields = [f"{name}: {kind}" for name, kind in left.select(*keys).dtypes]
+
+    def tiled(side: DataFrame, own: str, other: str, paired: str) -> DataFrame:
+        """Fold the keys into `_tile`. The column `paired` says that a row has partners, if only in other tiles."""
+        columns, places = list(map(quoted, side.columns)), ["_band", "_column"] if any_heavy else []
+        if any_heavy:
+            dealt = f"pmod(xxhash64({', '.join(columns)}), coalesce({own}s, 1))"
+            copied = f"explode(sequence(0L, coalesce({other}s, 1) - 1))"
+            side = extend(join_on(side, grids, keys, "left"), **{own: dealt, other: copied})
+        # Both sides need the very same type, or the join would cast and then shuffle again.
+        tile_type = ", ".join([*key_fields, *(f"{place}: bigint" for place in places)])
+        tile = f"CAST(struct({', '.join([*keys, *places])}) AS struct<{tile_type}>)"
+        known = "_paired <=> true" if any_heavy else "false"
+        placed = side.selectExpr(*columns, f"xxhash64({tile}) AS _hash", f"{tile} AS _tile", f"{known} AS {paired}")
+        # An explicit count keeps Spark from merging the tiles again because their input is small.
+        return (placed.repartition(task_count(side.sparkSession), "_hash", "_tile") if any_heavy else placed).drop(*keys)
+
+    ours, theirs = tiled(left, "_band", "_column", "_left"), tiled(right, "_column", "_band", "_right")
+    joined = ours.join(theirs, ["_hash", "_tile"], "full")
+    marked = extend(joined, in_left="_left IS NOT NULL", in_right="_right IS NOT NULL")
+    kept = marked.filter("in_left AND in_right OR NOT coalesce(_left, _right)")
+    return kept.selectExpr(*(f"_tile.{key}" for key in keys), "* EXCEPT (_hash, _tile, _left, _right)")
+
+
+def _heavy_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that yield more than a tile of rows, with the `_bands` and `_columns` to cut them into."""
+
+    def cuts(own: str, other: str) -> str:
+        return f"greatest(1, ceil({own} / greatest(sqrt({ROWS_PER_TILE}), {ROWS_PER_TILE} / greatest({other}, 1))))"
+
+    yielded = "double(greatest(left_rows, 1)) * greatest(right_rows, 1)"
+    heavy = key_counts(left, right, keys).filter(f"{yielded} > {ROWS_PER_TILE}")
+    return heavy.selectExpr(
+        *keys,
+        f"{cuts('left_rows', 'right_rows')} AS _bands",
+        f"{cuts('right_rows', 'left_rows')} AS _columns",
+        "least(left_rows, right_rows) > 0 AS _paired",
     )
-    if not hot_keys:
-        return join_on(left, right, keys)
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = extend(
-            join_on(side, grids, keys),
-            **{own: f"pmod(xxhash64({', '.join(map(quoted, side.columns))}), {own}s)"},
-        ).withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
-        tile = f"struct({', '.join(keys)}, _band, _column) AS _tile"
-        return placed.selectExpr(*map(quoted, side.columns), tile).repartition(task_count(side.sparkSession), "_tile")
-
-    hot_pairs = tiled(left, "_band", "_column").join(tiled(right, "_column", "_band").drop(*keys), "_tile")
-    other_pairs = join_on(join_on(left, grids, keys, "anti"), join_on(right, grids, keys, "anti"), keys)
-    return other_pairs.unionByName(hot_pairs.drop("_tile"))
+
+
+def _pairs(keys: Sequence[JoinKey]) -> list[tuple[str, str]]:
+    return [(key, key) if isinstance(key, str) else key for key in keys]
+
+
+def _distinct_keys(right: DataFrame, keys: Sequence[JoinKey]) -> DataFrame:
+    """Spark cannot split a hot key on the right of a semi or anti join, so repeats are removed before it."""
+    return right.select(*(theirs for _, theirs in _pairs(keys))).distinct()

@@ -18,6 +18,7 @@ from normwright.sources.scratch import materialize
 
 ROWS_PER_WINDOW = 100_000
 
+_OFFSETS = pa.schema({"_slice": pa.int32(), "_lowest": pa.int64(), "_start": pa.int64()})
 _THROUGH_THIS_ROW = "ROWS UNBOUNDED PRECEDING"
 _BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -83,7 +84,9 @@ def scan_groups(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], /,
 
 def scan_sliced(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], /, **columns: Running) -> DataFrame:
     """Like `scan_groups`, for groups that are known to be too large for one task."""
-    sliced, slice_keys = _slice(df, [*keys, *order_by]), [*keys, "_slice"]
+    # Range bounds are sampled, so the slices are written down before any use.
+    sliced = materialize(extend(df.repartitionByRange(*keys, *order_by), _slice="spark_partition_id()"))
+    slice_keys = [*keys, "_slice"]
     carried = {f"_carried_{name}": running for name, running in columns.items()}
     order, along_slices = ", ".join(order_by), _window(keys, ["_slice"])
 
@@ -102,19 +105,22 @@ def scan_sliced(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], /,
 
 
 def with_row_id(
-    df: DataFrame, order_by: Sequence[str], name: str = "row_id", *, first: int = 1, span: str = "1"
+    df: DataFrame, order_by: Sequence[str], name: str = "row_id", *, first: int = 1, span: str | None = None
 ) -> DataFrame:
     """Number all rows from `first` without gaps, in the order of the `order_by` columns.
 
     A row that stands for several, such as a file for its lines, takes up as many numbers as its `span` column says.
     """
-    sliced = _slice(df, order_by)
-    sizes = dict(sorted(summarize(sliced, ["_slice"], _rows=f"sum({span})").collect()))
-    starts = list(accumulate(sizes.values(), initial=first))[:-1]
-    offsets = pa.table({"_slice": pa.array(list(sizes), pa.int32()), "_start": pa.array(starts, pa.int64())})
-    number = f"_start + sum({span}) OVER ({_window(['_slice'], order_by)} {_THROUGH_THIS_ROW}) - {span}"
+    # Range bounds are sampled, so slices and places are written down before any use.
+    in_order = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    sliced = materialize(extend(in_order, _slice="spark_partition_id()", _place="monotonically_increasing_id()"))
+    slices = sorted(summarize(sliced, ["_slice"], _rows=f"sum({span or 1})", _lowest="min(_place)").collect())
+    starts = accumulate((row._rows for row in slices), initial=first)
+    offsets = pa.Table.from_pylist([{**row.asDict(), "_start": start} for row, start in zip(slices, starts)], _OFFSETS)
+
+    earlier = f"sum({span}) OVER ({_window(['_slice'], ['_place'])}) - {span}" if span else "_place - _lowest"
     placed = sliced.join(F.broadcast(df.sparkSession.createDataFrame(offsets)), "_slice")
-    return extend(placed, **{name: number}).drop("_slice", "_start")
+    return extend(placed, **{name: f"_start + ({earlier})"}).drop("_place", *_OFFSETS.names)
 
 
 def with_unused_row_ids(new: DataFrame, existing: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -161,11 +167,6 @@ def as_of_join(
     return matched.select("*", "_in_force.*").drop("_in_force")
 
 
-def _slice(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Label runs of consecutive rows. Range bounds are sampled, so the labels are written down before any use."""
-    return materialize(df.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id()))
-
-
 def _scan(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     window = _window(keys, order_by)
     return extend(df, **{name: running.within.format(window=window) for name, running in columns.items()})

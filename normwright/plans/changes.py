@@ -12,7 +12,7 @@ from normwright.functions import clean_text
 from normwright.functions.sql import no_nan, total
 from normwright.operators.checks import require_inputs
 from normwright.operators.cleaning import prepare_assignments, prepare_norms
-from normwright.operators.derivation import derived_quantities, with_basis
+from normwright.operators.derivation import derived_quantities, hot_keys, with_basis
 from normwright.operators.frames import extend, summarize, union_widening
 from normwright.operators.joins import join_on, keep_matching
 from normwright.operators.updates import latest, update_by_key, update_where
@@ -79,7 +79,7 @@ def incremental_recalculation(assignments: DataFrame, changes: DataFrame, norms:
     edited_ids, arriving = winners.select("row_id"), winners.filter("NOT deleted").select(rows.columns)
 
     touched = join_on(rows, edited_ids, ["row_id"], "semi").union(arriving)
-    staying = join_on(keep_matching(rows, touched, work), edited_ids, ["row_id"], "anti")
+    staying = join_on(keep_matching(rows, touched, work, hot_keys(rows)), edited_ids, ["row_id"], "anti")
     based = with_basis(materialize(staying.union(arriving)), prepare_norms(norms, zero_fill=True), DERIVED_TYPES)
     return based.withColumns(derived_quantities(0.0)).select("row_id", *work, "rsrc_id", *QUANTITIES)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from normwright.columns import DERIVED_TYPES, TO_RESOURCE, TOLERANCE, UNITS
 from normwright.functions.sql import has_type, no_nan, total
 from normwright.operators.cleaning import clean_columns, filter_types, prepare_assignments, prepare_norms
-from normwright.operators.derivation import apply_norms, current_norms, material_demand, material_totals
+from normwright.operators.derivation import current_norms, material_demand
 from normwright.operators.frames import extend, fill_zero, summarize, union_widening
 from normwright.operators.hierarchy import leaf_weights, subtree_totals
 from normwright.operators.joins import drop_matching, join_on
@@ -76,7 +76,7 @@ def boq_tree_rollup(items: DataFrame, assignments: DataFrame, norms: DataFrame)
     An item that is billed twice counts on its first line only.
     """
     rates = current_norms(prepare_norms(norms, zero_fill=True), keep=["norm", "resource_type"])
-    demand = apply_norms(material_totals(prepare_assignments(assignments), by=()), rates)
+    demand = material_demand(prepare_assignments(assignments), rates)
     by_type = {f"{name}_units": total("target_units", has_type(name, column="resource_type")) for name in DERIVED_TYPES}
     placed = join_on(first_bill_lines(items, []), summarize(demand, ["boq_item"], **by_type), ["boq_item"])
 
@@ -105,4 +105,4 @@ def explode_crew_demand(assignments: DataFrame, norms: DataFrame, crew_members:
 
 
 def _demand(assignments: DataFrame, norms: DataFrame, by: Sequence[str]) -> DataFrame:
-    return material_demand(prepare_assignments(assignments), prepare_norms(norms, zero_fill=True), by)
+    return material_demand(prepare_assignments(assignments), current_norms(prepare_norms(norms, zero_fill=True)), by)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from normwright.columns import DERIVED_TYPES, KEY_TEXT, LABOR, MATERIAL, NONLABOR, NORM_KEY, QUANTITIES, SNAPSHOT_KEY, STATUS, TO_ITEM, TO_NORM, TO_WORK, UNITS, WORK_KEY
+from normwright.columns import DERIVED_TYPES, KEY_TEXT, LABOR, MATERIAL, NONLABOR, NORM_KEY, QUANTITIES, SNAPSHOT_KEY, STATUS, TO_ITEM, TO_NORM, UNITS, WORK_KEY
 from normwright.functions.sql import has_type, no_nan, total
-from normwright.operators.cleaning import prepare_assignments, prepare_norms, split_by_norm_type
-from normwright.operators.derivation import apply_norms, current_norms, material_totals
+from normwright.operators.cleaning import filter_type, prepare_assignments, prepare_norms, split_by_norm_type
+from normwright.operators.derivation import apply_norms, current_norms, material_rows, material_totals
 from normwright.operators.frames import extend, summarize, union_widening
 from normwright.operators.generation import first_status, inherit_status
-from normwright.operators.joins import drop_matching, join_on
+from normwright.operators.joins import drop_matching, join_on, join_salted
+from normwright.operators.skew import hot_values
 from normwright.operators.updates import latest
 from normwright.plans.workflows import require_workflow_columns
 
@@ -30,8 +31,9 @@ def missing_resources(assignments: DataFrame, norms: DataFrame) -> DataFrame:
 
 def unassigned_demand(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """`missing_resources` for prepared assignments and a table of one typed rate per item and resource."""
-    totals = inherit_status(material_totals(rows, proj_id="min_by(proj_id, row_id)"), first_status(rows))
-    needed = apply_norms(totals, rates).selectExpr(
+    hot = hot_values(material_rows(rows), ["boq_item"])
+    totals = inherit_status(material_totals(rows, proj_id="min_by(proj_id, row_id)"), first_status(rows), hot=hot)
+    needed = apply_norms(totals, rates, hot=hot).selectExpr(
         "task_id",
         "boq_item AS user_field_130",
         "resource_id AS rsrc_id",
@@ -81,22 +83,21 @@ def generation_diff(assignments: DataFrame, norms: DataFrame) -> DataFrame:
     The outcome is computed from counts, so it costs no more when generation would make billions of copies.
     """
     rows = prepare_assignments(assignments)
-    work, rates = _work(rows), _counted_rates(prepare_norms(norms))
-    generated = join_on(work, rates, ["boq_item"]).selectExpr(
+    hot = hot_values(rows.withColumnRenamed(*TO_ITEM), ["boq_item"])
+    needed = join_salted(_work(rows), _counted_rates(prepare_norms(norms)), ["boq_item"], hot=hot, spread_by=["task_id"])
+    equipment = filter_type(rows, NONLABOR).withColumnsRenamed(dict(TO_NORM))
+    key = ["task_id", *NORM_KEY]
+    derived = join_on(needed, summarize(equipment, key, old_rows="count(*)"), key, "left").selectExpr(
         "task_id",
         "resource_id AS rsrc_id",
         "source_rows * norm_rows AS new_rows",
-        "source_rows * norm_rows * (material * norm) AS after",
+        "(source_rows * norm_rows + coalesce(old_rows, 0)) * (material * norm) AS after",
     )
-    based = join_on(join_on(rows.select(*KEY_TEXT, "target_qty"), work, TO_WORK, "left"), rates, TO_NORM, "left")
-    existing = based.selectExpr(
-        *SNAPSHOT_KEY,
-        "0L AS new_rows",
-        "target_qty AS before",
-        f"if({has_type(NONLABOR)}, material * norm, target_qty) AS after",
+    existing = rows.selectExpr(
+        *SNAPSHOT_KEY, "0L AS new_rows", "target_qty AS before", f"if({has_type(NONLABOR)}, NULL, target_qty) AS after"
     )
     compared = summarize(
-        union_widening(existing, generated),
+        union_widening(existing, derived),
         SNAPSHOT_KEY,
         rows_before="count_if(new_rows = 0)",
         new_rows="sum(new_rows)",

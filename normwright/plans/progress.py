@@ -5,23 +5,29 @@ from pyspark.sql import DataFrame
 from normwright.columns import NORM_KEY, TOLERANCE, WORK_KEY
 from normwright.functions.sql import no_nan
 from normwright.operators.frames import extend, summarize
-from normwright.operators.joins import join_on
+from normwright.operators.joins import join_salted
 from normwright.operators.ordering import as_of_join, running_sum, scan_groups
+from normwright.operators.skew import hot_values
 from normwright.plans.norms import REVISION_ORDER
 
 DAY_KEY = ("proj_id", "work_day", "resource_id")
 
 
+def join_by_item(reports: DataFrame, per_item: DataFrame, how: str = "inner") -> DataFrame:
+    """Join reports to something known about their item. Standard items are reported on by every site."""
+    return join_salted(reports, per_item, ["boq_item"], how, spread_by=["report_id"])
+
+
 def rejected_reports(reports: DataFrame, rates: DataFrame) -> DataFrame:
     """The reports that earn nothing, with the `reason`: `unparseable_qty`, or else `no_norm` for their item."""
     normed = extend(rates.select("boq_item").distinct(), normed="true")
     reason = "CASE WHEN qty IS NULL THEN 'unparseable_qty' WHEN normed IS NULL THEN 'no_norm' END"
-    return extend(join_on(reports, normed, ["boq_item"], "left"), reason=reason).drop("normed").dropna(subset="reason")
+    return extend(join_by_item(reports, normed, "left"), reason=reason).drop("normed").dropna(subset="reason")
 
 
 def daily_earned_units(reports: DataFrame, rates: DataFrame) -> DataFrame:
     """Per project, day of work and resource: the reports, those that came over a day late, and the units earned."""
-    earning = join_on(reports.filter("qty IS NOT NULL"), rates, ["boq_item"])
+    earning = join_by_item(reports.filter("qty IS NOT NULL"), rates)
     return summarize(
         extend(earning, work_day="date(worked_at)"),
         DAY_KEY,
@@ -49,7 +55,7 @@ def material_overruns(reports: DataFrame, remaining: DataFrame) -> DataFrame:
     running = scan_groups(reports.select(*WORK_KEY, *order, "qty"), WORK_KEY, order, so_far=running_sum("qty"))
     over = f"{no_nan('so_far - remaining_qty')} > {TOLERANCE}"
     alerts = summarize(
-        join_on(running, remaining, WORK_KEY),
+        join_salted(running, remaining, WORK_KEY, hot=hot_values(reports, WORK_KEY), spread_by=["report_id"]),
         [*WORK_KEY, "remaining_qty"],
         alert=f"min(struct(worked_at, report_id, so_far AS qty_at_alert)) FILTER (WHERE {over})",
         reported_qty=no_nan("sum(qty)"),

@@ -8,10 +8,10 @@ from normwright.functions import fold_case, to_number
 from normwright.functions.sql import has_type, no_nan, total
 from normwright.operators.checks import require_columns
 from normwright.operators.cleaning import clean_columns, filter_type, filter_types, prepare_assignments, prepare_norms, split_by_norm_type
-from normwright.operators.derivation import current_norms, material_rows
+from normwright.operators.derivation import current_norms, hot_keys, material_rows
 from normwright.operators.frames import extend, rename_columns, summarize, union_widening
 from normwright.operators.generation import first_status, inherit_status
-from normwright.operators.joins import drop_matching, join_on, keep_matching
+from normwright.operators.joins import drop_matching, join_on, join_salted, keep_matching
 from normwright.operators.updates import latest
 from normwright.sources.scratch import materialize
 
@@ -57,9 +57,10 @@ def underivable_assignments(assignments: DataFrame, norms: DataFrame) -> DataFra
     rows = prepare_assignments(assignments)
     supplied = extend(filter_type(rows, MATERIAL).select("task_id", "user_field_130").distinct(), supplied="true")
     states = extend(current_norms(prepare_norms(norms)), norm_state="nvl2(norm, 'ok', 'unparseable')")
-    with_material = join_on(filter_types(rows, DERIVED_TYPES), supplied, ["task_id", "user_field_130"], "left")
+    derived, hot = filter_types(rows, DERIVED_TYPES), hot_keys(rows)
+    with_material = join_salted(derived, supplied, ["task_id", "user_field_130"], "left", hot=hot)
     return (
-        join_on(with_material, states, TO_NORM, "left")
+        join_salted(with_material, states, TO_NORM, "left", hot=hot)
         .filter("supplied IS NULL OR norm IS NULL")
         .selectExpr(
             "row_id",
@@ -89,7 +90,7 @@ def resource_type_conflicts(assignments: DataFrame, norms: DataFrame) -> DataFra
     valid, _ = split_by_norm_type(prepare_norms(norms))
     billed = current_norms(valid, keep=["resource_type", "norm_row_id"])
     return (
-        join_on(prepare_assignments(assignments), billed, TO_NORM)
+        join_salted(prepare_assignments(assignments), billed, TO_NORM)
         .filter("NOT coalesce(rsrc_type ILIKE resource_type, false)")
         .selectExpr(
             "row_id",
@@ -175,7 +176,7 @@ def suggest_missing_items(assignments: DataFrame, norms: DataFrame) -> DataFrame
     offers = keep_matching(needs, asking, ["task_id", ("resource_id", "rsrc_id")])
     candidates = summarize(offers, ["task_id", "resource_id"], candidates="sort_array(collect_list(boq_item))")
     return extend(
-        join_on(open_rows, candidates, ["task_id", TO_RESOURCE], "left"),
+        join_salted(open_rows, candidates, ["task_id", TO_RESOURCE], "left"),
         candidates="coalesce(candidates, array())",
         suggested_item="if(size(candidates) = 1, candidates[0], NULL)",
     )

@@ -16,10 +16,10 @@ from normwright.columns import BOQ_HEADERS, COSTS, KEY_TEXT, NORM_KEY, QUANTITIE
 from normwright.functions.cells import flag_cell, number_cell, text_cell
 from normwright.functions.sql import literal, text_array
 from normwright.operators.derivation import MATERIAL_TOTALS
+from normwright.operators.diff import Comparison
 from normwright.operators.frames import extend, summarize
 from normwright.operators.joins import join_on
 from normwright.plans.intake import Layout, named
-from normwright.plans.snapshots import SnapshotDiff
 from normwright.sources.files import split_path
 from normwright.sources.scratch import materialize
 from normwright.sources.workbooks import Sheets, decode_workbooks
@@ -134,7 +134,7 @@ def report_sheet(name: str, rows: DataFrame) -> Sheet:
     return Sheet(name, rows, per_folder, cells, ["int(calc_ok IS NOT NULL)", "row_id", "norm_row_id"])
 
 
-def diff_sheets(diff: SnapshotDiff) -> list[Sheet]:
+def diff_sheets(diff: Comparison) -> list[Sheet]:
     """Removed and added rows under their own side's headers, and common pairs with shared headers suffixed."""
     shared = f"array_except(array_intersect(before.headers, after.headers), {text_array(SNAPSHOT_KEY)})"
     paired = {

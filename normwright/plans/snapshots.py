@@ -1,51 +1,29 @@
 """Compare two exports of the same schedules."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from normwright.columns import DERIVED_TYPES, QUANTITIES, SNAPSHOT_KEY, STATUS, TOLERANCE, WORK_KEY
 from normwright.functions.sql import no_nan, total
-from normwright.operators import diff
 from normwright.operators.checks import require_inputs
 from normwright.operators.cleaning import clean_columns, filter_types, prepare_assignments, prepare_norms
 from normwright.operators.derivation import current_norms, material_rows
-from normwright.operators.frames import extend, project_columns, summarize, union_widening
+from normwright.operators.diff import Comparison, compare, diff_counts
+from normwright.operators.frames import extend, summarize, union_widening
 from normwright.operators.joins import join_on
 
 
-class SnapshotDiff(NamedTuple):
-    """The rows only in the earlier export, the rows only in the later one, and the pairs of rows in both."""
-
-    removed: DataFrame
-    added: DataFrame
-    common: DataFrame
-
-    def combined(self, keys: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
-        """All three in one table, told apart by `outcome`. Each side lists the shared columns first, in one order."""
-        removed = diff.suffix_shared(self.removed, self.added, keys, "_before")
-        added = diff.suffix_shared(self.added, self.removed, keys, "_after")
-        shared = [name for name in self.removed.columns if name not in removed.columns]
-        before = [*(f"{name}_before" for name in shared), *removed.columns]
-        after = [*(f"{name}_after" for name in shared), *added.columns]
-        stacked = union_widening(
-            extend(removed, outcome="'removed'"), extend(added, outcome="'added'"), extend(self.common, outcome="'common'")
-        )
-        return project_columns(stacked, {name.lower(): name for name in ["outcome", *keys, *before, *after]}.values())
-
-
-def snapshot_diff(before: DataFrame, after: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY) -> SnapshotDiff:
-    """Compare by stripped key, with case. A key with m rows before and n after gives m * n common pairs."""
-    before, after = _with_clean_keys(before, after, keys)
-    return SnapshotDiff(*(compare(before, after, keys) for compare in (diff.only_before, diff.only_after, diff.in_both)))
+def snapshot_diff(before: DataFrame, after: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY) -> Comparison:
+    """The removed, added and common assignments. Keys are stripped and compared with case; nothing else is touched."""
+    return compare(*_with_clean_keys(before, after, keys), keys)
 
 
 def snapshot_counts(
     before: DataFrame, after: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per `by`, the keys and rows that each outcome of `snapshot_diff` would have, without building them."""
-    return diff.diff_counts(*_with_clean_keys(before, after, keys), keys, by)
+    return diff_counts(*_with_clean_keys(before, after, keys), keys, by)
 
 
 def both_exports(before: DataFrame, after: DataFrame, columns: Sequence[str], *, zero_fill: bool = False) -> DataFrame:

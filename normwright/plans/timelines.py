@@ -11,7 +11,7 @@ from normwright.functions.sql import no_nan, total
 from normwright.operators.cleaning import prepare_assignments, prepare_norms, prepare_reports
 from normwright.operators.derivation import current_norms, material_rows, material_totals
 from normwright.operators.frames import extend, summarize
-from normwright.operators.joins import join_on
+from normwright.operators.joins import join_on, join_salted
 from normwright.plans.demand import PROJECT_RESOURCE
 
 _DAYS_PER_BLOCK = 16
@@ -39,7 +39,7 @@ def resource_overload_periods(assignments: DataFrame, norms: DataFrame, catalog:
     """The runs of consecutive days on which a project's budgeted demand exceeds a resource's daily limit."""
     limits = catalog.selectExpr("rsrc_id AS resource_id", "max_units_per_day").dropna()
     material = _dated_material(assignments).filter("days > 0")
-    demand = join_on(material, join_on(_rates(norms), limits, ["resource_id"]), ["boq_item"])
+    demand = join_salted(material, join_on(_rates(norms), limits, ["resource_id"]), ["boq_item"])
     daily = _sum_by_day(demand, [*PROJECT_RESOURCE, "max_units_per_day"], no_nan("target_qty * norm / days"))
 
     overloaded = daily.filter(f"{no_nan('units - max_units_per_day')} > {TOLERANCE}")
@@ -62,10 +62,11 @@ def weekly_progress_curve(reports: DataFrame, assignments: DataFrame, norms: Dat
     rates = summarize(_rates(norms), ["boq_item"], rate=total("norm"))
     columns = ["report_id", "proj_id", "boq_item", "qty", "trunc(date(worked_at), 'week') AS reported_week"]
     once_each = prepare_reports(reports.selectExpr(*columns).distinct())
+    per_item = summarize(once_each, ["proj_id", "reported_week", "boq_item"], reports="count(*)", qty="sum(qty)")
     weekly = summarize(
-        join_on(once_each, rates, ["boq_item"], "left"),
+        join_on(per_item, rates, ["boq_item"], "left"),
         ["proj_id", "reported_week"],
-        reports="count(*)",
+        reports="sum(reports)",
         earned_units=total("qty * rate"),
     )
     remaining = join_on(material_totals(prepare_assignments(assignments), by=["proj_id"]), rates, ["boq_item"])

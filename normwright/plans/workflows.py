@@ -18,12 +18,14 @@ from normwright.operators.derivation import (
     current_norms,
     derived_quantities,
     flag_calc_ok,
+    hot_keys,
     material_totals,
     rederive,
 )
 from normwright.operators.frames import append_rows, extend, summarize, union_widening
 from normwright.operators.generation import build_assignments, expand_by_boq, first_status, inherit_status
 from normwright.operators.joins import join_on
+from normwright.operators.skew import use_all_cores
 from normwright.sources.scratch import materialize
 
 
@@ -44,9 +46,9 @@ def equipment_report(assignments: DataFrame, norms: DataFrame, scope: Sequence[s
     """
     require_workflow_columns(assignments, norms, scope, scope)
     rows = prepare_assignments(assignments)
-    totals = material_totals(rows, [*scope, "task_id"])
-    with_totals = attach_material_totals(filter_type(rows, NONLABOR), totals, scope)
-    equipment = attach_norms(with_totals, prepare_norms(norms), scope)
+    totals, hot = material_totals(rows, [*scope, "task_id"]), hot_keys(rows, scope)
+    with_totals = attach_material_totals(filter_type(rows, NONLABOR), totals, scope, hot)
+    equipment = attach_norms(with_totals, prepare_norms(norms), scope, hot)
     calculated = equipment.withColumns({f"calc_{name}": units for name, units in derived_quantities().items()})
     return union_widening(filter_type(rows, MATERIAL), flag_calc_ok(calculated))
 
@@ -57,9 +59,9 @@ def ambiguous_norms(
     """Per `schedule`, the repeated norm keys that its equipment uses, with their `norm_rows` and `equipment_rows`."""
     require_workflow_columns(assignments, norms, [schedule, *scope], scope)
     repeated = summarize(prepare_norms(norms), [*scope, *NORM_KEY], norm_rows="count(*)").filter("norm_rows > 1")
-    equipment = filter_type(prepare_assignments(assignments), NONLABOR)
-    blocked = join_on(equipment, repeated, [*scope, *TO_NORM]).withColumnsRenamed(dict(TO_NORM))
-    return summarize(blocked, [schedule, *NORM_KEY], norm_rows="max(norm_rows)", equipment_rows="count(*)")
+    equipment = filter_type(prepare_assignments(assignments), NONLABOR).withColumnsRenamed(dict(TO_NORM))
+    used = summarize(equipment, dict.fromkeys([schedule, *scope, *NORM_KEY]), equipment_rows="count(*)")
+    return join_on(used, repeated, [*scope, *NORM_KEY])
 
 
 def recalculate_equipment(
@@ -92,8 +94,7 @@ def generate_equipment(assignments: DataFrame, norms: DataFrame, scope: Sequence
     """
     require_workflow_columns(assignments, norms, ["row_id", *scope], ["row_id", *scope])
     rows, rates = prepare_assignments(assignments), extend(prepare_norms(norms), resource_type="'Nonlabor'")
-    sources = extend(_sources(rows, scope), status="''")
-    return _generate(rows, rates, sources, [NONLABOR], None, scope)
+    return _generate(rows, rates, [NONLABOR], scope, statuses=None, if_missing=None)
 
 
 def rejected_norms(norms: DataFrame) -> DataFrame:
@@ -113,27 +114,25 @@ def generate_resources(
     rates, rejected = split_by_norm_type(prepare_norms(norms, zero_fill=True))
     if strict:
         validate_domain(rejected.select(*NORM_KEY, "resource_type"), "resource_type", ["Labor", "Nonlabor"])
-    sources = inherit_status(_sources(rows, scope), first_status(rows, scope), scope)
-    return _generate(rows, rates, sources, DERIVED_TYPES, 0.0, scope)
-
-
-def _sources(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return rows.select(*scope, "row_id", "task_id", "user_field_130")
+    return _generate(rows, rates, DERIVED_TYPES, scope, statuses=first_status(rows, scope), if_missing=0.0)
 
 
 def _generate(
     rows: DataFrame,
     norms: DataFrame,
-    sources: DataFrame,
     types: Sequence[str],
-    if_missing: float | None,
     scope: Sequence[str],
+    statuses: DataFrame | None,
+    if_missing: float | None,
 ) -> DataFrame:
     """Totals join the narrow source rows and rates the norm rows first, so the multiplied rows are never shuffled."""
-    norm_key = [*scope, *NORM_KEY]
+    hot, norm_key = hot_keys(rows, scope), [*scope, *NORM_KEY]
+    sources = rows.select(*scope, "row_id", "task_id", "user_field_130")
+    sources = extend(sources, status="''") if statuses is None else inherit_status(sources, statuses, scope, hot)
+    sources = attach_material_totals(sources, material_totals(rows, [*scope, "task_id"]), scope, hot)
     rated = join_on(norms.select(*norm_key, "norm_row_id", "resource_type"), current_norms(norms, scope), norm_key)
-    with_totals = attach_material_totals(sources, material_totals(rows, [*scope, "task_id"]), scope)
-    expanded = expand_by_boq(with_totals, rated, scope)
-    new = build_assignments(expanded, F.col("resource_type"), F.col("status"), derived_quantities(if_missing), scope)
-    existing = rederive(rows, norms, types, if_missing=if_missing, scope=scope)
+
+    expanded = expand_by_boq(use_all_cores(sources, "row_id"), rated, scope, hot)
+    new = build_assignments(expanded, F.expr("resource_type"), F.expr("status"), derived_quantities(if_missing), scope)
+    existing = rederive(rows, norms, types, if_missing=if_missing, scope=scope, hot=hot)
     return append_rows(extend(existing, norm_row_id="bigint(NULL)"), new)

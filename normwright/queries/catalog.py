@@ -44,8 +44,13 @@ def equivalent_sql(name: str) -> str:
 
     It is written for clarity instead of scale, and serves as the query's specification in the tests.
     """
-    shared, own = ((_SQL_FOLDER / f"{stem}.sql").read_text(encoding="utf-8") for stem in ("cleaned_tables", name))
-    statement = f"{shared}SELECT * FROM (\n{own})"
+    return over_cleaned_tables((_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def over_cleaned_tables(select: str) -> str:
+    """Complete a statement that uses the shorthands and the tables of `cleaned_tables.sql`."""
+    statement = (_SQL_FOLDER / "cleaned_tables.sql").read_text(encoding="utf-8") + f"SELECT * FROM (\n{select})"
     for shorthand, expansion in _SHORTHANDS.items():
-        statement = re.sub(rf"\b{shorthand}\(([\w.]+)\)", expansion.replace("\\", r"\\").replace("@", r"\1"), statement)
+        template = expansion.replace("\\", r"\\").replace("@", r"\1")
+        statement = re.sub(rf"\b{shorthand}\(([\w.]+)\)", template, statement)
     return statement

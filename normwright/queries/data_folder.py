@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from normwright.sources.files import copy_files
 from normwright.sources.scratch import scratch_path
 
 
@@ -28,5 +29,5 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 def working_copy(spark: SparkSession, data_dir: str, name: str) -> str:
     """Copy a table to the shared folder, where a job may change it, and return the path of the copy."""
     copy = f"{scratch_path(spark, 'copy')}/{name}"
-    table(spark, data_dir, name).write.parquet(copy)
+    copy_files(spark, path(data_dir, name), copy)
     return copy

@@ -39,4 +39,4 @@ def generate_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The removed, added and common assignments of the two exports, told apart by `outcome`."""
     stored = schedules.snapshot_diff(spark, *paths(data_dir, "assignments", "assignments_revised"), scratch_path(spark))
-    return stored.tables.combined()
+    return stored.tables.rows

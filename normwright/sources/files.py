@@ -6,6 +6,7 @@ is not used because it silently skips empty files, which must be reported, and k
 
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from normwright.errors import InputError
 from normwright.operators.frames import extend
-from normwright.sources.scratch import task_count
+from normwright.operators.skew import task_count
 from normwright.sources.storage import Location, PathLike
 from normwright.sources.tables import run_label
 
@@ -57,9 +58,12 @@ class TaskFolder:
             yield stream
         system.move(location, self._prepare(path)[1])
 
-    def read(self, path: str) -> bytes:
+    def open(self, path: str) -> BinaryIO:
         system, location = self.locate(path)
-        with system.open_input_file(location) as stream:
+        return system.open_input_file(location)
+
+    def read(self, path: str) -> bytes:
+        with self.open(path) as stream:
             return stream.read()
 
     def back_up(self, path: str) -> None:
@@ -99,18 +103,9 @@ def read_files(spark: SparkSession, root: PathLike, wanted: str = "true") -> Dat
     Only files that meet the SQL condition `wanted` on `path`, `folder` or `name` are read; the others are listed
     with null content.
     """
-    location = Location(spark, root)
-    if not location.exists():
-        raise InputError(f"{root} does not exist")
-    if location.is_folder():
-        folder, entries = TaskFolder(location), visible_entries(location)
-    else:
-        folder, entries = TaskFolder(location.parent), [location.name]
-
-    starts = spark.createDataFrame(pa.table({"path": pa.array(entries, pa.string())}))
-    listed = starts.mapInArrow(partial(_walk, folder), "path string, modified_at timestamp_ntz")
+    folder, listed = _list_files(spark, root)
     marked = split_path(listed).selectExpr("path", "modified_at", f"{wanted} AS wanted")
-    return marked.repartition(task_count(spark), "path").mapInArrow(partial(_fetch, folder), FILE_SCHEMA)
+    return marked.mapInArrow(partial(_fetch, folder), FILE_SCHEMA)
 
 
 def as_files(spark: SparkSession, source: PathLike | DataFrame, wanted: str = "true") -> DataFrame:
@@ -124,6 +119,12 @@ def write_files(files: DataFrame, root: PathLike) -> int:
     return change_files(spread, root, _unpack)
 
 
+def copy_files(spark: SparkSession, source: PathLike, root: PathLike) -> int:
+    """Copy the file `source`, or the files below that folder, into `root` byte for byte, and return their number."""
+    folder, listed = _list_files(spark, source)
+    return change_files(listed, root, partial(_copy, folder))
+
+
 def retire_files(paths: DataFrame, root: PathLike) -> int:
     """Move outdated files to the hidden folder `.<run>.old` below `root`, and return how many there were."""
     return change_files(paths.select("path"), root, _retire)
@@ -147,6 +148,20 @@ def change_files(
         staging.discard()
 
 
+def _list_files(spark: SparkSession, root: PathLike) -> tuple[TaskFolder, DataFrame]:
+    """The folder that paths are relative to, and the `path` and `modified_at` of the files, spread evenly."""
+    location = Location(spark, root)
+    if not location.exists():
+        raise InputError(f"{root} does not exist")
+    if location.is_folder():
+        folder, entries = TaskFolder(location), visible_entries(location)
+    else:
+        folder, entries = TaskFolder(location.parent), [location.name]
+    starts = spark.createDataFrame(pa.table({"path": pa.array(entries, pa.string())}))
+    listed = starts.mapInArrow(partial(_walk, folder), "path string, modified_at timestamp_ntz")
+    return folder, listed.repartition(task_count(spark), "path")
+
+
 def _walk(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, base = folder.locate("")
     for batch in batches:
@@ -178,6 +193,14 @@ def _unpack(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[s
             yield file["path"]
 
 
+def _copy(source: TaskFolder, folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            with source.open(path) as original, folder.create(path) as copy:
+                shutil.copyfileobj(original, copy)
+            yield path
+
+
 def _retire(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     for batch in batches:
         for path in batch["path"].to_pylist():

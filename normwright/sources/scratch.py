@@ -71,8 +71,3 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialize `df` and count its rows in the same pass."""
     table, counts = materialize_measured(df, written="count(*)")
     return table, counts["written"]
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks should share work whose cost Spark cannot tell from the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -25,8 +25,9 @@ from normwright.operators.checks import require_no_rows
 from normwright.operators.frames import extend, project_columns, summarize, union_widening
 from normwright.operators.joins import join_on
 from normwright.operators.ordering import running_sum, scan_sliced, with_row_id
+from normwright.operators.skew import task_count
 from normwright.sources.files import TaskFolder, as_files, change_files, read_files, split_path
-from normwright.sources.scratch import materialize, materialize_counted, task_count
+from normwright.sources.scratch import materialize, materialize_counted
 from normwright.sources.storage import PathLike
 from normwright.sources.tables import replacing
 from normwright.sources.xlsx import DAMAGE, MAX_COLUMNS, MAX_ROWS, cell_text, read_rows, write_rows
@@ -97,7 +98,7 @@ def parse_cells(rows: DataFrame, schema: StructType) -> DataFrame:
     parsed = {}
     for field in schema:
         if isinstance(field.dataType, DoubleType):
-            parsed[field.name] = to_number(quoted(field.name))
+            parsed[field.name] = to_number(field.name)
         elif not isinstance(field.dataType, StringType):
             parsed[field.name] = F.col(quoted(field.name)).try_cast(field.dataType)
     return rows.withColumns(parsed)
@@ -152,14 +153,15 @@ def write_workbooks(
     columns = list(columns or df.columns)
     folders = (f"concat_ws('=', {literal(key)}, url_encode(string({quoted(key)})))" for key in partition_by)
     book = f"concat_ws('/', {', '.join([*folders, literal(name)])}) AS book"
-    order = {f"order_{position}": quoted(key) for position, key in enumerate(order_by)}
-    cells = ", ".join(typed_cell(quoted(column), df.schema[column].dataType) for column in columns)
+    aliases = {column: f"column_{position}" for position, column in enumerate(dict.fromkeys([*order_by, *columns]))}
+    rows = df.selectExpr(book, *(f"{quoted(column)} AS {alias}" for column, alias in aliases.items()))
+    cells = f"array({', '.join(typed_cell(aliases[column], df.schema[column].dataType) for column in columns)})"
 
-    rows = df.selectExpr(book, *(f"{key} AS {alias}" for alias, key in order.items()), f"array({cells}) AS cells")
     groups = project_columns(df, partition_by).distinct() if partition_by else df.sparkSession.range(1)
     books = groups.selectExpr(book, f"{text_array(columns)} AS headers", "'' AS stamp")
+    order = [aliases[column] for column in order_by]
     with replacing(df.sparkSession, path) as staged:
-        return write_sheets(rows, books, staged.path, list(order), rows_per_workbook=rows_per_workbook)
+        return write_sheets(rows, books, staged.path, order, cells=cells, rows_per_workbook=rows_per_workbook)
 
 
 def write_sheets(
@@ -168,27 +170,27 @@ def write_sheets(
     root: PathLike,
     order_by: Sequence[str],
     *,
+    cells: str = "cells",
     finished: DataFrame | None = None,
     back_up: bool = False,
     rows_per_workbook: int = ROWS_PER_WORKBOOK,
 ) -> int:
     """Write `<root>/<book>.xlsx` for each row of `books`, even without data, and return the number of files.
 
-    `books` has `book`, `headers` and a `stamp` to end the file with; `rows` has `book`, `cells` and the `order_by`
-    columns. Rows beyond the sheet limit continue in `<book>_000002.xlsx` and so on, each written by its own task.
-    Paths listed in `finished` are skipped. With `back_up`, each file is archived before it is overwritten.
+    `books` has `book`, `headers` and a `stamp` to end the file with; `rows` has `book`, the `order_by` columns and
+    whatever the SQL `cells` builds a row's cells from. Rows beyond the sheet limit continue in `<book>_000002.xlsx`
+    and so on, each written by its own task. Paths listed in `finished` are skipped. With `back_up`, each file is
+    archived before it is overwritten.
     """
     rows, books = _split_into_parts(rows, books, order_by, rows_per_workbook)
     path = "concat(book, if(part = 1, '', format_string('_%06d', part)), '.xlsx') AS path"
-    header_cells = f"transform(headers, header -> {text_cell('header')}) AS cells"
-    lines = union_widening(
-        books.selectExpr(path, "false AS is_data", header_cells, "stamp"),
-        rows.selectExpr(path, "true AS is_data", "cells", *order_by),
-    )
+    lines = union_widening(books.selectExpr(path, "headers", "stamp"), rows.selectExpr(path, "* EXCEPT (book, part)"))
     if finished is not None:
         lines = join_on(lines, finished, ["path"], "anti")
-    ordered = lines.repartition(task_count(rows.sparkSession), "path").sortWithinPartitions("path", "is_data", *order_by)
-    return change_files(ordered.select("path", "stamp", "cells"), root, partial(_encode, back_up))
+    by_file = lines.repartition(task_count(rows.sparkSession), "path")
+    ordered = by_file.sortWithinPartitions("path", F.isnull("headers"), *order_by)
+    line_cells = f"if(headers IS NULL, {cells}, transform(headers, header -> {text_cell('header')})) AS cells"
+    return change_files(ordered.selectExpr("path", "stamp", line_cells), root, partial(_encode, back_up))
 
 
 def is_part_of(*names: str) -> str:

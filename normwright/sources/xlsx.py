@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from io import BytesIO
 from itertools import chain, islice
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
 
 import numpy as np
@@ -36,7 +36,7 @@ _DAYS_FROM_1900_TO_1904 = 1462
 _BUILT_IN_DATE_FORMATS = frozenset(map(str, [*range(14, 23), *range(45, 48)]))
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED = re.compile("_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
-_NOT_XML = "[\\x00-\\x08\\x0b\\x0c\\x0e-\\x1f￾￿]"
+_NOT_XML = "[\\x00-\\x08\\x0b\\x0c\\x0e-\\x1f\ufffe\uffff]"
 
 _OPEN_XML = "http://schemas.openxmlformats.org"
 _SPREADSHEET = f'xmlns="{_OPEN_XML}/spreadsheetml/2006/main"'
@@ -62,7 +62,8 @@ _FIXED_PARTS = {
     '<cellStyleXfs><xf/></cellStyleXfs><cellXfs><xf/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs></styleSheet>',
 }
 _MARKUP = {
-    "s": ('" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"),
+    "s": ('" t="inlineStr"><is><t>', "</t></is></c>"),
+    "padded": ('" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"),
     "n": ('"><v>', "</v></c>"),
     "b": ('" t="b"><v>', "</v></c>"),
     "d": ('" s="1"><v>', "</v></c>"),
@@ -80,11 +81,11 @@ def read_rows(content: bytes) -> Iterator[list[str | None]]:
         ns, parts = book.tag.removesuffix("workbook"), dict(relations.values())
         tabs = [relations[link] for tab in book.iter(f"{ns}sheet") for key, link in tab.items() if key.endswith("}id")]
         sheet_part = [part for kind, part in tabs if kind == "worksheet"][0]
-        strings = [_text(item, ns) for item in _elements(package, parts.get("sharedStrings"), f"{ns}si")]
+        strings = [_text(item, ns) for item in _children(package, parts.get("sharedStrings"), f"{ns}sst")]
         dates = _date_styles(fromstring(package.read(parts["styles"])), book, ns) if "styles" in parts else {}
 
         number, emitted, positions = 0, 0, {}
-        for row in _elements(package, sheet_part, f"{ns}row"):
+        for row in _children(package, sheet_part, f"*/{ns}sheetData"):
             number = int(row.get("r", number + 1))
             if cells := _cells(row, ns, strings, dates, positions, NULL_MARKERS if number > 1 else ("",)):
                 if not emitted < number <= MAX_ROWS:
@@ -114,21 +115,25 @@ def _relations(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(package: ZipFile, part: str | None, tag: str) -> Iterator[Element]:
-    if part:
-        with package.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+def _children(package: ZipFile, part: str | None, path: str) -> Iterator[Element]:
+    """The children of the element at `path`, each dropped once it is handed out. Much faster than `iterparse`."""
+    if not part:
+        return
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    with package.open(part) as stream:
+        while chunk := stream.read(1 << 14):
+            parser.feed(chunk)
+            for parent in document.iterfind(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _text(item: Element, ns: str) -> str:
     """A plain or rich string, without its phonetic guides."""
-    return _unescape(item.findtext(f"{ns}t") or "".join(run.findtext(f"{ns}t", "") for run in item.iter(f"{ns}r")))
-
-
-def _unescape(text: str) -> str:
+    text = item.findtext(ns + "t") or "".join(run.findtext(ns + "t", "") for run in item.iter(ns + "r"))
     return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
@@ -206,10 +211,11 @@ def _rows_xml(rows: pa.ListArray, first_number: int) -> pa.Buffer:
     numbers = pa.array(np.arange(first_number, first_number + len(rows))).cast(pa.string())
     row_of = np.repeat(np.arange(len(rows)), widths)
     letters = pa.array(map(_letters, range(widths.max())), pa.string()).take(np.arange(len(cells)) - offsets[row_of])
-    kinds = pc.index_in(pc.utf8_slice_codeunits(cells, 0, 1), pa.array(list(_MARKUP)))
-    opening, closing = (pa.array(markup).take(kinds) for markup in zip(*_MARKUP.values()))
-    values = _escape(pc.binary_replace_slice(cells, 0, 1, ""))
-    cells_xml = pc.binary_join_element_wise('<c r="', letters, numbers.take(row_of), opening, values, closing, "")
+    values = pc.binary_replace_slice(cells, 0, 1, "")
+    kinds = pc.if_else(pc.equal(pc.ascii_trim_whitespace(values), values), pc.utf8_slice_codeunits(cells, 0, 1), "padded")
+    markup_of = pc.index_in(kinds, pa.array(list(_MARKUP)))
+    start, end = (pa.array(markup).take(markup_of) for markup in zip(*_MARKUP.values()))
+    cells_xml = pc.binary_join_element_wise('<c r="', letters, numbers.take(row_of), start, _escape(values), end, "")
     bodies = pc.binary_join(pa.ListArray.from_arrays(offsets, cells_xml.fill_null("")), "")
     rows_xml = pc.binary_join_element_wise('<row r="', numbers, '">', bodies, "</row>", "")
     return pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows_xml), "")[0].as_buffer()

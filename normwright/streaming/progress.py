@@ -10,7 +10,7 @@ from normwright.operators.cleaning import prepare_assignments, prepare_norms, pr
 from normwright.operators.derivation import material_totals
 from normwright.operators.frames import extend, summarize, union_widening
 from normwright.operators.joins import join_on, keep_matching
-from normwright.plans.progress import DAY_KEY, daily_earned_units, material_overruns, rejected_reports, value_at_norm_in_force
+from normwright.plans.progress import DAY_KEY, daily_earned_units, join_by_item, material_overruns, rejected_reports, value_at_norm_in_force
 from normwright.sources.storage import PathLike
 from normwright.sources.tables import read_table
 from normwright.streaming.job import REPORT_FEED, REVISION_FEED, StreamJob
@@ -92,7 +92,7 @@ class ProgressAtNormInForce(StreamJob):
         """Pair the reports among `records` with each resource for which one of `versions` had begun by then."""
         reports = records.filter("report_id IS NOT NULL").select("report_id", "boq_item", "worked_at", "qty")
         begun = summarize(versions, NORM_KEY, since="if(bool_or(effective_at IS NULL), NULL, min(effective_at))")
-        return join_on(reports, begun, ["boq_item"]).filter("since IS NULL OR since <= worked_at").drop("since")
+        return join_by_item(reports, begun).filter("since IS NULL OR since <= worked_at").drop("since")
 
 
 @dataclass

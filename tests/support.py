@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from normwright.queries.catalog import equivalent_sql
+from normwright.queries.catalog import equivalent_sql, over_cleaned_tables
 
 
 def data_folder(scale: str) -> str:
@@ -50,16 +50,25 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
     """Compare a result with the SQL statement of the query `name`, and return the number of rows."""
-    with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
-        expected = pa.table(connection.sql(equivalent_sql(name)))
+    expected = _run_sql(data_dir, equivalent_sql(name))
     assert sorted(result.columns) == sorted(expected.column_names)
     exact_first = sorted(result.columns, key=lambda column: pa.types.is_floating(expected[column].type))
     assert_same_rows(tuples(result, *exact_first), tuples(expected, *exact_first))
     return expected.num_rows
 
 
+def query_cleaned_tables(data_dir: str, select: str) -> list[tuple]:
+    """The sorted rows of a DuckDB statement over the cleaned tables that the queries' SQL uses."""
+    return tuples(_run_sql(data_dir, over_cleaned_tables(select)))
+
+
+def _run_sql(data_dir: str, statement: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        return pa.table(connection.sql(statement))
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
