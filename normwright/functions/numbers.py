@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from normwright.functions.sql import begins_and_ends_within, literal, quoted
+from normwright.functions.sql import begins_and_ends_within, compiled_apart, literal, quoted
 from normwright.functions.text import WHITE_SPACE
 
 _PADDING = f"[{WHITE_SPACE}]*+"
@@ -22,7 +22,8 @@ def to_number(col: Column | str) -> Column:
         return F.regexp_extract(col, _NUMBER, 1).try_cast("double")
     text = f"string({quoted(col)})"
     plain = f"{begins_and_ends_within(text, '0', '9')} AND ({text} >= '1' OR {text} < '0X')"
-    return F.expr(f"try_cast(if({plain}, {text}, nullif(regexp_extract({text}, {literal(_NUMBER)}), '')) AS double)")
+    checked = f"CASE WHEN {plain} THEN {text} WHEN {text} != '' THEN regexp_extract({text}, {literal(_NUMBER)}) END"
+    return F.expr(compiled_apart(f"try_cast({checked} AS double)"))
 
 
 def number_text(col: Column | str) -> Column:

@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable
 
-from normwright.columns import DERIVED_TYPES, MATERIAL
-
 
 def quoted(name: str) -> str:
     """A column name as an identifier; headers such as `BOQ Item No.` contain dots."""
@@ -42,10 +40,17 @@ def begins_and_ends_within(text: str, low: str, high: str) -> str:
     return f"{text} >= '{low}' AND {text} < '{beyond}' AND {last} >= binary('{low}') AND {last} < binary('{beyond}')"
 
 
+def compiled_apart(value: str) -> str:
+    """`value`, named twice so that Spark computes it once, in a generated method of its own.
+
+    Seven cleaned columns inlined into one method take the JVM many seconds to compile, in every stage anew.
+    """
+    return f"least({value}, {value})"
+
+
 def has_type(*types: str, column: str = "rsrc_type") -> str:
     """Whether a stripped resource type is one of `types`, in any case. Never null.
 
-    The scheduler's own spellings are settled by comparison, which spares most rows the pattern.
+    The column is named once: Spark repeats its cleaning at each mention, and long generated code is not compiled.
     """
-    usual = " ".join(f"WHEN '{name.title()}' THEN {name in types}" for name in (*DERIVED_TYPES, MATERIAL))
-    return f"CASE {column} {usual} ELSE coalesce({column} RLIKE r'(?i)^(?:{'|'.join(types)})\\z', false) END"
+    return f"coalesce({column} RLIKE r'(?i)^(?:{'|'.join(types)})\\z', false)"

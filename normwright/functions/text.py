@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from normwright.functions.sql import begins_and_ends_within, literal, quoted
+from normwright.functions.sql import begins_and_ends_within, compiled_apart, literal, quoted
 
 # Every Unicode white-space character; the last one is the ideographic space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
@@ -18,7 +18,8 @@ def clean_text(col: Column | str) -> Column:
     if isinstance(col, Column):
         return F.btrim(col, F.lit(WHITE_SPACE))
     text = f"string({quoted(col)})"
-    return F.expr(f"if({begins_and_ends_within(text, '!', 'z')}, {text}, btrim({text}, {literal(WHITE_SPACE)}))")
+    already_clean = begins_and_ends_within(text, "!", "z")
+    return F.expr(compiled_apart(f"if({already_clean}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"))
 
 
 def fold_case(col: Column | str) -> Column:

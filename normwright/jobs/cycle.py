@@ -17,7 +17,6 @@ from normwright.operators.ordering import with_unused_row_ids
 from normwright.plans.changes import CHANGE_COLUMNS, merge_changes, surviving_rows
 from normwright.plans.generation import NEW_ROW_ORDER, unassigned_demand
 from normwright.plans.norms import REVISION_COLUMNS, TYPED_NORM_COLUMNS, rejected_norm_sources, revise_norms
-from normwright.sources.scratch import materialize
 from normwright.sources.storage import Location, PathLike
 from normwright.sources.tables import read_table, replacing, require_apart, table_exists
 
@@ -45,7 +44,12 @@ class Stages:
 
 
 def update_cycle(
-    spark: SparkSession, assignments: PathLike, changes: PathLike, norms: PathLike, revisions: PathLike, output: PathLike
+    spark: SparkSession,
+    assignments: PathLike,
+    changes: PathLike,
+    norms: PathLike,
+    revisions: PathLike,
+    output: PathLike,
 ) -> DataFrame:
     """Merge edits, revise norms, add missing resources, recalculate, and compare the result with the original.
 

@@ -67,7 +67,12 @@ def generate_equipment(spark: SparkSession, assignments: PathLike, norms: PathLi
 
 
 def generate_resources(
-    spark: SparkSession, assignments: PathLike, norms: PathLike, output: PathLike, rejected: PathLike, strict: bool = False
+    spark: SparkSession,
+    assignments: PathLike,
+    norms: PathLike,
+    output: PathLike,
+    rejected: PathLike,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the assignments, with labor and equipment rows created from the norms, as a new table.
 

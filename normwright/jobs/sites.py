@@ -23,7 +23,16 @@ from normwright.operators.frames import extend, summarize, union_widening
 from normwright.operators.joins import join_on
 from normwright.plans import snapshots, workflows
 from normwright.plans.intake import BOQ_FILE, EXPORT_FILE, LATER_EXPORT_FILE, Layout, boq_layout, export_layout, named
-from normwright.plans.sites import SCOPE, Sheet, Sites, diff_sheets, generated_sheet, open_sites, recalculated_sheet, report_sheet
+from normwright.plans.sites import (
+    SCOPE,
+    Sheet,
+    Sites,
+    diff_sheets,
+    generated_sheet,
+    open_sites,
+    recalculated_sheet,
+    report_sheet,
+)
 from normwright.sources.files import REPORTS_FOLDER, as_files, read_files, retire_files, split_path, visible_entries
 from normwright.sources.scratch import materialize
 from normwright.sources.storage import Location, PathLike
@@ -101,7 +110,8 @@ def workbook_generate_resources(
     with_status = export_layout(export, [*ASSIGNMENT_COLUMNS, STATUS])
     opened = _open(spark, sites, export=with_status, boq=boq_layout(boq, list(BOQ_HEADERS)))
     rejected = workflows.rejected_norms(opened.table("boq"))
-    invalid = _report(rejected.selectExpr("folder", "row_id AS sheet_row", *NORM_KEY, "resource_type"), output, "invalid_norms")
+    listing = rejected.selectExpr("folder", "row_id AS sheet_row", *NORM_KEY, "resource_type")
+    invalid = _report(listing, output, "invalid_norms")
     checked = opened.refuse(invalid, f"{boq}: resource types other than labor and nonlabor")
     generated = workflows.generate_resources(checked.table("export"), checked.table("boq"), SCOPE)
     return _publish(checked, [generated_sheet(RESOURCE_IMPORT, generated)], output)
@@ -156,7 +166,9 @@ def _publish(sites: Sites, sheets: Sequence[Sheet], output: PathLike, in_place:
     return SiteRun(sites.accepted().select("folder"), refused, written)
 
 
-def _settle_earlier_output(folders: DataFrame, names: Sequence[str], output: PathLike, retire: bool) -> DataFrame | None:
+def _settle_earlier_output(
+    folders: DataFrame, names: Sequence[str], output: PathLike, retire: bool
+) -> DataFrame | None:
     """The paths that already carry their folder's stamp. With `retire`, the folders' other output is moved away."""
     spark = folders.sparkSession
     if not visible_entries(Location(spark, output)):

@@ -89,9 +89,10 @@ def read_snapshots(spark: SparkSession, history: PathLike, names: Sequence[str]
     """The snapshots `names`, or all, with the columns of any of them in the order in which they first occur."""
     if names is None:
         entries = Location(spark, history).names()
-        names = [unquote(entry.removeprefix(_SNAPSHOT_PREFIX)) for entry in entries if entry.startswith(_SNAPSHOT_PREFIX)]
+        names = [unquote(entry.partition("=")[2]) for entry in entries if entry.startswith(_SNAPSHOT_PREFIX)]
     snapshots = {name: read_table(spark, _snapshot_path(history, name)) for name in names}
-    return union_widening(*(rows.selectExpr(f"{literal(name)} AS snapshot_name", "*") for name, rows in snapshots.items()))
+    labelled = (rows.selectExpr(f"{literal(name)} AS snapshot_name", "*") for name, rows in snapshots.items())
+    return union_widening(*labelled)
 
 
 def _snapshot_path(history: PathLike, name: str) -> str:

@@ -16,6 +16,9 @@ _REMEMBERED_STEPS = 10
 _PROJECT_FACTOR = (
     "try_divide(sum(spent) OVER (PARTITION BY proj_id), sum(earned * resource_factor) OVER (PARTITION BY proj_id))"
 )
+# How far a resource's fitted units then miss its spent units; NaN if the factors have overflowed.
+_LOG_MISS = """if(count(spent) = 0, 0D,
+    coalesce(ln(try_divide(sum(spent), sum(earned * project_factor * resource_factor))), double('nan')))"""
 
 
 def balance_productivity(
@@ -61,8 +64,7 @@ def _fit_resource_factors(cells: DataFrame, tolerance: float, max_steps: int) ->
     for step in range(max_steps):
         miss = f"miss_{step}"
         scaled = _with_factors(cells, factors)
-        ratio = "try_divide(sum(spent), sum(earned * project_factor * resource_factor))"
-        misses = summarize(scaled, ["resource_id"], **{miss: f"if(count(spent) = 0, 0D, coalesce(ln({ratio}), double('nan')))"})
+        misses = summarize(scaled, ["resource_id"], **{miss: _LOG_MISS})
         candidate, seen = materialize_measured(
             extend(join_on(misses, factors, ["resource_id"]), **{f"aim_{step}": f"guess + {miss}"}),
             worst=f"coalesce(max(abs({miss})), 0D)",

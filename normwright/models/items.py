@@ -45,7 +45,8 @@ def recommend_item_resources(items: DataFrame, norms: DataFrame, count: int = 5)
     best_rules = first_per_group(rules, ["trait"], ["together DESC", "resource_id"], count, "rank")
 
     applying = join_on(traits.filter("split != 'train'"), best_rules, ["trait"])
-    scores = summarize(applying, ["boq_item", "split", "resource_id"], score=f"max(together / (support + {_RULE_PRIOR}))")
+    confidence = f"together / (support + {_RULE_PRIOR})"
+    scores = summarize(applying, ["boq_item", "split", "resource_id"], score=f"max({confidence})")
     suggestions = first_per_group(scores, ["boq_item"], ["score DESC", "resource_id"], count, "place")
     return suggestions.select("boq_item", "place", "split", "resource_id")
 
@@ -65,9 +66,10 @@ def cluster_items_by_resource_mix(norms: DataFrame, clusters: int = 20, seed: in
 
     `distance` is the exact Euclidean distance, over all resources, from an item's mix to its group's mean mix.
     """
-    rates = current_norms(prepare_norms(norms).dropna(subset=list(NORM_KEY))).filter(f"norm > 0 AND {is_finite('norm')}")
+    rates = current_norms(prepare_norms(norms)).dropna().filter(f"norm > 0 AND {is_finite('norm')}")
     sums = summarize(rates, ["boq_item"], summed="sum(norm)")
-    mixes, entries = materialize_counted(join_on(rates, sums, ["boq_item"]).selectExpr(*NORM_KEY, "norm / summed AS share"))
+    shares = join_on(rates, sums, ["boq_item"]).selectExpr(*NORM_KEY, "norm / summed AS share")
+    mixes, entries = materialize_counted(shares)
     if not entries:
         return mixes.selectExpr("boq_item", "0L AS resources", "0 AS cluster_id", "0D AS distance")
 

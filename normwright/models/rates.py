@@ -93,4 +93,5 @@ def predict_final_units(assignments: DataFrame, norms: DataFrame) -> DataFrame:
         label=f"if(split = 'train' AND {is_finite(overrun)}, {overrun}, NULL)",
     )
     predicted = f"{from_log('ln(derived_units) + fitted')} AS predicted_units"
-    return fit_effects(labelled, _OVERRUN_FACTORS).selectExpr("row_id", "derived_units", "actual_units", "split", predicted)
+    fitted = fit_effects(labelled, _OVERRUN_FACTORS)
+    return fitted.selectExpr("row_id", "derived_units", "actual_units", "split", predicted)

@@ -50,7 +50,9 @@ def attach_material_totals(
     return join_salted(rows, suffixed, [*scope, *TO_WORK], "left", hot=hot)
 
 
-def attach_norms(rows: DataFrame, norms: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None) -> DataFrame:
+def attach_norms(
+    rows: DataFrame, norms: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None
+) -> DataFrame:
     """Add every column of each norm row with the row's item and resource; a repeated norm repeats the row.
 
     A norm column whose name the row already has gets the suffix `_boq`.
@@ -60,13 +62,19 @@ def attach_norms(rows: DataFrame, norms: DataFrame, scope: Sequence[str] = (), h
     return join_salted(rows, distinct, [*scope, *TO_NORM], "left", hot=hot)
 
 
-def lookup_norm(rows: DataFrame, norms: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None) -> DataFrame:
+def lookup_norm(
+    rows: DataFrame, norms: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None
+) -> DataFrame:
     """Add the `norm` that counts for each row's item and resource, or null. Rows are never repeated."""
     return join_salted(rows, current_norms(norms, scope), [*scope, *TO_NORM], "left", hot=hot)
 
 
 def with_basis(
-    assignments: DataFrame, norms: DataFrame, types: Sequence[str], scope: Sequence[str] = (), hot: HotValues | None = None
+    assignments: DataFrame,
+    norms: DataFrame,
+    types: Sequence[str],
+    scope: Sequence[str] = (),
+    hot: HotValues | None = None,
 ) -> DataFrame:
     """The assignments of `types` with what their units derive from: the material totals and the norm."""
     hot = hot_keys(assignments, scope) if hot is None else hot
@@ -112,7 +120,9 @@ def material_demand(assignments: DataFrame, rates: DataFrame, by: Sequence[str]
     return apply_norms(material_totals(assignments, by), rates, hot=hot)
 
 
-def apply_norms(totals: DataFrame, rates: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None) -> DataFrame:
+def apply_norms(
+    totals: DataFrame, rates: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None
+) -> DataFrame:
     """Pair material totals with each rate of their item, adding `target_units`, `act_units` and `remain_units`."""
     paired = join_salted(totals, rates, [*scope, "boq_item"], hot=hot or {}, spread_by=["task_id"])
     return extend(paired, **{name: no_nan(f"{quantity} * norm") for quantity, name in UNITS.items()})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from normwright.functions.sql import quoted
 from normwright.operators.frames import extend, summarize
-from normwright.operators.skew import HotValues, hot_values, task_count
+from normwright.operators.skew import HotValues, hot_values, is_small_for_cluster, task_count
 from normwright.sources.scratch import materialize_counted
 
 # A column that both sides call the same, or a (left, right) pair of names.
@@ -39,6 +39,7 @@ def join_salted(
     *,
     hot: HotValues | None = None,
     spread_by: Sequence[str] = ("row_id",),
+    fans_out: bool = False,
 ) -> DataFrame:
     """`join_on` for a large left side in which a few keys may hold much of the table.
 
@@ -46,12 +47,14 @@ def join_salted(
     Adaptive execution alone notices such keys late, because it goes by bytes and their rows compress so well.
 
     The left side is sampled for its hot values unless they are given. If it is itself the result of a join, pass
-    those of the table that it started from.
+    those of the table that it started from. `fans_out` says that the join multiplies rows, so that even a small
+    input is worth all cores.
     """
     pairs = _pairs(keys)
     hot = hot_values(left, [ours for ours, _ in pairs]) if hot is None else hot
+    join = _join_on_all_cores if fans_out and is_small_for_cluster(left) else join_on
     if not all(hot.get(ours) for ours, _ in pairs):
-        return join_on(left, right, keys, how)
+        return join(left, right, keys, how)
 
     def is_hot(side: int) -> str:
         types = dict(left.select(*(ours for ours, _ in pairs)).dtypes)
@@ -64,15 +67,19 @@ def join_salted(
     spread = ", ".join(name for name in spread_by if name in left.columns) or "*"
     dealt = extend(left, _salt=f"if({is_hot(0)}, pmod(xxhash64({spread}), {salts}), 0)")
     copied = extend(right, _salt=f"explode(sequence(0L, if({is_hot(1)}, {salts - 1}, 0)))")
-    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+    return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_matching(rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues | None = None) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues | None = None
+) -> DataFrame:
     """The `rows` whose key occurs in `other`, however often it does. Keys of `hot` values are salted."""
     return join_salted(rows, _distinct_keys(other, keys), keys, "semi", hot=hot or {})
 
 
-def drop_matching(rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues | None = None) -> DataFrame:
+def drop_matching(
+    rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues | None = None
+) -> DataFrame:
     """The `rows` whose key does not occur in `other`. Keys of `hot` values are salted."""
     return join_salted(rows, _distinct_keys(other, keys), keys, "anti", hot=hot or {})
 
@@ -92,7 +99,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     column, so that each pair meets in exactly one tile.
     """
     grids, any_heavy = materialize_counted(_heavy_grids(left, right, keys))
-    key_fields = [f"{name}: {kind}" for name, kind in left.select(*keys).dtypes]
+    key_types = left.select(*keys).dtypes
 
     def tiled(side: DataFrame, own: str, other: str, paired: str) -> DataFrame:
         """Fold the keys into `_tile`. The column `paired` says that a row has partners, if only in other tiles."""
@@ -101,13 +108,12 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
             dealt = f"pmod(xxhash64({', '.join(columns)}), coalesce({own}s, 1))"
             copied = f"explode(sequence(0L, coalesce({other}s, 1) - 1))"
             side = extend(join_on(side, grids, keys, "left"), **{own: dealt, other: copied})
-        # Both sides need the very same type, or the join would cast and then shuffle again.
-        tile_type = ", ".join([*key_fields, *(f"{place}: bigint" for place in places)])
-        tile = f"CAST(struct({', '.join([*keys, *places])}) AS struct<{tile_type}>)"
+        tile = _single_key([*keys, *places], [*key_types, *((place, "bigint") for place in places)])
         known = "_paired <=> true" if any_heavy else "false"
         placed = side.selectExpr(*columns, f"xxhash64({tile}) AS _hash", f"{tile} AS _tile", f"{known} AS {paired}")
         # An explicit count keeps Spark from merging the tiles again because their input is small.
-        return (placed.repartition(task_count(side.sparkSession), "_hash", "_tile") if any_heavy else placed).drop(*keys)
+        spread = placed.repartition(task_count(side.sparkSession), "_hash", "_tile") if any_heavy else placed
+        return spread.drop(*keys)
 
     ours, theirs = tiled(left, "_band", "_column", "_left"), tiled(right, "_column", "_band", "_right")
     joined = ours.join(theirs, ["_hash", "_tile"], "full")
@@ -132,6 +138,22 @@ def _heavy_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
+def _join_on_all_cores(left: DataFrame, right: DataFrame, keys: Sequence[JoinKey], how: str) -> DataFrame:
+    """`join_on` with a fixed number of tasks. Unless the right side is broadcast, this is the join's own shuffle."""
+    ours, theirs = zip(*_pairs(keys))
+    types = left.select(*ours).dtypes
+    placed = extend(left, _key=_single_key(ours, types)).repartition(task_count(left.sparkSession), "_key")
+    return placed.join(extend(right, _key=_single_key(theirs, types)).drop(*theirs), "_key", how).drop("_key")
+
+
+def _single_key(columns: Sequence[str], types: Sequence[tuple[str, str]]) -> str:
+    """A struct to partition by and then join on; its null fields match each other.
+
+    Both sides need the very same type, or the join would cast the key and shuffle again.
+    """
+    return f"CAST(struct({', '.join(columns)}) AS struct<{', '.join(f'{name}: {kind}' for name, kind in types)}>)"
+
+
 def _pairs(keys: Sequence[JoinKey]) -> list[tuple[str, str]]:
     return [(key, key) if isinstance(key, str) else key for key in keys]
 

@@ -90,7 +90,8 @@ def scan_sliced(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], /,
     carried = {f"_carried_{name}": running for name, running in columns.items()}
     order, along_slices = ", ".join(order_by), _window(keys, ["_slice"])
 
-    summaries = summarize(sliced, slice_keys, **{name: run.summary.format(order=order) for name, run in carried.items()})
+    per_slice = {name: run.summary.format(order=order) for name, run in carried.items()}
+    summaries = summarize(sliced, slice_keys, **per_slice)
     carries = summaries.selectExpr(
         *slice_keys,
         f"count(*) OVER (PARTITION BY {', '.join(keys)}) AS _slices",

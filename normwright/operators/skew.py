@@ -15,7 +15,7 @@ HOT_ROWS = 20_000
 SMALL_INPUT_BYTES = 4 << 20
 SAMPLE_SHARE = 0.01
 
-_BYTES_WORTH_A_TASK = 256 << 10
+_BYTES_PER_CORE = 64 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -41,14 +41,9 @@ def hot_values(df: DataFrame, columns: Sequence[str]) -> HotValues:
     return dict(hot)
 
 
-def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a table whose files are too small to occupy every core, ahead of a step that multiplies its rows.
-
-    Larger tables are returned as they are, so this never adds a shuffle at scale.
-    """
-    size, cores = _input_bytes(df), df.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return df.repartition(tasks, key) if tasks > 1 + size // SMALL_INPUT_BYTES else df
+def is_small_for_cluster(df: DataFrame) -> bool:
+    """Whether Spark, which sizes tasks by their input, would leave cores idle while it works on `df`."""
+    return _input_bytes(df) < _BYTES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
 
 
 def _input_bytes(df: DataFrame) -> int:

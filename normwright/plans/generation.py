@@ -2,7 +2,21 @@
 
 from pyspark.sql import DataFrame
 
-from normwright.columns import DERIVED_TYPES, KEY_TEXT, LABOR, MATERIAL, NONLABOR, NORM_KEY, QUANTITIES, SNAPSHOT_KEY, STATUS, TO_ITEM, TO_NORM, UNITS, WORK_KEY
+from normwright.columns import (
+    DERIVED_TYPES,
+    KEY_TEXT,
+    LABOR,
+    MATERIAL,
+    NONLABOR,
+    NORM_KEY,
+    QUANTITIES,
+    SNAPSHOT_KEY,
+    STATUS,
+    TO_ITEM,
+    TO_NORM,
+    UNITS,
+    WORK_KEY,
+)
 from normwright.functions.sql import has_type, no_nan, total
 from normwright.operators.cleaning import filter_type, prepare_assignments, prepare_norms, split_by_norm_type
 from normwright.operators.derivation import apply_norms, current_norms, material_rows, material_totals
@@ -84,7 +98,8 @@ def generation_diff(assignments: DataFrame, norms: DataFrame) -> DataFrame:
     """
     rows = prepare_assignments(assignments)
     hot = hot_values(rows.withColumnRenamed(*TO_ITEM), ["boq_item"])
-    needed = join_salted(_work(rows), _counted_rates(prepare_norms(norms)), ["boq_item"], hot=hot, spread_by=["task_id"])
+    rates = _counted_rates(prepare_norms(norms))
+    needed = join_salted(_work(rows), rates, ["boq_item"], hot=hot, spread_by=["task_id"])
     equipment = filter_type(rows, NONLABOR).withColumnsRenamed(dict(TO_NORM))
     key = ["task_id", *NORM_KEY]
     derived = join_on(needed, summarize(equipment, key, old_rows="count(*)"), key, "left").selectExpr(

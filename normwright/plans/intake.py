@@ -5,7 +5,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from normwright.columns import ASSIGNMENT_COLUMNS, BOQ_HEADERS, COSTS, DERIVED_TYPES, NORM_COLUMNS, NORM_KEY, QUANTITIES, STATUS, STATUS_HEADER
+from normwright.columns import (
+    ASSIGNMENT_COLUMNS,
+    BOQ_HEADERS,
+    COSTS,
+    DERIVED_TYPES,
+    NORM_COLUMNS,
+    NORM_KEY,
+    QUANTITIES,
+    STATUS,
+    STATUS_HEADER,
+)
 from normwright.functions.sql import has_type, literal, text_array
 from normwright.operators.cleaning import clean_columns, prepare_norms
 from normwright.operators.frames import extend, summarize
@@ -73,7 +83,7 @@ def check_workbook_columns(files: DataFrame) -> DataFrame:
     """One row per file: its role, whether it opens, its data rows, and the headers that any job would miss."""
     export, boq = export_layout(columns=[*ASSIGNMENT_COLUMNS, STATUS]), boq_layout(columns=list(BOQ_HEADERS))
     needs = {"export": list(export.headers.values()), "boq": list(boq.headers.values()), "other": []}
-    role = f"CASE WHEN {named(EXPORT_FILE, LATER_EXPORT_FILE)} THEN 'export' WHEN {named(BOQ_FILE)} THEN 'boq' ELSE 'other' END"
+    role = f"if({named(EXPORT_FILE, LATER_EXPORT_FILE)}, 'export', if({named(BOQ_FILE)}, 'boq', 'other'))"
     missing = " ".join(f"WHEN {literal(name)} THEN {missing_headers(headers)}" for name, headers in needs.items())
     inspected = extend(decode_workbooks(files.select("path", "content")).files(), role=role)
     return inspected.selectExpr(

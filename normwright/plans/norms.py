@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 
 from normwright.columns import MATERIAL, NONLABOR, NORM_COLUMNS, NORM_KEY, TO_NORM
-from normwright.functions.sql import has_type, no_nan, total
+from normwright.functions.sql import has_type, no_nan
 from normwright.operators.checks import require_inputs
-from normwright.operators.cleaning import clean_columns, filter_type, prepare_assignments, prepare_norms, split_by_norm_type
+from normwright.operators.cleaning import (
+    clean_columns,
+    filter_type,
+    prepare_assignments,
+    prepare_norms,
+    split_by_norm_type,
+)
 from normwright.operators.derivation import current_norms, material_totals
 from normwright.operators.frames import extend, summarize, union_widening
 from normwright.operators.joins import join_on
@@ -37,16 +43,17 @@ def revise_norms(norms: DataFrame, revisions: DataFrame, stored: DataFrame | Non
     ]
     if stored is not None:
         candidates.append(stored.filter("revision_id IS NOT NULL").select(*REVISION_COLUMNS))
-    action = "CASE WHEN count(revision_id) = 0 THEN 'kept' WHEN count(norm_row_id) = 0 THEN 'inserted' ELSE 'updated' END"
+    action = "if(count(revision_id) = 0, 'kept', if(count(norm_row_id) = 0, 'inserted', 'updated'))"
     winners = latest(union_widening(*candidates), NORM_KEY, [*REVISION_ORDER, "norm_row_id"], action=action)
     return winners.select(*NORM_KEY, "resource_type", "norm", "revision_id", "effective_at", "action")
 
 
 def rejected_norm_sources(norms: DataFrame, revisions: DataFrame) -> DataFrame:
     """The norm rows (by `row_id`) and revisions (by `revision_id`) that `revise_norms` rejects, each once."""
-    sources = union_widening(norms.select(*TYPED_NORM_COLUMNS).drop("norm"), revisions.select(*REVISION_COLUMNS).drop("norm"))
+    shown = [*NORM_KEY, "resource_type"]
+    sources = union_widening(norms.select("row_id", *shown), revisions.select("revision_id", *shown))
     _, rejected = split_by_norm_type(prepare_norms(sources))
-    return rejected.selectExpr("norm_row_id AS row_id", "revision_id", *NORM_KEY, "resource_type").distinct()
+    return rejected.selectExpr("norm_row_id AS row_id", "revision_id", *shown).distinct()
 
 
 def norm_history(norms: DataFrame, revisions: DataFrame) -> DataFrame:

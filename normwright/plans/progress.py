@@ -42,7 +42,8 @@ def value_at_norm_in_force(uses: DataFrame, versions: DataFrame) -> DataFrame:
 
     The bill's own rate is the version with a null `effective_at`.
     """
-    valued = as_of_join(uses, versions.select(*NORM_KEY, *REVISION_ORDER, "norm"), NORM_KEY, "worked_at", REVISION_ORDER)
+    rates = versions.select(*NORM_KEY, *REVISION_ORDER, "norm")
+    valued = as_of_join(uses, rates, NORM_KEY, "worked_at", REVISION_ORDER)
     return extend(valued, earned_units=no_nan("qty * norm")).drop("effective_at")
 
 

@@ -3,11 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from normwright.columns import ASSIGNMENT_COLUMNS, DERIVED_TYPES, LOGICAL_NAMES, MATERIAL, NORM_KEY, QUANTITIES, STATUS, TO_NORM, TO_RESOURCE, TOLERANCE, WORK_KEY
+from normwright.columns import (
+    ASSIGNMENT_COLUMNS,
+    DERIVED_TYPES,
+    LOGICAL_NAMES,
+    MATERIAL,
+    NORM_KEY,
+    QUANTITIES,
+    STATUS,
+    TO_NORM,
+    TO_RESOURCE,
+    TOLERANCE,
+    WORK_KEY,
+)
 from normwright.functions import fold_case, to_number
 from normwright.functions.sql import has_type, no_nan, total
 from normwright.operators.checks import require_columns
-from normwright.operators.cleaning import clean_columns, filter_type, filter_types, prepare_assignments, prepare_norms, split_by_norm_type
+from normwright.operators.cleaning import (
+    clean_columns,
+    filter_type,
+    filter_types,
+    prepare_assignments,
+    prepare_norms,
+    split_by_norm_type,
+)
 from normwright.operators.derivation import current_norms, hot_keys, material_rows
 from normwright.operators.frames import extend, rename_columns, summarize, union_widening
 from normwright.operators.generation import first_status, inherit_status
@@ -15,7 +34,7 @@ from normwright.operators.joins import drop_matching, join_on, join_salted, keep
 from normwright.operators.updates import latest
 from normwright.sources.scratch import materialize
 
-_TYPE_CLASS = f"CASE {' '.join(f'WHEN {has_type(name)} THEN {name!r}' for name in (MATERIAL, *DERIVED_TYPES))} ELSE 'other' END"
+_KNOWN_TYPES = " ".join(f"WHEN {has_type(name)} THEN '{name}'" for name in (MATERIAL, *DERIVED_TYPES))
 
 # What a material row must not show, given its activity's status.
 _PROGRESS_RULES = {
@@ -33,7 +52,7 @@ def clean_assignments(assignments: DataFrame) -> DataFrame:
     if "task_id" not in assignments.columns:
         assignments = rename_columns(assignments, {logical: name for name, logical in LOGICAL_NAMES.items()})
     require_columns(assignments, ["row_id", "proj_id", *ASSIGNMENT_COLUMNS], "assignments")
-    rows = extend(prepare_assignments(assignments), type_class=_TYPE_CLASS)
+    rows = extend(prepare_assignments(assignments), type_class=f"CASE {_KNOWN_TYPES} ELSE 'other' END")
     columns = ["row_id", "proj_id", "task_id", "rsrc_id", "rsrc_type", "type_class", "user_field_130", *QUANTITIES]
     return rename_columns(rows.select(columns), LOGICAL_NAMES)
 
@@ -149,9 +168,9 @@ def near_miss_norm_keys(assignments: DataFrame, norms: DataFrame) -> DataFrame:
         "boq_item AS suggested_item",
         "resource_id AS suggested_resource",
         "norm_row_id",
-        "levenshtein(typed, billed, 1) AS distance",
+        "levenshtein(typed, billed) AS distance",
     )
-    return latest(candidates.filter("distance >= 0"), key, ["-distance", "norm_row_id"])
+    return latest(candidates.filter("distance <= 1"), key, ["-distance", "norm_row_id"])
 
 
 def _with_spellings(df: DataFrame, text: str) -> DataFrame:
@@ -196,8 +215,9 @@ def boq_quantity_reconciliation(assignments: DataFrame, items: DataFrame, margin
         lines="count(billed)",
         material_rows="count(target_qty)",
     )
+    close = f"abs(scheduled_qty - contract_qty) <= {TOLERANCE} + {margin} * abs(contract_qty)"
     verdict = f"""CASE WHEN lines = 0 THEN 'not_billed' WHEN material_rows = 0 THEN 'not_scheduled'
                        WHEN contract_qty IS NULL THEN 'no_contract_qty'
-                       WHEN abs(scheduled_qty - contract_qty) <= {TOLERANCE} + {margin} * abs(contract_qty) THEN 'matched'
+                       WHEN {close} THEN 'matched'
                        WHEN scheduled_qty > contract_qty THEN 'over' ELSE 'under' END"""
     return extend(per_item, verdict=verdict).drop("lines", "material_rows")

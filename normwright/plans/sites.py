@@ -12,7 +12,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from normwright.columns import BOQ_HEADERS, COSTS, KEY_TEXT, NORM_KEY, QUANTITIES, REPORT_HEADERS, SNAPSHOT_KEY, STATUS, STATUS_HEADER
+from normwright.columns import (
+    BOQ_HEADERS,
+    COSTS,
+    KEY_TEXT,
+    NORM_KEY,
+    QUANTITIES,
+    REPORT_HEADERS,
+    SNAPSHOT_KEY,
+    STATUS,
+    STATUS_HEADER,
+)
 from normwright.functions.cells import flag_cell, number_cell, text_cell
 from normwright.functions.sql import literal, text_array
 from normwright.operators.derivation import MATERIAL_TOTALS
@@ -106,7 +116,7 @@ def generated_sheet(name: str, rows: DataFrame) -> Sheet:
     on_new_rows = {cost: number_cell("0") for cost in COSTS}
     if STATUS in rows.columns:
         on_new_rows[STATUS_HEADER] = text_cell(STATUS)
-    values = _CLEANED | {header: f"if(norm_row_id IS NULL, {_UNCHANGED}, {cell})" for header, cell in on_new_rows.items()}
+    values = _CLEANED | {name: f"if(norm_row_id IS NULL, {_UNCHANGED}, {cell})" for name, cell in on_new_rows.items()}
     order = ["int(norm_row_id IS NOT NULL)", "row_id", "norm_row_id"]
     return Sheet(name, rows, _same_headers("export", values), _rewritten(values.values()), order)
 

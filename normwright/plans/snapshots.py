@@ -31,8 +31,8 @@ def both_exports(before: DataFrame, after: DataFrame, columns: Sequence[str], *,
 
     Grouping this table compares the two sides in a single shuffle of partial aggregates, where a join needs three.
     """
-    earlier_rows, later_rows = (prepare_assignments(side.select(*columns), zero_fill=zero_fill) for side in (before, after))
-    return extend(earlier_rows, later="false").union(extend(later_rows, later="true"))
+    rows = before.selectExpr(*columns, "false AS later"), after.selectExpr(*columns, "true AS later")
+    return union_widening(*(prepare_assignments(side, zero_fill=zero_fill) for side in rows))
 
 
 def changed_quantities(before: DataFrame, after: DataFrame) -> DataFrame:

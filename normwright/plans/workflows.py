@@ -9,7 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from normwright.columns import ASSIGNMENT_COLUMNS, DERIVED_TYPES, MATERIAL, NONLABOR, NORM_COLUMNS, NORM_KEY, STATUS, TO_NORM
+from normwright.columns import (
+    ASSIGNMENT_COLUMNS,
+    DERIVED_TYPES,
+    MATERIAL,
+    NONLABOR,
+    NORM_COLUMNS,
+    NORM_KEY,
+    STATUS,
+    TO_NORM,
+)
 from normwright.operators.checks import require_inputs, validate_domain
 from normwright.operators.cleaning import filter_type, prepare_assignments, prepare_norms, split_by_norm_type
 from normwright.operators.derivation import (
@@ -25,7 +34,6 @@ from normwright.operators.derivation import (
 from normwright.operators.frames import append_rows, extend, summarize, union_widening
 from normwright.operators.generation import build_assignments, expand_by_boq, first_status, inherit_status
 from normwright.operators.joins import join_on
-from normwright.operators.skew import use_all_cores
 from normwright.sources.scratch import materialize
 
 
@@ -132,7 +140,7 @@ def _generate(
     sources = attach_material_totals(sources, material_totals(rows, [*scope, "task_id"]), scope, hot)
     rated = join_on(norms.select(*norm_key, "norm_row_id", "resource_type"), current_norms(norms, scope), norm_key)
 
-    expanded = expand_by_boq(use_all_cores(sources, "row_id"), rated, scope, hot)
+    expanded = expand_by_boq(sources, rated, scope, hot)
     new = build_assignments(expanded, F.expr("resource_type"), F.expr("status"), derived_quantities(if_missing), scope)
     existing = rederive(rows, norms, types, if_missing=if_missing, scope=scope, hot=hot)
     return append_rows(extend(existing, norm_row_id="bigint(NULL)"), new)

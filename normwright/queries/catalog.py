@@ -7,7 +7,19 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from normwright.queries import demand, estimates, models, norms, quality, snapshots, steps, streams, upkeep, workbooks, workflows
+from normwright.queries import (
+    demand,
+    estimates,
+    models,
+    norms,
+    quality,
+    snapshots,
+    steps,
+    streams,
+    upkeep,
+    workbooks,
+    workflows,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -4,7 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normwright import functions
-from normwright.columns import ASSIGNMENT_COLUMNS, BOQ_HEADERS, COSTS, DERIVED_TYPES, KEY_TEXT, LOGICAL_NAMES, MATERIAL, NONLABOR, NORM_KEY, QUANTITIES, SNAPSHOT_KEY, STATUS
+from normwright.columns import (
+    ASSIGNMENT_COLUMNS,
+    BOQ_HEADERS,
+    COSTS,
+    DERIVED_TYPES,
+    KEY_TEXT,
+    LOGICAL_NAMES,
+    MATERIAL,
+    NONLABOR,
+    NORM_KEY,
+    QUANTITIES,
+    SNAPSHOT_KEY,
+    STATUS,
+)
 from normwright.operators import checks, cleaning, derivation, diff, frames, generation, ordering, updates
 from normwright.plans import intake
 from normwright.plans.norms import REVISION_ORDER

@@ -10,7 +10,8 @@ from normwright.sources.scratch import scratch_path
 
 def equipment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equipment units that each activity's material implies, beside the current units."""
-    return schedules.equipment_report(spark, *paths(data_dir, "assignments", "boq_norms"), f"{scratch_path(spark)}/report")
+    output = scratch_path(spark)
+    return schedules.equipment_report(spark, *paths(data_dir, "assignments", "boq_norms"), f"{output}/report")
 
 
 def recalculate_equipment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,8 @@ ROWS_PER_WORKBOOK = MAX_ROWS - 1
 IS_WORKBOOK = "endswith(name, '.xlsx') AND NOT startswith(name, '~$')"
 
 _PART_SUFFIX = r"(?:_(\d{6,}))?\.xlsx\z"
-_TEXTS = pa.list_(pa.string())
-_ROW_FIELDS = pa.schema({"sheet_row": pa.int64(), "texts": _TEXTS, "cells": _TEXTS})
-_FILE_FIELDS = pa.schema({"headers": _TEXTS, "data_rows": pa.int64(), "error": pa.string()})
+_ROW_FIELDS = pa.schema({"sheet_row": pa.int64(), "cells": pa.list_(pa.string())})
+_FILE_FIELDS = pa.schema({"headers": pa.list_(pa.string()), "data_rows": pa.int64(), "error": pa.string()})
 _RECORDS_PER_BATCH = 4096
 
 
@@ -53,16 +52,17 @@ class Sheets:
 
     def files(self) -> DataFrame:
         """One row per file, with its `headers` and number of `data_rows`, or the `error` that made it unreadable."""
-        return self.records.filter("sheet_row IS NULL").drop(*_ROW_FIELDS.names)
+        return self.records.filter("sheet_row IS NULL").drop(*_ROW_FIELDS.names, *_text_columns(self.headers))
 
     def rows(self, columns: Mapping[str, str]) -> DataFrame:
         """One row per data row, with `sheet_row`, `cells` and the text under each header in `columns`.
 
         A file that breaks off halfway has rows too, so join with the `files` that you accept.
         """
-        picked = (f"texts[{self.headers.index(header)}] AS {quoted(name)}" for name, header in columns.items())
-        rows = self.records.filter("sheet_row IS NOT NULL")
-        return rows.selectExpr(*(name for name in rows.columns if name not in ("texts", *_FILE_FIELDS.names)), *picked)
+        text_of = dict(zip(self.headers, _text_columns(self.headers)))
+        unwanted = ", ".join([*_FILE_FIELDS.names, *text_of.values()])
+        picked = (f"{text_of[header]} AS {quoted(name)}" for name, header in columns.items())
+        return self.records.filter("sheet_row IS NOT NULL").selectExpr(f"* EXCEPT ({unwanted})", *picked)
 
     def materialized(self) -> "Sheets":
         """Decode now and only once, for callers that look at the sheets several times."""
@@ -77,7 +77,7 @@ def decode_workbooks(files: DataFrame, headers: Sequence[str] = (), *, keep_cell
     """
     wanted = list(dict.fromkeys(headers))
     spread = split_path(files.repartition(task_count(files.sparkSession), "path"))
-    added = from_arrow_schema(pa.schema([*_ROW_FIELDS, *_FILE_FIELDS]))
+    added = from_arrow_schema(_record_fields(wanted))
     schema = StructType([*(field for field in spread.schema if field.name != "content"), *added])
     return Sheets(spread.mapInArrow(partial(_decode, wanted, keep_cells), schema), wanted)
 
@@ -239,6 +239,14 @@ def _discover_schema(files: DataFrame) -> StructType:
     return StructType([StructField(row.header, StringType()) for row in found])
 
 
+def _text_columns(headers: Sequence[str]) -> list[str]:
+    return [f"text_{position}" for position in range(len(headers))]
+
+
+def _record_fields(wanted: Sequence[str]) -> pa.Schema:
+    return pa.schema([*_FILE_FIELDS, *_ROW_FIELDS, *((name, pa.string()) for name in _text_columns(wanted))])
+
+
 def _decode(wanted: Sequence[str], keep_cells: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         carried = batch.drop_columns(["content"])
@@ -250,13 +258,14 @@ def _decode(wanted: Sequence[str], keep_cells: bool, batches: Iterator[pa.Record
         while chunk := list(islice(records, _RECORDS_PER_BATCH)):
             file_of, *columns = zip(*chunk)
             decoded = carried.take(pa.array(file_of))
-            for field, values in zip([*_ROW_FIELDS, *_FILE_FIELDS], columns):
+            for field, values in zip(_record_fields(wanted), columns, strict=True):
                 decoded = decoded.append_column(field, pa.array(values, field.type))
             yield decoded
 
 
 def _file_records(content: bytes, wanted: Sequence[str], keep_cells: bool) -> Iterator[tuple]:
-    """The records of one file, as values of the row fields followed by the file fields."""
+    """The records of one file, each with a value per record field."""
+    no_file, no_row = (None,) * len(_FILE_FIELDS), (None,) * (len(_ROW_FIELDS) + len(wanted))
     try:
         rows = read_rows(content)
         headers = [cell and cell_text(cell) for cell in next(rows, [])]
@@ -267,10 +276,10 @@ def _file_records(content: bytes, wanted: Sequence[str], keep_cells: bool) -> It
             headers += [None] * (width - len(headers))
             if wanted:
                 texts = [cell_text(cells[at]) if at < width and cells[at] else None for at in positions]
-                yield sheet_row, texts, cells if keep_cells else None, None, None, None
-        yield None, None, None, headers, sheet_row - 1, None
+                yield *no_file, sheet_row, cells if keep_cells else None, *texts
+        yield headers, sheet_row - 1, None, *no_row
     except DAMAGE as error:
-        yield None, None, None, None, None, f"{type(error).__name__}: {error}" if content else "the file is empty"
+        yield None, None, f"{type(error).__name__}: {error}" if content else "the file is empty", *no_row
 
 
 def _encode(back_up: bool, folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[str]:

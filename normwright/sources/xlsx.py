@@ -212,7 +212,8 @@ def _rows_xml(rows: pa.ListArray, first_number: int) -> pa.Buffer:
     row_of = np.repeat(np.arange(len(rows)), widths)
     letters = pa.array(map(_letters, range(widths.max())), pa.string()).take(np.arange(len(cells)) - offsets[row_of])
     values = pc.binary_replace_slice(cells, 0, 1, "")
-    kinds = pc.if_else(pc.equal(pc.ascii_trim_whitespace(values), values), pc.utf8_slice_codeunits(cells, 0, 1), "padded")
+    unpadded = pc.equal(pc.ascii_trim_whitespace(values), values)
+    kinds = pc.if_else(unpadded, pc.utf8_slice_codeunits(cells, 0, 1), "padded")
     markup_of = pc.index_in(kinds, pa.array(list(_MARKUP)))
     start, end = (pa.array(markup).take(markup_of) for markup in zip(*_MARKUP.values()))
     cells_xml = pc.binary_join_element_wise('<c r="', letters, numbers.take(row_of), start, _escape(values), end, "")

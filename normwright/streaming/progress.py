@@ -10,7 +10,14 @@ from normwright.operators.cleaning import prepare_assignments, prepare_norms, pr
 from normwright.operators.derivation import material_totals
 from normwright.operators.frames import extend, summarize, union_widening
 from normwright.operators.joins import join_on, keep_matching
-from normwright.plans.progress import DAY_KEY, daily_earned_units, join_by_item, material_overruns, rejected_reports, value_at_norm_in_force
+from normwright.plans.progress import (
+    DAY_KEY,
+    daily_earned_units,
+    join_by_item,
+    material_overruns,
+    rejected_reports,
+    value_at_norm_in_force,
+)
 from normwright.sources.storage import PathLike
 from normwright.sources.tables import read_table
 from normwright.streaming.job import REPORT_FEED, REVISION_FEED, StreamJob
@@ -52,7 +59,8 @@ class DailyEarnedUnits(StreamJob):
         measures = [name for name in self.earned.columns if name not in DAY_KEY]
         earlier = self.earned.read(before=batch_id).selectExpr(*DAY_KEY, f"struct({', '.join(measures)}) AS earlier")
         days = join_on(daily_earned_units(reports, rates), earlier, DAY_KEY, "left")
-        self.earned.upsert(batch_id, extend(days, **{name: f"{name} + coalesce(earlier.{name}, 0)" for name in measures}))
+        added_up = extend(days, **{name: f"{name} + coalesce(earlier.{name}, 0)" for name in measures})
+        self.earned.upsert(batch_id, added_up)
 
     def result(self) -> DataFrame:
         return extend(self.earned.read(), earned_units=no_nan("earned_units"))

@@ -25,14 +25,14 @@ TABLES = (
 )
 
 _TIMES = [datetime(2025, 3, 2, 23, 59) + timedelta(hours=hours) for hours in (0, 1, 24, 25, 200, 700, 1500)]
-_ITEMS = ["X1", " X1\t", "X2", "X2.0", "x2", "X3", "X4", "", " ", None]
+_ITEMS = ["X1", " X1\t", "X2", "X2.0", "x2", "X3", "X4", "", "\u00a0", None]
 _RESOURCES = ["R1", "R1\n", "r1", "R12", "R2", "Q7", "GANG", "MT-110", "MT-117", "LB-HELP-2", "", None]
-_TYPES = ["Material", "Material", " MATERIAL", "Labor", "labor　", "Nonlabor", "NonLabor", "non-labor", "", None]
+_TYPES = ["Material", "Material", " MATERIAL", "Labor", "labor\u3000", "Nonlabor", "NonLabor", "non-labor", "", None]
 _NUMBERS = ["1", "2.5", " 4 ", "+.25", "8.", "1e2", "640", "-3", "0", "tbd", "1d", "0x1p3", "NaN", "", None]
 _IDS = range(FIRST_ID, FIRST_ID + 260)
 _CHOICES = {
     "proj_id": ["P/1", "p 2", "Ü%3"],
-    "task_id": ["T1", " T1", "t1", "T2", "T3", "T4", "T5", "", None],
+    "task_id": ["T1", "\u2009T1", "t1", "T2", "T3", "T4", "T5", "", None],
     "task__status_code": ["Completed", " Completed", "In Progress", "Not Started", "", None, None],
     "user_field_131": ["a < b & c", "line\r\nbreak", " _x0041_ \x01", "NA", None],
     "delete_record_flag": ["d", " D", "x", "", None, None, None],

@@ -14,7 +14,7 @@ _OPEN_XML = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_OPEN_XML}/spreadsheetml/2006/main"'
 _RELATION = f"{_OPEN_XML}/officeDocument/2006/relationships"
 
-EXPORT = ["task_id", "rsrc_id", "rsrc_type", "user_field_130", "target_qty", "act_qty", "remain_qty", "TASK__status_code"]
+EXPORT = "task_id rsrc_id rsrc_type user_field_130 target_qty act_qty remain_qty TASK__status_code".split()
 BOQ = ["BOQ Item No.", "Resource ID", "Resource Type", "Qty/Unit (Norms)"]
 
 
@@ -115,7 +115,8 @@ def awkward_sites() -> dict[str, bytes]:
         ["T2", "L1", "Labor", 101, 8, 8, 0, "Not Started"],
     )
     norms = [[101.0, "E1 ", "nonlabor", 0.5, "deep"], ["101", "L1", " LABOR", "2"], [None, "E2", "Nonlabor", 4]]
-    later = workbook(["note", "rsrc_id", "task_id", "zone"], ["x", "E1", "T1"], ["y", "E1", " T1"], ["z"], [1, "E1", "t2"])
+    later_rows = [["x", "E1", "T1"], ["y", "E1", " T1"], ["z"], [1, "E1", "t2"]]
+    later = workbook(["note", "rsrc_id", "task_id", "zone"], *later_rows)
     return {
         "region a/site%1/assignments.xlsx": export,
         "region a/site%1/boq.xlsx": workbook([*BOQ, "zone"], *norms),

@@ -30,7 +30,7 @@ def load_sites(data_dir: str) -> dict[str, dict[str, File]]:
     sites = defaultdict(dict)
     for file in pq.read_table(f"{data_dir}/workbook_files.parquet").to_pylist():
         headers, *lines = grid(file["content"]) or [None]
-        texts = ([repr(value).removesuffix(".0") if isinstance(value, float) else value for value in line] for line in lines)
+        texts = ([repr(cell).removesuffix(".0") if type(cell) is float else cell for cell in line] for line in lines)
         rows = [defaultdict(lambda: None, zip(headers, line), sheet_row=place) for place, line in enumerate(texts, 2)]
         folder, _, name = file["path"].rpartition("/")
         sites[folder][name] = File(file["path"], file["modified_at"], headers, rows)
@@ -64,7 +64,8 @@ class Site:
         self.usable = export.has(*KEYS, *QUANTITIES) and boq.has(ITEM, RESOURCE, NORM)
         for row in self.rows_of("material"):
             work = strip(row["task_id"]), strip(row["user_field_130"])
-            self.totals[work] = [old + number(row[name], 0) for old, name in zip(self.totals.get(work, [0] * 3), QUANTITIES)]
+            so_far = self.totals.get(work, [0] * 3)
+            self.totals[work] = [old + number(row[name], 0) for old, name in zip(so_far, QUANTITIES)]
         for row in boq.rows:
             self.norms[strip(row[ITEM]), strip(row[RESOURCE])].append(row[NORM])
 
@@ -79,7 +80,8 @@ class Site:
         totals, norms = self.basis(row)
         derived = units(totals, number(norms[-1], missing) if norms else None, missing)
         own = [number(row[name], missing) for name in QUANTITIES]
-        return [*(strip(row[key]) or None for key in KEYS), *(derived if kind(row["rsrc_type"]) in derived_types else own)]
+        quantities = derived if kind(row["rsrc_type"]) in derived_types else own
+        return [*(strip(row[key]) or None for key in KEYS), *quantities]
 
     def generated(self, type_of):
         statuses = {strip(row["task_id"]): row[STATUS] for row in self.export.rows[::-1] if row[STATUS] is not None}
@@ -174,7 +176,8 @@ def check_workbook_columns(sites):
 
 
 def require_columns(sites):
-    return ((path, role, header) for path, role, *_, missing in check_workbook_columns(sites) for header in missing or [])
+    for path, role, *_, missing in check_workbook_columns(sites):
+        yield from ((path, role, header) for header in missing or [])
 
 
 def stream_workbook_intake(sites):
@@ -191,5 +194,5 @@ def stream_workbook_intake(sites):
 
 
 def _rows_by_path(sites, *names):
-    files = sorted((file for files in sites.values() for name, file in files.items() if name in names), key=lambda file: file.path)
+    files = sorted(file for files in sites.values() for name, file in files.items() if name in names)
     return ((file.path, row) for file in files for row in file.rows)

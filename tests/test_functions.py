@@ -28,7 +28,7 @@ def all_texts(alphabet, longest):
 @BY_NAME_OR_COLUMN
 def test_clean_text_strips_like_python(spark, given):
     spaces = [letter for letter in map(chr, range(sys.maxunicode + 1)) if letter.isspace()]
-    texts = [f"{space}a{space}b{space}" for space in spaces] + all_texts("  ​\x01!z~é足", 3)
+    texts = [f"{space}a{space}b{space}" for space in spaces] + all_texts(" \u00a0\u200b\x01!z~é足", 3)
     result = applied(spark, lambda name: clean_text(given(name)), [*texts, None])
     assert result == [*(text.strip() for text in texts), None]
 
@@ -36,7 +36,7 @@ def test_clean_text_strips_like_python(spark, given):
 @BY_NAME_OR_COLUMN
 def test_to_number_takes_decimals_and_infinity_only(spark, given):
     texts = all_texts("01.e-xd ", 4) + ["0x1p3", "0X1P3", "1_000", "1,250", "5%", "NaN", "١٢", "1١2", "1\x01", "2f"]
-    texts += [" +2\n", "1E+3", "inf", "-Infinity", "+INF", "infinit", "1e999", "9" * 5000 + "x"]
+    texts += ["\u00a0+2\n", "1E+3", "inf", "-Infinity", "+INF", "infinit", "1e999", "9" * 5000 + "x"]
     number = re.compile(r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)", re.IGNORECASE)
     expected = [float(text.strip()) if number.fullmatch(text.strip()) else None for text in texts]
     assert applied(spark, lambda name: to_number(given(name)), [*texts, None]) == [*expected, None]
@@ -63,7 +63,7 @@ def test_numeric_keys_read_as_typed(spark):
 
 
 def test_words_and_clauses_cover_the_whole_description(spark):
-    texts = ["Tile FLOORS, light duty; tile m² ", None]
+    texts = ["Tile FLOORS, light duty;\u00a0tile m² ", None]
     assert applied(spark, words, texts) == [["tile", "floors", "light", "duty", "m²"], []]
     assert applied(spark, clauses, texts) == [["tile floors", "light duty", "tile m²"], []]
 

@@ -107,7 +107,8 @@ def test_missing_resources_are_appended_once_under_unused_ids(spark, assignments
 
 
 def test_loading_a_snapshot_again_replaces_only_that_snapshot(spark, assignments, store, tmp_path):
-    history, wider = tmp_path / "history", store("wider", f"{ASSIGNMENT_SCHEMA}, note string", [(*ASSIGNMENTS[0], "new")])
+    history = tmp_path / "history"
+    wider = store("wider", f"{ASSIGNMENT_SCHEMA}, note string", [(*ASSIGNMENTS[0], "new")])
     for export, name in ((assignments, "2025-03-03"), (assignments, "März/2"), (wider, "März/2")):
         upkeep.stack_snapshot(spark, export, name, history)
     expected = [("2025-03-03", None)] * 8 + [("März/2", "new")]

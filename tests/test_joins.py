@@ -48,7 +48,8 @@ def test_tiles_yield_each_pair_and_each_unmatched_row_once(spark, as_if_huge):
     expected = [(key, a, b) for key, a in ours for other, b in theirs if key == other]
     expected += [(key, a, None) for key, a in ours if key not in dict(theirs)]
     expected += [(key, None, b) for key, b in theirs if key not in dict(ours)]
-    joined = join_many_to_many(frame(spark, "key string, a int", ours), frame(spark, "key string, b int", theirs), ["key"])
+    left, right = frame(spark, "key string, a int", ours), frame(spark, "key string, b int", theirs)
+    joined = join_many_to_many(left, right, ["key"])
     assert tuples(joined, "key", "a", "b") == in_order(expected)
 
 

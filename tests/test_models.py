@@ -51,7 +51,8 @@ def test_forecasts_beat_the_norms_without_seeing_progress(spark, folder):
     predicted = predict_final_units(assignments, norms)
     test = predicted.filter("split = 'test'").toPandas()
     assert len(test) > 200
-    assert typical_error(test.predicted_units, test.actual_units) < 0.5 * typical_error(test.derived_units, test.actual_units)
+    baseline = typical_error(test.derived_units, test.actual_units)
+    assert typical_error(test.predicted_units, test.actual_units) < 0.5 * baseline
 
     unseen = "row_id % 5 = 0 OR rsrc_type = 'Material' OR task__status_code = 'In Progress'"
     altered = predict_final_units(extend(assignments, act_qty=f"if({unseen}, '7', act_qty)", remain_qty="'1'"), norms)
@@ -110,7 +111,7 @@ def test_clusters_are_tight_and_their_distances_exact(spark, folder):
 
 
 def test_fewer_items_than_clusters_and_unusable_norms(spark):
-    keys = [("a", "x"), ("a", "y"), (" b", "x"), ("b", "y"), ("", "z"), ("c", "x"), ("c", "y"), (None, "x"), ("d", None)]
+    keys = zip(["a", "a", " b", "b", "", "c", "c", None, "d"], ["x", "y", "x", "y", "z", "x", "y", "x", None])
     rates = ["1", "3", "2", "6", "5", "inf", "-1", "1", "1"]
     norms = frame(spark, NORM_SCHEMA, [(at, *key, None, rate) for at, (key, rate) in enumerate(zip(keys, rates))])
     blank, first, second = tuples(cluster_items_by_resource_mix(norms))
@@ -134,6 +135,7 @@ def test_balancing_settles_when_projects_form_a_chain(spark):
     for project in range(6):
         for resource in (f"R{project}", f"R{project + 1}"):
             shared = {"proj_id": f"P{project}", "rsrc_id": resource, "user_field_130": resource}
-            rows += [shared | {"rsrc_type": kind, "act_qty": str(random.randint(5, 50))} for kind in ("Material", "Labor")]
+            for kind in ("Material", "Labor"):
+                rows.append(shared | {"rsrc_type": kind, "act_qty": str(random.randint(5, 50))})
     norms = frame(spark, NORM_SCHEMA, [(at, f"R{at}", f"R{at}", "Labor", "1") for at in range(7)])
     assert_balanced(balance_productivity(frame(spark, ASSIGNMENT_SCHEMA, rows), norms, max_steps=40).toPandas())

@@ -59,4 +59,5 @@ def test_the_last_update_wins_even_with_null(spark):
     rows = frame(spark, "id int, qty int", [(1, 10), (2, 20), (None, 30)])
     updates = frame(spark, "id int, step int, qty int", [(1, 2, None), (1, 1, 5), (9, 1, 1), (None, 1, 7)])
     assert tuples(update_by_key(rows, updates, ["id"], ["step"], ["qty"])) == [(None, 7), (1, None), (2, 20)]
-    assert tuples(latest(updates, ["id"], ["step"], size="count(*)")) == [(None, 1, 7, 1), (1, 2, None, 2), (9, 1, 1, 1)]
+    winners = latest(updates, ["id"], ["step"], size="count(*)")
+    assert tuples(winners) == [(None, 1, 7, 1), (1, 2, None, 2), (9, 1, 1, 1)]

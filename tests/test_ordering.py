@@ -30,7 +30,9 @@ def either_route(request):
 
 def test_running_values_cross_slices(spark, either_route):
     random = Random(4)
-    rows = [(random.choice(GROUPS), step, random.randint(-5, 9), random.choice([None] * 30 + [step])) for step in range(200)]
+    rows = [
+        (random.choice(GROUPS), step, random.randint(-5, 9), random.choice([None] * 30 + [step])) for step in range(200)
+    ]
     scanned = scan_groups(
         frame(spark, "key string, step int, value int, rare int", random.sample(rows, len(rows))),
         ["key"],
@@ -69,12 +71,17 @@ def test_medians_are_exact_for_odd_and_even_groups(spark, either_route):
 def test_facts_meet_the_version_in_force(spark, either_route):
     random = Random(7)
     facts = [(random.choice(GROUPS), random.randint(0, 9), identity) for identity in range(80)]
-    versions = [(random.choice(GROUPS[:-1]), random.randint(2, 9), identity) for identity in range(25)] + [("", None, 99)]
+    versions = [(random.choice(GROUPS[:-1]), random.randint(2, 9), identity) for identity in range(25)]
+    versions.append(("", None, 99))
     expected = []
     for key, time, identity in facts:
-        if begun := [(since or 0, version) for other, since, version in versions if other == key and (since or 0) <= time]:
+        of_key = [(since or 0, version) for other, since, version in versions if other == key]
+        if begun := [entry for entry in of_key if entry[0] <= time]:
             expected.append((identity, max(begun)[1]))
-    sides = frame(spark, "key string, time int, id int", facts), frame(spark, "key string, since int, version int", versions)
+    sides = (
+        frame(spark, "key string, time int, id int", facts),
+        frame(spark, "key string, since int, version int", versions),
+    )
     assert tuples(as_of_join(*sides, ["key"], "time", ["since", "version"]), "id", "version") == in_order(expected)
 
 

@@ -105,7 +105,8 @@ def test_overwriting_keeps_headers_other_cells_and_refused_files(spark, delivere
         ["T1", "E1", "nonlabor", "101", 50, 20, 30, " In Progress", "unpriced", "1.10", None, "beyond the headers"],
     ]
     assert "several norm rows" in dict(tuples(run.refused))["_répété"]
-    assert tuples(read_table(spark, delivered / "_reports/repeated_norms"), "boq_item", "resource_id") == [("101", "E1")]
+    repeated = read_table(spark, delivered / "_reports/repeated_norms")
+    assert tuples(repeated, "boq_item", "resource_id") == [("101", "E1")]
 
     assert sites.workbook_recalculate_equipment(spark, delivered).written == 0
     assert workbooks_below(delivered) == after

@@ -25,7 +25,8 @@ def test_typed_values_come_back_exactly(spark, tmp_path):
         (2**62 + 1, " 足場\t", 1e-300, None, None, None),
     ]
     assert write_workbooks(frame(spark, schema, rows), tmp_path / "out", order_by=["id"]) == 1
-    assert tuples(read_workbooks(spark, tmp_path / "out/table.xlsx", schema).drop("path", "sheet_row", "row_id")) == rows
+    read = read_workbooks(spark, tmp_path / "out/table.xlsx", schema)
+    assert tuples(read.drop("path", "sheet_row", "row_id")) == rows
 
 
 def test_long_tables_continue_in_order_and_a_rerun_leaves_no_stale_file(spark, as_if_huge, tmp_path):

@@ -52,7 +52,8 @@ def test_blank_rows_stay_between_filled_ones_but_not_after_them():
 @pytest.mark.parametrize(("properties", "day"), [("", "2025-03-03"), ('<workbookPr date1904="1"/>', "2029-03-04")])
 def test_dates_are_told_from_numbers_by_their_format(properties, day):
     formats = '<numFmt numFmtId="164" formatCode="dd/mm/yy"/><numFmt numFmtId="165" formatCode="[Red]0&quot; m&quot;"/>'
-    styles = f'<numFmts>{formats}</numFmts><cellXfs><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    uses = "".join(f'<xf numFmtId="{number}"/>' for number in (14, 164, 165))
+    styles = f"<numFmts>{formats}</numFmts><cellXfs>{uses}</cellXfs>"
     cells = "".join(f'<c s="{style}"><v>45719.5</v></c>' for style in range(3))
     content = package(f"<row>{cells}</row>", styles=styles, properties=properties)
     assert texts(content) == [[f"{day} 12:00:00", f"{day} 12:00:00", "45719.5"]]
@@ -83,7 +84,7 @@ def test_another_reader_sees_the_written_values():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.one_of(st.text(), st.sampled_from(["_x0041", "_", "\x01", "\r\n", "]]>", "￿"]))), max_size=30))
+@given(st.lists(st.lists(st.text() | st.sampled_from(["_x0041", "_", "\x01", "\r\n", "]]>", "\uffff"])), max_size=30))
 def test_any_text_comes_back_identical(pieces):
     row = [f"s{text}" for text in map("".join, pieces) if text not in NULL_MARKERS] + ["s" + "long " * 9000]
     assert list(read_rows(written([["sheader"], row]))) == [["sheader"], row]
