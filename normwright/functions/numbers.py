@@ -4,9 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from normwright.functions.sql import begins_and_ends_within, compiled_apart, literal, quoted
-from normwright.functions.text import WHITE_SPACE
 
-_PADDING = f"[{WHITE_SPACE}]*+"
+_PADDING = r"[\t-\r\x1c-\x1f\x85\p{Z}]*+"
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _NUMBER = rf"^{_PADDING}([+-]?(?:{_DECIMAL}|(?i:infinity|inf))){_PADDING}\z"
 
@@ -20,7 +19,7 @@ def to_number(col: Column | str) -> Column:
     """
     if isinstance(col, Column):
         return F.regexp_extract(col, _NUMBER, 1).try_cast("double")
-    text = f"string({quoted(col)})"
+    text = f"CAST({quoted(col)} AS string)"
     plain = f"{begins_and_ends_within(text, '0', '9')} AND ({text} >= '1' OR {text} < '0X')"
     checked = f"CASE WHEN {plain} THEN {text} WHEN {text} != '' THEN regexp_extract({text}, {literal(_NUMBER)}) END"
     return F.expr(compiled_apart(f"try_cast({checked} AS double)"))

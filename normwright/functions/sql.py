@@ -36,8 +36,8 @@ def is_finite(value: str) -> str:
 
 def begins_and_ends_within(text: str, low: str, high: str) -> str:
     """Whether the first and last character of `text` lie in an ASCII range. Bytes are compared, never decoded."""
-    last, beyond = f"substring(binary({text}), -1)", chr(ord(high) + 1)
-    return f"{text} >= '{low}' AND {text} < '{beyond}' AND {last} >= binary('{low}') AND {last} < binary('{beyond}')"
+    last, beyond = f"substring(CAST({text} AS binary), -1)", ord(high) + 1
+    return f"{text} >= '{low}' AND {text} < '{chr(beyond)}' AND {last} >= X'{ord(low):x}' AND {last} < X'{beyond:x}'"
 
 
 def compiled_apart(value: str) -> str:

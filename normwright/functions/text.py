@@ -17,11 +17,17 @@ def clean_text(col: Column | str) -> Column:
     """
     if isinstance(col, Column):
         return F.btrim(col, F.lit(WHITE_SPACE))
-    text = f"string({quoted(col)})"
+    text = f"CAST({quoted(col)} AS string)"
     already_clean = begins_and_ends_within(text, "!", "z")
     return F.expr(compiled_apart(f"if({already_clean}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"))
 
 
+def clean_type(name: str) -> Column:
+    """`clean_text` for a column of resource types, in a form short enough to be repeated in every filter on it."""
+    usual = f"{name} IN ('Labor', 'Material', 'Nonlabor')"
+    return F.expr(f"if({usual}, {name}, btrim({name}, {literal(WHITE_SPACE)}))")
+
+
 def fold_case(col: Column | str) -> Column:
     """The form in which text is compared when case does not matter."""
     return F.lower(col)

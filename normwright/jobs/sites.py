@@ -161,7 +161,9 @@ def _publish(sites: Sites, sheets: Sequence[Sheet], output: PathLike, in_place:
         all_rows.append(join_on(sheet.rows, books, SCOPE).selectExpr("book", f"{sheet.cells} AS cells", *sort_keys))
         all_books.append(books.select("book", "headers", "stamp"))
     rows, books = union_widening(*all_rows), union_widening(*all_books)
-    written = write_sheets(rows, books, output, order, finished=finished, back_up=bool(in_place))
+    written = write_sheets(
+        rows, books, output, order, finished=finished, back_up=bool(in_place), most_rows=sites.most_rows
+    )
     log.info("wrote %d workbooks below %s", written, output)
     return SiteRun(sites.accepted().select("folder"), refused, written)
 

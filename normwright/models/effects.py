@@ -55,7 +55,7 @@ def _attach_effect(rows: DataFrame, factor: Factor, hot: HotValues) -> DataFrame
     if not isinstance(rows.schema[column].dataType, ArrayType):
         return join_salted(rows, _learn(rows, factor), factor.columns, "left", hot=hot)
     values = rows.selectExpr("row_id", "label", "fitted", f"explode({column}) AS {column}")
-    effects = join_on(values, _learn(values, factor), factor.columns)
+    effects = join_salted(values, _learn(values, factor), factor.columns)
     strongest = summarize(effects, ["row_id"], effect="if(max(effect) > -min(effect), max(effect), min(effect))")
     return join_on(rows, strongest, ["row_id"], "left")
 

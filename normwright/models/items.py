@@ -14,7 +14,7 @@ from normwright.models.rates import train_or_test
 from normwright.operators.cleaning import prepare_norms
 from normwright.operators.derivation import current_norms
 from normwright.operators.frames import extend, summarize
-from normwright.operators.joins import join_on
+from normwright.operators.joins import join_on, join_salted
 from normwright.operators.ordering import first_per_group
 from normwright.plans.norms import first_bill_lines
 from normwright.sources.scratch import materialize, materialize_counted
@@ -44,7 +44,7 @@ def recommend_item_resources(items: DataFrame, norms: DataFrame, count: int = 5)
     rules = join_on(together, summarize(taught, ["trait"], support="count(*)"), ["trait"])
     best_rules = first_per_group(rules, ["trait"], ["together DESC", "resource_id"], count, "rank")
 
-    applying = join_on(traits.filter("split != 'train'"), best_rules, ["trait"])
+    applying = join_salted(traits.filter("split != 'train'"), best_rules, ["trait"], spread_by=["boq_item"])
     confidence = f"together / (support + {_RULE_PRIOR})"
     scores = summarize(applying, ["boq_item", "split", "resource_id"], score=f"max({confidence})")
     suggestions = first_per_group(scores, ["boq_item"], ["score DESC", "resource_id"], count, "place")

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from normwright.columns import DERIVED_TYPES, KEY_TEXT, LABOR, NORM_KEY, QUANTITIES
 from normwright.functions import clean_text, number_text, title_case, to_number
 from normwright.functions.sql import has_type, no_nan
+from normwright.functions.text import clean_type
 from normwright.operators.frames import extend, fill_zero
 
 
@@ -24,7 +25,7 @@ def clean_columns(
     for field in df.schema:
         name = field.name
         if name.lower() in text:
-            cleaned[name] = number_text(name) if isinstance(field.dataType, FractionalType) else clean_text(name)
+            cleaned[name] = _as_clean_text(field)
         elif name.lower() in numbers:
             numeric = isinstance(field.dataType, NumericType)
             cleaned[name] = F.expr(no_nan(f"double({name})")) if numeric else to_number(name)
@@ -33,18 +34,24 @@ def clean_columns(
     return fill_zero(result, parsed) if zero_fill else result
 
 
+def _as_clean_text(field: StructField) -> Column:
+    if isinstance(field.dataType, NumericType):
+        return number_text(field.name)
+    return clean_type(field.name) if field.name in ("rsrc_type", "resource_type") else clean_text(field.name)
+
+
 def prepare_assignments(assignments: DataFrame, *, zero_fill: bool = False) -> DataFrame:
     """Assignments, or edits to them, with stripped keys and type and numeric quantities."""
     return clean_columns(assignments, KEY_TEXT, QUANTITIES, zero_fill=zero_fill)
 
 
-def prepare_norms(norms: DataFrame, *, zero_fill: bool = False) -> DataFrame:
+def prepare_norms(norms: DataFrame, *, zero_fill: bool = False, strip_type: bool = True) -> DataFrame:
     """Norms, or revisions of them, with stripped keys and type and a numeric rate.
 
     Their `row_id` becomes `norm_row_id`, so that it can stand beside an assignment's.
     """
-    cleaned = clean_columns(norms, [*NORM_KEY, "resource_type"], ["norm"], zero_fill=zero_fill)
-    return cleaned.withColumnRenamed("row_id", "norm_row_id")
+    text = [*NORM_KEY, "resource_type"] if strip_type else NORM_KEY
+    return clean_columns(norms, text, ["norm"], zero_fill=zero_fill).withColumnRenamed("row_id", "norm_row_id")
 
 
 def prepare_reports(reports: DataFrame, *, zero_fill: bool = False) -> DataFrame:

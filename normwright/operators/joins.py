@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from normwright.functions.sql import quoted
 from normwright.operators.frames import extend, summarize
-from normwright.operators.skew import HotValues, hot_values, is_small_for_cluster, task_count
+from normwright.operators.skew import HotValues, hot_values, is_small_for_cluster, task_count, will_be_broadcast
 from normwright.sources.scratch import materialize_counted
 
 # A column that both sides call the same, or a (left, right) pair of names.
@@ -50,6 +50,8 @@ def join_salted(
     those of the table that it started from. `fans_out` says that the join multiplies rows, so that even a small
     input is worth all cores.
     """
+    if hot != {} and not fans_out and will_be_broadcast(right):
+        return join_on(left, right, keys, how)
     pairs = _pairs(keys)
     hot = hot_values(left, [ours for ours, _ in pairs]) if hot is None else hot
     join = _join_on_all_cores if fans_out and is_small_for_cluster(left) else join_on

@@ -46,6 +46,12 @@ def is_small_for_cluster(df: DataFrame) -> bool:
     return _input_bytes(df) < _BYTES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
 
 
+def will_be_broadcast(df: DataFrame) -> bool:
+    """Whether Spark estimates `df` to be below its broadcast threshold, in which case a join shuffles nothing."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def _input_bytes(df: DataFrame) -> int:
     """The stored size of the largest table that `df` reads."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()

@@ -31,7 +31,7 @@ from normwright.operators.frames import extend, summarize
 from normwright.operators.joins import join_on
 from normwright.plans.intake import Layout, named
 from normwright.sources.files import split_path
-from normwright.sources.scratch import materialize
+from normwright.sources.scratch import materialize, materialize_measured
 from normwright.sources.workbooks import Sheets, decode_workbooks
 
 SCOPE = ("folder",)
@@ -46,12 +46,13 @@ class Sites:
     """The decoded files that a job needs from every folder, by role.
 
     `folders` has one row per folder, with a struct of `headers` and `digest` per role and the `reason` for which
-    the folder is refused, or null.
+    the folder is refused, or null. No job makes more than `most_rows` of any one folder.
     """
 
     sheets: Sheets
     layouts: Mapping[str, Layout]
     folders: DataFrame
+    most_rows: int
 
     def accepted(self) -> DataFrame:
         return self.folders.filter("reason IS NULL")
@@ -94,8 +95,9 @@ def open_sites(files: DataFrame, **layouts: Layout) -> Sites:
     headers = [header for layout in layouts.values() for header in layout.headers.values()]
     sheets = decode_workbooks(extend(needed, digest="sha2(content, 256)"), headers, keep_cells=True).materialized()
 
+    kept = "headers, digest, data_rows"
     found = {
-        role: f"first(struct(headers, digest, {layout.problem} AS problem)) FILTER (WHERE {named(layout.name)})"
+        role: f"first(struct({kept}, {layout.problem} AS problem)) FILTER (WHERE {named(layout.name)})"
         for role, layout in layouts.items()
     }
     problems = ", ".join(
@@ -103,7 +105,9 @@ def open_sites(files: DataFrame, **layouts: Layout) -> Sites:
         for role, layout in layouts.items()
     )
     folders = extend(summarize(sheets.files(), SCOPE, **found), reason=f"nullif(concat_ws('; ', {problems}), '')")
-    return Sites(sheets, layouts, materialize(folders))
+    all_pairs = " * ".join(f"({role}.data_rows + 1)" for role in layouts)
+    stored, sizes = materialize_measured(folders, most_rows=f"coalesce(max({all_pairs}), 0)")
+    return Sites(sheets, layouts, stored, sizes["most_rows"])
 
 
 def recalculated_sheet(name: str, rows: DataFrame) -> Sheet:

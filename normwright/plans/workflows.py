@@ -50,13 +50,14 @@ def equipment_report(assignments: DataFrame, norms: DataFrame, scope: Sequence[s
     """Show the equipment units that material implies beside the current ones, without changing anything.
 
     Material rows come with the added columns null, and other types are dropped. An equipment row gains its material
-    totals (`_mat`), all columns of each matching norm row, the derived `calc_` quantities and `calc_ok`.
+    totals (`_mat`), all columns of each matching norm row, the derived `calc_` quantities and `calc_ok`. The norm's
+    type plays no part, and is shown as stored.
     """
     require_workflow_columns(assignments, norms, scope, scope)
     rows = prepare_assignments(assignments)
     totals, hot = material_totals(rows, [*scope, "task_id"]), hot_keys(rows, scope)
     with_totals = attach_material_totals(filter_type(rows, NONLABOR), totals, scope, hot)
-    equipment = attach_norms(with_totals, prepare_norms(norms), scope, hot)
+    equipment = attach_norms(with_totals, prepare_norms(norms, strip_type=False), scope, hot)
     calculated = equipment.withColumns({f"calc_{name}": units for name, units in derived_quantities().items()})
     return union_widening(filter_type(rows, MATERIAL), flag_calc_ok(calculated))
 

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby, islice
+from math import inf
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -173,6 +174,7 @@ def write_sheets(
     cells: str = "cells",
     finished: DataFrame | None = None,
     back_up: bool = False,
+    most_rows: float = inf,
     rows_per_workbook: int = ROWS_PER_WORKBOOK,
 ) -> int:
     """Write `<root>/<book>.xlsx` for each row of `books`, even without data, and return the number of files.
@@ -180,9 +182,11 @@ def write_sheets(
     `books` has `book`, `headers` and a `stamp` to end the file with; `rows` has `book`, the `order_by` columns and
     whatever the SQL `cells` builds a row's cells from. Rows beyond the sheet limit continue in `<book>_000002.xlsx`
     and so on, each written by its own task. Paths listed in `finished` are skipped. With `back_up`, each file is
-    archived before it is overwritten.
+    archived before it is overwritten. If the `most_rows` of any book fit one sheet, the books need not be counted.
     """
-    rows, books = _split_into_parts(rows, books, order_by, rows_per_workbook)
+    rows, books = extend(rows, part="1L"), extend(books, part="1L")
+    if most_rows > rows_per_workbook:
+        rows, books = _split_into_parts(rows, books, order_by, rows_per_workbook)
     path = "concat(book, if(part = 1, '', format_string('_%06d', part)), '.xlsx') AS path"
     lines = union_widening(books.selectExpr(path, "headers", "stamp"), rows.selectExpr(path, "* EXCEPT (book, part)"))
     if finished is not None:
@@ -217,13 +221,13 @@ def read_back(
 def _split_into_parts(
     rows: DataFrame, books: DataFrame, order_by: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Add the `part` number to rows and books. Only the rows of books that overflow a sheet need to be ranked."""
+    """Number the `part`s of the books that overflow a sheet. Only the rows of those books need to be ranked."""
     sizes = summarize(rows, ["book"], parts=f"ceil(count(*) / {limit})")
     long_books, any_long = materialize_counted(sizes.filter("parts > 1"))
     if not any_long:
-        return extend(rows, part="1L"), extend(books, part="1L")
+        return rows, books
     ranked = scan_sliced(join_on(rows, long_books, ["book"], "semi"), ["book"], order_by, part=running_sum("1"))
-    short_rows = extend(join_on(rows, long_books, ["book"], "anti"), part="1L")
+    short_rows = join_on(rows, long_books, ["book"], "anti")
     return (
         short_rows.unionByName(extend(ranked, part=f"(part - 1) DIV {limit} + 1")),
         extend(join_on(books, long_books, ["book"], "left"), part="explode(sequence(1L, coalesce(parts, 1L)))"),

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from normwright.columns import MATERIAL, TO_ITEM, TO_WORK, WORK_KEY
 from normwright.operators.cleaning import filter_type, prepare_assignments
-from normwright.operators.derivation import apply_norms, material_totals
+from normwright.operators.derivation import material_demand
 from normwright.operators.frames import fill_zero
 from normwright.operators.joins import join_on
 from normwright.plans.changes import latest_changes
@@ -88,4 +88,4 @@ class DerivedUnits(StreamJob):
         return self.units.read()
 
     def _derive(self, material: DataFrame) -> DataFrame:
-        return apply_norms(material_totals(material), fill_zero(self._rates(self.norms), ["norm"]))
+        return material_demand(material, fill_zero(self._rates(self.norms), ["norm"]), by=["task_id"])

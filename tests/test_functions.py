@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from normwright.functions import clauses, clean_text, derive_units, fold_case, number_text, title_case, to_number, words
 from normwright.functions.sql import has_type, literal, total
+from normwright.functions.text import WHITE_SPACE
 from normwright.operators.frames import summarize
 from tests.support import frame, tuples
 
@@ -37,6 +38,7 @@ def test_clean_text_strips_like_python(spark, given):
 def test_to_number_takes_decimals_and_infinity_only(spark, given):
     texts = all_texts("01.e-xd ", 4) + ["0x1p3", "0X1P3", "1_000", "1,250", "5%", "NaN", "١٢", "1١2", "1\x01", "2f"]
     texts += ["\u00a0+2\n", "1E+3", "inf", "-Infinity", "+INF", "infinit", "1e999", "9" * 5000 + "x"]
+    texts += [f"{space}7{space}" for space in WHITE_SPACE]
     number = re.compile(r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)", re.IGNORECASE)
     expected = [float(text.strip()) if number.fullmatch(text.strip()) else None for text in texts]
     assert applied(spark, lambda name: to_number(given(name)), [*texts, None]) == [*expected, None]

@@ -55,6 +55,11 @@ def test_the_report_repeats_a_row_per_norm_and_keeps_clashing_columns_apart(assi
     assert repeated == [(60, "P1", "bill"), (120, "P1", "bill")]
 
 
+def test_the_report_shows_the_type_of_a_norm_as_stored(assignments, norms_with):
+    report = equipment_report(assignments, norms_with((4, " B1", "E9 ", " machine\t", " 2")))
+    assert tuples(report.filter("row_id = 4"), "resource_type", "calc_target_qty") == [(" machine\t", 240)]
+
+
 def test_recalculation_blanks_underivable_rows_and_is_idempotent(assignments, norms_with):
     unused_repeat = (4, "B1", "L1", "Labor", "3")
     once = recalculate_equipment(assignments, norms_with(unused_repeat))
