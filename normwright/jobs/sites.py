@@ -19,7 +19,7 @@ from normwright.columns import ASSIGNMENT_COLUMNS, BOQ_HEADERS, NORM_KEY, SNAPSH
 from normwright.errors import InputError
 from normwright.functions.sql import literal
 from normwright.operators.diff import OUTCOMES, Comparison
-from normwright.operators.frames import extend, summarize, union_widening
+from normwright.operators.frames import extend, observe, summarize, union_widening
 from normwright.operators.joins import join_on
 from normwright.plans import snapshots, workflows
 from normwright.plans.intake import BOQ_FILE, EXPORT_FILE, LATER_EXPORT_FILE, Layout, boq_layout, export_layout, named
@@ -151,7 +151,10 @@ def _publish(sites: Sites, sheets: Sequence[Sheet], output: PathLike, in_place:
     stamp = f"if(reason IS NULL, sha2(concat({literal(' '.join([__version__, *names]))}, {digests}), 256), NULL)"
     folders = extend(sites.folders, stamp=stamp)
     finished = _settle_earlier_output(folders, names, output, retire=not in_place)
-    refused = _report(sites.refused(), output, "refused")
+    refusals, counted = observe(sites.refused(), folders="count(*)")
+    refused = _report(refusals, output, "refused")
+    if count := counted.get["folders"]:
+        log.warning("refused %d folder(s); the reasons are in %s/%s/refused", count, output, REPORTS_FOLDER)
 
     order, all_books, all_rows = ["section", "first_row", "second_row"], [], []
     for sheet in sheets:
@@ -164,7 +167,7 @@ def _publish(sites: Sites, sheets: Sequence[Sheet], output: PathLike, in_place:
     written = write_sheets(
         rows, books, output, order, finished=finished, back_up=bool(in_place), most_rows=sites.most_rows
     )
-    log.info("wrote %d workbooks below %s", written, output)
+    log.info("wrote %d workbook(s) below %s", written, output)
     return SiteRun(sites.accepted().select("folder"), refused, written)
 
 

@@ -19,8 +19,13 @@ _BYTES_PER_CORE = 64 << 20
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks should share work whose cost Spark cannot tell from the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks should share work whose cost Spark cannot tell from the size of its input.
+
+    A cluster may still be gaining executors, so there the shuffle setting counts as well as the present cores.
+    """
+    context = spark.sparkContext
+    planned = 1 if context.master.startswith("local") else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(context.defaultParallelism, planned)
 
 
 def hot_values(df: DataFrame, columns: Sequence[str]) -> HotValues:

@@ -28,9 +28,8 @@ def priced_resource_demand(assignments: DataFrame, norms: DataFrame, catalog: Da
         activities="count(DISTINCT task_id)",
         **{units: total(units) for units in UNITS.values()},
     )
-    priced = join_on(demand, catalog.select("rsrc_id", "unit_price"), [("resource_id", "rsrc_id")], "left")
     costs = {units.replace("_units", "_cost"): no_nan(f"{units} * unit_price") for units in UNITS.values()}
-    return extend(priced, **costs).drop("unit_price")
+    return extend(_with_price(demand, catalog), **costs).drop("unit_price")
 
 
 def top_demand_activities(assignments: DataFrame, norms: DataFrame, count: int = 10) -> DataFrame:
@@ -70,6 +69,31 @@ def productivity_rollup(assignments: DataFrame, norms: DataFrame) -> DataFrame:
     return extend(sums, productivity=no_nan(f"if(spent_units > {TOLERANCE}, earned_units / spent_units, NULL)"))
 
 
+def earned_value_forecast(assignments: DataFrame, norms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per project, what its labor and equipment will cost in the end if it goes on as efficiently as so far.
+
+    Derived and booked units are valued at catalog prices, which makes hours and machine shifts addable; resources
+    without a price are only counted. `cost_index` is earned over spent cost, and `forecast_cost` is the spent cost
+    plus the remaining cost divided by that index, or taken at face value while there is no index.
+    """
+    booked = filter_types(prepare_assignments(assignments), DERIVED_TYPES).withColumnRenamed(*TO_RESOURCE)
+    entries = union_widening(
+        _demand(assignments, norms, by=["proj_id"]).select(*PROJECT_RESOURCE, *UNITS.values()),
+        booked.selectExpr(*PROJECT_RESOURCE, "act_qty AS spent_units"),
+    )
+    valued = {"budget": "target_units", "earned": "act_units", "spent": "spent_units", "remaining": "remain_units"}
+    per_resource = summarize(entries, PROJECT_RESOURCE, **{units: total(units) for units in valued.values()})
+    costs = summarize(
+        _with_price(per_resource, catalog),
+        ["proj_id"],
+        unpriced_resources="count_if(unit_price IS NULL)",
+        **{f"{name}_cost": total(f"{units} * unit_price") for name, units in valued.items()},
+    )
+    index = f"if(earned_cost > {TOLERANCE} AND spent_cost > {TOLERANCE}, earned_cost / spent_cost, NULL)"
+    forecast = "spent_cost + try_divide(remaining_cost, coalesce(cost_index, 1))"
+    return extend(costs, cost_index=no_nan(index), forecast_cost=no_nan(forecast))
+
+
 def boq_tree_rollup(items: DataFrame, assignments: DataFrame, norms: DataFrame) -> DataFrame:
     """For each line of the bill, the lines and the budgeted labor and equipment units at or below it.
 
@@ -104,5 +128,9 @@ def explode_crew_demand(assignments: DataFrame, norms: DataFrame, crew_members:
     return extend(sums, total_units=no_nan("direct_units + crew_units"))
 
 
+def _with_price(per_resource: DataFrame, catalog: DataFrame) -> DataFrame:
+    return join_on(per_resource, catalog.select("rsrc_id", "unit_price"), [("resource_id", "rsrc_id")], "left")
+
+
 def _demand(assignments: DataFrame, norms: DataFrame, by: Sequence[str]) -> DataFrame:
     return material_demand(prepare_assignments(assignments), current_norms(prepare_norms(norms, zero_fill=True)), by)

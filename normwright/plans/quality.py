@@ -27,7 +27,14 @@ from normwright.operators.cleaning import (
     prepare_norms,
     split_by_norm_type,
 )
-from normwright.operators.derivation import current_norms, hot_keys, material_rows
+from normwright.operators.derivation import (
+    attach_material_totals,
+    current_norms,
+    hot_keys,
+    lookup_norm,
+    material_rows,
+    material_totals,
+)
 from normwright.operators.frames import extend, rename_columns, summarize, union_widening
 from normwright.operators.generation import first_status, inherit_status
 from normwright.operators.joins import drop_matching, join_on, join_salted, keep_matching
@@ -201,6 +208,33 @@ def suggest_missing_items(assignments: DataFrame, norms: DataFrame) -> DataFrame
     )
 
 
+def repair_assignment_keys(assignments: DataFrame, norms: DataFrame) -> DataFrame:
+    """The edits that would connect labor and equipment rows to a norm, and the budget that each row would then get.
+
+    `repair` is `near_miss` for a mistyped key and `missing_item` for a row with exactly one candidate item. Nothing
+    is changed: the budget is there so that a planner can compare it with the row's own before accepting an edit.
+    """
+    rows = prepare_assignments(assignments)
+    own = filter_types(rows, DERIVED_TYPES).selectExpr(
+        "row_id", "task_id", "user_field_130 AS old_item", "rsrc_id AS old_rsrc_id", "target_qty"
+    )
+    placed = suggest_missing_items(assignments, norms).selectExpr("row_id", "suggested_item AS found_item").dropna()
+    misses = materialize(near_miss_norm_keys(assignments, norms))
+    matched = join_salted(own, misses, [("old_item", "user_field_130"), ("old_rsrc_id", "rsrc_id")], "left")
+    edits = extend(
+        join_on(matched, materialize(placed), ["row_id"], "left"),
+        repair="nvl2(found_item, 'missing_item', 'near_miss')",
+        user_field_130="coalesce(found_item, suggested_item)",
+        rsrc_id="nvl2(found_item, old_rsrc_id, suggested_resource)",
+    )
+    repaired = materialize(edits.select(*own.columns, "repair", "user_field_130", "rsrc_id").dropna(subset="rsrc_id"))
+
+    hot = hot_keys(repaired)
+    with_totals = attach_material_totals(repaired, material_totals(rows), hot=hot)
+    based = lookup_norm(with_totals, prepare_norms(norms), hot=hot)
+    return based.selectExpr(*repaired.columns, f"{no_nan('target_qty_mat * norm')} AS calc_target_qty")
+
+
 def boq_quantity_reconciliation(assignments: DataFrame, items: DataFrame, margin: float = 0.01) -> DataFrame:
     """Per item, whether the material spread over the schedule adds up to the billed quantity, within `margin` of it."""
     sides = union_widening(

@@ -21,6 +21,11 @@ def productivity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.productivity_rollup(*tables(spark, data_dir, "assignments", "boq_norms"))
 
 
+def earned_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project, the earned and spent cost of labor and equipment, and the final cost that they point to."""
+    return demand.earned_value_forecast(*tables(spark, data_dir, "assignments", "boq_norms", "resource_catalog"))
+
+
 def boq_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labor and equipment units rolled up the bill's headings."""
     return demand.boq_tree_rollup(*tables(spark, data_dir, "boq_items", "assignments", "boq_norms"))

@@ -46,6 +46,11 @@ def suggest_missing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.suggest_missing_items(*tables(spark, data_dir, "assignments", "boq_norms"))
 
 
+def repair_assignment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key edits that would connect underivable rows to a norm, with the budget that each would then get."""
+    return quality.repair_assignment_keys(*tables(spark, data_dir, "assignments", "boq_norms"))
+
+
 def boq_quantity_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, the scheduled material against the billed quantity."""
     return quality.boq_quantity_reconciliation(*tables(spark, data_dir, "assignments", "boq_items"))

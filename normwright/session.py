@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Standard items, and missing keys, are shared by every project: their join partitions must be split.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The hottest keys are salted. Adaptive execution splits the rest, even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Wide assignment rows need not be sorted when each partition of what they look up is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM interprets longer methods, which is far slower than leaving a wide export's operators unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Feeds may repeat or correct a record at any age, so stream state has to live off the heap.
@@ -17,6 +17,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+}
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +26,13 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("normwright").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. `settings`, and those given to spark-submit, take precedence over `SETTINGS`."""
+    builder = SparkSession.builder.appName("normwright").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    context, defaults = spark.sparkContext, dict(SETTINGS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key in defaults.keys() - dict(context.getConf().getAll()).keys() - set(settings or {}):
+        spark.conf.set(key, defaults[key])
+    return spark

@@ -44,10 +44,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     folder = Location(spark, scratch_path(spark, "run"))
     folder.make_folder()
     token = _scope.set(folder.path)
+    spark.sparkContext.addJobTag(folder.name)
     try:
         yield
     finally:
         _scope.reset(token)
+        # Stages that adaptive execution no longer waits for may still be reading from the folder.
+        spark.sparkContext.cancelJobsWithTag(folder.name)
+        spark.sparkContext.removeJobTag(folder.name)
         folder.discard()
 
 

@@ -23,7 +23,8 @@ def run_label() -> str:
 
 def read_table(spark: SparkSession, path: PathLike, format: str = "parquet") -> DataFrame:
     """Read a table, first completing a replacement of it that was stopped halfway."""
-    recover(Location(spark, path))
+    if not table_exists(spark, path):
+        raise InputError(f"there is no table at {path}")
     return spark.read.format(format).option("header", True).load(str(path))
 
 

@@ -1,4 +1,4 @@
-"""Build and read small workbooks without the library, so that its own reader and writer are not their own judge."""
+"""Build and read small workbooks without the library, as an independent check of its reader and writer."""
 
 import re
 from collections.abc import Sequence

@@ -147,6 +147,7 @@ def test_the_command_line_runs_a_job_and_reports_bad_input(spark, assignments, n
     assert read_table(spark, tmp_path / "report").count() == 9
     assert main([*report, str(assignments)]) == 2
     assert "boq_norms lacks required columns: boq_item, resource_id, norm" in capsys.readouterr().err
+    assert main([*report, str(tmp_path / "nowhere")]) == 2
 
 
 def test_the_command_line_stores_a_query(spark, awkward, tmp_path, capsys):

@@ -1,4 +1,4 @@
-"""The fitted models, judged on rows that they did not learn from."""
+"""The fitted models, measured on rows that they did not learn from."""
 
 from random import Random
 
