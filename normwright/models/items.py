@@ -22,8 +22,8 @@ from normwright.sources.scratch import materialize, materialize_counted
 # Imaginary items that have a trait but no resource, so that a rule drawn from two items does not beat one from fifty.
 _RULE_PRIOR = 3
 
-# k-means keeps its centers in memory, so they span only this many of the most used resources.
-_CENTER_DIMENSIONS = 8192
+# k-means keeps its centers in memory. This many resources get an axis each, and rarer ones share as many again.
+OWN_AXES = 8192
 
 
 def recommend_item_resources(items: DataFrame, norms: DataFrame, count: int = 5) -> DataFrame:
@@ -81,11 +81,14 @@ def cluster_items_by_resource_mix(norms: DataFrame, clusters: int = 20, seed: in
 def _mix_vectors(mixes: DataFrame) -> DataFrame:
     """One sparse vector per item. JSON is the only way to build such vectors without a Python call per row."""
     usage = summarize(mixes, ["resource_id"], items="count(*)").orderBy(F.desc("items"), "resource_id")
-    common = [row.resource_id for row in usage.take(_CENTER_DIMENSIONS)]
+    common = [row.resource_id for row in usage.take(OWN_AXES)]
     axes = mixes.sparkSession.createDataFrame(pa.table({"resource_id": common, "axis": range(len(common))}))
-    placed = mixes.join(F.broadcast(axes), "resource_id", "left")
-    entries = summarize(placed, ["boq_item"], entries="sort_array(collect_list(nvl2(axis, struct(axis, share), NULL)))")
-    sparse = f"struct(0 AS type, {len(common)} AS size, entries.axis AS indices, entries.share AS values)"
+    placed, size = mixes.join(F.broadcast(axes), "resource_id", "left"), len(common)
+    if size == OWN_AXES:
+        hashed = extend(placed, axis=f"coalesce(axis, {size} + pmod(xxhash64(resource_id), {size}))")
+        placed, size = summarize(hashed, ["boq_item", "axis"], share="sum(share)"), 2 * size
+    entries = summarize(placed, ["boq_item"], entries="sort_array(collect_list(struct(axis, share)))")
+    sparse = f"struct(0 AS type, {size} AS size, entries.axis AS indices, entries.share AS values)"
     parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS mix))"), StructType().add("mix", VectorUDT()))
     return entries.select("boq_item", parsed["mix"].alias("mix"))
 

@@ -15,7 +15,7 @@ from normwright.functions.sql import has_type, no_nan, total
 from normwright.operators.cleaning import filter_type, filter_types
 from normwright.operators.frames import extend, rename_columns, summarize
 from normwright.operators.joins import join_salted
-from normwright.operators.skew import HotValues, hot_values
+from normwright.operators.skew import NONE_HOT, HotValues, hot_values
 from normwright.operators.updates import update_where
 
 MATERIAL_TOTALS = {quantity: f"{quantity}_mat" for quantity in QUANTITIES}
@@ -116,13 +116,11 @@ def material_demand(assignments: DataFrame, rates: DataFrame, by: Sequence[str]
 
     Material is totalled before it meets the rates, so an item can only be hot if it is totalled by activity.
     """
-    hot = hot_values(material_rows(assignments), ["boq_item"]) if "task_id" in by else {}
+    hot = hot_values(material_rows(assignments), ["boq_item"]) if "task_id" in by else NONE_HOT
     return apply_norms(material_totals(assignments, by), rates, hot=hot)
 
 
-def apply_norms(
-    totals: DataFrame, rates: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None
-) -> DataFrame:
+def apply_norms(totals: DataFrame, rates: DataFrame, scope: Sequence[str] = (), hot: HotValues = NONE_HOT) -> DataFrame:
     """Pair material totals with each rate of their item, adding `target_units`, `act_units` and `remain_units`."""
-    paired = join_salted(totals, rates, [*scope, "boq_item"], hot=hot or {}, spread_by=["task_id"])
+    paired = join_salted(totals, rates, [*scope, "boq_item"], hot=hot, spread_by=["task_id"])
     return extend(paired, **{name: no_nan(f"{quantity} * norm") for quantity, name in UNITS.items()})

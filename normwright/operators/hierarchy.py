@@ -24,7 +24,8 @@ _PATHS = """
 def leaf_weights(edges: DataFrame) -> DataFrame:
     """From (`parent`, `child`, `weight`) edges, the `weight` of each `leaf` in one unit of each `root`.
 
-    Weights multiply along a path and add across paths. A path that meets a node twice is dropped.
+    Weights multiply along a path and add across paths. A path that meets a node twice is dropped, so paths are
+    followed one by one; that suits a dictionary of crews, not a large graph.
     """
     merged = materialize(summarize(edges, ["parent", "child"], weight="sum(weight)"))
     paths = edges.sparkSession.sql(_PATHS, edges=merged)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from normwright.functions.sql import quoted
 from normwright.operators.frames import extend, summarize
-from normwright.operators.skew import HotValues, hot_values, is_small_for_cluster, task_count, will_be_broadcast
+from normwright.operators.skew import (
+    NONE_HOT,
+    HotValues,
+    hot_values,
+    is_small_for_cluster,
+    task_count,
+    will_be_broadcast,
+)
 from normwright.sources.scratch import materialize_counted
 
 # A column that both sides call the same, or a (left, right) pair of names.
@@ -50,7 +57,7 @@ def join_salted(
     those of the table that it started from. `fans_out` says that the join multiplies rows, so that even a small
     input is worth all cores.
     """
-    if hot != {} and not fans_out and will_be_broadcast(right):
+    if hot != NONE_HOT and not fans_out and will_be_broadcast(right):
         return join_on(left, right, keys, how)
     pairs = _pairs(keys)
     hot = hot_values(left, [ours for ours, _ in pairs]) if hot is None else hot
@@ -72,18 +79,14 @@ def join_salted(
     return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_matching(
-    rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues | None = None
-) -> DataFrame:
+def keep_matching(rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues = NONE_HOT) -> DataFrame:
     """The `rows` whose key occurs in `other`, however often it does. Keys of `hot` values are salted."""
-    return join_salted(rows, _distinct_keys(other, keys), keys, "semi", hot=hot or {})
+    return join_salted(rows, _distinct_keys(other, keys), keys, "semi", hot=hot)
 
 
-def drop_matching(
-    rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues | None = None
-) -> DataFrame:
+def drop_matching(rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues = NONE_HOT) -> DataFrame:
     """The `rows` whose key does not occur in `other`. Keys of `hot` values are salted."""
-    return join_salted(rows, _distinct_keys(other, keys), keys, "anti", hot=hot or {})
+    return join_salted(rows, _distinct_keys(other, keys), keys, "anti", hot=hot)
 
 
 def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,29 +104,37 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     column, so that each pair meets in exactly one tile.
     """
     grids, any_heavy = materialize_counted(_heavy_grids(left, right, keys))
-    key_types = left.select(*keys).dtypes
-
-    def tiled(side: DataFrame, own: str, other: str, paired: str) -> DataFrame:
-        """Fold the keys into `_tile`. The column `paired` says that a row has partners, if only in other tiles."""
-        columns, places = list(map(quoted, side.columns)), ["_band", "_column"] if any_heavy else []
-        if any_heavy:
-            dealt = f"pmod(xxhash64({', '.join(columns)}), coalesce({own}s, 1))"
-            copied = f"explode(sequence(0L, coalesce({other}s, 1) - 1))"
-            side = extend(join_on(side, grids, keys, "left"), **{own: dealt, other: copied})
-        tile = _single_key([*keys, *places], [*key_types, *((place, "bigint") for place in places)])
-        known = "_paired <=> true" if any_heavy else "false"
-        placed = side.selectExpr(*columns, f"xxhash64({tile}) AS _hash", f"{tile} AS _tile", f"{known} AS {paired}")
+    if any_heavy:
+        sides = [_place(left, grids, keys, "_band", "_column"), _place(right, grids, keys, "_column", "_band")]
+        tile_columns = [*keys, "_band", "_column"]
+    else:
+        sides, tile_columns = [extend(side, _paired="false") for side in (left, right)], keys
+    tile = _single_key(tile_columns, sides[0].select(*tile_columns).dtypes)
+    # A struct gives the sort no prefix to compare, so its hash goes first.
+    sides = [extend(side, _hash=f"xxhash64({tile})", _tile=tile).drop(*tile_columns) for side in sides]
+    if any_heavy:
         # An explicit count keeps Spark from merging the tiles again because their input is small.
-        spread = placed.repartition(task_count(side.sparkSession), "_hash", "_tile") if any_heavy else placed
-        return spread.drop(*keys)
+        sides = [side.repartition(task_count(left.sparkSession), "_hash", "_tile") for side in sides]
 
-    ours, theirs = tiled(left, "_band", "_column", "_left"), tiled(right, "_column", "_band", "_right")
+    ours, theirs = sides[0].withColumnRenamed("_paired", "_left"), sides[1].withColumnRenamed("_paired", "_right")
     joined = ours.join(theirs, ["_hash", "_tile"], "full")
     marked = extend(joined, in_left="_left IS NOT NULL", in_right="_right IS NOT NULL")
     kept = marked.filter("in_left AND in_right OR NOT coalesce(_left, _right)")
     return kept.selectExpr(*(f"_tile.{key}" for key in keys), "* EXCEPT (_hash, _tile, _left, _right)")
 
 
+def _place(side: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+    """Deal the rows of heavy keys along their `own` axis of the grid, and copy them along the `other`.
+
+    `_paired` says that a row has partners, even if there are none in a given tile.
+    """
+    places = {
+        own: f"pmod(xxhash64({', '.join(map(quoted, side.columns))}), coalesce({own}s, 1))",
+        other: f"explode(sequence(0L, coalesce({other}s, 1) - 1))",
+    }
+    return extend(join_on(side, grids, keys, "left"), _paired="_paired <=> true", **places).drop("_bands", "_columns")
+
+
 def _heavy_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that yield more than a tile of rows, with the `_bands` and `_columns` to cut them into."""
 

@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Per column, the hashes of its hot values.
 HotValues = Mapping[str, Sequence[int]]
+NONE_HOT: HotValues = MappingProxyType({})
 
 # A value is hot if it fills this share of a table and this many rows. Inputs below the size are not examined.
 HOT_SHARE = 0.01

@@ -19,9 +19,11 @@ from normwright.columns import (
     STATUS,
     TO_NORM,
 )
+from normwright.errors import InputError
 from normwright.operators.checks import require_inputs, validate_domain
 from normwright.operators.cleaning import filter_type, prepare_assignments, prepare_norms, split_by_norm_type
 from normwright.operators.derivation import (
+    MATERIAL_TOTALS,
     attach_material_totals,
     attach_norms,
     current_norms,
@@ -44,6 +46,8 @@ def require_workflow_columns(
     require_inputs(
         assignments=(assignments, [*ASSIGNMENT_COLUMNS, *of_assignments]), boq_norms=(norms, [*NORM_COLUMNS, *of_norms])
     )
+    if taken := [name for name in assignments.columns if name.lower() in (*NORM_COLUMNS, *MATERIAL_TOTALS.values())]:
+        raise InputError(f"assignments has columns whose names the derivation needs; rename {', '.join(taken)}")
 
 
 def equipment_report(assignments: DataFrame, norms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -89,9 +93,10 @@ def recalculate_equipment(
     if ambiguous is None:
         ambiguous = materialize(ambiguous_norms(assignments, norms, schedule, scope))
     refused = extend(ambiguous.select(schedule).distinct(), refused="true")
-    marked = join_on(prepare_assignments(assignments.drop("refused")), refused, [schedule], "left")
-    rows = extend(marked, refused="refused IS NOT NULL")
-    return rederive(rows, prepare_norms(norms), [NONLABOR], where=F.expr("NOT refused"), scope=scope)
+    rows = prepare_assignments(assignments.drop("refused"))
+    marked = extend(join_on(rows, refused, [schedule], "left"), refused="refused IS NOT NULL")
+    hot = hot_keys(rows, scope)
+    return rederive(marked, prepare_norms(norms), [NONLABOR], where=F.expr("NOT refused"), scope=scope, hot=hot)
 
 
 def generate_equipment(assignments: DataFrame, norms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

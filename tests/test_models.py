@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from normwright.models import items
 from normwright.models.balance import balance_productivity
 from normwright.models.items import cluster_items_by_resource_mix
 from normwright.models.rates import predict_final_units, predict_missing_norms
@@ -35,14 +36,14 @@ def assert_balanced(fit: pd.DataFrame) -> None:
 
 
 def test_predicted_norms_beat_the_median_without_seeing_test_rows(spark, folder):
-    norms, items = tables(spark, folder, "boq_norms", "boq_items")
-    predicted = predict_missing_norms(norms, items)
+    norms, lines = tables(spark, folder, "boq_norms", "boq_items")
+    predicted = predict_missing_norms(norms, lines)
     rows = predicted.toPandas()
     test, train = rows[rows.split == "test"], rows[rows.split == "train"]
     assert len(test) > 100
     assert typical_error(test.predicted_norm, test.norm) < 0.3 * typical_error(train.norm.median(), test.norm)
 
-    altered = predict_missing_norms(extend(norms, norm="if(row_id % 5 = 0, '999', norm)"), items)
+    altered = predict_missing_norms(extend(norms, norm="if(row_id % 5 = 0, '999', norm)"), lines)
     assert_same_rows(tuples(altered, "row_id", "predicted_norm"), tuples(predicted, "row_id", "predicted_norm"))
 
 
@@ -110,7 +111,9 @@ def test_clusters_are_tight_and_their_distances_exact(spark, folder):
     assert (own**2).sum() < 0.75 * ((mixes - mixes.mean()) ** 2).values.sum()
 
 
-def test_fewer_items_than_clusters_and_unusable_norms(spark):
+@pytest.mark.parametrize("own_axes", [items.OWN_AXES, 1])
+def test_fewer_items_than_clusters_and_unusable_norms(spark, monkeypatch, own_axes):
+    monkeypatch.setattr(items, "OWN_AXES", own_axes)
     keys = zip(["a", "a", " b", "b", "", "c", "c", None, "d"], ["x", "y", "x", "y", "z", "x", "y", "x", None])
     rates = ["1", "3", "2", "6", "5", "inf", "-1", "1", "1"]
     norms = frame(spark, NORM_SCHEMA, [(at, *key, None, rate) for at, (key, rate) in enumerate(zip(keys, rates))])

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from normwright.columns import QUANTITIES
-from normwright.errors import InvalidRowsError, MissingColumnsError
+from normwright.errors import InputError, InvalidRowsError, MissingColumnsError
 from normwright.plans.generation import collapse_repeated_assignments
 from normwright.plans.quality import clean_assignments
 from normwright.plans.snapshots import changed_quantities, snapshot_counts, snapshot_diff
@@ -118,6 +118,11 @@ def test_missing_columns_of_both_inputs_are_named_at_once(assignments, norms_wit
         workflow(assignments.drop("rsrc_id", "act_qty"), norms_with().drop("norm"))
 
 
+def test_an_exports_own_norm_column_is_not_mistaken_for_the_bills(assignments, norms_with):
+    with pytest.raises(InputError, match="rename Norm"):
+        equipment_report(assignments.selectExpr("*", "9 AS Norm"), norms_with())
+
+
 def test_snapshots_are_compared_by_stripped_key_only(spark):
     earlier = [("T1", "E1", 1, "x"), ("T1", "E1", 2, "x"), ("T2", "E1", 3, "x"), ("T3", None, 4, "x")]
     later = [(5, " T1", "E1"), (6, "T1", "E1"), (7, "t2", "E1"), (8, "T3", None), (9, "T3", " ")]
