@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from normwright.operators.frames import extend, project_columns, summarize, union_widening
-from normwright.operators.joins import join_on
-from normwright.sources.scratch import materialize
+from normwright.operators.frames import extend, summarize, union_widening
+from normwright.operators.joins import join_on, join_salted
+from normwright.sources.scratch import materialize, materialize_counted
 
 ROWS_PER_WINDOW = 100_000
+VERSIONS_PER_JOIN = 32
 
 _OFFSETS = pa.schema({"_slice": pa.int32(), "_lowest": pa.int64(), "_start": pa.int64()})
 _THROUGH_THIS_ROW = "ROWS UNBOUNDED PRECEDING"
@@ -152,20 +153,32 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def as_of_join(
     facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, version_order: Sequence[str]
 ) -> DataFrame:
-    """Give each fact the version of its key in force at `time`; facts that have none are left out.
+    """Give each fact the version of its key in force at its non-null `time`; facts that have none are left out.
 
     The first column of `version_order` says from when a version applies, null meaning always; the others break
-    ties. Facts and versions are merged into one timeline, so the work is their sum and not their product.
+    ties. A key with few versions is joined to their periods of validity. One with many would multiply its facts by
+    them, so its facts and versions are merged into one timeline instead, where the work is their sum.
     """
     payload = [*version_order, *(name for name in versions.columns if name not in (*keys, *version_order))]
     newest = summarize(versions, [*keys, version_order[0]], _version=f"max(struct({', '.join(payload)}))")
-    timeline = union_widening(
-        extend(facts, _time=time, _is_fact="true", _spread="xxhash64(*)"),
-        newest.selectExpr(*keys, f"{version_order[0]} AS _time", "false AS _is_fact", "_version"),
-    )
-    scanned = scan_groups(timeline, keys, ["_time", "_is_fact", "_spread"], _in_force=running_max("_version"))
-    matched = project_columns(scanned.filter("_is_fact AND _in_force IS NOT NULL"), [*facts.columns, "_in_force"])
-    return matched.select("*", "_in_force.*").drop("_in_force")
+    starts = newest.withColumnRenamed(version_order[0], "_time")
+    sizes = summarize(versions, keys, _versions="count(*)")
+    busy, any_busy = materialize_counted(sizes.filter(f"_versions > {VERSIONS_PER_JOIN}"))
+
+    def of_keys(df: DataFrame, how: str) -> DataFrame:
+        return join_on(df, busy, keys, how) if any_busy else df
+
+    periods = extend(of_keys(starts, "anti"), _until=f"lead(_time) OVER ({_window(keys, ['_time'])})")
+    in_period = f"coalesce(_time <= {time}, true) AND coalesce({time} < _until, true)"
+    matched = join_salted(of_keys(facts, "anti"), periods, keys, spread_by=facts.columns).filter(in_period)
+    if any_busy:
+        timeline = union_widening(
+            extend(of_keys(facts, "semi"), _time=time, _is_fact="true", _spread="xxhash64(*)"),
+            extend(of_keys(starts, "semi"), _is_fact="false"),
+        )
+        scanned = scan_sliced(timeline, keys, ["_time", "_is_fact", "_spread"], _version=running_max("_version"))
+        matched = union_widening(matched, scanned.filter("_is_fact AND _version IS NOT NULL"))
+    return matched.select(*facts.columns, "_version.*")
 
 
 def _scan(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: dict[str, Running]) -> DataFrame:

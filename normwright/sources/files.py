@@ -67,11 +67,15 @@ class TaskFolder:
             return stream.read()
 
     def back_up(self, path: str) -> None:
-        """Copy a file to this run's archive, unless an earlier attempt has."""
-        system, location = self.locate(f"{self._archive}/{path}")
+        """Copy a file to this run's archive, unless another attempt has.
+
+        The file is read first: if there is no copy after that, no other attempt can have overwritten it yet.
+        """
+        content, archived = self.read(path), f"{self._archive}/{path}"
+        system, location = self.locate(archived)
         if not system.get_file_info(location).is_file:
-            with self.create(f"{self._archive}/{path}") as stream:
-                stream.write(self.read(path))
+            with self.create(archived) as stream:
+                stream.write(content)
 
     def retire(self, path: str) -> None:
         """Move a file to this run's archive, unless an earlier attempt has."""

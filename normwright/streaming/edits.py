@@ -9,7 +9,7 @@ from normwright.columns import MATERIAL, TO_ITEM, TO_WORK, WORK_KEY
 from normwright.operators.cleaning import filter_type, prepare_assignments
 from normwright.operators.derivation import material_demand
 from normwright.operators.frames import fill_zero
-from normwright.operators.joins import join_on
+from normwright.operators.joins import join_on, keep_matching
 from normwright.plans.changes import latest_changes
 from normwright.plans.workflows import require_workflow_columns
 from normwright.sources.scratch import materialize
@@ -67,7 +67,7 @@ class DerivedUnits(StreamJob):
             export = read_table(self.spark, self.assignments)
             require_workflow_columns(export, read_table(self.spark, self.norms), ["row_id"], ["row_id"])
             self.material.upsert(BEFORE_FIRST_BATCH, filter_type(prepare_assignments(export), MATERIAL))
-            self.units.upsert(BEFORE_FIRST_BATCH, self._derive(self.material.read()))
+            self.units.upsert(BEFORE_FIRST_BATCH, self._derive(self.material.read(), self._rates(self.norms)))
         return super().start(every)
 
     def updates(self) -> DataFrame:
@@ -81,11 +81,13 @@ class DerivedUnits(StreamJob):
         touched = materialize(leaving.union(entering).withColumnRenamed(*TO_ITEM).select(*WORK_KEY).distinct())
 
         staying = join_on(join_on(earlier, touched, TO_WORK, "semi"), edited_ids, ["row_id"], "anti")
-        self.units.upsert(batch_id, self._derive(staying.union(entering)), touched)
+        rates = keep_matching(self._rates(self.norms), touched, ["boq_item"])
+        self.units.upsert(batch_id, self._derive(staying.union(entering), rates), touched)
         self.material.upsert(batch_id, entering, edited_ids)
 
     def result(self) -> DataFrame:
         return self.units.read()
 
-    def _derive(self, material: DataFrame) -> DataFrame:
-        return material_demand(material, fill_zero(self._rates(self.norms), ["norm"]), by=["task_id"])
+    @staticmethod
+    def _derive(material: DataFrame, rates: DataFrame) -> DataFrame:
+        return material_demand(material, fill_zero(rates, ["norm"]), by=["task_id"])

@@ -76,10 +76,13 @@ class WorkbookIntake(StreamJob):
         return self.deliveries.read().filter("reason IS NOT NULL").select("path", "modified_at", "reason")
 
     def _demand(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        usable = keep_matching(self.deliveries.read(before=batch_id + 1).filter("reason IS NULL"), touched, ["folder"])
-        kinds = extend(usable, is_bill=named(BOQ_FILE))
-        newest = latest(kinds, ["folder", "is_bill"], ["modified_at", named(LATER_EXPORT_FILE)])
-        current = join_on(self.contents.read(before=batch_id + 1), newest, _DELIVERY, "semi")
+        deliveries, contents = (
+            keep_matching(table.read(before=batch_id + 1), touched, ["folder"])
+            for table in (self.deliveries, self.contents)
+        )
+        usable = extend(deliveries.filter("reason IS NULL"), is_bill=named(BOQ_FILE))
+        newest = latest(usable, ["folder", "is_bill"], ["modified_at", named(LATER_EXPORT_FILE)])
+        current = join_on(contents, newest, _DELIVERY, "semi")
 
         totals = current.filter("NOT is_bill").drop("resource_id", "norm").withColumnRenamed("path", "export_path")
         rates = current.filter("is_bill").select("folder", "boq_item", "resource_id", "norm")

@@ -29,6 +29,9 @@ class StreamJob(ABC):
 
     Feeds are folders into which Parquet files arrive. No watermark is set, because a record counts however late it
     comes, so state grows with the feed and belongs in RocksDB (see `session.SETTINGS`).
+
+    A batch first cuts each stored table down to the keys that it touches. Those keys are usually few enough for Spark
+    to broadcast, so stored tables are scanned but only the batch's share of them is shuffled.
     """
 
     spark: SparkSession

@@ -18,6 +18,7 @@ from normwright.plans.progress import (
     rejected_reports,
     value_at_norm_in_force,
 )
+from normwright.sources.scratch import materialize
 from normwright.sources.storage import PathLike
 from normwright.sources.tables import read_table
 from normwright.streaming.job import REPORT_FEED, REVISION_FEED, StreamJob
@@ -53,11 +54,14 @@ class DailyEarnedUnits(StreamJob):
         return prepare_reports(extend(once_each, raw_qty="qty"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reports, rates = self._staged(batch), self._rates(self.norms)
+        reports = self._staged(batch)
+        rates = keep_matching(self._rates(self.norms), reports, ["boq_item"])
         self.rejected.append(batch_id, rejected_reports(reports, rates))
 
         measures = [name for name in self.earned.columns if name not in DAY_KEY]
-        earlier = self.earned.read(before=batch_id).selectExpr(*DAY_KEY, f"struct({', '.join(measures)}) AS earlier")
+        touched = reports.selectExpr("proj_id", "date(worked_at) AS work_day")
+        stored = keep_matching(self.earned.read(before=batch_id), touched, touched.columns)
+        earlier = stored.selectExpr(*DAY_KEY, f"struct({', '.join(measures)}) AS earlier")
         days = join_on(daily_earned_units(reports, rates), earlier, DAY_KEY, "left")
         added_up = extend(days, **{name: f"{name} + coalesce(earlier.{name}, 0)" for name in measures})
         self.earned.upsert(batch_id, added_up)
@@ -88,7 +92,8 @@ class ProgressAtNormInForce(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new, earlier = self.records.append(batch_id, batch), self.records.read(before=batch_id)
-        versions = union_widening(earlier.union(new).filter("revision_id IS NOT NULL"), self._rates(self.norms))
+        revisions = earlier.union(new).filter("revision_id IS NOT NULL")
+        versions = materialize(keep_matching(union_widening(revisions, self._rates(self.norms)), new, ["boq_item"]))
         uses = self._uses(new, versions).union(self._uses(earlier, new.filter("revision_id IS NOT NULL")))
         self.valued.upsert(batch_id, value_at_norm_in_force(uses, versions))
 
@@ -125,7 +130,8 @@ class MaterialOverruns(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = self.history.append(batch_id, batch)
         reports = new.union(keep_matching(self.history.read(before=batch_id), new, WORK_KEY))
-        self.alerts.upsert(batch_id, material_overruns(reports, self._snapshot("remaining", self._remaining)), new)
+        remaining = keep_matching(self._snapshot("remaining", self._remaining), new, WORK_KEY)
+        self.alerts.upsert(batch_id, material_overruns(reports, remaining), new)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -56,4 +56,5 @@ def as_if_huge(monkeypatch, configure) -> None:
     monkeypatch.setattr(skew, "HOT_ROWS", 3)
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 9)
     monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 2)
+    monkeypatch.setattr(ordering, "VERSIONS_PER_JOIN", 4)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
