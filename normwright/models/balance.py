@@ -59,7 +59,7 @@ def _fit_resource_factors(cells: DataFrame, tolerance: float, max_steps: int) ->
     Plain scaling crawls when projects share few resources, so each guess is the blend of recent steps whose misses
     best cancel (Anderson acceleration). The steps stay in a table; only their inner products are read back.
     """
-    factors = extend(cells.select("resource_id").distinct(), guess="0D")
+    factors = materialize(extend(cells.select("resource_id").distinct(), guess="0D"))
     steps, products, history = [], np.zeros((0, 0)), factors
     for step in range(max_steps):
         miss = f"miss_{step}"

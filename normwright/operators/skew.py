@@ -35,7 +35,7 @@ def hot_values(df: DataFrame, columns: Sequence[str]) -> HotValues:
 
     They only steer where rows are sent, so a wrong guess costs time but never changes a result.
     """
-    if _input_bytes(df) < SMALL_INPUT_BYTES:
+    if df.isStreaming or _input_bytes(df) < SMALL_INPUT_BYTES:
         return {}
     # The constant at the end counts the sampled rows in the same pass.
     hashes = f"posexplode(array({', '.join(f'xxhash64({column})' for column in columns)}, 0L)) AS (position, value)"

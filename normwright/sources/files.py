@@ -25,7 +25,7 @@ from normwright.sources.tables import run_label
 
 FILE_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
 
-# Where a job over site folders keeps its own tables. Like hidden entries of the root, it is never listed.
+# Where a job over site folders keeps its own tables. Like hidden entries, it is never listed.
 REPORTS_FOLDER = "_reports"
 
 _BYTES_PER_BATCH = 16 << 20
@@ -98,14 +98,14 @@ def visible_entries(root: Location) -> list[str]:
     """The names directly in the folder `root` that are neither hidden nor a job's reports; none if it is absent."""
     system, base = TaskFolder(root).locate("")
     names = (entry.base_name for entry in system.get_file_info(FileSelector(base, allow_not_found=True)))
-    return [name for name in names if name != REPORTS_FOLDER and not name.startswith(".")]
+    return [name for name in names if _is_visible(name)]
 
 
 def read_files(spark: SparkSession, root: PathLike, wanted: str = "true") -> DataFrame:
     """All files below the folder `root`, or the single file `root`.
 
     Only files that meet the SQL condition `wanted` on `path`, `folder` or `name` are read; the others are listed
-    with null content.
+    with null content, as are files that cannot be opened.
     """
     folder, listed = _list_files(spark, root)
     marked = split_path(listed).selectExpr("path", "modified_at", f"{wanted} AS wanted")
@@ -166,13 +166,17 @@ def _list_files(spark: SparkSession, root: PathLike) -> tuple[TaskFolder, DataFr
     return folder, listed.repartition(task_count(spark), "path")
 
 
+def _is_visible(path: str) -> bool:
+    return not any(name == REPORTS_FOLDER or name.startswith(".") for name in path.split("/"))
+
+
 def _walk(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, base = folder.locate("")
     for batch in batches:
         found = []
         for entry in system.get_file_info([base + path for path in batch["path"].to_pylist()]):
             below = [entry] if entry.is_file else system.get_file_info(FileSelector(entry.path, recursive=True))
-            found += [info for info in below if info.is_file]
+            found += [info for info in below if info.is_file and _is_visible(info.path.removeprefix(base))]
         paths = pa.array([info.path.removeprefix(base) for info in found], pa.string())
         times = pa.array([info.mtime_ns // 1000 for info in found], pa.timestamp("us"))
         yield pa.record_batch({"path": paths, "modified_at": times})
@@ -182,13 +186,21 @@ def _fetch(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         listing, contents, size = batch.select(["path", "modified_at"]), [], 0
         for end, (path, wanted) in enumerate(zip(batch["path"].to_pylist(), batch["wanted"].to_pylist()), 1):
-            contents.append(folder.read(path) if wanted else None)
+            contents.append(_content(folder, path) if wanted else None)
             size += len(contents[-1] or b"")
             if size > _BYTES_PER_BATCH or end == len(batch):
                 yield listing[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0
 
 
+def _content(folder: TaskFolder, path: str) -> bytes | None:
+    """A file that is gone or locked is its site's problem. Other errors may pass, so they fail the attempt."""
+    try:
+        return folder.read(path)
+    except (FileNotFoundError, PermissionError):
+        return None
+
+
 def _unpack(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     for batch in batches:
         for file in batch.to_pylist():

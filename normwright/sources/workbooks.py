@@ -39,9 +39,11 @@ ROWS_PER_WORKBOOK = MAX_ROWS - 1
 IS_WORKBOOK = "endswith(name, '.xlsx') AND NOT startswith(name, '~$')"
 
 _PART_SUFFIX = r"(?:_(\d{6,}))?\.xlsx\z"
+_ROW_IDENTITY = ("path", "sheet_row", "row_id")
 _ROW_FIELDS = pa.schema({"sheet_row": pa.int64(), "cells": pa.list_(pa.string())})
 _FILE_FIELDS = pa.schema({"headers": pa.list_(pa.string()), "data_rows": pa.int64(), "error": pa.string()})
 _RECORDS_PER_BATCH = 4096
+_WITHOUT_CONTENT = {None: "the file could not be opened", b"": "the file is empty"}
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,7 @@ def number_rows(sheets: Sheets, columns: Mapping[str, str]) -> DataFrame:
     readable = sheets.files().filter("error IS NULL").select("path", "data_rows")
     starts = with_row_id(readable, ["path"], "_first_id", span="data_rows").drop("data_rows")
     rows = extend(join_on(sheets.rows(columns), starts, ["path"]), row_id="_first_id + sheet_row - 2")
-    return project_columns(rows, dict.fromkeys(["path", "sheet_row", "row_id", *columns]))
+    return project_columns(rows, [*_ROW_IDENTITY, *columns])
 
 
 def read_workbooks(
@@ -126,14 +128,17 @@ def read_workbooks(
     """Load a workbook, a directory of them or a table of files as one table with `path`, `sheet_row` and `row_id`.
 
     Columns are found by header, in any order, and are null where a sheet lacks them. Without a `schema`, an extra
-    pass finds the headers and every column is text.
+    pass finds the headers and every column is text. A header whose name is already taken gets an underscore added.
     """
     files = split_path(as_files(spark, source, IS_WORKBOOK)).filter(IS_WORKBOOK).select("path", "content")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or _discover_schema(files)
     sheets = decode_workbooks(files, schema.names).materialized()
     if not skip_unreadable:
         require_no_rows(sheets.files().select("path", "error").dropna(), "every workbook must be readable")
-    return parse_cells(number_rows(sheets, {name: name for name in schema.names}), schema)
+
+    neutral = StructType([StructField(f"column_{at}", field.dataType) for at, field in enumerate(schema)])
+    rows = parse_cells(number_rows(sheets, dict(zip(neutral.names, schema.names))), neutral)
+    return rows.toDF(*_made_distinct([*_ROW_IDENTITY, *schema.names]))
 
 
 def write_workbooks(
@@ -184,6 +189,8 @@ def write_sheets(
     and so on, each written by its own task. Paths listed in `finished` are skipped. With `back_up`, each file is
     archived before it is overwritten. If the `most_rows` of any book fit one sheet, the books need not be counted.
     """
+    if not 1 <= rows_per_workbook <= ROWS_PER_WORKBOOK:
+        raise InputError(f"a workbook holds from 1 to {ROWS_PER_WORKBOOK} data rows")
     rows, books = extend(rows, part="1L"), extend(books, part="1L")
     if most_rows > rows_per_workbook:
         rows, books = _split_into_parts(rows, books, order_by, rows_per_workbook)
@@ -243,6 +250,15 @@ def _discover_schema(files: DataFrame) -> StructType:
     return StructType([StructField(row.header, StringType()) for row in found])
 
 
+def _made_distinct(names: Sequence[str]) -> list[str]:
+    distinct = {}
+    for name in names:
+        while name.lower() in distinct:
+            name += "_"
+        distinct[name.lower()] = name
+    return list(distinct.values())
+
+
 def _text_columns(headers: Sequence[str]) -> list[str]:
     return [f"text_{position}" for position in range(len(headers))]
 
@@ -257,7 +273,7 @@ def _decode(wanted: Sequence[str], keep_cells: bool, batches: Iterator[pa.Record
         records = (
             (index, *record)
             for index, content in enumerate(batch["content"])
-            for record in _file_records(content.as_py() or b"", wanted, keep_cells)
+            for record in _file_records(content.as_py(), wanted, keep_cells)
         )
         while chunk := list(islice(records, _RECORDS_PER_BATCH)):
             file_of, *columns = zip(*chunk)
@@ -267,11 +283,11 @@ def _decode(wanted: Sequence[str], keep_cells: bool, batches: Iterator[pa.Record
             yield decoded
 
 
-def _file_records(content: bytes, wanted: Sequence[str], keep_cells: bool) -> Iterator[tuple]:
+def _file_records(content: bytes | None, wanted: Sequence[str], keep_cells: bool) -> Iterator[tuple]:
     """The records of one file, each with a value per record field."""
     no_file, no_row = (None,) * len(_FILE_FIELDS), (None,) * (len(_ROW_FIELDS) + len(wanted))
     try:
-        rows = read_rows(content)
+        rows = read_rows(content or b"")
         headers = [cell and cell_text(cell) for cell in next(rows, [])]
         positions = [headers.index(header) if header in headers else MAX_COLUMNS for header in wanted]
         sheet_row = 1
@@ -283,7 +299,7 @@ def _file_records(content: bytes, wanted: Sequence[str], keep_cells: bool) -> It
                 yield *no_file, sheet_row, cells if keep_cells else None, *texts
         yield headers, sheet_row - 1, None, *no_row
     except DAMAGE as error:
-        yield None, None, f"{type(error).__name__}: {error}" if content else "the file is empty", *no_row
+        yield None, None, _WITHOUT_CONTENT.get(content) or f"{type(error).__name__}: {error}", *no_row
 
 
 def _encode(back_up: bool, folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[str]:

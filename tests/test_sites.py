@@ -1,10 +1,12 @@
 """The workbook jobs: their rows against brute force, and the files and records that they leave."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from normwright.jobs import sites, transfer
+from normwright.queries import workbooks as workbook_queries
 from normwright.queries.catalog import all_queries
 from normwright.sources.tables import read_table
 from tests import sites_by_hand
@@ -39,6 +41,13 @@ def test_rows_match_a_folder_by_folder_calculation(spark, awkward, name):
     assert_same_rows(tuples(all_queries()[name](spark, awkward)), expected)
 
 
+def test_a_site_that_overflows_a_sheet_continues_in_order(spark, awkward, as_if_huge, monkeypatch):
+    monkeypatch.setattr(sites, "write_sheets", partial(sites.write_sheets, rows_per_workbook=7))
+    monkeypatch.setattr(workbook_queries, "ROWS_PER_WORKBOOK", 7)
+    expected = sites_by_hand.workbook_generate_resources(sites_by_hand.load_sites(awkward))
+    assert_same_rows(tuples(workbook_queries.workbook_generate_resources(spark, awkward)), expected)
+
+
 def test_the_report_shows_all_columns_of_both_workbooks(spark, delivered, tmp_path):
     run = sites.workbook_equipment_report(spark, delivered, tmp_path / "out")
     headers, *rows = sheet(tmp_path / "out" / SITE / "equipment_report.xlsx")

@@ -48,6 +48,8 @@ def test_differing_layouts_are_matched_by_header(spark, tmp_path):
     (tmp_path / "b.xlsx").write_bytes(workbook(["qty", "zone", "item"], [5, "north", 101.0]))
     (tmp_path / "a.xlsx").write_bytes(workbook(["item", "qty"], ["1.10", "tbd"], [], ["2"]))
     (tmp_path / "~$a.xlsx").write_bytes(b"lock")
+    (tmp_path / "site/.earlier.old").mkdir(parents=True)
+    (tmp_path / "site/.earlier.old/a.xlsx").write_bytes(workbook(["item"], ["archived"]))
     assert tuples(read_workbooks(spark, tmp_path), "row_id", "path", "sheet_row", "item", "qty", "zone") == [
         (1, "a.xlsx", 2, "1.10", "tbd", None),
         (2, "a.xlsx", 3, None, None, None),
@@ -56,6 +58,13 @@ def test_differing_layouts_are_matched_by_header(spark, tmp_path):
     ]
 
 
+def test_any_header_can_become_a_column(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook(["Name", "name", "cells", "row_id"], ["a", "b", "c", 7]))
+    read = read_workbooks(spark, tmp_path)
+    assert read.columns == ["path", "sheet_row", "row_id", "Name", "name_", "cells", "row_id_"]
+    assert tuples(read) == [("a.xlsx", 2, 1, "a", "b", "c", "7")]
+
+
 def test_an_unreadable_workbook_stops_the_load_unless_skipped(spark, tmp_path):
     (tmp_path / "empty.xlsx").touch()
     with pytest.raises(InvalidRowsError, match="empty.xlsx"):
