@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from normwright.columns import (
     ASSIGNMENT_COLUMNS,
     DERIVED_TYPES,
+    LABOR,
     LOGICAL_NAMES,
     MATERIAL,
+    NONLABOR,
     NORM_KEY,
     QUANTITIES,
     STATUS,
@@ -117,7 +119,7 @@ def resource_type_conflicts(assignments: DataFrame, norms: DataFrame) -> DataFra
     billed = current_norms(valid, keep=["resource_type", "norm_row_id"])
     return (
         join_salted(prepare_assignments(assignments), billed, TO_NORM)
-        .filter("NOT coalesce(rsrc_type ILIKE resource_type, false)")
+        .filter(f"NOT if(resource_type = 'Labor', {has_type(LABOR)}, {has_type(NONLABOR)})")
         .selectExpr(
             "row_id",
             "task_id",
@@ -198,7 +200,8 @@ def suggest_missing_items(assignments: DataFrame, norms: DataFrame) -> DataFrame
     asking = open_rows.dropna()
 
     work = keep_matching(material_rows(rows).filter("boq_item != ''").select(*WORK_KEY).distinct(), asking, ["task_id"])
-    needs = join_on(work, prepare_norms(norms).select(*NORM_KEY).distinct(), ["boq_item"])
+    asked_for = keep_matching(prepare_norms(norms).select(*NORM_KEY), asking, [("resource_id", "rsrc_id")])
+    needs = join_on(work, asked_for.distinct(), ["boq_item"])
     offers = keep_matching(needs, asking, ["task_id", ("resource_id", "rsrc_id")])
     candidates = summarize(offers, ["task_id", "resource_id"], candidates="sort_array(collect_list(boq_item))")
     return extend(

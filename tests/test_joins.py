@@ -42,6 +42,21 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, configure):
     assert largest_share(join_salted(left, right, ["key"])) < 0.2
 
 
+def test_spark_can_split_an_unsalted_lookup_in_an_aggregate(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        }
+    )
+    rows = spark.range(200_000).selectExpr("id", "if(id % 10 > 0, NULL, id) AS key")
+    joined = join_on(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert joined.toArrow().num_rows == 200_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_tiles_yield_each_pair_and_each_unmatched_row_once(spark, as_if_huge):
     ours = [*keyed_rows(2, 60, ["both", "both", None, "left only"]), ("cold", 60), ("wide", 61), ("cold left", 62)]
     theirs = [*keyed_rows(3, 70, ["both", None, "right only", "wide"]), ("cold", 70)]
