@@ -78,10 +78,14 @@ class TaskFolder:
                 stream.write(content)
 
     def retire(self, path: str) -> None:
-        """Move a file to this run's archive, unless an earlier attempt has."""
+        """Move a file to this run's archive."""
+        self.move(path, f"{self._archive}/{path}")
+
+    def move(self, path: str, target: str) -> None:
+        """Move a file, unless an earlier attempt has."""
         system, location = self.locate(path)
         if system.get_file_info(location).is_file:
-            system.move(location, self._prepare(f"{self._archive}/{path}")[1])
+            system.move(location, self._prepare(target)[1])
 
     def _prepare(self, path: str) -> tuple[FileSystem, str]:
         system, location = self.locate(path)
@@ -107,7 +111,7 @@ def read_files(spark: SparkSession, root: PathLike, wanted: str = "true") -> Dat
     Only files that meet the SQL condition `wanted` on `path`, `folder` or `name` are read; the others are listed
     with null content, as are files that cannot be opened.
     """
-    folder, listed = _list_files(spark, root)
+    folder, listed = list_files(spark, root)
     marked = split_path(listed).selectExpr("path", "modified_at", f"{wanted} AS wanted")
     return marked.mapInArrow(partial(_fetch, folder), FILE_SCHEMA)
 
@@ -125,7 +129,7 @@ def write_files(files: DataFrame, root: PathLike) -> int:
 
 def copy_files(spark: SparkSession, source: PathLike, root: PathLike) -> int:
     """Copy the file `source`, or the files below that folder, into `root` byte for byte, and return their number."""
-    folder, listed = _list_files(spark, source)
+    folder, listed = list_files(spark, source)
     return change_files(listed, root, partial(_copy, folder))
 
 
@@ -152,7 +156,7 @@ def change_files(
         staging.discard()
 
 
-def _list_files(spark: SparkSession, root: PathLike) -> tuple[TaskFolder, DataFrame]:
+def list_files(spark: SparkSession, root: PathLike) -> tuple[TaskFolder, DataFrame]:
     """The folder that paths are relative to, and the `path` and `modified_at` of the files, spread evenly."""
     location = Location(spark, root)
     if not location.exists():
