@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 HotValues = Mapping[str, Sequence[int]]
 NONE_HOT: HotValues = MappingProxyType({})
 
-# A value is hot if it fills this share of a table and this many rows. Inputs below the size are not examined.
+# A value is hot if it has this many rows, and this share of a table or the share of this many tasks, whichever is
+# less. Inputs below the size are not examined.
 HOT_SHARE = 0.01
+HOT_TASKS = 2
 HOT_ROWS = 20_000
 SMALL_INPUT_BYTES = 4 << 20
 SAMPLE_SHARE = 0.01
@@ -26,31 +28,37 @@ def task_count(spark: SparkSession) -> int:
     A cluster may still be gaining executors, so there the shuffle setting counts as well as the present cores.
     """
     context = spark.sparkContext
-    planned = 1 if context.master.startswith("local") else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(context.defaultParallelism, planned)
+    is_one_process = context.master.partition("[")[0] == "local"
+    return max(context.defaultParallelism, 1 if is_one_process else int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def hot_values(df: DataFrame, columns: Sequence[str]) -> HotValues:
-    """The values that are hot in a sample of `df`; each column has at most `1 / HOT_SHARE` of them.
+    """The values that are hot in a sample of `df`; their number is bounded by that of the tasks, not of the rows.
 
     They only steer where rows are sent, so a wrong guess costs time but never changes a result.
     """
-    if df.isStreaming or _input_bytes(df) < SMALL_INPUT_BYTES:
+    if df.isStreaming or input_bytes(df) < SMALL_INPUT_BYTES:
         return {}
     # The constant at the end counts the sampled rows in the same pass.
     hashes = f"posexplode(array({', '.join(f'xxhash64({column})' for column in columns)}, 0L)) AS (position, value)"
     counts = df.sample(SAMPLE_SHARE, seed=0).selectExpr(hashes).groupBy("position", "value").count()
-    top = counts.orderBy(F.desc("count")).take(int(len(columns) / HOT_SHARE) + 1)
+    share = min(HOT_SHARE, HOT_TASKS / task_count(df.sparkSession))
+    top = counts.orderBy(F.desc("count")).take(int(len(columns) / share) + 1)
     hot = defaultdict(list)
     for position, value, count in top:
-        if position < len(columns) and count >= max(top[0]["count"] * HOT_SHARE, HOT_ROWS * SAMPLE_SHARE):
+        if position < len(columns) and count >= max(top[0]["count"] * share, HOT_ROWS * SAMPLE_SHARE):
             hot[columns[position]].append(value)
     return dict(hot)
 
 
+def tasks_for(spark: SparkSession, size: int, bytes_per_task: int) -> int:
+    """Enough tasks to use the whole cluster, and to give each no more than `bytes_per_task` of `size`."""
+    return max(task_count(spark), -(-size // bytes_per_task))
+
+
 def is_small_for_cluster(df: DataFrame) -> bool:
     """Whether Spark, which sizes tasks by their input, would leave cores idle while it works on `df`."""
-    return _input_bytes(df) < _BYTES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    return input_bytes(df) < _BYTES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
 
 
 def will_be_broadcast(df: DataFrame) -> bool:
@@ -59,7 +67,7 @@ def will_be_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _input_bytes(df: DataFrame) -> int:
+def input_bytes(df: DataFrame) -> int:
     """The stored size of the largest table that `df` reads."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
