@@ -174,13 +174,12 @@ class _Shard:
 
 
 def _find_anchors(messages: pa.Table) -> pa.Table:
-    """Tell each shard which of its blocks and probes are anchors: indexed somewhere, and probed somewhere."""
+    """Tell each shard which of its entries are anchors: indexed blocks hit by a probe, or by another shard's block."""
     shards, entries = _unpack(messages, _PROBE)
-    is_probe = entries & 1 == 1
-    index = entries[~is_probe] | 1
+    index = entries[entries & 1 == 0] | 1
     found = index_in(entries | 1, index)
     hits = np.flatnonzero(found >= 0)
-    is_anchor = np.bincount(found[hits[is_probe[hits]]], minlength=len(index)) > 0
+    is_anchor = np.bincount(found[hits], minlength=len(index)) > 1
     answers = hits[is_anchor[found[hits]]]
     return _pack(messages["shard"][0].as_py(), shards[answers], entries[answers] | 1)
 
