@@ -26,7 +26,8 @@ SPANS_SCHEMA = "array<struct<kind: string, start: long, end: long>>"
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _LABEL_OF_KIND = {"email": "account", "ip": "number", "card": "number", "phone": "number"}
 _ANY_CUE = re.compile("|".join(rf"\b{re.escape(cue)}\W" for cue in NAME_CUES + SECRET_CUES), re.IGNORECASE)
-_SHORTEST_LINKED_WORD = 3
+# Shorter words get no skip edges: they recur by chance.
+_SHORTEST_WORD, _SHORTEST_ACCOUNT = 3, 5
 # The capital letters that take one or two bytes, as the number that these bytes spell.
 _CAPITALS = np.array([int.from_bytes(chr(code).encode()) for code in range(0x800) if chr(code).isupper()])
 
@@ -114,24 +115,20 @@ class Tokens:
         earlier = hash_spans(lowered, words.starts[second], words.ends[second]) * has_second
         gap_before = hash_spans(lowered, np.where(has_before, words.ends[before], starts), starts)
         gap_after = hash_spans(lowered, ends, np.where(has_after, words.starts[after], ends))
-        features = [
-            [self.ruled],
-            [word],
-            [shape, np.log2(ends - starts).astype(np.int64).clip(max=5)],
-            [shape, gap_before],
-            [shape, gap_after],
-            [previous],
-            [previous, gap_before],
-            [previous, earlier],
-        ]
-
+        length = np.log2(ends - starts).astype(np.int64).clip(max=5)
+        traits = [[word], [shape], [shape, length], [gap_before], [gap_after]]
+        # Within an identifier the rule is the cue, so that the words before it are not mistaken for cues.
+        cue = np.where(self.ruled > 0, self.ruled.astype(np.uint64), previous)
+        cues = [[cue], [cue, shape], [cue, gap_before], [cue, earlier]]
+        hashes = np.array([_combined(kind, parts) for kind, parts in enumerate(traits + cues)])
+
+        numbers = np.arange(len(marked))
         joined = np.flatnonzero((after[:-1] == marked[1:]) & (starts[1:] - ends[:-1] == 1))
-        linked = np.flatnonzero(ends - starts >= _SHORTEST_LINKED_WORD)
-        mentions = _combined(0, [word[linked], self._owners[linked]])
-        _, firsts, groups = np.unique(mentions, return_index=True, return_inverse=True)
-        skip = np.array([linked[firsts[groups]], linked])
-        hashes = np.array([_combined(kind, parts) for kind, parts in enumerate(features)])
-        return Graph(hashes, np.array([joined, joined + 1]), skip[:, skip[0] != skip[1]])
+        shortest = np.where(self.ruled == LABELS.index("account"), _SHORTEST_ACCOUNT, _SHORTEST_WORD)
+        mentions = _combined(0, [word, np.where(ends - starts >= shortest, self._owners, ~numbers)])
+        _, firsts, groups, sizes = np.unique(mentions, return_index=True, return_inverse=True, return_counts=True)
+        skip = np.array([firsts[groups], numbers])[:, firsts[groups] != numbers]
+        return Graph(hashes[: len(traits)], 1 / sizes[groups], hashes[len(traits) :], np.array([joined, joined + 1]), skip)
 
     def labels_of(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """For each word, the number of the label of a span that touches it, or 0."""

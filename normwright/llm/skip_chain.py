@@ -2,6 +2,10 @@
 
 Neighboring tokens are joined by *chain* edges and distant mentions of the same word by *skip* edges. All edges of a
 kind share one table of potentials. Arrays of scores have one row per label and one column per token or edge.
+
+How often a word is mentioned must not by itself tip its label. So an edge charges one price for any
+disagreement, the *traits* of a word are shared out among its mentions, and the *cues* of each mention can only speak
+against label 0, the default.
 """
 
 from typing import NamedTuple
@@ -13,17 +17,25 @@ from normwright.llm.words import index_in
 
 ROUNDS = 5
 
-_SHRINKAGE = 0.01
-_LEAST_OCCURRENCES = 4
+_SHRINKAGE, _CUE_SPARSITY = 0.002, 0.1
+_LEAST_OCCURRENCES = 3
 
 
 class Graph(NamedTuple):
-    """Tokens as one row of hashes per kind of feature, and the two kinds of edges as two rows of token numbers."""
+    """Tokens as rows of hashed features, with the `shares` of their traits, and edges as two rows of token numbers."""
 
-    features: np.ndarray
+    traits: np.ndarray
+    shares: np.ndarray
+    cues: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
 
+    def columns(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position of each trait and cue among `features`, or the one after them, and the value that it has."""
+        found = np.array([index_in(row, features) for row in (*self.traits, *self.cues)], np.int64)
+        values = np.vstack([np.broadcast_to(self.shares, self.traits.shape), np.ones(self.cues.shape)])
+        return np.where(found < 0, len(features), found), values
+
 
 class Field(NamedTuple):
     """The known `features` with their `weights`, whose last column is for all others, and both tables of `pairs`."""
@@ -34,7 +46,11 @@ class Field(NamedTuple):
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label at each token."""
-        return propagate(_unary(self.weights, _columns(graph, self.features)), self.pairs, [graph.chain, graph.skip])[0]
+        return propagate(self.unary(*graph.columns(self.features)), self.pairs, [graph.chain, graph.skip])[0]
+
+    def unary(self, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The score of each label at each token by itself."""
+        return sum(self.weights.take(row, axis=1) * value for row, value in zip(columns, values))
 
 
 def propagate(
@@ -67,35 +83,29 @@ def propagate(
     return _softmax(beliefs), np.array(expected)
 
 
-def fit_field(graph: Graph, labels: np.ndarray, label_count: int, steps: int = 60) -> Field:
+def fit_field(graph: Graph, labels: np.ndarray, label_count: int, steps: int = 80) -> Field:
     """Maximize the likelihood of the tokens' `labels`, with expectations from belief propagation."""
-    hashes, counts = np.unique(graph.features, return_counts=True)
+    hashes, counts = np.unique(np.vstack([graph.traits, graph.cues]), return_counts=True)
     features, edges = hashes[counts >= _LEAST_OCCURRENCES], [graph.chain, graph.skip]
-    columns, truth = _columns(graph, features), np.eye(label_count)[:, labels]
+    (columns, values), truth = graph.columns(features), np.eye(label_count)[:, labels]
     observed = np.array([truth[:, first] @ truth[:, second].T for first, second in edges])
+    unequal = 1 - np.eye(label_count)
+    of_cues = np.append(np.tile(np.append(np.isin(features, graph.cues), False), label_count), np.zeros(observed.size))
 
-    def as_field(values: np.ndarray) -> Field:
-        weights, pairs = np.split(values, [len(values) - observed.size])
+    def as_field(flat: np.ndarray) -> Field:
+        weights, pairs = np.split(flat, [len(flat) - observed.size])
         return Field(features, weights.reshape(label_count, -1), pairs.reshape(observed.shape))
 
-    def gradient(values: np.ndarray) -> np.ndarray:
-        field = as_field(values)
-        marginals, expected = propagate(_unary(field.weights, columns), field.pairs, edges)
-        errors = np.tile(marginals - truth, len(columns))
+    def gradient(flat: np.ndarray) -> np.ndarray:
+        field = as_field(flat)
+        marginals, expected = propagate(field.unary(columns, values), field.pairs, edges)
+        errors = ((values * row).ravel() for row in marginals - truth)
         slopes = np.array([np.bincount(columns.ravel(), row, len(features) + 1) for row in errors])
-        slopes[:, -1] = 0
-        return np.append(slopes, expected - observed) + _SHRINKAGE * values
-
-    return as_field(minimize(gradient, np.zeros(label_count * (len(features) + 1) + observed.size), steps))
-
-
-def _columns(graph: Graph, features: np.ndarray) -> np.ndarray:
-    found = index_in(graph.features.ravel(), features).astype(np.int64).reshape(graph.features.shape)
-    return np.where(found < 0, len(features), found)
-
+        slopes[0] = slopes[:, -1] = 0
+        disagreeing = ((expected - observed) * unequal).sum(axis=(1, 2), keepdims=True) * unequal
+        return np.append(slopes, disagreeing) + _SHRINKAGE * flat + _CUE_SPARSITY * of_cues
 
-def _unary(weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return sum(weights.take(row, axis=1) for row in columns)
+    return as_field(minimize(gradient, np.zeros(len(of_cues)), steps, floor=np.where(of_cues, 0, -np.inf)))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -71,8 +71,9 @@ def _decoys(chance: random.Random) -> list[list[Piece]]:
     place = " ".join(_word(chance).capitalize() for _ in range(chance.choice([1, 1, 2])))
     code = chance.choice([_digits(chance, 4) + " too", _word(chance) + _digits(chance, 2), _code(chance)])
     opening, closing = chance.choice(_ASSIGNMENTS)
+    setting = _word(chance) + opening + _code(chance) + closing
     texts = [place] * chance.choice([1, 1, 1, 1, 2, 2, 3, 5, 20]) + [code] * chance.randint(0, 3)
-    return [[(text, None)] for text in [*texts, _word(chance) + opening + _code(chance) + closing]]
+    return [[(text, None)] for text in [*texts, setting, _digits(chance, chance.randint(1, 3))]]
 
 
 def _word(chance: random.Random) -> str:
