@@ -1,27 +1,31 @@
 """A chain of logistic models over words, in which each model also sees the probabilities of those before it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from normwright.llm.descent import minimize
-from normwright.llm.words import ALPHANUMERIC, Words, begins_run, hash_spans, index_in, portions
+from normwright.llm.words import ALPHANUMERIC, Words, hash_spans, index_in, portions
 
-STEM_BYTES = 5
+# Besides itself, a word counts as its beginnings of these lengths, which its other forms share.
+STEM_BYTES = (5, 7)
 
 # A term enters a model if this many positive texts have it, this many times as often as the others, and a
 # likelihood-ratio test gives at least this much.
 _SUPPORT, _LIFT, _SIGNIFICANCE = 2, 4, 7.5
-_SPARSITY, _SHRINKAGE = 0.3, 0.01
+_SPARSITY, _SHRINKAGE = 0.1, 0.03
+# A term has value 1 if it occurs once in the first number of words. No text counts as longer than the second.
+_USUAL_WORDS, _DILUTING_WORDS, _HIGHEST_VALUE = 200, 1500, 3.0
 
 
 class Terms(NamedTuple):
-    """Which of `count` texts have which terms, as distinct pairs of a row and a column."""
+    """Which of `count` texts have which terms, as distinct pairs of a row and a column, and how strongly."""
 
     count: int
     rows: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
 
 
 class Link(NamedTuple):
@@ -32,7 +36,7 @@ class Link(NamedTuple):
     bias: float
 
     def predict(self, terms: Terms, earlier: np.ndarray) -> np.ndarray:
-        evidence = np.bincount(terms.rows, self.terms[terms.columns], terms.count)
+        evidence = np.bincount(terms.rows, self.terms[terms.columns] * terms.values, terms.count)
         return 0.5 + 0.5 * np.tanh((evidence + (earlier * self.earlier).sum(axis=1) + self.bias) / 2)
 
 
@@ -76,13 +80,14 @@ def out_of_fold(terms: Terms, width: int, labels: np.ndarray, folds: int) -> np.
 
 
 def _fit_link(terms: Terms, width: int, earlier: np.ndarray, target: np.ndarray) -> Link:
-    """Both classes weigh the same. No weight is negative, so no amount of harmless text can hide an offence."""
+    """Both classes weigh the same. No weight is negative, so harmless words cannot offset an offence."""
     positive, negative, weights = target == 1, target == 0, np.zeros(width)
     if not (positive.any() and negative.any()):
         return Link(weights, np.zeros(earlier.shape[1]), -np.inf)
     telling = _telling(terms, width, positive, negative)
     entries = np.flatnonzero(telling[terms.columns])
-    chosen = Terms(terms.count, terms.rows[entries], (np.cumsum(telling) - 1)[terms.columns[entries]])
+    renumbered = (np.cumsum(telling) - 1)[terms.columns[entries]]
+    chosen = Terms(terms.count, terms.rows[entries], renumbered, terms.values[entries])
     importance = (positive / positive.sum() + negative / negative.sum()) * (positive | negative).sum() / 2
     size = int(telling.sum())
 
@@ -109,28 +114,37 @@ def _telling(terms: Terms, width: int, positive: np.ndarray, negative: np.ndarra
     return (hits >= _SUPPORT) & (hits / prior >= _LIFT * misses / (1 - prior)) & (2 * ratio >= _SIGNIFICANCE)
 
 
-def _occurrences(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each lower-cased word, and of the stem of each word that is longer than one."""
-    words = Words(texts, ALPHANUMERIC)
-    longer = np.flatnonzero(words.ends - words.starts > STEM_BYTES)
-    stems, owners = words.starts[longer], words.owners()
-    hashes = hash_spans(words.data.lower(), np.append(words.starts, stems), np.append(words.ends, stems + STEM_BYTES))
-    return np.append(owners, owners[longer]), hashes
+def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each lower-cased word, and of each of its stems."""
+    lowered, owners, lengths = words.data.lower(), words.owners(), words.ends - words.starts
+    found = [(owners, hash_spans(lowered, words.starts, words.ends))]
+    for size in STEM_BYTES:
+        starts = words.starts[lengths > size]
+        found.append((owners[lengths > size], hash_spans(lowered, starts, starts + size)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _in_portions(texts: Sequence[bytes]) -> Iterator[tuple[int, Words]]:
+    for part in portions([len(text) for text in texts], 1 << 20):
+        yield part.start, Words(texts[part], ALPHANUMERIC)
 
 
 def _vocabulary(positives: Sequence[bytes]) -> np.ndarray:
     """The terms that occur often enough in positive texts for any link to choose them."""
-    parts = (_occurrences(positives[part])[1] for part in portions([len(text) for text in positives], 1 << 20))
+    parts = (_occurrences(words)[1] for _, words in _in_portions(positives))
     hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
     return hashes[counts >= _SUPPORT]
 
 
 def _terms(texts: Sequence[bytes], vocabulary: np.ndarray) -> Terms:
-    found = [np.zeros(0, np.int64)]
-    for part in portions([len(text) for text in texts], 2 << 20):
-        owners, hashes = _occurrences(texts[part])
+    """A term's value grows with its share of the text, but length cannot dilute an abusive passage away."""
+    found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
+    for first, words in _in_portions(texts):
+        owners, hashes = _occurrences(words)
         columns = index_in(hashes, vocabulary)
-        pairs = np.sort((owners[columns >= 0] + part.start) << 32 | columns[columns >= 0])
-        found.append(pairs[begins_run(pairs)])
-    pairs = np.concatenate(found)
-    return Terms(len(texts), pairs >> 32, pairs & 0xFFFFFFFF)
+        pairs, counts = np.unique(owners[columns >= 0] << 32 | columns[columns >= 0], return_counts=True)
+        rows = (pairs >> 32).astype(np.int32)
+        rates = counts * _USUAL_WORDS / np.minimum(words.counts[rows], _DILUTING_WORDS)
+        values = np.sqrt(rates, dtype=np.float32).clip(max=_HIGHEST_VALUE)
+        found.append((rows + first, pairs.astype(np.int32), values))
+    return Terms(len(texts), *map(np.concatenate, zip(*found)))
