@@ -3,6 +3,7 @@
 None of them shuffles or looks at other rows or columns, so repeated rows give repeated results.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -20,6 +21,17 @@ from normwright.llm.words import portions
 # The pieces that are encoded separately: contractions, letters, digits, other signs, and white space.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# Letters and digits that were added after Unicode 16. They count as other signs, as they do for the tiktoken library,
+# so that ids do not depend on the version of `regex`.
+_NEWER_LETTERS = re.compile(
+    r"[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd-\ua7f1\uab6c-\uab6f"
+    r"\U000107bb-\U000107ff\U00010940-\U0001097f\U00010ec5-\U00010efb\U00011b0a-\U00011bbf\U00011db0-\U00011edf"
+    r"\U0001246f\U00012475-\U0001247f\U00012550-\U00012f8f\U00016ea0-\U00016eff\U00016ff2-\U00016fff"
+    r"\U000187f8-\U000187ff\U00018cd6-\U00018cfe\U00018d09-\U0001afef\U0001b123-\U0001b131\U0001b168-\U0001b16f"
+    r"\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e600-\U0001e7df\U0002b73a-\U0002b73f"
+    r"\U0002b81e\U0002b81f\U0002cea2-\U0002ceaf\U000323b0-\U0003ffff]"
+)
+
 # ASCII white space, other signs and letters rank 0, 1 and 2. Whatever surrounds them, a piece ends where rank falls.
 _RANKS = bytes(0 if bytes([byte]).isspace() else 1 + bytes([byte]).isalpha() for byte in range(128))
 _RANK_BEFORE, _RANK_AFTER = _RANKS + b"\0" * 128, _RANKS + b"\2" * 128
@@ -86,7 +98,7 @@ def encode_texts(vocabulary: Vocabulary, table: PrefixTable, texts: Sequence[byt
 
     ids, bounds = [], [0]
     for word in words.dictionary.take(order).to_numpy(zero_copy_only=False):
-        for piece in map(str.encode, [word] if word.removeprefix(" ").isalpha() else PIECES.findall(word)):
+        for piece in map(str.encode, [word] if word.isascii() and word.removeprefix(" ").isalpha() else _pieces(word)):
             if piece in vocabulary.ranks:
                 ids.append(vocabulary.ranks[piece])
             else:
@@ -111,6 +123,12 @@ def splice_ids(
     return ids[: np.searchsorted(offsets, left)] + middle[0].as_py() + ids[np.searchsorted(offsets, right) :]
 
 
+def _pieces(text: str) -> list[str]:
+    if text.isascii() or not _NEWER_LETTERS.search(text):
+        return PIECES.findall(text)
+    return [text[slice(*piece.span())] for piece in PIECES.finditer(_NEWER_LETTERS.sub("?", text))]
+
+
 def _sure_cuts(data: bytes) -> np.ndarray:
     """Whether a piece ends at each offset, as far as the two bytes around it can tell."""
     before, after = (np.frombuffer(data.translate(ranks), np.uint8) for ranks in (_RANK_BEFORE, _RANK_AFTER))
