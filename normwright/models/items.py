@@ -1,6 +1,5 @@
 """Learn which resources bill items need, and which items are alike."""
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -15,16 +14,13 @@ from normwright.operators.cleaning import prepare_norms
 from normwright.operators.derivation import current_norms
 from normwright.operators.frames import extend, summarize
 from normwright.operators.joins import join_on, join_salted
-from normwright.operators.ordering import first_per_group
+from normwright.operators.ordering import first_per_group, with_row_id
 from normwright.plans.norms import first_bill_lines
 from normwright.sources.scratch import materialize, materialize_counted
 
 # Imaginary items that have a trait but no resource, so that a rule drawn from two items does not beat one from fifty.
 _RULE_PRIOR = 3
 
-# k-means keeps its centers in memory. This many resources get an axis each, and rarer ones share as many again.
-OWN_AXES = 8192
-
 
 def recommend_item_resources(items: DataFrame, norms: DataFrame, count: int = 5) -> DataFrame:
     """Suggest `count` resources, best first, for each item without norms (`new`) and each held-out (`test`) item.
@@ -80,13 +76,9 @@ def cluster_items_by_resource_mix(norms: DataFrame, clusters: int = 20, seed: in
 
 def _mix_vectors(mixes: DataFrame) -> DataFrame:
     """One sparse vector per item. JSON is the only way to build such vectors without a Python call per row."""
-    usage = summarize(mixes, ["resource_id"], items="count(*)").orderBy(F.desc("items"), "resource_id")
-    common = [row.resource_id for row in usage.take(OWN_AXES)]
-    axes = mixes.sparkSession.createDataFrame(pa.table({"resource_id": common, "axis": range(len(common))}))
-    placed, size = mixes.join(F.broadcast(axes), "resource_id", "left"), len(common)
-    if size == OWN_AXES:
-        hashed = extend(placed, axis=f"coalesce(axis, {size} + pmod(xxhash64(resource_id), {size}))")
-        placed, size = summarize(hashed, ["boq_item", "axis"], share="sum(share)"), 2 * size
+    resources = mixes.select("resource_id").distinct()
+    axes, size = materialize_counted(with_row_id(resources, ["resource_id"], "axis", first=0))
+    placed = join_salted(mixes, axes, ["resource_id"], spread_by=["boq_item"])
     entries = summarize(placed, ["boq_item"], entries="sort_array(collect_list(struct(axis, share)))")
     sparse = f"struct(0 AS type, {size} AS size, entries.axis AS indices, entries.share AS values)"
     parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS mix))"), StructType().add("mix", VectorUDT()))

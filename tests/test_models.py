@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from normwright.models import items
 from normwright.models.balance import balance_productivity
 from normwright.models.items import cluster_items_by_resource_mix
 from normwright.models.rates import predict_final_units, predict_missing_norms
@@ -111,9 +110,20 @@ def test_clusters_are_tight_and_their_distances_exact(spark, folder):
     assert (own**2).sum() < 0.75 * ((mixes - mixes.mean()) ** 2).values.sum()
 
 
-@pytest.mark.parametrize("own_axes", [items.OWN_AXES, 1])
-def test_fewer_items_than_clusters_and_unusable_norms(spark, monkeypatch, own_axes):
-    monkeypatch.setattr(items, "OWN_AXES", own_axes)
+def test_every_one_of_ten_thousand_resources_has_its_own_axis(spark):
+    random, mixes = Random(1), np.zeros((600, 10_200), np.float32)
+    for item, mix in enumerate(mixes):
+        mix[17 * item : 17 * item + 17] = 1
+        mix[random.sample(range(10_000, 10_040), 2)] = random.randint(5, 40)
+    rows = [(0, f"{item:03}", f"R{axis:05}", None, str(mixes[item, axis])) for item, axis in np.argwhere(mixes)]
+    clusters = cluster_items_by_resource_mix(frame(spark, NORM_SCHEMA, rows))
+    groups = np.array([group for _, group in tuples(clusters, "boq_item", "cluster_id")])
+    mixes /= mixes.sum(axis=1, keepdims=True)
+    distances = [np.linalg.norm(mixes - mixes[groups == group].mean(axis=0), axis=1) for group in np.unique(groups)]
+    assert (np.unique(groups)[np.argmin(distances, axis=0)] == groups).mean() >= 0.99
+
+
+def test_fewer_items_than_clusters_and_unusable_norms(spark):
     keys = zip(["a", "a", " b", "b", "", "c", "c", None, "d"], ["x", "y", "x", "y", "z", "x", "y", "x", None])
     rates = ["1", "3", "2", "6", "5", "inf", "-1", "1", "1"]
     norms = frame(spark, NORM_SCHEMA, [(at, *key, None, rate) for at, (key, rate) in enumerate(zip(keys, rates))])
