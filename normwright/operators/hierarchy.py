@@ -5,32 +5,68 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from normwright.operators.frames import summarize
-from normwright.operators.joins import join_on, join_salted
-from normwright.sources.scratch import materialize, materialize_measured
+from normwright.operators.joins import drop_matching, join_on, join_salted, keep_matching
+from normwright.sources.scratch import materialize, materialize_counted, materialize_measured
+
+_EDGE = ["parent", "child"]
 
 # A path never meets a node twice, so the recursion ends by itself; Spark's limits on levels and rows are lifted.
-_PATHS = """
-    WITH RECURSIVE paths (root, node, weight, met) MAX RECURSION LEVEL 2147483647 AS (
-        SELECT parent, child, weight, array(parent) FROM {edges}
+_SIMPLE_PATHS = """
+    WITH RECURSIVE paths (parent, child, weight, met) MAX RECURSION LEVEL 2147483647 AS (
+        SELECT parent, child, weight, array(parent, child) FROM {edges} WHERE parent != child
         UNION ALL
-        SELECT p.root, e.child, p.weight * e.weight, array_append(p.met, p.node)
-        FROM paths p JOIN {edges} e ON e.parent = p.node
-        WHERE NOT array_contains(p.met, p.node)
+        SELECT p.parent, e.child, p.weight * e.weight, array_append(p.met, e.child)
+        FROM paths p JOIN {edges} e ON e.parent = p.child
+        WHERE NOT array_contains(p.met, e.child)
     )
-    SELECT root, node AS leaf, weight FROM paths LIMIT ALL
+    SELECT parent, child, weight FROM paths LIMIT ALL
 """
 
 
 def leaf_weights(edges: DataFrame) -> DataFrame:
     """From (`parent`, `child`, `weight`) edges, the `weight` of each `leaf` in one unit of each `root`.
 
-    Weights multiply along a path and add across paths. A path that meets a node twice is dropped, so paths are
-    followed one by one; that suits a dictionary of crews, not a large graph.
+    Weights multiply along a path and add across paths, and a path that meets a node twice is dropped. Paths are
+    summed per pair of ends while their length doubles, so the passes are logarithmic in the depth. Only inside
+    cycles, where it matters which nodes a path has met, are they followed one by one.
     """
-    merged = materialize(summarize(edges, ["parent", "child"], weight="sum(weight)"))
-    paths = edges.sparkSession.sql(_PATHS, edges=merged)
-    to_leaves = join_on(paths, merged, [("leaf", "parent")], "anti")
-    return materialize(summarize(to_leaves, ["root", "leaf"], weight="sum(weight)"))
+    merged, count = materialize_counted(summarize(edges, _EDGE, weight="sum(weight)"))
+    sums, unfinished = _sum_paths(merged, count)
+    if unfinished:
+        leading_to_cycles = keep_matching(merged, sums.filter("grew"), ["parent"])
+        sums, _ = _sum_paths(_without_cycles(merged, leading_to_cycles), count)
+    ends = sums.selectExpr("parent AS root", "child AS leaf", "weight")
+    return materialize(drop_matching(ends, merged, [("leaf", "parent")]))
+
+
+def _followed(paths: DataFrame, onward: DataFrame, how: str = "inner") -> DataFrame:
+    """Each of `paths` continued by each of `onward` that starts where it ends; `grew` says that one did."""
+    steps = onward.selectExpr("parent AS via", "child AS end", "weight AS factor", "true AS grew")
+    return join_salted(paths.select(*_EDGE, "weight"), steps, [("child", "via")], how, spread_by=["parent"]).selectExpr(
+        "parent", "if(grew, end, child) AS child", "if(grew, weight * factor, weight) AS weight", "grew"
+    )
+
+
+def _sum_paths(edges: DataFrame, longest: int) -> tuple[DataFrame, int]:
+    """Double all paths until they end in leaves. Those that still `grew` beyond the `longest` have met a cycle."""
+    for _ in range(longest.bit_length() + 1):
+        doubled = summarize(_followed(edges, edges, "left"), _EDGE, weight="sum(weight)", grew="bool_or(grew)")
+        edges, progress = materialize_measured(doubled, growing="count_if(grew)")
+        if not progress["growing"]:
+            break
+    return edges, progress["growing"]
+
+
+def _without_cycles(edges: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Replace the edges on cycles, all among `suspects`, by direct ones to wherever a path can leave the cycle."""
+    (reach, size), earlier_size = materialize_counted(suspects.selectExpr(*_EDGE, "1D AS weight")), None
+    while size != earlier_size:
+        longer = reach.union(_followed(reach, reach).drop("grew")).distinct()
+        earlier_size, (reach, size) = size, materialize_counted(longer)
+    backwards = [("parent", "child"), ("child", "parent")]
+    inside, leaving = (materialize(join_on(edges, reach.select(_EDGE), backwards, how)) for how in ("semi", "anti"))
+    within = summarize(edges.sparkSession.sql(_SIMPLE_PATHS, edges=inside), _EDGE, weight="sum(weight)")
+    return materialize(leaving.union(_followed(materialize(within), leaving).drop("grew")))
 
 
 def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:

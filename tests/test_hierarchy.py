@@ -32,3 +32,26 @@ def test_paths_multiply_add_and_stop_at_a_repeated_crew(spark):
     edges = [("A", "B", 2), ("A", "B", 1), ("A", "x", 1), ("B", "x", 5), ("B", "A", 10), ("B", "y", 0), ("C", "C", 1)]
     weights = leaf_weights(frame(spark, "parent string, child string, weight double", edges))
     assert tuples(weights) == [("A", "x", 16), ("A", "y", 0), ("B", "x", 15), ("B", "y", 0)]
+
+
+def test_forty_levels_of_two_crews_are_not_walked_path_by_path(spark):
+    edges = [(f"{upper}{level}", f"{lower}{level + 1}", 1) for level in range(40) for upper in "ab" for lower in "ab"]
+    weights = leaf_weights(frame(spark, "parent string, child string, weight double", edges))
+    assert tuples(weights.filter("root = 'a0'")) == [("a0", "a40", 2**39), ("a0", "b40", 2**39)]
+
+
+def test_paths_through_several_cycles_equal_a_walk_along_each(spark):
+    links = ["AB", "BC", "CA", "CB", "AD", "BD", "DE", "ED", "EE", "Ex", "Dy", "Cx", "FA", "FE", "GF", "Hy", "CH"]
+    edges, expected = [(parent, child, weight) for weight, (parent, child) in enumerate(links, 1)], Counter()
+
+    def walk(path: str, weight: int) -> None:
+        if path[-1].islower():
+            expected[path[0], path[-1]] += weight
+        for parent, child, factor in edges:
+            if parent == path[-1] and child not in path:
+                walk(path + child, weight * factor)
+
+    for root in "ABCDEFGH":
+        walk(root, 1)
+    weights = leaf_weights(frame(spark, "parent string, child string, weight double", edges))
+    assert {(root, leaf): weight for root, leaf, weight in tuples(weights)} == expected
