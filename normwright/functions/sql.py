@@ -53,4 +53,5 @@ def has_type(*types: str, column: str = "rsrc_type") -> str:
 
     The column is named once: Spark repeats its cleaning at each mention, and long generated code is not compiled.
     """
-    return f"coalesce({column} RLIKE r'(?i)^(?:{'|'.join(types)})\\z', false)"
+    listed = ", ".join(literal(name.lower()) for name in types)
+    return f"coalesce(lower({column}) IN ({listed}), false)" if types else "false"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from normwright.functions.numbers import number_text
 from normwright.functions.sql import begins_and_ends_within, compiled_apart, literal, quoted
 
 # Every Unicode white-space character; the last one is the ideographic space.
@@ -10,6 +11,13 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
 
 
 def clean_text(col: Column | str) -> Column:
+    """A key of any type as stripped text. Fractional types are rendered by `number_text`, so 101.0 becomes `101`."""
+    value = F.col(quoted(col)) if isinstance(col, str) else col
+    number = number_text(value.cast("string").try_cast("double"))
+    return F.when(F.typeof(value).rlike(r"^(double|float|decimal\(\d+,[1-9])"), number).otherwise(strip_text(col))
+
+
+def strip_text(col: Column | str) -> Column:
     """Strip outer white space, including the tabs, newlines and no-break spaces that `trim` leaves.
 
     Trimming a set of characters costs several times as much as reading the value. A column given by name skips it
@@ -23,7 +31,7 @@ def clean_text(col: Column | str) -> Column:
 
 
 def clean_type(name: str) -> Column:
-    """`clean_text` for a column of resource types, in a form short enough to be repeated in every filter on it."""
+    """`strip_text` for a column of resource types, in a form short enough to be repeated in every filter on it."""
     usual = f"{name} IN ('Labor', 'Material', 'Nonlabor')"
     return F.expr(f"if({usual}, {name}, btrim({name}, {literal(WHITE_SPACE)}))")
 
@@ -46,7 +54,7 @@ def words(col: Column | str) -> Column:
 
 def clauses(col: Column | str) -> Column:
     """The lower-cased clauses of a description, in order: `Tile floors, light duty` has two. None for null."""
-    return F.transform(_matches(col, r"[^,;:\s][^,;:\n]*"), clean_text)
+    return F.transform(_matches(col, r"[^,;:\s][^,;:\n]*"), strip_text)
 
 
 def _matches(col: Column | str, pattern: str) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from normwright.columns import DERIVED_TYPES, KEY_TEXT, LABOR, NORM_KEY, QUANTITIES
-from normwright.functions import clean_text, number_text, title_case, to_number
+from normwright.functions import number_text, title_case, to_number
 from normwright.functions.sql import has_type, no_nan
-from normwright.functions.text import clean_type
+from normwright.functions.text import clean_type, strip_text
 from normwright.operators.frames import extend, fill_zero
 
 
@@ -37,7 +37,7 @@ def clean_columns(
 def _as_clean_text(field: StructField) -> Column:
     if isinstance(field.dataType, NumericType):
         return number_text(field.name)
-    return clean_type(field.name) if field.name in ("rsrc_type", "resource_type") else clean_text(field.name)
+    return clean_type(field.name) if field.name in ("rsrc_type", "resource_type") else strip_text(field.name)
 
 
 def prepare_assignments(assignments: DataFrame, *, zero_fill: bool = False) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from normwright.errors import InvalidRowsError, MissingColumnsError
+from normwright.functions import clean_text
 from normwright.operators.checks import require_columns, require_inputs, validate_domain
-from normwright.operators.cleaning import clean_columns
+from normwright.operators.cleaning import clean_columns, filter_types
 from normwright.operators.frames import append_rows, fill_zero, project_columns, rename_columns, union_widening
 from normwright.operators.updates import latest, update_by_key, update_where
 from tests.support import frame, tuples
@@ -61,3 +62,15 @@ def test_the_last_update_wins_even_with_null(spark):
     assert tuples(update_by_key(rows, updates, ["id"], ["step"], ["qty"])) == [(None, 7), (1, None), (2, 20)]
     winners = latest(updates, ["id"], ["step"], size="count(*)")
     assert tuples(winners) == [(None, 1, 7, 1), (1, 2, None, 2), (9, 1, 1, 1)]
+
+
+def test_types_are_matched_as_text_and_not_as_patterns(spark):
+    rows = frame(spark, "rsrc_type string", zip(["LABOR (ext)", "Labor ext", "", None]))
+    assert tuples(filter_types(rows, ["Labor (ext)", "it's"])) == [("LABOR (ext)",)]
+    assert filter_types(rows, []).isEmpty()
+
+
+def test_a_numeric_key_is_the_same_text_however_it_is_cleaned(spark):
+    keys = frame(spark, "key double", zip([101.0, 12345678.0, 1.5, nan]))
+    expected = [(None,), ("1.5",), ("101",), ("12345678",)]
+    assert tuples(keys.select(clean_text("key").alias("key"))) == tuples(clean_columns(keys, ["key"])) == expected
