@@ -10,10 +10,9 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from io import BytesIO
-from itertools import chain, islice
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
-from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
+from zipfile import ZIP64_LIMIT, ZIP_DEFLATED, BadZipFile, ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ NULL_MARKERS = frozenset(
 DAMAGE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, OverflowError, EOFError, OSError, RuntimeError)
 
 _DAY_ZERO = datetime(1899, 12, 30)
+_FIRST_DAY, _LAST_DAY = (datetime.min - _DAY_ZERO).days, (datetime.max - _DAY_ZERO).days + 86_399 / 86_400
 _DAYS_FROM_1900_TO_1904 = 1462
 _BUILT_IN_DATE_FORMATS = frozenset(map(str, [*range(14, 23), *range(45, 48)]))
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -163,8 +163,7 @@ def _cells(row: Element, ns: str, strings: list[str], dates: dict, positions: di
         if not value or kind == "e":
             continue
         if kind == "n":
-            style = element.get("s")
-            cell = f"d{float(value) + dates[style]}" if style in dates else "n" + _shortest(value)
+            cell = _numeric_cell(value, dates.get(element.get("s")))
         elif kind == "b":
             cell = "b" + value
         else:
@@ -180,6 +179,16 @@ def _cells(row: Element, ns: str, strings: list[str], dates: dict, positions: di
     return cells
 
 
+def _numeric_cell(value: str, days_to_add: int | None) -> str:
+    """A date if the style says so and the calendar has that day, else a number, else the text that stands there."""
+    try:
+        if days_to_add is not None and _FIRST_DAY <= (day := float(value) + days_to_add) <= _LAST_DAY:
+            return f"d{day}"
+        return "n" + _shortest(value)
+    except ValueError:
+        return "s" + value
+
+
 def _shortest(number: str) -> str:
     if number.isdigit():
         return number.lstrip("0") or "0"
@@ -189,18 +198,21 @@ def _shortest(number: str) -> str:
 
 def write_rows(file: BinaryIO, chunks: Iterator[pa.ListArray], comment: str = "") -> None:
     """Write chunks of rows, the header first, as a workbook of one sheet. `comment` ends the file."""
-    head = list(islice(chunks, 4))
+    # Old spreadsheet programs reject 64-bit zip entries, so the sheet is measured, held compressed, before it is added.
+    parts, written = [], 0
+    for rows in chunks:
+        xml = _rows_xml(rows, written + 1)
+        parts.append((pa.compress(xml, "zstd", asbytes=True), xml.size))
+        written += len(rows)
+    needs_64_bits = 1.05 * sum(size for _, size in parts) > ZIP64_LIMIT
     with ZipFile(file, "w", ZIP_DEFLATED, compresslevel=1) as package:
         package.comment = comment.encode()
         for name, xml in _FIXED_PARTS.items():
             package.writestr(name, _DECLARATION + xml)
-        # Old spreadsheet programs reject 64-bit entries, so only sheets that might pass 2 GB get them.
-        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=len(head) == 4) as sheet:
+        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=needs_64_bits) as sheet:
             sheet.write(f"{_DECLARATION}<worksheet {_SPREADSHEET}><sheetData>".encode())
-            written = 0
-            for rows in chain(head, chunks):
-                sheet.write(_rows_xml(rows, written + 1))
-                written += len(rows)
+            for packed, size in parts:
+                sheet.write(pa.decompress(packed, size, "zstd"))
             sheet.write(b"</sheetData></worksheet>")
 
 

@@ -1,12 +1,14 @@
 """The workbook codec by itself. All workbooks are made up, and the broken ones are damaged on purpose."""
 
 from io import BytesIO
+from zipfile import ZIP64_VERSION, ZipFile
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from normwright.sources import xlsx
 from normwright.sources.xlsx import DAMAGE, NULL_MARKERS, cell_text, read_rows, write_rows
 from tests.sheets import grid, package, workbook
 
@@ -88,3 +90,19 @@ def test_another_reader_sees_the_written_values():
 def test_any_text_comes_back_identical(pieces):
     row = [f"s{text}" for text in map("".join, pieces) if text not in NULL_MARKERS] + ["s" + "long " * 9000]
     assert list(read_rows(written([["sheader"], row]))) == [["sheader"], row]
+
+
+def test_an_odd_cell_is_only_its_own_problem():
+    cells = "".join(f'<c s="0"><v>{value}</v></c>' for value in (5000000, -800000, "soon", 45719))
+    content = package(f"<row>{cells}</row>", styles='<cellXfs><xf numFmtId="14"/></cellXfs>')
+    assert texts(content) == [["5000000", "-800000", "soon", "2025-03-03 00:00:00"]]
+
+
+def test_only_the_size_of_a_sheet_decides_on_64_bit_entries(monkeypatch):
+    def has_64_bits(content: bytes) -> bool:
+        return ZipFile(BytesIO(content)).getinfo("xl/worksheets/sheet1.xml").extract_version >= ZIP64_VERSION
+
+    chunks = [[["n1"]] * 1000] * 50
+    assert not has_64_bits(written(*chunks)) and len(texts(written(*chunks))) == 50_000
+    monkeypatch.setattr(xlsx, "ZIP64_LIMIT", 1000)
+    assert has_64_bits(written(chunks[0]))
