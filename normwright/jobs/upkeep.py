@@ -19,7 +19,7 @@ from normwright.plans.generation import NEW_ROW_ORDER, missing_resources
 from normwright.plans.norms import rejected_norm_sources, revise_norms
 from normwright.sources.scratch import materialize
 from normwright.sources.storage import Location, PathLike
-from normwright.sources.tables import read_table, replace_table, require_apart, table_exists
+from normwright.sources.tables import allow_new_columns, read_table, replace_table, require_apart, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ class MergedTable(NamedTuple):
 def merge_assignment_changes(spark: SparkSession, assignments: PathLike, changes: PathLike) -> MergedTable:
     """Merge the inserts, updates and deletes of a change feed into the assignments table, in place."""
     merged = merge_changes(read_table(spark, assignments), read_table(spark, changes))
-    actions = {action: f"count_if(action = '{action}')" for action in ("inserted", "updated", "deleted")}
+    actions = {action: f"count_if(_action = '{action}')" for action in ("inserted", "updated", "deleted")}
     watched, observation = observe(merged, **actions)
     table = replace_table(surviving_rows(watched), assignments)
     log.info("merged %s into %s: %s", changes, assignments, observation.get)
@@ -76,12 +76,16 @@ def generate_missing_resources(spark: SparkSession, assignments: PathLike, norms
 
 
 def stack_snapshot(spark: SparkSession, export: PathLike, name: str, history: PathLike) -> DataFrame:
-    """Load an export into the table `history` as the partition `snapshot_name=<name>`, replacing only that one."""
+    """Load an export into the table `history` as the partition `snapshot_name=<name>`, replacing only that one.
+
+    The table gains the export's new columns: `read_table` shows those of all its snapshots.
+    """
     if not name:
         raise InputError("a snapshot needs a name")
     require_apart(spark, [history], [export])
     rows = read_table(spark, export)
     require_columns(rows, ASSIGNMENT_COLUMNS, name)
+    allow_new_columns(spark, history)
     return replace_table(prepare_assignments(rows), _snapshot_path(history, name))
 
 

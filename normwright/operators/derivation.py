@@ -1,8 +1,8 @@
 """The steps from material quantities and norms to labor and equipment units.
 
-All operators take prepared tables (see `operators.cleaning`). `scope` names further key columns, present in every
-input, for data whose activities and items only mean something within a site or folder. `hot` holds the hot key
-values of the assignments, if they are already known (see `join_salted`).
+All operators take prepared tables (see `operators.cleaning`). `scope` names further key columns, for data whose
+activities only mean something within a site or project; norms that lack these columns serve every site. `hot` holds
+the hot key values of the assignments, if they are already known (see `join_salted`).
 """
 
 from collections.abc import Sequence
@@ -32,9 +32,15 @@ def material_totals(assignments: DataFrame, by: Sequence[str] = ("task_id",), **
     return summarize(material_rows(assignments), [*by, "boq_item"], material_rows="count(*)", **sums, **aggregates)
 
 
+def scope_of(norms: DataFrame, scope: Sequence[str]) -> list[str]:
+    """The part of `scope` that `norms` are specific to."""
+    return [name for name in scope if name in norms.columns]
+
+
 def current_norms(norms: DataFrame, scope: Sequence[str] = (), keep: Sequence[str] = ("norm",)) -> DataFrame:
     """One row per item and resource, with the `keep` columns of the last norm row, even if its rate is null."""
-    return summarize(norms, [*scope, *NORM_KEY], **{name: f"max_by({name}, norm_row_id)" for name in keep})
+    last = {name: f"max_by({name}, norm_row_id)" for name in keep}
+    return summarize(norms, [*scope_of(norms, scope), *NORM_KEY], **last)
 
 
 def hot_keys(assignments: DataFrame, scope: Sequence[str] = ()) -> HotValues:
@@ -59,14 +65,14 @@ def attach_norms(
     """
     taken = {name.lower() for name in rows.columns} - {*scope, *NORM_KEY}
     distinct = rename_columns(norms, {name: f"{name}_boq" for name in norms.columns if name.lower() in taken})
-    return join_salted(rows, distinct, [*scope, *TO_NORM], "left", hot=hot)
+    return join_salted(rows, distinct, [*scope_of(norms, scope), *TO_NORM], "left", hot=hot)
 
 
 def lookup_norm(
     rows: DataFrame, norms: DataFrame, scope: Sequence[str] = (), hot: HotValues | None = None
 ) -> DataFrame:
     """Add the `norm` that counts for each row's item and resource, or null. Rows are never repeated."""
-    return join_salted(rows, current_norms(norms, scope), [*scope, *TO_NORM], "left", hot=hot)
+    return join_salted(rows, current_norms(norms, scope), [*scope_of(norms, scope), *TO_NORM], "left", hot=hot)
 
 
 def with_basis(
@@ -75,10 +81,11 @@ def with_basis(
     types: Sequence[str],
     scope: Sequence[str] = (),
     hot: HotValues | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """The assignments of `types` with what their units derive from: the material totals and the norm."""
+    """The assignments of `types` with what their units derive from: the norm and the material `totals`."""
     hot = hot_keys(assignments, scope) if hot is None else hot
-    totals = material_totals(assignments, [*scope, "task_id"])
+    totals = material_totals(assignments, [*scope, "task_id"]) if totals is None else totals
     return lookup_norm(attach_material_totals(filter_types(assignments, types), totals, scope, hot), norms, scope, hot)
 
 
@@ -101,12 +108,14 @@ def rederive(
     where: Column | None = None,
     scope: Sequence[str] = (),
     hot: HotValues | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The same table with derived quantities on the rows of `types` that meet `where`.
 
     Rows without material or norm get `if_missing`. Rows of other types bypass the joins and are never shuffled.
+    Pass the material `totals` if they are already at hand.
     """
-    based, values = with_basis(assignments, norms, types, scope, hot), derived_quantities(if_missing)
+    based, values = with_basis(assignments, norms, types, scope, hot, totals), derived_quantities(if_missing)
     derived = based.withColumns(values) if where is None else update_where(based, where, values)
     return assignments.filter(f"NOT {has_type(*types)}").union(derived.drop("norm", *MATERIAL_TOTALS.values()))
 

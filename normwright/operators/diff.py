@@ -15,13 +15,15 @@ OUTCOMES = {
     "added": ("left_rows = 0", "right_rows"),
     "common": ("left_rows > 0 AND right_rows > 0", "left_rows * right_rows"),
 }
+_OWN_COLUMNS = ("outcome", "in_left", "in_right")
 
 
 @dataclass(frozen=True)
 class Comparison:
     """All `rows` of a comparison, told apart by `outcome`, and what each side's columns are called in them.
 
-    Keys appear once. Other columns that both sides have end in `_before` and `_after`.
+    Keys appear once. Other columns that both sides have end in `_before` and `_after`, as do those whose name the
+    comparison needs itself.
     """
 
     rows: DataFrame
@@ -62,7 +64,8 @@ def compare(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Compari
     shared = {name.lower(): name for name in before.columns if name.lower() in in_after}
     sides, names, order = [], [], list(keys)
     for side, suffix in ((before, "_before"), (after, "_after")):
-        suffixed = {folded: name + suffix for folded, name in shared.items()}
+        clashing = shared | {name.lower(): name for name in side.columns if name.lower() in _OWN_COLUMNS}
+        suffixed = {folded: name + suffix for folded, name in clashing.items()}
         sides.append(rename_columns(side, {**suffixed, **dict(zip(keys, keys))}))
         names.append(dict(zip(side.columns, sides[-1].columns)))
         order += [*suffixed.values(), *sides[-1].columns]

@@ -79,8 +79,10 @@ def join_salted(
     return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_matching(rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues = NONE_HOT) -> DataFrame:
-    """The `rows` whose key occurs in `other`, however often it does. Keys of `hot` values are salted."""
+def keep_matching(
+    rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], hot: HotValues | None = NONE_HOT
+) -> DataFrame:
+    """The `rows` whose key occurs in `other`, however often. Keys of `hot` values, sampled if None, are salted."""
     return join_salted(rows, _distinct_keys(other, keys), keys, "semi", hot=hot)
 
 

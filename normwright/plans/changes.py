@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normwright.columns import ASSIGNMENT_COLUMNS, DERIVED_TYPES, NONLABOR, QUANTITIES
-from normwright.functions import clean_text
 from normwright.functions.sql import no_nan, total
+from normwright.functions.text import strip_text
 from normwright.operators.checks import require_inputs
 from normwright.operators.cleaning import prepare_assignments, prepare_norms
 from normwright.operators.derivation import derived_quantities, hot_keys, with_basis
@@ -28,7 +28,7 @@ _SAME_BUDGET = 1e-8
 
 def prepare_changes(changes: DataFrame, *, zero_fill: bool = False) -> DataFrame:
     """Cleaned edits, with `deleted` true where the flag is `d` in any case or padding."""
-    deleted = F.coalesce(clean_text("delete_record_flag").isin("d", "D"), F.lit(False))
+    deleted = F.coalesce(strip_text("delete_record_flag").isin("d", "D"), F.lit(False))
     return extend(prepare_assignments(changes.select(*CHANGE_COLUMNS), zero_fill=zero_fill), deleted=deleted)
 
 
@@ -45,27 +45,30 @@ def update_quantities_by_row(assignments: DataFrame, changes: DataFrame) -> Data
 
 
 def merge_changes(assignments: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every row of the table or the feed after its winning edit, with `change_id` and the `action` taken.
+    """Every row of the table or the feed after its winning edit, with `change_id` and the `_action` taken.
 
     The action is `inserted`, `updated`, `deleted` or `kept`; deleted rows are still present, for counting. Columns
-    that edits do not carry keep their value, or are null on inserted rows.
+    that edits do not carry keep their value, or are null on inserted rows. The winning edits are written first, so
+    Spark knows their size, and the table is not shuffled at all when they are few.
     """
     require_inputs(
         assignments=(assignments, ["row_id", *ASSIGNMENT_COLUMNS]), assignment_changes=(changes, CHANGE_COLUMNS)
     )
-    columns, winners = [*EDITED_COLUMNS, "change_id"], latest_changes(changes)
-    stored = extend(union_widening(prepare_assignments(assignments), winners.select(columns).limit(0)), _stored="true")
+    columns, winners = [*EDITED_COLUMNS, "change_id"], materialize(latest_changes(changes))
+    stored = union_widening(prepare_assignments(assignments), winners.select(columns).limit(0))
     edits = winners.selectExpr("row_id", f"struct(deleted, {', '.join(columns)}) AS _edit")
-    joined = stored.join(edits, "row_id", "full").filter("_stored IS NOT NULL OR NOT _edit.deleted")
+    joined = stored.join(edits, "row_id", "left")
     edited = update_where(joined, F.expr("_edit IS NOT NULL"), {name: F.expr(f"_edit.{name}") for name in columns})
-    action = """CASE WHEN _edit IS NULL THEN 'kept' WHEN _edit.deleted THEN 'deleted'
-                     WHEN _stored THEN 'updated' ELSE 'inserted' END"""
-    return extend(edited, action=action).drop("_stored", "_edit")
+    action = "CASE WHEN _edit IS NULL THEN 'kept' WHEN _edit.deleted THEN 'deleted' ELSE 'updated' END"
+
+    known_ids = assignments.select("row_id").join(winners, "row_id", "semi")
+    inserted = winners.filter("NOT deleted").join(known_ids, "row_id", "anti").select("row_id", *columns)
+    return union_widening(extend(edited, _action=action).drop("_edit"), extend(inserted, _action="'inserted'"))
 
 
 def surviving_rows(merged: DataFrame) -> DataFrame:
     """The table that a merge leaves."""
-    return merged.filter("action != 'deleted'").drop("action")
+    return merged.filter("_action != 'deleted'").drop("_action")
 
 
 def incremental_recalculation(assignments: DataFrame, changes: DataFrame, norms: DataFrame) -> DataFrame:

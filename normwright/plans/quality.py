@@ -40,6 +40,7 @@ from normwright.operators.derivation import (
 from normwright.operators.frames import extend, rename_columns, summarize, union_widening
 from normwright.operators.generation import first_status, inherit_status
 from normwright.operators.joins import drop_matching, join_on, join_salted, keep_matching
+from normwright.operators.skew import hot_values
 from normwright.operators.updates import latest
 from normwright.sources.scratch import materialize
 
@@ -201,7 +202,8 @@ def suggest_missing_items(assignments: DataFrame, norms: DataFrame) -> DataFrame
 
     work = keep_matching(material_rows(rows).filter("boq_item != ''").select(*WORK_KEY).distinct(), asking, ["task_id"])
     asked_for = keep_matching(prepare_norms(norms).select(*NORM_KEY), asking, [("resource_id", "rsrc_id")])
-    needs = join_on(work, asked_for.distinct(), ["boq_item"])
+    hot = hot_values(material_rows(rows), ["boq_item"])
+    needs = join_salted(work, asked_for.distinct(), ["boq_item"], hot=hot, spread_by=["task_id"])
     offers = keep_matching(needs, asking, ["task_id", ("resource_id", "rsrc_id")])
     candidates = summarize(offers, ["task_id", "resource_id"], candidates="sort_array(collect_list(boq_item))")
     return extend(

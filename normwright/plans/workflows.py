@@ -1,7 +1,8 @@
 """The four workflows that derive labor and equipment units from material.
 
 Each checks its columns first, strips keys and types, and parses quantities and norms. Only types ignore case, and
-a missing key matches a missing key. `scope` names further key columns of both inputs, such as a site's folder.
+a missing key matches a missing key. `scope` names further key columns, such as a site's folder; norms that lack
+them are shared by all sites.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from normwright.columns import (
     NONLABOR,
     NORM_COLUMNS,
     NORM_KEY,
+    OPTIONAL_TEXT,
     STATUS,
     TO_NORM,
 )
@@ -32,10 +34,11 @@ from normwright.operators.derivation import (
     hot_keys,
     material_totals,
     rederive,
+    scope_of,
 )
 from normwright.operators.frames import append_rows, extend, summarize, union_widening
-from normwright.operators.generation import build_assignments, expand_by_boq, first_status, inherit_status
-from normwright.operators.joins import join_on
+from normwright.operators.generation import build_assignments, expand_by_boq, first_status, inherit_status, work_summary
+from normwright.operators.joins import join_on, join_salted
 from normwright.sources.scratch import materialize
 
 
@@ -57,7 +60,7 @@ def equipment_report(assignments: DataFrame, norms: DataFrame, scope: Sequence[s
     totals (`_mat`), all columns of each matching norm row, the derived `calc_` quantities and `calc_ok`. The norm's
     type plays no part, and is shown as stored.
     """
-    require_workflow_columns(assignments, norms, scope, scope)
+    require_workflow_columns(assignments, norms, scope)
     rows = prepare_assignments(assignments)
     totals, hot = material_totals(rows, [*scope, "task_id"]), hot_keys(rows, scope)
     with_totals = attach_material_totals(filter_type(rows, NONLABOR), totals, scope, hot)
@@ -70,11 +73,12 @@ def ambiguous_norms(
     assignments: DataFrame, norms: DataFrame, schedule: str = "proj_id", scope: Sequence[str] = ()
 ) -> DataFrame:
     """Per `schedule`, the repeated norm keys that its equipment uses, with their `norm_rows` and `equipment_rows`."""
-    require_workflow_columns(assignments, norms, [schedule, *scope], scope)
-    repeated = summarize(prepare_norms(norms), [*scope, *NORM_KEY], norm_rows="count(*)").filter("norm_rows > 1")
+    require_workflow_columns(assignments, norms, [schedule, *scope])
+    norm_key = [*scope_of(norms, scope), *NORM_KEY]
+    repeated = summarize(prepare_norms(norms), norm_key, norm_rows="count(*)").filter("norm_rows > 1")
     equipment = filter_type(prepare_assignments(assignments), NONLABOR).withColumnsRenamed(dict(TO_NORM))
     used = summarize(equipment, dict.fromkeys([schedule, *scope, *NORM_KEY]), equipment_rows="count(*)")
-    return join_on(used, repeated, [*scope, *NORM_KEY])
+    return join_on(used, repeated, norm_key)
 
 
 def recalculate_equipment(
@@ -89,14 +93,15 @@ def recalculate_equipment(
     Overwriting must not guess between rates, so a `schedule` whose equipment uses a repeated norm key is `refused`
     whole and keeps its quantities. Pass the result of `ambiguous_norms` if it is already at hand.
     """
-    require_workflow_columns(assignments, norms, [schedule, *scope], scope)
+    require_workflow_columns(assignments, norms, [schedule, *scope])
     if ambiguous is None:
-        ambiguous = materialize(ambiguous_norms(assignments, norms, schedule, scope))
-    refused = extend(ambiguous.select(schedule).distinct(), refused="true")
+        ambiguous = ambiguous_norms(assignments, norms, schedule, scope)
+    refused = materialize(extend(ambiguous.select(schedule).distinct(), refused="true"))
     rows = prepare_assignments(assignments.drop("refused"))
-    marked = extend(join_on(rows, refused, [schedule], "left"), refused="refused IS NOT NULL")
-    hot = hot_keys(rows, scope)
-    return rederive(marked, prepare_norms(norms), [NONLABOR], where=F.expr("NOT refused"), scope=scope, hot=hot)
+    totals, hot = material_totals(rows, [*scope, "task_id"]), hot_keys(rows, list(dict.fromkeys([schedule, *scope])))
+    marked = extend(join_salted(rows, refused, [schedule], "left", hot=hot), refused="refused IS NOT NULL")
+    accepted = F.expr("NOT refused")
+    return rederive(marked, prepare_norms(norms), [NONLABOR], where=accepted, scope=scope, hot=hot, totals=totals)
 
 
 def generate_equipment(assignments: DataFrame, norms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -106,9 +111,10 @@ def generate_equipment(assignments: DataFrame, norms: DataFrame, scope: Sequence
     `plans.generation.missing_resources` adds each resource once instead. Of repeated norms the last rate counts;
     without material or norm the quantities are null.
     """
-    require_workflow_columns(assignments, norms, ["row_id", *scope], ["row_id", *scope])
+    require_workflow_columns(assignments, norms, ["row_id", *scope], ["row_id"])
     rows, rates = prepare_assignments(assignments), extend(prepare_norms(norms), resource_type="'Nonlabor'")
-    return _generate(rows, rates, [NONLABOR], scope, statuses=None, if_missing=None)
+    totals = material_totals(rows, [*scope, "task_id"])
+    return _generate(rows, rates, [NONLABOR], scope, totals, statuses=None, if_missing=None)
 
 
 def rejected_norms(norms: DataFrame) -> DataFrame:
@@ -123,12 +129,14 @@ def generate_resources(
 
     Numbers that are missing or do not parse count 0. `rejected_norms` are left out, or raise an error if `strict`.
     """
-    require_workflow_columns(assignments, norms, ["row_id", STATUS, *scope], ["row_id", "resource_type", *scope])
+    require_workflow_columns(assignments, norms, ["row_id", STATUS, *scope], ["row_id", "resource_type"])
     rows = prepare_assignments(assignments, zero_fill=True)
     rates, rejected = split_by_norm_type(prepare_norms(norms, zero_fill=True))
     if strict:
         validate_domain(rejected.select(*NORM_KEY, "resource_type"), "resource_type", ["Labor", "Nonlabor"])
-    return _generate(rows, rates, DERIVED_TYPES, scope, statuses=first_status(rows, scope), if_missing=0.0)
+    work = materialize(work_summary(rows, scope))
+    totals, statuses = work.filter("material_rows > 0"), first_status(work, scope)
+    return _generate(rows, rates, DERIVED_TYPES, scope, totals, statuses, if_missing=0.0)
 
 
 def _generate(
@@ -136,17 +144,21 @@ def _generate(
     norms: DataFrame,
     types: Sequence[str],
     scope: Sequence[str],
+    totals: DataFrame,
     statuses: DataFrame | None,
     if_missing: float | None,
 ) -> DataFrame:
     """Totals join the narrow source rows and rates the norm rows first, so the multiplied rows are never shuffled."""
-    hot, norm_key = hot_keys(rows, scope), [*scope, *NORM_KEY]
+    hot, norm_key = hot_keys(rows, scope), [*scope_of(norms, scope), *NORM_KEY]
     sources = rows.select(*scope, "row_id", "task_id", "user_field_130")
     sources = extend(sources, status="''") if statuses is None else inherit_status(sources, statuses, scope, hot)
-    sources = attach_material_totals(sources, material_totals(rows, [*scope, "task_id"]), scope, hot)
+    sources = attach_material_totals(sources, totals, scope, hot)
     rated = join_on(norms.select(*norm_key, "norm_row_id", "resource_type"), current_norms(norms, scope), norm_key)
 
     expanded = expand_by_boq(sources, rated, scope, hot)
     new = build_assignments(expanded, F.expr("resource_type"), F.expr("status"), derived_quantities(if_missing), scope)
-    existing = rederive(rows, norms, types, if_missing=if_missing, scope=scope, hot=hot)
-    return append_rows(extend(existing, norm_row_id="bigint(NULL)"), new)
+    existing = rederive(rows, norms, types, if_missing=if_missing, scope=scope, hot=hot, totals=totals)
+    # Only text can be empty; where the export has another type, new rows are null.
+    typed = {name.lower() for name, kind in rows.dtypes if kind != "string"}
+    blanks = OPTIONAL_TEXT if statuses is not None else (*OPTIONAL_TEXT, STATUS)
+    return append_rows(extend(existing, norm_row_id="bigint(NULL)"), new.drop(*typed.intersection(blanks)))

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from normwright.errors import InputError
 from normwright.sources.storage import Location, PathLike
 
+# The hidden folders in which a run stages new files and keeps old ones. Java and Python read the pattern alike.
+RUN_FOLDER = r"\.(?:[^/]*\.)?[0-9]{8}T[0-9]{12}-[0-9a-f]{8}\.(?:new|old|partial)"
+
+_GAINS_COLUMNS = "_GAINS_COLUMNS"
+
 
 def run_label() -> str:
     """A unique name that sorts by time."""
@@ -25,7 +30,13 @@ def read_table(spark: SparkSession, path: PathLike, format: str = "parquet") ->
     """Read a table, first completing a replacement of it that was stopped halfway."""
     if not table_exists(spark, path):
         raise InputError(f"there is no table at {path}")
-    return spark.read.format(format).option("header", True).load(str(path))
+    gains_columns = (Location(spark, path) / _GAINS_COLUMNS).exists()
+    return spark.read.format(format).options(header=True, mergeSchema=gains_columns).load(str(path))
+
+
+def allow_new_columns(spark: SparkSession, path: PathLike) -> None:
+    """Mark a table whose partitions may differ in their columns. Reading it then costs a look at every file."""
+    (Location(spark, path) / _GAINS_COLUMNS).touch()
 
 
 def table_exists(spark: SparkSession, path: PathLike) -> bool:

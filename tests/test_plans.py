@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from normwright.plans import demand, snapshots, workflows
+from normwright.plans import changes, demand, snapshots, workflows
 from normwright.queries.data_folder import tables
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture
@@ -44,6 +45,23 @@ def test_generated_rows_are_not_shuffled(spark, awkward, plan_of):
     assert used[-4:] == ["SortMergeJoin", "Project", "Union", "AdaptiveSparkPlan"]
 
 
+def test_recalculation_never_shuffles_assignments_by_project_alone(spark, awkward, plan_of, as_if_huge):
+    recalculated = workflows.recalculate_equipment(*tables(spark, awkward, "assignments", "boq_norms"))
+    by_project = [keys for keys in re.findall("hashpartitioning(.*)", plan_of(recalculated)) if "proj_id" in keys]
+    assert by_project and all("_salt" in keys for keys in by_project)
+    assert_matches_sql(recalculated, "recalculate_equipment", awkward)
+
+
+def test_after_one_summary_generation_scans_the_assignments_three_times(spark, awkward, plan_of):
+    plan = plan_of(workflows.generate_resources(*tables(spark, awkward, "assignments", "boq_norms")))
+    assert len(re.findall("ReadSchema: .*user_field_130", plan)) == 3
+
+
+def test_a_small_feed_is_merged_without_shuffling_the_table(spark, awkward, capsys):
+    changes.merge_changes(*tables(spark, awkward, "assignments", "assignment_changes")).explain("formatted")
+    assert "Exchange" not in operators(capsys.readouterr().out)
+
+
 def test_a_comparison_shuffles_each_side_once(spark, awkward, plan_of):
     comparison = snapshots.snapshot_diff(*tables(spark, awkward, "assignments", "assignments_revised"))
     assert operators(plan_of(comparison.rows)).count("Exchange") == 2

@@ -151,3 +151,16 @@ def test_cleaning_and_collapsing_twice_equal_doing_so_once(spark, assignments):
     collapsed = collapse_repeated_assignments(doubled)
     assert sum(copies for (copies,) in tuples(collapsed, "copies")) == 16
     assert tuples(collapse_repeated_assignments(collapsed), "copies") == [(1,)] * 11
+
+
+@pytest.mark.parametrize("generate", [generate_equipment, generate_resources])
+def test_new_rows_are_null_where_an_optional_column_is_not_text(assignments, norms_with, generate):
+    typed = assignments.selectExpr("*", "4711L AS acct_id", "double(NULL) AS role_id", "'x' AS user_field_131")
+    new = generate(typed, norms_with()).filter("norm_row_id IS NOT NULL")
+    assert set(tuples(new, "acct_id", "role_id", "user_field_131")) == {(None, None, "")}
+
+
+def test_a_comparison_keeps_a_column_called_outcome(assignments):
+    comparison = snapshot_diff(assignments.selectExpr("*", "'mine' AS outcome"), assignments.filter("row_id < 8"))
+    assert tuples(comparison.removed, "row_id", "outcome") == [(8, "mine")]
+    assert set(tuples(comparison.common, "outcome_before")) == {("mine",)}
