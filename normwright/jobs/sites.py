@@ -1,10 +1,12 @@
 """Jobs from workbooks to workbooks, for any number of site folders at once.
 
 `sites` is a directory whose folders hold each site's files, a single such folder, or a table of files. A folder that
-cannot be processed is recorded in `<output>/_reports/refused` with its reason, and the others go on.
+cannot be processed is recorded in `<output>/_reports/refused` with its reason, and the others go on. With
+`shared_boq`, the path of one bill, folders need none of their own; a job stops before writing if that bill is unfit.
 
 Each workbook appears whole or not at all, and ends in a stamp of the job and the inputs that it came from. A restart
-skips the workbooks whose stamp still matches, and moves outdated ones to the hidden folder `<output>/.<run>.old`.
+skips the workbooks whose stamp still matches. It moves outdated ones, and those of sites that have left the input, to
+the hidden folder `<output>/.<run>.old`.
 """
 
 import logging
@@ -18,6 +20,7 @@ from normwright import __version__
 from normwright.columns import ASSIGNMENT_COLUMNS, BOQ_HEADERS, NORM_KEY, SNAPSHOT_KEY, STATUS
 from normwright.errors import InputError
 from normwright.functions.sql import literal
+from normwright.operators.checks import require_no_rows
 from normwright.operators.diff import OUTCOMES, Comparison
 from normwright.operators.frames import extend, observe, summarize, union_widening
 from normwright.operators.joins import join_on
@@ -33,7 +36,16 @@ from normwright.plans.sites import (
     recalculated_sheet,
     report_sheet,
 )
-from normwright.sources.files import REPORTS_FOLDER, as_files, read_files, retire_files, split_path, visible_entries
+from normwright.sources.files import (
+    IS_UNSAFE_PATH,
+    REPORTS_FOLDER,
+    as_files,
+    has_entries,
+    read_files,
+    retire_files,
+    split_path,
+    write_files,
+)
 from normwright.sources.scratch import materialize
 from normwright.sources.storage import Location, PathLike
 from normwright.sources.tables import replace_table
@@ -47,6 +59,8 @@ EQUIPMENT_IMPORT = "equipment_import"
 RESOURCE_IMPORT = "resource_import"
 
 _STAMP_LENGTH = 64
+_WITH_STATUS = (*ASSIGNMENT_COLUMNS, STATUS)
+_INVALID_NORM = ("sheet_row", *NORM_KEY, "resource_type")
 
 
 class SiteRun(NamedTuple):
@@ -66,16 +80,25 @@ class SiteDiff(NamedTuple):
 
 
 def workbook_equipment_report(
-    spark: SparkSession, sites: PathLike | DataFrame, output: PathLike, export: str = EXPORT_FILE, boq: str = BOQ_FILE
+    spark: SparkSession,
+    sites: PathLike | DataFrame,
+    output: PathLike,
+    export: str = EXPORT_FILE,
+    boq: str = BOQ_FILE,
+    shared_boq: PathLike | None = None,
 ) -> SiteRun:
     """Write `equipment_report.xlsx` for each site, from its workbooks named `export` and `boq`."""
-    opened = _open(spark, sites, export=export_layout(export), boq=boq_layout(boq))
+    opened = _open_with_bill(spark, sites, export_layout(export), boq_layout(boq), shared_boq)
     report = workflows.equipment_report(opened.table("export"), opened.table("boq"), SCOPE)
     return _publish(opened, [report_sheet(EQUIPMENT_REPORT, report)], output)
 
 
 def workbook_recalculate_equipment(
-    spark: SparkSession, sites: PathLike, export: str = EXPORT_FILE, boq: str = BOQ_FILE
+    spark: SparkSession,
+    sites: PathLike,
+    export: str = EXPORT_FILE,
+    boq: str = BOQ_FILE,
+    shared_boq: PathLike | None = None,
 ) -> SiteRun:
     """Overwrite each site's export in place with derived equipment quantities, keeping a copy of the old file.
 
@@ -83,19 +106,27 @@ def workbook_recalculate_equipment(
     """
     if not export.endswith(".xlsx"):
         raise InputError(f"only .xlsx files can be overwritten, not {export}")
-    opened = _open(spark, sites, export=export_layout(export), boq=boq_layout(boq))
-    rows, norms = opened.table("export"), opened.table("boq")
-    ambiguous = _report(workflows.ambiguous_norms(rows, norms, "folder", SCOPE), sites, "repeated_norms")
-    recalculated = workflows.recalculate_equipment(rows, norms, "folder", SCOPE, ambiguous)
-    checked = opened.refuse(ambiguous, f"{boq}: equipment matches several norm rows")
-    return _publish(checked, [recalculated_sheet(export.removesuffix(".xlsx"), recalculated)], sites, in_place="export")
+    return _overwrite(_open_with_bill(spark, sites, export_layout(export), boq_layout(boq), shared_boq), sites)
+
+
+def unpack_and_recalculate(spark: SparkSession, files: DataFrame, sites: PathLike) -> SiteRun:
+    """Unpack a table of files into the folder `sites` and overwrite the exports there. Unsafe paths are refused."""
+    write_files(files.filter(f"NOT {IS_UNSAFE_PATH}"), sites)
+    unsafe = files.filter(IS_UNSAFE_PATH).select("path")
+    found = union_widening(read_files(spark, sites, named(EXPORT_FILE, BOQ_FILE)), unsafe)
+    return _overwrite(open_sites(found, export=export_layout(), boq=boq_layout()), sites)
 
 
 def workbook_generate_equipment(
-    spark: SparkSession, sites: PathLike | DataFrame, output: PathLike, export: str = EXPORT_FILE, boq: str = BOQ_FILE
+    spark: SparkSession,
+    sites: PathLike | DataFrame,
+    output: PathLike,
+    export: str = EXPORT_FILE,
+    boq: str = BOQ_FILE,
+    shared_boq: PathLike | None = None,
 ) -> SiteRun:
     """Write `equipment_import.xlsx` for each site: its export, with equipment rows created from its bill."""
-    opened = _open(spark, sites, export=export_layout(export), boq=boq_layout(boq))
+    opened = _open_with_bill(spark, sites, export_layout(export), boq_layout(boq), shared_boq)
     generated = workflows.generate_equipment(opened.table("export"), opened.table("boq"), SCOPE)
     return _publish(opened, [generated_sheet(EQUIPMENT_IMPORT, generated)], output)
 
@@ -107,14 +138,26 @@ def workbook_generate_resources(
 
     A site whose bill has a row of another type is refused; the rows are in `_reports/invalid_norms`.
     """
-    with_status = export_layout(export, [*ASSIGNMENT_COLUMNS, STATUS])
-    opened = _open(spark, sites, export=with_status, boq=boq_layout(boq, list(BOQ_HEADERS)))
-    rejected = workflows.rejected_norms(opened.table("boq"))
-    listing = rejected.selectExpr("folder", "row_id AS sheet_row", *NORM_KEY, "resource_type")
-    invalid = _report(listing, output, "invalid_norms")
-    checked = opened.refuse(invalid, f"{boq}: resource types other than labor and nonlabor")
-    generated = workflows.generate_resources(checked.table("export"), checked.table("boq"), SCOPE)
-    return _publish(checked, [generated_sheet(RESOURCE_IMPORT, generated)], output)
+    opened = _open(spark, sites, export=export_layout(export, _WITH_STATUS), boq=boq_layout(boq, list(BOQ_HEADERS)))
+    invalid = _report(_invalid_norms(opened).select(*SCOPE, *_INVALID_NORM), output, "invalid_norms")
+    return _generate_resources(opened.refuse(invalid, f"{boq}: resource types other than labor and nonlabor"), output)
+
+
+def workbook_shared_boq(
+    spark: SparkSession, sites: PathLike | DataFrame, shared_boq: PathLike | DataFrame, output: PathLike
+) -> SiteRun:
+    """Create labor and equipment rows from one bill for each export of every site, the earlier and the later.
+
+    Each export counts as a site of its own, named by its path without `.xlsx`. So `north/after.xlsx` gives
+    `<output>/north/after/resource_import.xlsx`, or is refused as `north/after`.
+    """
+    is_export = named(EXPORT_FILE, LATER_EXPORT_FILE)
+    exports = split_path(as_files(spark, sites, is_export)).filter(is_export)
+    apart = extend(exports, path=r"regexp_replace(path, r'\.xlsx\z', '/export')")
+    opened = open_sites(apart, export=export_layout("export", _WITH_STATUS))
+    opened = opened.sharing("boq", boq_layout(columns=list(BOQ_HEADERS)), as_files(spark, shared_boq))
+    require_no_rows(_invalid_norms(opened).select(*_INVALID_NORM), "the bill's types must be labor or nonlabor")
+    return _generate_resources(opened, output)
 
 
 def workbook_snapshot_diff(
@@ -140,6 +183,32 @@ def _open(spark: SparkSession, sites: PathLike | DataFrame, **layouts: Layout) -
     return open_sites(as_files(spark, sites, wanted), **layouts)
 
 
+def _open_with_bill(
+    spark: SparkSession, sites: PathLike | DataFrame, export: Layout, boq: Layout, shared_boq: PathLike | None
+) -> Sites:
+    if shared_boq is None:
+        return _open(spark, sites, export=export, boq=boq)
+    return _open(spark, sites, export=export).sharing("boq", boq, as_files(spark, shared_boq))
+
+
+def _overwrite(opened: Sites, root: PathLike) -> SiteRun:
+    rows, norms = opened.table("export"), opened.table("boq")
+    ambiguous = _report(workflows.ambiguous_norms(rows, norms, "folder", SCOPE), root, "repeated_norms")
+    recalculated = workflows.recalculate_equipment(rows, norms, "folder", SCOPE, ambiguous)
+    checked = opened.refuse(ambiguous, f"{opened.layouts['boq'].name}: equipment matches several norm rows")
+    sheet = recalculated_sheet(opened.layouts["export"].name.removesuffix(".xlsx"), recalculated)
+    return _publish(checked, [sheet], root, in_place="export")
+
+
+def _invalid_norms(opened: Sites) -> DataFrame:
+    return workflows.rejected_norms(opened.table("boq")).withColumnRenamed("row_id", "sheet_row")
+
+
+def _generate_resources(opened: Sites, output: PathLike) -> SiteRun:
+    generated = workflows.generate_resources(opened.table("export"), opened.table("boq"), SCOPE)
+    return _publish(opened, [generated_sheet(RESOURCE_IMPORT, generated)], output)
+
+
 def _report(table: DataFrame, output: PathLike, name: str) -> DataFrame:
     return replace_table(table, f"{output}/{REPORTS_FOLDER}/{name}")
 
@@ -174,14 +243,13 @@ def _publish(sites: Sites, sheets: Sequence[Sheet], output: PathLike, in_place:
 def _settle_earlier_output(
     folders: DataFrame, names: Sequence[str], output: PathLike, retire: bool
 ) -> DataFrame | None:
-    """The paths that already carry their folder's stamp. With `retire`, the folders' other output is moved away."""
+    """The paths that already carry their folder's stamp. With `retire`, all other output is moved away."""
     spark = folders.sparkSession
-    if not visible_entries(Location(spark, output)):
+    if not has_entries(Location(spark, output)):
         return None
-    existing = split_path(read_files(spark, output, is_part_of(*names))).filter("content IS NOT NULL")
-    endings = existing.selectExpr("folder", "path", f"substring(content, -{_STAMP_LENGTH}) AS ending")
-    compared = join_on(endings, folders.select("folder", "stamp"), SCOPE)
-    judged = materialize(compared.selectExpr("path", "ending <=> binary(stamp) AS is_current"))
+    endings = split_path(read_files(spark, output, is_part_of(*names), _STAMP_LENGTH)).filter("content IS NOT NULL")
+    compared = join_on(endings, folders.select("folder", "stamp"), SCOPE, "left")
+    judged = materialize(compared.selectExpr("path", "content <=> binary(stamp) AS is_current"))
     if retire:
         retire_files(judged.filter("NOT is_current"), output)
     return judged.filter("is_current")

@@ -1,4 +1,4 @@
-"""Check delivered workbooks and load them as tables. The input is a table of files, as `read_files` gives."""
+"""Check delivered workbooks and load them as tables. The input is a table of files, as `as_files` gives."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from normwright.columns import (
 from normwright.functions.sql import has_type, literal, text_array
 from normwright.operators.cleaning import clean_columns, prepare_norms
 from normwright.operators.frames import extend, summarize
-from normwright.operators.joins import join_on
+from normwright.operators.joins import drop_matching, join_on
 from normwright.sources.files import split_path
 from normwright.sources.workbooks import decode_workbooks, file_problem, missing_headers, number_rows
 
@@ -29,7 +29,7 @@ LATER_EXPORT_FILE = "after.xlsx"
 BOQ_FILE = "boq.xlsx"
 
 # The columns of a full export, in the scheduler's order.
-_EXPORT_COLUMNS = (
+EXPORT_COLUMNS = (
     "rsrc_id",
     "task_id",
     STATUS,
@@ -96,7 +96,7 @@ def load_assignment_workbooks(files: DataFrame) -> Loaded:
 
     Text stays as written, absent headers give nulls and unknown ones are ignored; only unreadable files are refused.
     """
-    columns = export_layout(columns=_EXPORT_COLUMNS).headers
+    columns = export_layout(columns=EXPORT_COLUMNS).headers
     sheets = decode_workbooks(_only(files, EXPORT_FILE, LATER_EXPORT_FILE), list(columns.values())).materialized()
     rows = clean_columns(number_rows(sheets, columns), numbers=[*COSTS, *QUANTITIES])
     return Loaded(rows, _refused(sheets.files(), file_problem([])))
@@ -123,6 +123,16 @@ def load_boq_workbooks(files: DataFrame) -> Loaded:
     return Loaded(rows, refused)
 
 
+def fullest_bill(files: DataFrame) -> str | None:
+    """The path of the bill with the most rows among those fit for generation, the lowest on a tie; None without any."""
+    layout = boq_layout(columns=list(BOQ_HEADERS))
+    sheets = decode_workbooks(_only(files, BOQ_FILE), [BOQ_HEADERS["resource_type"]]).materialized()
+    types = prepare_norms(sheets.rows({"resource_type": BOQ_HEADERS["resource_type"]}))
+    mistyped = types.filter(f"NOT {has_type(*DERIVED_TYPES, column='resource_type')}")
+    fit = drop_matching(sheets.files().filter(f"{layout.problem} IS NULL"), mistyped, ["path"])
+    return fit.selectExpr("min_by(path, struct(-data_rows, path))").first()[0]
+
+
 def _only(files: DataFrame, *names: str) -> DataFrame:
     return split_path(files).filter(named(*names)).select("path", "content")
 

@@ -7,7 +7,7 @@ folder's headers decide where the recalculated values go.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from normwright.columns import (
     STATUS,
     STATUS_HEADER,
 )
+from normwright.errors import InputError
 from normwright.functions.cells import flag_cell, number_cell, text_cell
 from normwright.functions.sql import literal, text_array
 from normwright.operators.derivation import MATERIAL_TOTALS
@@ -30,7 +31,7 @@ from normwright.operators.diff import Comparison
 from normwright.operators.frames import extend, summarize
 from normwright.operators.joins import join_on
 from normwright.plans.intake import Layout, named
-from normwright.sources.files import split_path
+from normwright.sources.files import IS_UNSAFE_PATH
 from normwright.sources.scratch import materialize, materialize_measured
 from normwright.sources.workbooks import Sheets, decode_workbooks
 
@@ -46,13 +47,15 @@ class Sites:
     """The decoded files that a job needs from every folder, by role.
 
     `folders` has one row per folder, with a struct of `headers` and `digest` per role and the `reason` for which
-    the folder is refused, or null. No job makes more than `most_rows` of any one folder.
+    the folder is refused, or null. No job makes more than `most_rows` of any one folder. `shared` holds the rows of
+    the roles that one file plays for all folders.
     """
 
     sheets: Sheets
     layouts: Mapping[str, Layout]
     folders: DataFrame
     most_rows: int
+    shared: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def accepted(self) -> DataFrame:
         return self.folders.filter("reason IS NULL")
@@ -62,11 +65,31 @@ class Sites:
 
     def table(self, role: str) -> DataFrame:
         """The rows of one role's files in the accepted folders, with the sheet row as `row_id`."""
+        if role in self.shared:
+            return self.shared[role]
         layout = self.layouts[role]
         rows = self.sheets.rows(layout.headers).filter(named(layout.name))
         columns = ["folder", "sheet_row AS row_id", "cells", *layout.headers]
         return join_on(rows.selectExpr(*columns), self.refused(), SCOPE, "anti")
 
+    def sharing(self, role: str, layout: Layout, file: DataFrame) -> Sites:
+        """Let the one workbook in the table `file` play `role` for every folder. Raises an error if it cannot."""
+        sheets = _decoded(file, layout.headers.values())
+        found = sheets.files().selectExpr("path", "headers", "digest", "data_rows", layout.problem).take(2)
+        if len(found) != 1:
+            raise InputError(f"the shared {role} must be a single file")
+        path, headers, digest, data_rows, problem = found[0]
+        if problem:
+            raise InputError(f"{path}: {problem}")
+        listed = ", ".join("NULL" if header is None else literal(header) for header in headers)
+        return replace(
+            self,
+            layouts={**self.layouts, role: layout},
+            folders=extend(self.folders, **{role: f"struct(array({listed}) AS headers, '{digest}' AS digest)"}),
+            most_rows=self.most_rows * (data_rows + 1),
+            shared={role: sheets.rows(layout.headers).selectExpr("sheet_row AS row_id", "cells", *layout.headers)},
+        )
+
     def refuse(self, offending: DataFrame, reason: str) -> Sites:
         """Also refuse the folders that have `offending` rows."""
         marks = extend(offending.select("folder").distinct(), new_reason=literal(reason))
@@ -89,22 +112,23 @@ class Sheet(NamedTuple):
 
 
 def open_sites(files: DataFrame, **layouts: Layout) -> Sites:
-    """Decode the files in `layouts`, once, and refuse the folders where one is absent, unreadable or lacks a header."""
-    wanted = named(*(layout.name for layout in layouts.values()))
-    needed = split_path(files).selectExpr("path", f"if({wanted}, content, NULL) AS content")
-    headers = [header for layout in layouts.values() for header in layout.headers.values()]
-    sheets = decode_workbooks(extend(needed, digest="sha2(content, 256)"), headers, keep_cells=True).materialized()
+    """Decode the files in `layouts`, once, and refuse the folders where one is absent, unreadable or lacks a header.
+
+    A path that could not be written below an output folder, such as an absolute one, is refused as well.
+    """
+    sheets = _decoded(files, (header for layout in layouts.values() for header in layout.headers.values()))
 
     kept = "headers, digest, data_rows"
+    files = extend(sheets.files(), unsafe=f"if({IS_UNSAFE_PATH}, 'unsafe path', NULL)")
     found = {
-        role: f"first(struct({kept}, {layout.problem} AS problem)) FILTER (WHERE {named(layout.name)})"
+        role: f"first(struct({kept}, nvl(unsafe, {layout.problem}) AS problem)) FILTER (WHERE {named(layout.name)})"
         for role, layout in layouts.items()
     }
     problems = ", ".join(
         f"concat({literal(layout.name)}, ': ', if({role} IS NULL, 'absent', {role}.problem))"
         for role, layout in layouts.items()
     )
-    folders = extend(summarize(sheets.files(), SCOPE, **found), reason=f"nullif(concat_ws('; ', {problems}), '')")
+    folders = extend(summarize(files, SCOPE, **found), reason=f"nullif(concat_ws('; ', {problems}), '')")
     all_pairs = " * ".join(f"({role}.data_rows + 1)" for role in layouts)
     stored, sizes = materialize_measured(folders, most_rows=f"coalesce(max({all_pairs}), 0)")
     return Sites(sheets, layouts, stored, sizes["most_rows"])
@@ -168,6 +192,11 @@ def diff_sheets(diff: Comparison) -> list[Sheet]:
     ]
 
 
+def _decoded(files: DataFrame, headers: Iterable[str]) -> Sheets:
+    digested = files.selectExpr("path", "content", "sha2(content, 256) AS digest")
+    return decode_workbooks(digested, list(headers), keep_cells=True).materialized()
+
+
 def _same_headers(role: str, replaced: Iterable[str]) -> dict[str, str]:
     return {"headers": f"{role}.headers", "slots": _slots(role, replaced)}
 

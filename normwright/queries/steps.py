@@ -24,18 +24,19 @@ from normwright.plans.norms import REVISION_ORDER
 from normwright.queries.data_folder import table, tables, working_copy
 from normwright.sources import tables as stored_tables
 from normwright.sources import workbooks
-from normwright.sources.files import split_path
+from normwright.sources.files import as_files
 from normwright.sources.scratch import scratch_path
 
 _IDENTITY = ("row_id", "task_id", "user_field_130", "rsrc_id")
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all readable bills, with numeric norms and text as written."""
-    bills = split_path(table(spark, data_dir, "workbook_files")).filter(intake.named(intake.BOQ_FILE))
-    schema = ", ".join(f"`{header}` {'double' if name == 'norm' else 'string'}" for name, header in BOQ_HEADERS.items())
-    rows = workbooks.read_workbooks(spark, bills, schema, skip_unreadable=True)
-    return frames.rename_columns(rows, {header: name for name, header in BOQ_HEADERS.items()})
+    """The rows of every readable workbook under the headers of exports and bills, with numbers parsed."""
+    headers = {**intake.export_layout(columns=intake.EXPORT_COLUMNS).headers, **BOQ_HEADERS}
+    numbers = (*COSTS, *QUANTITIES, "norm")
+    schema = ", ".join(f"`{header}` {'double' if name in numbers else 'string'}" for name, header in headers.items())
+    rows = workbooks.read_workbooks(spark, table(spark, data_dir, "workbook_files"), schema, skip_unreadable=True)
+    return frames.rename_columns(rows, {header: name for name, header in headers.items()})
 
 
 def write_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each required header that a readable export or bill lacks."""
-    checked = intake.check_workbook_columns(table(spark, data_dir, "workbook_files"))
+    checked = intake.check_workbook_columns(as_files(spark, table(spark, data_dir, "workbook_files")))
     return checked.selectExpr("path", "role", "explode(missing_headers) AS missing_header")
 
 

@@ -14,21 +14,35 @@ from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from normwright.errors import InputError
-from normwright.operators.frames import extend
-from normwright.operators.skew import task_count
+from normwright.functions.sql import literal
+from normwright.operators.frames import extend, union_widening
+from normwright.operators.skew import input_bytes, task_count, tasks_for
+from normwright.sources.scratch import materialize_measured
 from normwright.sources.storage import Location, PathLike
-from normwright.sources.tables import run_label
+from normwright.sources.tables import RUN_FOLDER, run_label
 
 FILE_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
 
-# Where a job over site folders keeps its own tables. Like hidden entries, it is never listed.
+# Where a job over site folders keeps its own tables, directly in its root.
 REPORTS_FOLDER = "_reports"
 
+# Besides the folders that it is given, a task lists this many that it comes upon, and hands on the rest.
+FOLDERS_PER_TASK = 512
+
+# The library's own folders, which are the only ones that a listing leaves out.
+_OWN_FOLDER = re.compile(f"(?:^{REPORTS_FOLDER}|(?:^|/){RUN_FOLDER})/")
+# SQL for whether `path` leads to no place of its own below a root.
+IS_UNSAFE_PATH = f"""(path RLIKE {literal(_OWN_FOLDER.pattern)} OR contains(path, char(0))
+    OR exists(split(path, '/'), part -> part IN ('', '.', '..') OR octet_length(part) > 255))"""
+
+_LISTING = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "size": pa.int64()})
 _BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_TASK = 32 << 20
 
 
 class TaskFolder:
@@ -62,8 +76,9 @@ class TaskFolder:
         system, location = self.locate(path)
         return system.open_input_file(location)
 
-    def read(self, path: str) -> bytes:
+    def read(self, path: str, tail: int | None = None) -> bytes:
         with self.open(path) as stream:
+            stream.seek(max(stream.size() - tail, 0) if tail else 0)
             return stream.read()
 
     def back_up(self, path: str) -> None:
@@ -98,33 +113,59 @@ def split_path(files: DataFrame) -> DataFrame:
     return extend(files, folder="regexp_extract(path, '(?s)^(.*)/')", name="substring_index(path, '/', -1)")
 
 
-def visible_entries(root: Location) -> list[str]:
-    """The names directly in the folder `root` that are neither hidden nor a job's reports; none if it is absent."""
-    system, base = TaskFolder(root).locate("")
-    names = (entry.base_name for entry in system.get_file_info(FileSelector(base, allow_not_found=True)))
-    return [name for name in names if _is_visible(name)]
+def has_entries(root: Location) -> bool:
+    """Whether `root` is a folder that holds anything but the library's own folders."""
+    return any(not _OWN_FOLDER.search(f"{name}/") for name in root.each_name())
 
 
-def read_files(spark: SparkSession, root: PathLike, wanted: str = "true") -> DataFrame:
-    """All files below the folder `root`, or the single file `root`.
+def list_files(spark: SparkSession, root: PathLike) -> tuple[TaskFolder, DataFrame]:
+    """The folder that paths are relative to, and the `path`, `modified_at` and `size` of the files, spread by size.
 
-    Only files that meet the SQL condition `wanted` on `path`, `folder` or `name` are read; the others are listed
-    with null content, as are files that cannot be opened.
+    Folders are walked in rounds, each of which deals the folders still to be listed out to all tasks.
+    """
+    location = Location(spark, root)
+    if not location.exists():
+        raise InputError(f"{root} does not exist")
+    folder, start = (TaskFolder(location), "") if location.is_folder() else (TaskFolder(location.parent), location.name)
+    pending, rounds, size = spark.range(1, numPartitions=1).selectExpr(f"{literal(start)} AS path"), [], 0
+    while True:
+        walked = pending.mapInArrow(partial(_walk, folder), from_arrow_schema(_LISTING))
+        found, measured = materialize_measured(walked, folders="count_if(size IS NULL)", size="sum(size)")
+        rounds.append(found.filter("size IS NOT NULL"))
+        size += measured["size"] or 0
+        if not measured["folders"]:
+            return folder, union_widening(*rounds).repartition(tasks_for(spark, size, _BYTES_PER_TASK), "path")
+        pending = found.filter("size IS NULL").select("path").repartition(task_count(spark), "path")
+
+
+def fetch_files(folder: TaskFolder, listed: DataFrame, wanted: str = "true", tail: int | None = None) -> DataFrame:
+    """The `listed` files with their content, or just its last `tail` bytes.
+
+    Only files that meet the SQL condition `wanted` on `path`, `folder` or `name` are read; the others have null
+    content, as have files that cannot be opened.
     """
-    folder, listed = list_files(spark, root)
     marked = split_path(listed).selectExpr("path", "modified_at", f"{wanted} AS wanted")
-    return marked.mapInArrow(partial(_fetch, folder), FILE_SCHEMA)
+    return marked.mapInArrow(partial(_fetch, folder, tail), FILE_SCHEMA)
+
+
+def read_files(spark: SparkSession, root: PathLike, wanted: str = "true", tail: int | None = None) -> DataFrame:
+    """All files below the folder `root`, or the single file `root`; see `fetch_files`."""
+    return fetch_files(*list_files(spark, root), wanted, tail)
 
 
 def as_files(spark: SparkSession, source: PathLike | DataFrame, wanted: str = "true") -> DataFrame:
-    """`source` itself if it is a table of files, else the files found at that path."""
-    return source if isinstance(source, DataFrame) else read_files(spark, source, wanted)
+    """The files of a table or of a path, spread over tasks by their size. Those not `wanted` have null content."""
+    if not isinstance(source, DataFrame):
+        return read_files(spark, source, wanted)
+    needed = extend(split_path(source), content=f"if({wanted}, content, NULL)").select(source.columns)
+    # Spark's estimate is near 2 ** 63 where it knows nothing.
+    size = known if (known := input_bytes(source)) < 1 << 60 else 0
+    return needed.repartition(tasks_for(spark, size, _BYTES_PER_TASK), "path")
 
 
 def write_files(files: DataFrame, root: PathLike) -> int:
-    """Unpack a table of files below `root`, and return how many there were."""
-    spread = files.select("path", "content").repartition(task_count(files.sparkSession), "path")
-    return change_files(spread, root, _unpack)
+    """Unpack a table of files below `root`, and return how many there were. An unsafe path stops the job."""
+    return change_files(as_files(files.sparkSession, files.select("path", "content")), root, _unpack)
 
 
 def copy_files(spark: SparkSession, source: PathLike, root: PathLike) -> int:
@@ -156,51 +197,40 @@ def change_files(
         staging.discard()
 
 
-def list_files(spark: SparkSession, root: PathLike) -> tuple[TaskFolder, DataFrame]:
-    """The folder that paths are relative to, and the `path` and `modified_at` of the files, spread evenly."""
-    location = Location(spark, root)
-    if not location.exists():
-        raise InputError(f"{root} does not exist")
-    if location.is_folder():
-        folder, entries = TaskFolder(location), visible_entries(location)
-    else:
-        folder, entries = TaskFolder(location.parent), [location.name]
-    starts = spark.createDataFrame(pa.table({"path": pa.array(entries, pa.string())}))
-    listed = starts.mapInArrow(partial(_walk, folder), "path string, modified_at timestamp_ntz")
-    return folder, listed.repartition(task_count(spark), "path")
-
-
-def _is_visible(path: str) -> bool:
-    return not any(name == REPORTS_FOLDER or name.startswith(".") for name in path.split("/"))
-
-
 def _walk(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = folder.locate("")
+    """The files in and below the given paths. A folder that is left for the next round has no size."""
+    (system, base), spare = folder.locate(""), FOLDERS_PER_TASK
     for batch in batches:
-        found = []
-        for entry in system.get_file_info([base + path for path in batch["path"].to_pylist()]):
-            below = [entry] if entry.is_file else system.get_file_info(FileSelector(entry.path, recursive=True))
-            found += [info for info in below if info.is_file and _is_visible(info.path.removeprefix(base))]
-        paths = pa.array([info.path.removeprefix(base) for info in found], pa.string())
-        times = pa.array([info.mtime_ns // 1000 for info in found], pa.timestamp("us"))
-        yield pa.record_batch({"path": paths, "modified_at": times})
-
-
-def _fetch(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queue, found = system.get_file_info([base + path for path in batch["path"].to_pylist()]), []
+        while queue:
+            entry = queue.pop()
+            for info in [entry] if entry.is_file else system.get_file_info(FileSelector(entry.path, True)):
+                path = info.path.removeprefix(base)
+                if info.is_file:
+                    found.append({"path": path, "modified_at": info.mtime_ns // 1000, "size": info.size})
+                elif info.type == FileType.Directory and not _OWN_FOLDER.search(f"{path}/"):
+                    if (spare := spare - 1) >= 0:
+                        queue.append(info)
+                    else:
+                        found.append({"path": path})
+        yield pa.RecordBatch.from_pylist(found, _LISTING)
+
+
+def _fetch(folder: TaskFolder, tail: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         listing, contents, size = batch.select(["path", "modified_at"]), [], 0
         for end, (path, wanted) in enumerate(zip(batch["path"].to_pylist(), batch["wanted"].to_pylist()), 1):
-            contents.append(_content(folder, path) if wanted else None)
+            contents.append(_content(folder, path, tail) if wanted else None)
             size += len(contents[-1] or b"")
             if size > _BYTES_PER_BATCH or end == len(batch):
                 yield listing[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0
 
 
-def _content(folder: TaskFolder, path: str) -> bytes | None:
+def _content(folder: TaskFolder, path: str, tail: int | None) -> bytes | None:
     """A file that is gone or locked is its site's problem. Other errors may pass, so they fail the attempt."""
     try:
-        return folder.read(path)
+        return folder.read(path, tail)
     except (FileNotFoundError, PermissionError):
         return None
 

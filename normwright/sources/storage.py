@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +54,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def each_name(self) -> Iterator[str]:
+        """The names in this folder, fetched only as far as they are consumed."""
+        if self.is_folder():
+            entries = self._system.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
+
     def fingerprint(self) -> str:
         """Text that changes when the file or folder is replaced or gains or loses data."""
         content = self._system.getContentSummary(self._path)
@@ -64,6 +73,14 @@ class Location:
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def write_text(self, text: str) -> None:
+        with closing(self._system.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def rename(self, target: Location) -> None:
         """Move to `target`, which must not exist."""
         if target.exists() or not self._system.rename(self._path, target._path):

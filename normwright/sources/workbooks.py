@@ -36,7 +36,7 @@ from normwright.sources.xlsx import DAMAGE, MAX_COLUMNS, MAX_ROWS, cell_text, re
 ROWS_PER_WORKBOOK = MAX_ROWS - 1
 
 # Spreadsheet programs keep a lock file, named `~$...`, beside a workbook that is open.
-IS_WORKBOOK = "endswith(name, '.xlsx') AND NOT startswith(name, '~$')"
+IS_WORKBOOK = "lower(right(name, 5)) IN ('.xlsx', '.xlsm') AND NOT startswith(name, '~$')"
 
 _PART_SUFFIX = r"(?:_(\d{6,}))?\.xlsx\z"
 _ROW_IDENTITY = ("path", "sheet_row", "row_id")
@@ -73,16 +73,15 @@ class Sheets:
 
 
 def decode_workbooks(files: DataFrame, headers: Sequence[str] = (), *, keep_cells: bool = False) -> Sheets:
-    """Decode a table of `path` and `content`. Its other columns, `folder` and `name` are copied to every record.
+    """Decode files where `as_files` has put them. Other columns, `folder` and `name` are copied to every record.
 
     The text under `headers` is picked out of each data row; without any, files are only inspected. `keep_cells`
     also keeps whole rows, for jobs that write them out again. Unreadable files never fail the job.
     """
     wanted = list(dict.fromkeys(headers))
-    spread = split_path(files.repartition(task_count(files.sparkSession), "path"))
-    added = from_arrow_schema(_record_fields(wanted))
-    schema = StructType([*(field for field in spread.schema if field.name != "content"), *added])
-    return Sheets(spread.mapInArrow(partial(_decode, wanted, keep_cells), schema), wanted)
+    named, added = split_path(files), from_arrow_schema(_record_fields(wanted))
+    schema = StructType([*(field for field in named.schema if field.name != "content"), *added])
+    return Sheets(named.mapInArrow(partial(_decode, wanted, keep_cells), schema), wanted)
 
 
 def missing_headers(required: Sequence[str]) -> str:

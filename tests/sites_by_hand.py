@@ -132,6 +132,17 @@ def workbook_generate_resources(site):
             yield *line[:3], row[STATUS], *line[3:]
 
 
+def workbook_shared_boq(sites):
+    def is_fit(bill):
+        return bill.has(*BOQ) and all(kind(norm[TYPE]) in ("labor", "nonlabor") for norm in bill.rows)
+
+    bills = filter(is_fit, (files.get("boq.xlsx", ABSENT) for files in sites.values()))
+    bill = min(bills, key=lambda bill: (-len(bill.rows), bill.path))
+    exports = (files[name] for files in sites.values() for name in ("assignments.xlsx", "after.xlsx") if name in files)
+    apart = {export.path: {"assignments.xlsx": export, "boq.xlsx": bill} for export in exports}
+    return ((path, place, bill.path, *line) for path, place, *line in workbook_generate_resources(apart))
+
+
 def workbook_snapshot_diff(sites):
     for folder, files in sites.items():
         sides = files.get("assignments.xlsx", ABSENT), files.get("after.xlsx", ABSENT)

@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from normwright.errors import InputError
 from normwright.jobs import sites, transfer
 from normwright.queries import workbooks as workbook_queries
 from normwright.queries.catalog import all_queries
+from normwright.sources.files import FILE_SCHEMA
 from normwright.sources.tables import read_table
 from tests import sites_by_hand
 from tests.sheets import BOQ, EXPORT, awkward_sites, grid, workbook
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 SITE = "region a/site%1"
 HEADERS = [*EXPORT, "target_cost", "zone", "zone", None]
@@ -41,6 +43,12 @@ def test_rows_match_a_folder_by_folder_calculation(spark, awkward, name):
     assert_same_rows(tuples(all_queries()[name](spark, awkward)), expected)
 
 
+def test_the_rows_of_every_readable_workbook_are_loaded(spark, awkward):
+    files = [file for site in sites_by_hand.load_sites(awkward).values() for file in site.values()]
+    counts = all_queries()["read_workbooks"](spark, awkward).groupBy("path").count()
+    assert dict(tuples(counts)) == {file.path: len(file.rows) for file in files if file.rows}
+
+
 def test_a_site_that_overflows_a_sheet_continues_in_order(spark, awkward, as_if_huge, monkeypatch):
     monkeypatch.setattr(sites, "write_sheets", partial(sites.write_sheets, rows_per_workbook=7))
     monkeypatch.setattr(workbook_queries, "ROWS_PER_WORKBOOK", 7)
@@ -90,13 +98,15 @@ def test_a_restart_writes_only_what_is_missing_or_outdated(spark, delivered, tmp
     (output / "headers only/equipment_import.xlsx").unlink()
     (delivered / "mistyped/boq.xlsx").write_bytes(workbook(BOQ))
     (delivered / "_répété/boq.xlsx").write_bytes(b"")
+    (output / "departed").mkdir()
+    (output / "departed/equipment_import.xlsx").write_bytes(workbook(EXPORT))
     assert sites.workbook_generate_equipment(spark, delivered, output).written == 2
 
     assert (output / SITE / "equipment_import.xlsx").stat().st_mtime_ns == untouched
     assert sheet(output / "headers only/equipment_import.xlsx") == [EXPORT]
     assert len(sheet(output / "mistyped/equipment_import.xlsx")) == 9
-    assert "_répété/equipment_import.xlsx" not in workbooks_below(output)
-    assert len(list(output.glob(".*.old/*/equipment_import.xlsx"))) == 2
+    assert not {"_répété/equipment_import.xlsx", "departed/equipment_import.xlsx"} & workbooks_below(output).keys()
+    assert len(list(output.glob(".*.old/*/equipment_import.xlsx"))) == 3
 
 
 def test_overwriting_keeps_headers_other_cells_and_refused_files(spark, delivered):
@@ -155,3 +165,35 @@ def test_loading_a_directory_lists_the_files_it_cannot_use(spark, delivered, tmp
     assert tuples(exports.refused, "path") == [("broken/after.xlsx",), ("broken/assignments.xlsx",)]
     bills = transfer.read_boq_workbooks(spark, delivered, tmp_path / "norms", tmp_path / "refused")
     assert tuples(bills.refused) == [("broken/boq.xlsx", "missing headers: BOQ Item No., Resource ID")]
+
+
+@pytest.mark.parametrize("job", [sites.workbook_generate_equipment, sites.unpack_and_recalculate])
+def test_unsafe_folders_are_refused_and_oddly_named_ones_go_on(spark, tmp_path, job):
+    sound, unsafe = [".north", "ok", "x/_reports"], ["../up", "/abs", "_reports", "a//b", "n" * 300]
+    contents = {name: awkward_sites()[f"{SITE}/{name}"] for name in ("assignments.xlsx", "boq.xlsx")}
+    files = [(f"{folder}/{name}", None, content) for folder in sound + unsafe for name, content in contents.items()]
+    run = job(spark, frame(spark, FILE_SCHEMA, files), tmp_path / "out")
+    assert (run.written, tuples(run.accepted)) == (3, list(zip(sound)))
+    reasons = dict(tuples(read_table(spark, tmp_path / "out/_reports/refused")))
+    assert list(reasons) == unsafe and all("unsafe path" in reason for reason in reasons.values())
+
+
+def test_a_shared_bill_gives_what_the_sites_own_would(spark, delivered, tmp_path):
+    site, bill, alone = delivered / SITE, delivered / SITE / "boq.xlsx", tmp_path / "alone"
+    alone.mkdir()
+    (alone / "assignments.xlsx").write_bytes((site / "assignments.xlsx").read_bytes())
+    sites.workbook_equipment_report(spark, site, tmp_path / "own")
+    sites.workbook_equipment_report(spark, alone, tmp_path / "shared", shared_boq=bill)
+    assert sheet(tmp_path / "shared/equipment_report.xlsx") == sheet(tmp_path / "own/equipment_report.xlsx")
+    assert sites.workbook_recalculate_equipment(spark, alone, shared_boq=bill).written == 1
+    assert sheet(alone / "assignments.xlsx")[2][4:7] == [50, 20, 30]
+
+
+@pytest.mark.parametrize(
+    ("bill", "complaint"),
+    [("broken/after.xlsx", "unreadable"), ("broken/boq.xlsx", "Resource Type"), ("mistyped/boq.xlsx", "Non-Labor")],
+)
+def test_an_unfit_shared_bill_stops_the_job_before_it_writes(spark, delivered, tmp_path, bill, complaint):
+    with pytest.raises(InputError, match=complaint):
+        sites.workbook_shared_boq(spark, delivered, delivered / bill, tmp_path / "out")
+    assert not (tmp_path / "out").exists()

@@ -6,8 +6,10 @@ from math import inf
 import pytest
 
 from normwright.errors import InvalidRowsError
+from normwright.sources import files
 from normwright.sources.files import TaskFolder
 from normwright.sources.storage import Location
+from normwright.sources.tables import run_label
 from normwright.sources.workbooks import read_workbooks, write_workbooks
 from tests.sheets import grid, workbook
 from tests.support import frame, tuples
@@ -48,8 +50,8 @@ def test_differing_layouts_are_matched_by_header(spark, tmp_path):
     (tmp_path / "b.xlsx").write_bytes(workbook(["qty", "zone", "item"], [5, "north", 101.0]))
     (tmp_path / "a.xlsx").write_bytes(workbook(["item", "qty"], ["1.10", "tbd"], [], ["2"]))
     (tmp_path / "~$a.xlsx").write_bytes(b"lock")
-    (tmp_path / "site/.earlier.old").mkdir(parents=True)
-    (tmp_path / "site/.earlier.old/a.xlsx").write_bytes(workbook(["item"], ["archived"]))
+    (archive := tmp_path / f"site/.{run_label()}.old").mkdir(parents=True)
+    (archive / "a.xlsx").write_bytes(workbook(["item"], ["archived"]))
     assert tuples(read_workbooks(spark, tmp_path), "row_id", "path", "sheet_row", "item", "qty", "zone") == [
         (1, "a.xlsx", 2, "1.10", "tbd", None),
         (2, "a.xlsx", 3, None, None, None),
@@ -92,3 +94,15 @@ def test_a_retried_task_does_not_overwrite_the_backup(spark, tmp_path):
 def test_paths_from_data_cannot_leave_their_folder(spark, tmp_path, path):
     with pytest.raises(ValueError, match="leads out"):
         TaskFolder(Location(spark, tmp_path)).locate(path)
+
+
+def test_many_tasks_list_one_folder_and_skip_only_what_is_the_librarys_own(spark, tmp_path, monkeypatch):
+    listed = [".north/a", "x/_reports/a", "top", *(f"one/site {number}/deep/a" for number in range(40))]
+    for path in [*listed, "_reports/a", f"x/.table.{run_label()}.new/a"]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).touch()
+    monkeypatch.setattr(files, "FOLDERS_PER_TASK", 5)
+    _, found = files.list_files(spark, tmp_path)
+    assert tuples(found, "path") == sorted(zip(listed))
+    # Each listing task leaves one file.
+    assert len(found.inputFiles()) >= 8
