@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from normwright.columns import MATERIAL, TO_ITEM, TO_WORK, WORK_KEY
+from normwright.columns import MATERIAL, TO_ITEM, WORK_KEY
 from normwright.operators.cleaning import filter_type, prepare_assignments
 from normwright.operators.derivation import material_demand
 from normwright.operators.frames import fill_zero
-from normwright.operators.joins import join_on, keep_matching
+from normwright.operators.joins import join_on
 from normwright.plans.changes import latest_changes
 from normwright.plans.workflows import require_workflow_columns
 from normwright.sources.scratch import materialize
@@ -23,6 +23,8 @@ _STATE = """row_id bigint, change_id bigint, changed_at timestamp_ntz, deleted b
     remain_qty double"""
 _MATERIAL = """row_id bigint, task_id string, user_field_130 string, rsrc_type string, target_qty double,
     act_qty double, remain_qty double"""
+_PLACES = "row_id bigint, task_id string, user_field_130 string"
+_WORK = ("task_id", "user_field_130")
 _UNITS = """task_id string, boq_item string, resource_id string, target_units double, act_units double,
     remain_units double"""
 
@@ -51,7 +53,8 @@ class DerivedUnits(StreamJob):
     """Keep the units derived for each activity, item and resource current while material rows are edited.
 
     An edit touches the work that its row leaves and the work that it enters. Only that work is totalled again, from
-    its current rows, so sums never drift and work without material disappears.
+    its current rows, so sums never drift and work without material disappears. Material rows are stored by their
+    work, and `places` says by row id which work that is.
     """
 
     changes: PathLike
@@ -59,7 +62,8 @@ class DerivedUnits(StreamJob):
     norms: PathLike
 
     def __post_init__(self) -> None:
-        self.material = self._keyed_table("material", _MATERIAL, ["row_id"])
+        self.places = self._keyed_table("places", _PLACES, ["row_id"])
+        self.material = self._keyed_table("material", _MATERIAL, [*_WORK, "row_id"], by=_WORK)
         self.units = self._keyed_table("units", _UNITS, WORK_KEY)
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -67,23 +71,25 @@ class DerivedUnits(StreamJob):
             export = read_table(self.spark, self.assignments)
             require_workflow_columns(export, read_table(self.spark, self.norms), ["row_id"], ["row_id"])
             self.material.upsert(BEFORE_FIRST_BATCH, filter_type(prepare_assignments(export), MATERIAL))
-            self.units.upsert(BEFORE_FIRST_BATCH, self._derive(self.material.read(), self._rates(self.norms)))
+            self.places.upsert(BEFORE_FIRST_BATCH, self.material.read())
+            self.units.upsert(BEFORE_FIRST_BATCH, self._derive(self.material.read(), self._rates(self.norms).read()))
         return super().start(every)
 
     def updates(self) -> DataFrame:
         return latest_changes(self._feed(self.changes, CHANGE_FEED))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners, earlier = self._staged(batch), self.material.read(before=batch_id)
-        edited_ids = winners.select("row_id")
+        winners = self._staged(batch)
         entering = filter_type(winners.filter("NOT deleted"), MATERIAL).select(self.material.columns)
-        leaving = join_on(earlier, edited_ids, ["row_id"], "semi")
-        touched = materialize(leaving.union(entering).withColumnRenamed(*TO_ITEM).select(*WORK_KEY).distinct())
+        leaving = materialize(self.places.matching(winners, batch_id))
+        work = leaving.select(*_WORK).union(entering.select(*_WORK))
+        touched = work.withColumnRenamed(*TO_ITEM)
 
-        staying = join_on(join_on(earlier, touched, TO_WORK, "semi"), edited_ids, ["row_id"], "anti")
-        rates = keep_matching(self._rates(self.norms), touched, ["boq_item"])
+        staying = join_on(self.material.matching(work, batch_id), winners.select("row_id"), ["row_id"], "anti")
+        rates = self._rates(self.norms).matching(touched, batch_id)
         self.units.upsert(batch_id, self._derive(staying.union(entering), rates), touched)
-        self.material.upsert(batch_id, entering, edited_ids)
+        self.material.upsert(batch_id, entering, leaving)
+        self.places.upsert(batch_id, entering, leaving)
 
     def result(self) -> DataFrame:
         return self.units.read()

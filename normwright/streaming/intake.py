@@ -9,15 +9,15 @@ from normwright.functions.sql import total
 from normwright.operators.cleaning import prepare_assignments, prepare_norms
 from normwright.operators.derivation import apply_norms, current_norms, material_totals
 from normwright.operators.frames import extend, summarize, union_widening
-from normwright.operators.joins import join_on, keep_matching
+from normwright.operators.joins import drop_matching, join_on
+from normwright.operators.skew import task_count
 from normwright.operators.updates import latest
 from normwright.plans.intake import BOQ_FILE, EXPORT_FILE, LATER_EXPORT_FILE, boq_layout, export_layout, named
-from normwright.sources.files import FILE_SCHEMA
-from normwright.sources.storage import Location, PathLike
+from normwright.sources.files import FILE_SCHEMA, fetch_files, list_files
+from normwright.sources.storage import PathLike
 from normwright.sources.workbooks import Sheets, decode_workbooks
 from normwright.streaming.job import StreamJob
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DELIVERY = ("folder", "path", "modified_at")
 _DELIVERIES = "folder string, path string, modified_at timestamp_ntz, name string, reason string"
 _CONTENTS = """folder string, path string, modified_at timestamp_ntz, is_bill boolean, boq_item string,
@@ -30,37 +30,37 @@ _DEMAND = """folder string, resource_id string, export_path string, target_units
 class WorkbookIntake(StreamJob):
     """Keep each site's demand per resource current as its exports and its bill arrive, in any order.
 
-    `files` is a feed of tables of files or, with `loose_files`, the directory of the site folders themselves, where
-    Spark picks up each non-empty path once. A workbook is decoded on arrival only: its material totals or its rates
-    are stored, and the demand of a touched folder follows from those of its newest usable export and bill.
+    `files` is a feed of tables of files or, with `loose_files`, the directory of the site folders themselves. Each
+    batch then lists it, and takes a file to have arrived whenever its time of modification is new. A workbook is
+    decoded on arrival only: its material totals or its rates are stored, and the demand of a touched folder follows
+    from those of its newest usable export and bill.
     """
 
     files: PathLike
     loose_files: bool = False
 
     def __post_init__(self) -> None:
-        self.deliveries = self._append_table("deliveries", _DELIVERIES)
-        self.contents = self._append_table("contents", _CONTENTS)
+        self.deliveries = self._append_table("deliveries", _DELIVERIES, ["folder"])
+        self.contents = self._append_table("contents", _CONTENTS, ["folder"])
         self.demand = self._keyed_table("demand", _DEMAND, ["folder"])
 
     def updates(self) -> DataFrame:
         if self.loose_files:
-            relative = f"substring(path, {len(Location(self.spark, self.files).path) + 2}) AS path"
-            found = self._feed(self.files, _BINARY_FILES, "binaryFile")
-            files = found.selectExpr(relative, "CAST(modificationTime AS timestamp_ntz) AS modified_at", "content")
-        else:
-            files = self._feed(self.files, FILE_SCHEMA)
-        return files.dropDuplicates(["path", "modified_at"])
+            # Spark's file source sees each path only once, so this stream is merely the clock for the listings.
+            return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return self._feed(self.files, FILE_SCHEMA).dropDuplicates(["path", "modified_at"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        files = self._new_loose_files(batch_id) if self.loose_files else batch
         export, boq = export_layout(), boq_layout()
-        decoded = decode_workbooks(batch, [*export.headers.values(), *boq.headers.values()])
+        decoded = decode_workbooks(files, [*export.headers.values(), *boq.headers.values()])
         sheets = Sheets(self._staged(decoded.records), decoded.headers)
         is_export = named(EXPORT_FILE, LATER_EXPORT_FILE)
 
         reason = f"""CASE WHEN {is_export} THEN {export.problem} WHEN {named(BOQ_FILE)} THEN {boq.problem}
                           ELSE 'neither an export nor a bill' END"""
-        arrived = self.deliveries.append(batch_id, extend(sheets.files(), reason=reason))
+        arrived = extend(sheets.files(), reason=reason)
+        self.deliveries.append(batch_id, arrived)
         totals = material_totals(prepare_assignments(sheets.rows(export.headers).filter(is_export)), _DELIVERY)
         norms = sheets.rows(boq.headers).filter(named(BOQ_FILE)).withColumnRenamed("sheet_row", "row_id")
         rates = current_norms(prepare_norms(norms, zero_fill=True), _DELIVERY)
@@ -75,11 +75,14 @@ class WorkbookIntake(StreamJob):
         """The delivered files that were not used, with the reason."""
         return self.deliveries.read().filter("reason IS NOT NULL").select("path", "modified_at", "reason")
 
+    def _new_loose_files(self, batch_id: int) -> DataFrame:
+        folder, listed = list_files(self.spark, self.files)
+        new = drop_matching(listed, self.deliveries.read(batch_id), ["path", "modified_at"])
+        wanted = named(EXPORT_FILE, LATER_EXPORT_FILE, BOQ_FILE)
+        return fetch_files(folder, new.repartition(task_count(self.spark), "path"), wanted)
+
     def _demand(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        deliveries, contents = (
-            keep_matching(table.read(before=batch_id + 1), touched, ["folder"])
-            for table in (self.deliveries, self.contents)
-        )
+        deliveries, contents = (table.matching(touched, batch_id + 1) for table in (self.deliveries, self.contents))
         usable = extend(deliveries.filter("reason IS NULL"), is_bill=named(BOQ_FILE))
         newest = latest(usable, ["folder", "is_bill"], ["modified_at", named(LATER_EXPORT_FILE)])
         current = join_on(contents, newest, _DELIVERY, "semi")

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from normwright.operators.cleaning import prepare_norms
 from normwright.operators.derivation import current_norms
+from normwright.operators.skew import task_count
 from normwright.sources.scratch import scratch_path, scratch_scope
 from normwright.sources.storage import Location, PathLike
-from normwright.sources.tables import read_table, replace_table, table_exists
-from normwright.streaming.sinks import AppendTable, KeyedTable
+from normwright.sources.tables import read_table
+from normwright.streaming.sinks import BEFORE_FIRST_BATCH, AppendTable, KeyedTable
 
 CHANGE_FEED = """change_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz, row_id bigint, proj_id string,
     task_id string, rsrc_id string, rsrc_type string, user_field_130 string, target_qty string, act_qty string,
@@ -22,6 +23,8 @@ REVISION_FEED = """revision_id bigint, effective_at timestamp_ntz, received_at t
 REPORT_FEED = """report_id bigint, worked_at timestamp_ntz, received_at timestamp_ntz, proj_id string, task_id string,
     boq_item string, qty string"""
 
+_RATES = "boq_item string, resource_id string, norm double"
+
 
 @dataclass
 class StreamJob(ABC):
@@ -30,14 +33,15 @@ class StreamJob(ABC):
     Feeds are folders into which Parquet files arrive. No watermark is set, because a record counts however late it
     comes, so state grows with the feed and belongs in RocksDB (see `session.SETTINGS`).
 
-    A batch first cuts each stored table down to the keys that it touches. Those keys are usually few enough for Spark
-    to broadcast, so stored tables are scanned but only the batch's share of them is shuffled.
+    Each stored table has `partitions`, by default one per task, of which a batch opens only those that it touches.
+    Choose several times as many as a batch has keys; the number is fixed when a table is first written.
     """
 
     spark: SparkSession
     _: KW_ONLY
     output: PathLike
     files_per_batch: int | None = None
+    partitions: int | None = None
 
     @abstractmethod
     def updates(self) -> DataFrame:
@@ -66,9 +70,9 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             self.apply(batch, batch_id)
 
-    def _feed(self, path: PathLike, schema: str, format: str = "parquet") -> DataFrame:
+    def _feed(self, path: PathLike, schema: str) -> DataFrame:
         source = Location(self.spark, path)
-        reader = self.spark.readStream.format(format).schema(schema)
+        reader = self.spark.readStream.format("parquet").schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if source.is_folder():
@@ -82,17 +86,22 @@ class StreamJob(ABC):
         batch.write.parquet(path)
         return self.spark.read.schema(batch.schema).parquet(path)
 
-    def _snapshot(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _snapshot(self, name: str, schema: str, by: Sequence[str], build: Callable[[], DataFrame]) -> AppendTable:
         """A static input, computed at its first use and stored, so that every batch and restart sees the same."""
-        path = f"{self.output}/{name}"
-        return read_table(self.spark, path) if table_exists(self.spark, path) else replace_table(build(), path)
+        table = self._append_table(name, schema, by)
+        if not table.exists():
+            table.append(BEFORE_FIRST_BATCH, build())
+        return table
 
-    def _rates(self, norms: PathLike) -> DataFrame:
+    def _rates(self, norms: PathLike) -> AppendTable:
         """A snapshot of the rate that counts for each item and resource; null where it does not parse."""
-        return self._snapshot("rates", lambda: current_norms(prepare_norms(read_table(self.spark, norms))))
+        return self._snapshot(
+            "rates", _RATES, ["boq_item"], lambda: current_norms(prepare_norms(read_table(self.spark, norms)))
+        )
 
-    def _append_table(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output}/{name}", schema)
+    def _append_table(self, name: str, schema: str, by: Sequence[str]) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output}/{name}", schema, by, self.partitions or task_count(self.spark))
 
-    def _keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
+    def _keyed_table(self, name: str, schema: str, keys: Sequence[str], by: Sequence[str] = ()) -> KeyedTable:
+        partitions = self.partitions or task_count(self.spark)
+        return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys, by or keys, partitions)

@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from normwright.columns import NORM_KEY, WORK_KEY
 from normwright.functions.sql import no_nan
 from normwright.operators.cleaning import prepare_assignments, prepare_norms, prepare_reports
 from normwright.operators.derivation import material_totals
 from normwright.operators.frames import extend, summarize, union_widening
-from normwright.operators.joins import join_on, keep_matching
+from normwright.operators.joins import join_on
 from normwright.plans.progress import (
     DAY_KEY,
     daily_earned_units,
@@ -26,11 +27,12 @@ from normwright.streaming.job import REPORT_FEED, REVISION_FEED, StreamJob
 _EARNED = "proj_id string, work_day date, resource_id string, reports bigint, late_reports bigint, earned_units double"
 _REJECTED = """report_id bigint, worked_at timestamp_ntz, proj_id string, task_id string, boq_item string,
     raw_qty string, reason string"""
-_RECORDS = """boq_item string, report_id bigint, worked_at timestamp_ntz, qty double, resource_id string,
-    revision_id bigint, effective_at timestamp_ntz, norm double"""
+_USES = "report_id bigint, boq_item string, worked_at timestamp_ntz, qty double"
+_VERSIONS = "boq_item string, resource_id string, revision_id bigint, effective_at timestamp_ntz, norm double"
 _VALUED = """report_id bigint, resource_id string, boq_item string, worked_at timestamp_ntz, revision_id bigint,
     qty double, norm double, earned_units double"""
 _REPORTS = "task_id string, boq_item string, report_id bigint, worked_at timestamp_ntz, qty double"
+_REMAINING = "task_id string, boq_item string, remaining_qty double"
 _ALERTS = """task_id string, boq_item string, remaining_qty double, report_id bigint, worked_at timestamp_ntz,
     qty_at_alert double, reported_qty double"""
 
@@ -46,8 +48,8 @@ class DailyEarnedUnits(StreamJob):
     norms: PathLike
 
     def __post_init__(self) -> None:
-        self.earned = self._keyed_table("earned", _EARNED, DAY_KEY)
-        self.rejected = self._append_table("rejected", _REJECTED)
+        self.earned = self._keyed_table("earned", _EARNED, DAY_KEY, by=["proj_id", "work_day"])
+        self.rejected = self._append_table("rejected", _REJECTED, ["report_id"])
 
     def updates(self) -> DataFrame:
         once_each = self._feed(self.reports, REPORT_FEED).dropDuplicates(["report_id"])
@@ -55,12 +57,11 @@ class DailyEarnedUnits(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reports = self._staged(batch)
-        rates = keep_matching(self._rates(self.norms), reports, ["boq_item"])
+        rates = self._rates(self.norms).matching(reports, batch_id)
         self.rejected.append(batch_id, rejected_reports(reports, rates))
 
         measures = [name for name in self.earned.columns if name not in DAY_KEY]
-        touched = reports.selectExpr("proj_id", "date(worked_at) AS work_day")
-        stored = keep_matching(self.earned.read(before=batch_id), touched, touched.columns)
+        stored = self.earned.matching(reports.selectExpr("proj_id", "date(worked_at) AS work_day"), batch_id)
         earlier = stored.selectExpr(*DAY_KEY, f"struct({', '.join(measures)}) AS earlier")
         days = join_on(daily_earned_units(reports, rates), earlier, DAY_KEY, "left")
         added_up = extend(days, **{name: f"{name} + coalesce(earlier.{name}, 0)" for name in measures})
@@ -74,7 +75,8 @@ class DailyEarnedUnits(StreamJob):
 class ProgressAtNormInForce(StreamJob):
     """Value each report at the norms in force when the work was done, and restate it when a revision is backdated.
 
-    Both feeds are kept in one table of records, so it does not matter which delivers first.
+    Both feeds are kept, by item, so it does not matter which delivers first. A revision restates only the reports
+    from its own start to that of the next revision.
     """
 
     reports: PathLike
@@ -82,30 +84,42 @@ class ProgressAtNormInForce(StreamJob):
     norms: PathLike
 
     def __post_init__(self) -> None:
-        self.records = self._append_table("records", _RECORDS)
-        self.valued = self._keyed_table("valued", _VALUED, ["report_id", "resource_id"])
+        self.history = self._append_table("reports", _USES, ["boq_item"])
+        self.versions = self._append_table("revisions", _VERSIONS, ["boq_item"])
+        self.valued = self._keyed_table("valued", _VALUED, ["report_id", "resource_id"], by=["report_id"])
 
     def updates(self) -> DataFrame:
         reports, revisions = self._feed(self.reports, REPORT_FEED), self._feed(self.revisions, REVISION_FEED)
-        records = union_widening(prepare_reports(reports), prepare_norms(revisions)).select(self.records.columns)
+        records = union_widening(prepare_reports(reports), prepare_norms(revisions))
         return records.dropDuplicates(["report_id", "revision_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new, earlier = self.records.append(batch_id, batch), self.records.read(before=batch_id)
-        revisions = earlier.union(new).filter("revision_id IS NOT NULL")
-        versions = materialize(keep_matching(union_widening(revisions, self._rates(self.norms)), new, ["boq_item"]))
-        uses = self._uses(new, versions).union(self._uses(earlier, new.filter("revision_id IS NOT NULL")))
-        self.valued.upsert(batch_id, value_at_norm_in_force(uses, versions))
+        new = self._staged(batch)
+        reports = new.filter("report_id IS NOT NULL").select(self.history.columns)
+        revisions = new.filter("revision_id IS NOT NULL").select(self.versions.columns)
+        known = (table.matching(new, batch_id) for table in (self.versions, self._rates(self.norms)))
+        versions = materialize(union_widening(revisions, *known))
+
+        begun = summarize(versions, NORM_KEY, since="if(bool_or(effective_at IS NULL), NULL, min(effective_at))")
+        uses = join_by_item(reports, begun).filter("since IS NULL OR since <= worked_at").drop("since")
+        restated = self._restated(revisions, versions, batch_id).select(uses.columns)
+        self.valued.upsert(batch_id, value_at_norm_in_force(uses.union(restated), versions))
+        self.history.append(batch_id, reports)
+        self.versions.append(batch_id, revisions)
 
     def result(self) -> DataFrame:
         return self.valued.read()
 
-    @staticmethod
-    def _uses(records: DataFrame, versions: DataFrame) -> DataFrame:
-        """Pair the reports among `records` with each resource for which one of `versions` had begun by then."""
-        reports = records.filter("report_id IS NOT NULL").select("report_id", "boq_item", "worked_at", "qty")
-        begun = summarize(versions, NORM_KEY, since="if(bool_or(effective_at IS NULL), NULL, min(effective_at))")
-        return join_by_item(reports, begun).filter("since IS NULL OR since <= worked_at").drop("since")
+    def _restated(self, revisions: DataFrame, versions: DataFrame, batch_id: int) -> DataFrame:
+        """Pair each earlier report with the resources whose new `revisions` may have been in force for it."""
+        spans = summarize(revisions, NORM_KEY, since="min(effective_at)", last="max(effective_at)")
+        following = "min(effective_at) FILTER (WHERE effective_at > last)"
+        periods = summarize(join_on(versions, spans, NORM_KEY), [*NORM_KEY, "since"], until=following)
+        (oldest,) = revisions.selectExpr("string(min(effective_at))").first()
+        # As a constant, this bound reaches the Parquet scan.
+        is_recent = F.col("worked_at") >= F.lit(oldest).cast("timestamp_ntz")
+        earlier = join_by_item(self.history.matching(revisions, batch_id).filter(is_recent), periods)
+        return earlier.filter("since <= worked_at AND coalesce(worked_at < until, true)")
 
 
 @dataclass
@@ -120,7 +134,7 @@ class MaterialOverruns(StreamJob):
     assignments: PathLike
 
     def __post_init__(self) -> None:
-        self.history = self._append_table("reports", _REPORTS)
+        self.history = self._append_table("reports", _REPORTS, WORK_KEY)
         self.alerts = self._keyed_table("alerts", _ALERTS, WORK_KEY)
 
     def updates(self) -> DataFrame:
@@ -128,10 +142,11 @@ class MaterialOverruns(StreamJob):
         return prepare_reports(reports.dropDuplicates(["report_id"]), zero_fill=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.history.append(batch_id, batch)
-        reports = new.union(keep_matching(self.history.read(before=batch_id), new, WORK_KEY))
-        remaining = keep_matching(self._snapshot("remaining", self._remaining), new, WORK_KEY)
+        new = self._staged(batch)
+        reports = new.union(self.history.matching(new, batch_id))
+        remaining = self._snapshot("remaining", _REMAINING, WORK_KEY, self._remaining).matching(new, batch_id)
         self.alerts.upsert(batch_id, material_overruns(reports, remaining), new)
+        self.history.append(batch_id, new)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,95 +1,145 @@
-"""Exactly-once Parquet sinks for `foreachBatch`.
+"""Exactly-once Parquet sinks for `foreachBatch`, in which a batch costs what it touches.
 
-Each micro-batch publishes one folder, named by its id, in a single rename. A batch that is replayed after a stop
-reads the table as it stood before that id and replaces its own folder, so nothing is lost or counted twice.
+A table is hashed into partitions by the columns that batches look it up by. Each batch publishes one folder, named by
+its id, in a single rename. That folder adds a *layer* to each partition that the batch touches, and notes which layers
+now make up each partition. A batch that is replayed after a stop starts from the notes of the one before it and
+replaces its own folder, so nothing is lost or counted twice.
+
+Whenever a partition would have `COMPACT_AFTER` layers of equally many batches, they are written as one. So the number
+of its layers, and the number of times that a row is rewritten, are logarithmic in the number of its batches.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from normwright.operators.frames import align_schema, extend, summarize, union_widening
-from normwright.operators.joins import drop_matching, join_on
+from normwright.operators.joins import join_on, keep_matching
 from normwright.sources.storage import Location
-from normwright.sources.tables import replace_table
+from normwright.sources.tables import replacing
 
 # The id under which a table's starting rows are stored.
 BEFORE_FIRST_BATCH = -1
 
-COMPACT_AFTER = 16
+COMPACT_AFTER = 8
+
+# Per partition, its layers from old to new: the id of the batch that wrote each, and how many batches it holds.
+Layers = dict[int, list[tuple[int, int]]]
 
 
 class AppendTable:
-    """A table to which each micro-batch adds rows."""
+    """A table to which each micro-batch adds rows. Its number of `partitions` is fixed by the first."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
-        self.columns = StructType.fromDDL(schema).names
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: Sequence[str], partitions: int):
+        self._spark, self._root, self._by, self._partitions = spark, Location(spark, path), list(by), partitions
+        self._stored = StructType.fromDDL(schema)
+        self.columns = [name for name in self._stored.names if not name.startswith("_")]
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of a batch, and return them as stored."""
-        name = _folder_name(batch_id)
-        replace_table(rows.selectExpr(*self.columns), f"{self._path}/{name}")
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{name}")
+    def exists(self) -> bool:
+        return any(not name.startswith(".") for name in self._root.each_name())
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the rows of a batch, which are evaluated once."""
+        layers = self._layers(batch_id)
+        with replacing(self._spark, self._folder(batch_id)) as staged:
+            self._write(align_schema(rows, self._stored), staged / "new", len(layers))
+            touched = [int(name.partition("=")[2]) for name in (staged / "new").names() if "=" in name]
+            folded = {partition: _add_layer(layers[partition], batch_id) for partition in touched}
+            if fresh := [f"{staged.path}/new/partition={partition}" for partition in touched if folded[partition]]:
+                together = self._load([*self._paths(folded), *fresh])
+                self._write(self._resolved(together, together), staged / "merged", len(layers))
+            (staged / "layers.json").write_text(json.dumps(list(layers.values())))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches with an id below `before`."""
-        return _read(self._spark, self._path, _folders(self._spark, self._path, before), self._schema)
-
-
-class KeyedTable:
-    """A table in which each micro-batch replaces all rows of some keys.
-
-    A batch writes only what it changes, and reading picks each key's newest rows. After `COMPACT_AFTER` batches the
-    table is written out in full, as `<id>-full`; the folders before that one are then no longer read.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._spark, self._path, self._keys = spark, path, list(keys)
-        self._stored_schema = f"{schema}, _batch bigint, _removal boolean"
-        self.columns = StructType.fromDDL(schema).names
-
-    def exists(self) -> bool:
-        return bool(_folders(self._spark, self._path, None))
+        """The current rows, or the rows as they stood before the batch `before`."""
+        return self._read(self._layers(before))
+
+    def matching(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows that agree with one of `wanted` in the lookup columns. Only their partitions are opened."""
+        layers = self._layers(before)
+        if not any(layers.values()):
+            return self._read({})
+        keys = align_schema(wanted, StructType([self._stored[name] for name in self._by]))
+        touched = keys.selectExpr(self._partition(len(layers))).distinct().collect()
+        return keep_matching(self._read({number: layers[number] for (number,) in touched}), keys, self._by, hot=None)
+
+    def _read(self, layers: Layers) -> DataFrame:
+        return self._load(self._paths(layers))
+
+    def _resolved(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        """The `rows` that none of the `later` ones overrides."""
+        return rows
+
+    def _layers(self, before: int | None) -> Layers:
+        """The notes of the last batch before `before`. The table is listed only if that is not its predecessor."""
+        last = None if before is None else Location(self._spark, self._folder(before - 1))
+        if last is None or not last.exists():
+            ids = [int(name) + BEFORE_FIRST_BATCH for name in self._root.names() if name.isdigit()]
+            if not (earlier := [batch_id for batch_id in ids if before is None or batch_id < before]):
+                return {partition: [] for partition in range(self._partitions)}
+            last = Location(self._spark, self._folder(earlier[-1]))
+        return dict(enumerate(json.loads((last / "layers.json").read_text())))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._root.path}/{batch_id - BEFORE_FIRST_BATCH:010d}"
+
+    def _paths(self, layers: Layers) -> list[str]:
+        return [
+            f"{self._folder(batch_id)}/{'new' if batches == 1 else 'merged'}/partition={partition}"
+            for partition, own in layers.items()
+            for batch_id, batches in own
+        ]
+
+    def _partition(self, count: int) -> str:
+        return f"pmod(hash({', '.join(self._by)}), {count})"
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return align_schema(self._spark.range(0).limit(0), self._stored)
+        return self._spark.read.schema(self._stored).parquet(*paths)
+
+    def _write(self, rows: DataFrame, folder: Location, count: int) -> None:
+        """Rebalancing gives a partition one file, unless it is hot enough to be split."""
+        placed = extend(rows, partition=self._partition(count)).hint("rebalance", "partition")
+        placed.write.partitionBy("partition").parquet(folder.path)
+
+
+class KeyedTable(AppendTable):
+    """A table in which each micro-batch replaces all rows of some `keys`, among which are the lookup columns."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], by: Sequence[str], partitions: int
+    ):
+        super().__init__(spark, path, f"{schema}, _batch bigint, _removal boolean", by, partitions)
+        self._keys = list(keys)
 
     def upsert(self, batch_id: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Replace the rows of each key in `rows`. Keys that are only in `touched` lose their rows."""
-        name, stored = _folder_name(batch_id), extend(rows.selectExpr(*self.columns), _removal="false")
-        earlier = self._live_folders(batch_id)
-        if earlier and touched is not None:
+        stored = extend(rows.select(self.columns), _removal="false")
+        if touched is not None and self.exists():
             stored = union_widening(stored, extend(touched.select(self._keys).distinct(), _removal="true"))
-        if len(earlier) >= COMPACT_AFTER:
-            unchanged = extend(drop_matching(self.read(batch_id), stored, self._keys), _removal="false")
-            name, stored = f"{name}-full", unchanged.union(stored.filter("NOT _removal"))
-        replace_table(extend(stored, _batch=f"{batch_id}L"), f"{self._path}/{name}")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the batch `before`."""
-        folders = self._live_folders(before)
-        rows = _read(self._spark, self._path, folders, self._stored_schema).filter("NOT _removal")
-        if len(folders) > 1:
-            # The first folder is the large one and overrides nothing, so only the keys of the others are grouped.
-            changes = _read(self._spark, self._path, folders[1:], self._stored_schema)
-            newest = summarize(changes, self._keys, _newest="max(_batch)")
-            rows = join_on(rows, newest, self._keys, "left").filter("_batch = coalesce(_newest, _batch)")
-        return rows.selectExpr(*self.columns)
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        folders = _folders(self._spark, self._path, before)
-        return folders[max((at for at, name in enumerate(folders) if name.endswith("-full")), default=0) :]
-
-
-def _folder_name(batch_id: int) -> str:
-    return f"{batch_id - BEFORE_FIRST_BATCH:010d}"
-
-
-def _folders(spark: SparkSession, path: str, before: int | None) -> list[str]:
-    names = (name for name in Location(spark, path).names() if not name.startswith("."))
-    return [name for name in names if before is None or name < _folder_name(before)]
-
-
-def _read(spark: SparkSession, path: str, folders: Sequence[str], schema: str) -> DataFrame:
-    if not folders:
-        return align_schema(spark.range(0).limit(0), StructType.fromDDL(schema))
-    return spark.read.schema(schema).parquet(*(f"{path}/{name}" for name in folders))
+        self.append(batch_id, extend(stored, _batch=f"{batch_id}L"))
+
+    def _read(self, layers: Layers) -> DataFrame:
+        rows = super()._read(layers)
+        # A partition's first layer is the large one and overrides nothing, so only the keys of the others are grouped.
+        if later := self._paths({partition: own[1:] for partition, own in layers.items()}):
+            rows = self._resolved(rows, self._load(later))
+        return rows.filter("NOT _removal").select(self.columns)
+
+    def _resolved(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        newest = summarize(later, self._keys, _newest="max(_batch)")
+        return join_on(rows, newest, self._keys, "left").filter("_batch = coalesce(_newest, _batch)").drop("_newest")
+
+
+def _add_layer(layers: list[tuple[int, int]], batch_id: int) -> list[tuple[int, int]]:
+    """Put a batch on top of a partition's `layers`, like a carry in counting, and return those that it absorbs."""
+    batches, absorbed, others = 1, [], COMPACT_AFTER - 1
+    while [size for _, size in layers[-others:]] == [batches] * others:
+        absorbed += layers[-others:]
+        del layers[-others:]
+        batches *= COMPACT_AFTER
+    layers.append((batch_id, batches))
+    return absorbed

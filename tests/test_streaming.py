@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from normwright import streaming
+from normwright.sources.storage import Location
 from normwright.streaming import sinks
 from tests import sites_by_hand
 from tests.sheets import BOQ, EXPORT, workbook
@@ -79,7 +80,7 @@ def test_workbooks_may_arrive_in_any_order(spark, awkward, tmp_path):
     assert dict(ignored)["broken/after.xlsx"] == "unreadable: the file is empty"
 
 
-def test_a_watched_directory_drops_the_demand_of_a_superseded_export(spark, tmp_path):
+def test_a_watched_directory_sees_files_saved_again_empty_and_superseded(spark, tmp_path):
     site = tmp_path / "sites" / "north 1"
     site.mkdir(parents=True)
     job = streaming.WorkbookIntake(spark, site.parent, loose_files=True, output=tmp_path / "out")
@@ -88,6 +89,10 @@ def test_a_watched_directory_drops_the_demand_of_a_superseded_export(spark, tmp_
     (site / "boq.xlsx").write_bytes(workbook(BOQ, ["B1", "E1", "Nonlabor", 2]))
     (site / "assignments.xlsx").write_bytes(workbook(EXPORT, ["T1", "M1", "Material", "B1", 3, 2, 1]))
     assert tuples(job.catch_up()) == [("north 1", "E1", "north 1/assignments.xlsx", 6, 4, 2)]
+    (site / "boq.xlsx").write_bytes(workbook(BOQ, ["B1", "E1", "Nonlabor", 10]))
+    (site / "after.xlsx").touch()
+    assert tuples(job.catch_up()) == [("north 1", "E1", "north 1/assignments.xlsx", 30, 20, 10)]
+    assert tuples(job.ignored(), "path", "reason") == [("north 1/after.xlsx", "unreadable: the file is empty")]
     (site / "after.xlsx").write_bytes(workbook(EXPORT))
     assert job.catch_up().isEmpty()
 
@@ -95,7 +100,7 @@ def test_a_watched_directory_drops_the_demand_of_a_superseded_export(spark, tmp_
 def test_a_keyed_table_replaces_removes_and_compacts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "COMPACT_AFTER", 2)
     schema, random, expected = "key string, value int", Random(8), {}
-    table = sinks.KeyedTable(spark, str(tmp_path), schema, ["key"])
+    table = sinks.KeyedTable(spark, str(tmp_path), schema, ["key"], ["key"], partitions=2)
     for batch_id in range(6):
         batch = {key: random.sample(range(9), random.randint(0, 2)) for key in random.sample(["a", "b", "", None], 3)}
         rows = frame(spark, schema, [(key, value) for key, values in batch.items() for value in values])
@@ -103,4 +108,23 @@ def test_a_keyed_table_replaces_removes_and_compacts(spark, tmp_path, monkeypatc
             table.upsert(batch_id, rows, touched=frame(spark, "key string", zip(batch)))
         expected |= batch
         assert_same_rows(tuples(table.read()), [(key, value) for key, values in expected.items() for value in values])
-    assert len(list(tmp_path.glob("0*-full"))) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+
+
+def test_after_forty_batches_a_small_one_reads_and_rewrites_only_its_partition(spark, tmp_path, monkeypatch):
+    def partitions(files) -> set[str]:
+        return {Path(file).parent.name for file in files}
+
+    table = sinks.KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"], ["key"], partitions=16)
+    table.upsert(0, spark.range(200).selectExpr("id AS key", "0 AS value"))
+    one_key = spark.range(7, 8, numPartitions=1).toDF("key")
+    for batch_id in range(1, 40):
+        table.upsert(batch_id, one_key.selectExpr("key", f"{batch_id} AS value"))
+    assert tuples(table.read()) == [(key, 39 * (key == 7)) for key in range(200)]
+
+    monkeypatch.setattr(Location, "names", None)
+    found = table.matching(one_key, before=40)
+    assert tuples(found) == [(7, 39)]
+    assert len(found.inputFiles()) == 40 // sinks.COMPACT_AFTER
+    later_files = [file for folder in sorted(tmp_path.iterdir())[1:] for file in folder.rglob("*.parquet")]
+    assert partitions(later_files) == partitions(found.inputFiles()) and len(partitions(later_files)) == 1
