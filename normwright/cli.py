@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from normwright import streaming
 from normwright.errors import InputError
-from normwright.jobs import cycle, schedules, sites, transfer, upkeep
+from normwright.jobs import cycle, reconcile, schedules, sites, transfer, upkeep
 from normwright.queries.catalog import all_queries
 from normwright.session import build_session
 from normwright.sources.scratch import scratch_scope
@@ -39,15 +39,21 @@ JOBS: dict[str, Callable] = {
     "workbook-recalculate-equipment": sites.workbook_recalculate_equipment,
     "workbook-generate-equipment": sites.workbook_generate_equipment,
     "workbook-generate-resources": sites.workbook_generate_resources,
+    "workbook-shared-boq": sites.workbook_shared_boq,
     "workbook-snapshot-diff": sites.workbook_snapshot_diff,
     "check-workbook-columns": transfer.check_workbook_columns,
     "read-assignment-workbooks": transfer.read_assignment_workbooks,
     "read-boq-workbooks": transfer.read_boq_workbooks,
     "export-project-workbooks": transfer.export_project_workbooks,
+    "generate-project-workbooks": transfer.generate_project_workbooks,
+    "generate-project-equipment": transfer.generate_project_equipment,
     "merge-assignment-changes": upkeep.merge_assignment_changes,
     "upsert-norm-revisions": upkeep.upsert_norm_revisions,
     "generate-missing-resources": upkeep.generate_missing_resources,
     "stack-snapshot": upkeep.stack_snapshot,
+    "post-site-progress": reconcile.post_site_progress,
+    "snapshot-change-feed": reconcile.snapshot_change_feed,
+    "merge-concurrent-edits": reconcile.merge_concurrent_edits,
     "update-cycle": cycle.update_cycle,
     "query": run_query,
 }

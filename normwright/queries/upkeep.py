@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from normwright.columns import QUANTITIES
-from normwright.jobs import cycle, schedules, upkeep
+from normwright.columns import ASSIGNMENT_COLUMNS, QUANTITIES
+from normwright.jobs import cycle, reconcile, schedules, upkeep
 from normwright.plans import changes, generation
 from normwright.queries.data_folder import path, paths, table, tables, working_copy
 from normwright.sources.scratch import scratch_path
@@ -71,6 +71,25 @@ def incremental_recalculation(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.incremental_recalculation(*tables(spark, data_dir, "assignments", "assignment_changes", "boq_norms"))
 
 
+def post_site_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the assignments table after all site reports were posted to it."""
+    copy, inputs = working_copy(spark, data_dir, "assignments"), paths(data_dir, "material_progress", "boq_norms")
+    posted = reconcile.post_site_progress(spark, copy, *inputs, scratch_path(spark, "ledger"))
+    return posted.select("row_id", "proj_id", *ASSIGNMENT_COLUMNS, "posted_qty")
+
+
+def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row inserts, updates and deletes that lead from the earlier export to the revised one."""
+    inputs = paths(data_dir, "assignments", "assignments_revised")
+    return reconcile.snapshot_change_feed(spark, *inputs, f"{scratch_path(spark)}/feed").changes
+
+
+def merge_concurrent_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project, activity, item and resource, the outcome of merging the feed's edits with the revised export."""
+    inputs = paths(data_dir, "assignments", "assignment_changes", "assignments_revised")
+    return reconcile.merge_concurrent_edits(spark, *inputs, f"{scratch_path(spark)}/merge")
+
+
 def update_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per resource, the outcome of a whole period's update."""
     inputs = paths(data_dir, "assignments", "assignment_changes", "boq_norms", "norm_revisions")

@@ -7,11 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from normwright.cli import JOBS, STREAMS, main
+from normwright.columns import QUANTITIES
 from normwright.errors import InputError, InvalidRowsError
-from normwright.jobs import cycle, schedules, upkeep
-from normwright.queries.data_folder import paths
+from normwright.jobs import cycle, reconcile, schedules, transfer, upkeep
+from normwright.plans.versions import snapshot_changes
+from normwright.queries.data_folder import paths, working_copy
 from normwright.sources.tables import read_table
-from normwright.streaming.job import CHANGE_FEED, REVISION_FEED
+from normwright.streaming.job import CHANGE_FEED, REPORT_FEED, REVISION_FEED
+from tests.sheets import grid
 from tests.support import arrow_table, assert_matches_sql, tuples
 from tests.worked_example import ASSIGNMENT_SCHEMA, ASSIGNMENTS, MISTYPED_NORM, NORM_SCHEMA, NORMS, REPEATED_NORM
 
@@ -132,6 +135,61 @@ def test_a_stopped_cycle_keeps_its_finished_stages(spark, awkward, tmp_path, mon
     assert len(ids) == len(set(ids))
 
 
+def test_a_merge_keeps_a_column_called_action(spark, store):
+    table = store("own", f"{ASSIGNMENT_SCHEMA}, action string", [(*row, "deleted") for row in ASSIGNMENTS])
+    merged = upkeep.merge_assignment_changes(spark, table, store("none", CHANGE_FEED, []))
+    assert tuples(merged.table, "action") == [("deleted",)] * len(ASSIGNMENTS)
+
+
+def test_the_history_table_has_the_columns_of_all_its_snapshots(spark, awkward, tmp_path):
+    for name, export in zip(["before", "after"], paths(awkward, "assignments", "assignments_revised")):
+        upkeep.stack_snapshot(spark, export, name, tmp_path / "history")
+    assert len(read_table(spark, tmp_path / "history").columns) == 22
+
+
+def test_each_project_gets_its_own_rows_and_then_its_new_ones(spark, assignments, norms, tmp_path):
+    assert transfer.generate_project_equipment(spark, assignments, norms, tmp_path / "out") == 2
+    headers, *lines = grid((tmp_path / "out/proj_id=P2/assignments.xlsx").read_bytes())
+    assert headers == read_table(spark, assignments).columns[1:]
+    assert [(line[0], line[2]) for line in lines] == [("P2", name) for name in "M1 E2 L9 E2 E7 E2 E7".split()]
+    with pytest.raises(InvalidRowsError):
+        transfer.generate_project_workbooks(spark, assignments, norms, tmp_path / "no", tmp_path / "bad", strict=True)
+    assert not (tmp_path / "no").exists()
+
+
+def test_reports_are_posted_once_even_after_a_stop(spark, assignments, norms, store, tmp_path, monkeypatch):
+    reported = [(1, "T1", "12"), (1, "T1", "12"), (2, "T1", "junk"), (3, "T2", "5")]
+    rows = [(report_id, MONDAY, MONDAY, "P1", task, "B1", qty) for report_id, task, qty in reported]
+    inputs = spark, assignments, store("reports", REPORT_FEED, rows), norms, tmp_path / "ledger"
+    with monkeypatch.context() as stopped:
+        stopped.setattr(reconcile, "_book_receipt", lambda *_: None)
+        first = tuples(reconcile.post_site_progress(*inputs), "row_id", *QUANTITIES)
+    assert first[:5] == [(1, 100, 50, 50), (2, 20, 2, 18), (3, 7, 52, 68), (4, 5, 0, 0), (5, 3, 3, 3)]
+    assert tuples(reconcile.post_site_progress(*inputs), "row_id", *QUANTITIES) == first
+    assert tuples(read_table(spark, tmp_path / "ledger/posted")) == [(1,)]
+    rejected = read_table(spark, tmp_path / "ledger/rejected")
+    assert tuples(rejected, "report_id", "reason") == [(2, "unparseable_qty"), (3, "no_material")]
+
+
+def test_merging_the_change_feed_gives_the_later_export(spark, awkward, tmp_path):
+    before, after = working_copy(spark, awkward, "assignments"), f"{awkward}/assignments_revised.parquet"
+    counts = reconcile.snapshot_change_feed(spark, before, after, tmp_path / "feed").counts
+    merged = upkeep.merge_assignment_changes(spark, before, tmp_path / "feed")
+    assert counts.pop("unchanged") + counts["updated"] + counts["inserted"] == read_table(spark, after).count()
+    assert merged.counts == counts
+    assert snapshot_changes(merged.table, read_table(spark, after)).isEmpty()
+
+
+def test_a_conflict_is_held_back_with_all_three_versions(spark, store, tmp_path):
+    base, values = ASSIGNMENTS[2:4], ("P1", "T1", "E1", "Nonlabor", "B1", "8", "7", "7", None)
+    changes = store("changes", CHANGE_FEED, [(1, MONDAY, MONDAY, 3, *values)])
+    revised = store("revised", ASSIGNMENT_SCHEMA, [(*base[0][:7], "9", "7", "7"), ASSIGNMENTS[4]])
+    reconcile.merge_concurrent_edits(spark, store("base", ASSIGNMENT_SCHEMA, base), changes, revised, tmp_path / "out")
+    assert tuples(read_table(spark, tmp_path / "out/merged")) == [("P1", "T2", "B1", "E1", "revised", 3, 3, 3)]
+    conflicts = read_table(spark, tmp_path / "out/conflicts")
+    assert tuples(conflicts) == [("P1", "T1", "B1", "E1", 7, 7, 7, 8, 7, 7, 9, 7, 7)]
+
+
 def test_a_stage_is_redone_when_an_input_changes(spark, assignments, tmp_path):
     def stage(rows: int) -> int:
         return cycle.Stages(spark, tmp_path / "run", [assignments]).table("stage", lambda: spark.range(rows)).count()

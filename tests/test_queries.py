@@ -26,6 +26,8 @@ ROUTED_BY_SIZE = [
     "stream_progress_at_norm_in_force",
     "stream_material_overruns",
     "only_before",
+    "post_site_progress",
+    "snapshot_change_feed",
 ]
 
 # Queries that measure, iterate or fit before they return, or that owe rows even to empty input.
@@ -36,6 +38,8 @@ SENSITIVE_TO_EMPTINESS = {
     "read_assignment_workbooks": 0,
     "merge_assignment_changes": 0,
     "update_cycle": 0,
+    "workbook_shared_boq": 0,
+    "snapshot_change_feed": 0,
     "diff_counts": 3,
     "productivity_rollup": 1,
     "boq_tree_rollup": 0,
