@@ -64,7 +64,7 @@ def extract(html: str) -> str:
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
-    """Characters per tag, times a logarithm that falls to 0 as text and tags turn into links. Divisors are at least 1."""
+    """Characters per tag, times a logarithm that falls to 0 as text and tags turn into links."""
     if not chars:
         return 0.0
     tags = tags or 1
@@ -94,7 +94,8 @@ class Densities:
         self.density = [composite_density(*counts, share) for counts in zip(self.chars, tags, self.link_chars, links)]
         self._dropped = self._furniture()
         # Text directly inside an element counts as one more child.
-        self.density_sum = [composite_density(own, 1, linked, 0, share) for own, linked in zip(own_chars, own_link_chars)]
+        own_text = zip(own_chars, own_link_chars)
+        self.density_sum = [composite_density(size, 1, linked, 0, share) for size, linked in own_text]
         for element in elements[1:]:
             if not self._dropped[element.number]:
                 self.density_sum[element.parent] += self.density[element.number]

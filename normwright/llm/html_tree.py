@@ -28,8 +28,10 @@ _ENDS = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": ["td", "th"
 _ENDS |= {"tr": ["td", "th", "tr"]} | dict.fromkeys([*HEADINGS, "p"], sorted(HEADINGS))
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    r"""<(?: (/?) ([A-Za-z][^\s/>]*+) ((?: [^>=]++ | =\s*+ (?:"[^"]*+"|'[^']*+')?+ )*+) >?  # a tag with its attributes
+           | !-- (?: -?> | .*?(?:-->|\Z) )  # a comment
+           | [!?/] [^>]*+ >? )  # a declaration""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 

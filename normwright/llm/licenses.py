@@ -90,7 +90,8 @@ def scan_licenses(
     columns are ignored; no rows give no rows.
     """
     tokens = [_shingles(text, shingle_words) for _, text in templates]
-    scan = per_text(partial(_scan, phrases, np.concatenate([np.zeros(0, np.int64), *tokens]), shingle_words), _SCAN_SCHEMA)
+    vocabulary = np.concatenate([np.zeros(0, np.int64), *tokens])
+    scan = per_text(partial(_scan, phrases, vocabulary, shingle_words), _SCAN_SCHEMA)
     scanned = materialize(documents.select(*row_key(), scan.alias("scan")).select(*ROW_KEY, "scan.*"))
 
     listed = {

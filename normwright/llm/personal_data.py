@@ -128,7 +128,8 @@ class Tokens:
         mentions = _combined(0, [word, np.where(ends - starts >= shortest, self._owners, ~numbers)])
         _, firsts, groups, sizes = np.unique(mentions, return_index=True, return_inverse=True, return_counts=True)
         skip = np.array([firsts[groups], numbers])[:, firsts[groups] != numbers]
-        return Graph(hashes[: len(traits)], 1 / sizes[groups], hashes[len(traits) :], np.array([joined, joined + 1]), skip)
+        chain = np.array([joined, joined + 1])
+        return Graph(hashes[: len(traits)], 1 / sizes[groups], hashes[len(traits) :], chain, skip)
 
     def labels_of(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """For each word, the number of the label of a span that touches it, or 0."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from normwright.functions.sql import literal
 from normwright.llm.corpus import look_up, whole_text
+from normwright.llm.warc_files import RECORD
 from normwright.operators.frames import extend, summarize
 from normwright.operators.joins import join_salted
 from normwright.sources.scratch import materialize
@@ -17,6 +18,7 @@ COMPANIONS_PER_ROW = 1000
 
 # The second hash tells apart payloads that were crafted to share their SHA-1.
 _PAYLOAD_KEY = ["digest", "checksum"]
+_HOST_AND_TARGET = r"^[^/]*//(?:[^/?#@]*@)?([^/?#\s]*)/?([^#\s]*)"
 
 
 def page_records(pages: DataFrame, date: str, revisit_bytes: int = 1000) -> DataFrame:
@@ -40,25 +42,34 @@ def page_records(pages: DataFrame, date: str, revisit_bytes: int = 1000) -> Data
     groups = summarize(large, _PAYLOAD_KEY, pages="count(*)", original="max(struct(page_id, seed)).seed")
     placed = look_up(named, groups.filter("pages > 1").drop("pages"), _PAYLOAD_KEY, "left", ["seed"])
 
-    parts = extend(placed, part="explode(array('request', if(original != seed, 'revisit', 'response'), 'metadata'))")
-    host, target = (f"regexp_extract(target_uri, r'^[^/]*//(?:[^/?#@]*@)?([^/?#\\s]*)/?([^#\\s]*)', {n})" for n in (1, 2))
-    is_capture = "part IN ('response', 'revisit')"
-    return parts.selectExpr(
-        "part AS record_type",
-        f"{_record_id('seed', 'part')} AS record_id",
-        f"{literal(date)} AS date",
-        "target_uri",
-        f"if({is_capture}, NULL, array({_record_id('seed', literal('response'))})) AS concurrent_to",
-        f"if(part = 'revisit', {_record_id('original', 'part')}, NULL) AS refers_to",
-        f"if(part = 'revisit', '{REVISIT_PROFILE}', NULL) AS profile",
-        f"if({is_capture}, 'sha1:' || digest, NULL) AS stated_digest",
-        """CASE part WHEN 'metadata' THEN 'application/warc-fields' WHEN 'request' THEN 'application/http;msgtype=request'
-           ELSE 'application/http;msgtype=response' END AS content_type""",
-        rf"""CASE part WHEN 'metadata' THEN NULL WHEN 'request' THEN 'GET /' || {target} || ' HTTP/1.1\r\nHost: ' || {host}
-           ELSE 'HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ' || length(html)
-           END AS http_head""",
-        r"CASE part WHEN 'metadata' THEN binary('page-id: ' || page_id || '\r\n') WHEN 'response' THEN html END AS payload",
+    concurrent = f"array({_record_id('seed', 0)})"
+    host, target = (f"regexp_extract(target_uri, {literal(_HOST_AND_TARGET)}, {group})" for group in (1, 2))
+    request = _record(
+        record_type="'request'",
+        record_id=_record_id("seed", 1),
+        concurrent_to=concurrent,
+        content_type="'application/http;msgtype=request'",
+        http_head=rf"'GET /' || {target} || ' HTTP/1.1\r\nHost: ' || {host}",
     )
+    response = _record(
+        record_type="if(revisits, 'revisit', 'response')",
+        record_id=_record_id("seed", 0),
+        refers_to=f"if(revisits, {_record_id('original', 0)}, NULL)",
+        profile=f"if(revisits, '{REVISIT_PROFILE}', NULL)",
+        stated_digest="'sha1:' || digest",
+        content_type="'application/http;msgtype=response'",
+        http_head=r"'HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ' || length(html)",
+        payload="if(revisits, NULL, html)",
+    )
+    metadata = _record(
+        record_type="'metadata'",
+        record_id=_record_id("seed", 2),
+        concurrent_to=concurrent,
+        content_type="'application/warc-fields'",
+        payload=r"binary('page-id: ' || page_id || '\r\n')",
+    )
+    transactions = extend(placed, revisits="original != seed", date=literal(date))
+    return transactions.selectExpr("date", "target_uri", f"inline(array({request}, {response}, {metadata}))")
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -117,8 +128,13 @@ def _owners(captures: DataFrame, companions: DataFrame) -> DataFrame:
     return summarize(leads, ["record_id"], capture_id="min(struct(steps, capture_id)).capture_id")
 
 
-def _record_id(seed: str, part: str) -> str:
+def _record(**values: str) -> str:
+    """SQL for a struct of a record's own columns; those not given are null."""
+    names = (name for name in RECORD.names if name not in ("date", "target_uri", "other_fields"))
+    return "struct(" + ", ".join(f"{values.get(name, 'NULL')} AS {name}" for name in names) + ")"
+
+
+def _record_id(seed: str, number: int) -> str:
     """A name-based UUID from a page's hash, whose last digit tells the records of its transaction apart."""
-    digit = f"CASE {part} WHEN 'request' THEN '1' WHEN 'metadata' THEN '2' ELSE '0' END"
-    groups = ", ".join(f"substr({seed}, {start}, {size})" for start, size in ((1, 8), (9, 4), (13, 3), (16, 3), (19, 11)))
-    return f"format_string('<urn:uuid:%s-%s-8%s-8%s-%s%s>', {groups}, {digit})"
+    groups = (f"substr({seed}, {start}, {size})" for start, size in ((1, 8), (9, 4), (13, 3), (16, 3), (19, 11)))
+    return "concat('<urn:uuid:', {}, '-', {}, '-8', {}, '-8', {}, '-', {}, '{}>')".format(*groups, number)

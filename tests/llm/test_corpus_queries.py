@@ -45,7 +45,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts |= {at: f"{texts[at]} idiot" for at in range(10)}
     texts |= {40: f"{texts[10]} again", 41: item, 42: "write to a@b.example", 43: None, 44: "", 45: "word " * 50_000}
     rows = [{"doc_id": at, "text": text} for at, text in [*texts.items(), (11, texts[11]), (None, "no id")]]
-    frame(spark, "doc_id long, toxic int", [(at, int(at < 10)) for at in range(2, 30)]).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = [(at, int(at < 10)) for at in range(2, 30)]
+    frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
     frame(spark, "item_id long, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
 
     docs = documents(spark, rows, DOCUMENTS)

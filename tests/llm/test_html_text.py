@@ -17,6 +17,7 @@ ARTICLE = f"<h1>Title</h1>{BODY}"
 EXPECTED = f"Title\n{FIRST}\nShort.\nPart\none\ntwo\n{SECOND} more"
 LINKS = "<ul>" + "<li><a href='/'>Some other page</a></li>" * 8 + "</ul>"
 REMARKS = "<div><a href=u>reader</a> <span>today</span><p>Nice one, thanks.</p><a href=r>Reply</a></div>" * 4
+SCRAPS = "<p> </p> <b> </b> <a> </a> <div> </div> <li> <td> <h1> <main> <form> < <! x &".split()
 
 PAGES = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{ARTICLE}<footer>Tags</footer>
@@ -66,7 +67,7 @@ def test_densities_follow_the_formula_and_sums_add_the_children():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <a> </a> <div> </div> <li> <td> <h1> <main> <form> < <! x &".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(pieces):
     assert extract("".join(pieces)).count("x") <= pieces.count("x")
 

@@ -106,6 +106,8 @@ def test_redaction_of_odd_rows(spark, tagger):
 
 
 def test_own_annotations_replace_the_starter_examples(spark):
-    rows = [(f"by Agent {name} in Town{name}", [{"kind": "name", "start": 9, "end": 12}]) for name in map("".join, product("ABCD", "aeiou", "lmn"))]
-    tagger = train_tagger(documents(spark, []), frame(spark, f"text string, spans {SPANS_SCHEMA}", [*rows, (None, None)]))
+    names = map("".join, product("ABCD", "aeiou", "lmn"))
+    rows = [(f"by Agent {name} in Town{name}", [{"kind": "name", "start": 9, "end": 12}]) for name in names]
+    annotated = frame(spark, f"text string, spans {SPANS_SCHEMA}", [*rows, (None, None)])
+    tagger = train_tagger(documents(spark, []), annotated)
     assert tagged(tagger, "by Agent Zed in Townsville") == [("name", "Zed")]

@@ -1,5 +1,6 @@
 """Removing repeated passages, against a comparison of all windows."""
 
+from math import inf
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from tests.support import in_order, tuples
 
 
 def by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
-    split = [(doc_id, float("inf") if doc_id is None else doc_id, (text or "").encode().split()) for doc_id, text in rows]
+    split = [(doc_id, inf if doc_id is None else doc_id, (text or "").encode().split()) for doc_id, text in rows]
     earliest = {}
     for _, rank, words in split:
         for run in runs(words, window):

@@ -14,12 +14,14 @@ from tests.llm.corpora import documents
 from tests.support import in_order, tuples
 
 PAGES = "page_id long, url string, html string"
+LINKS = "record_id string, record_type string, concurrent_to array<string>"
 
 
 def test_pages_come_back_and_large_copies_revisit_the_largest_id(spark, tmp_path):
     large, small, forged = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     htmls = [large, large, large, small, small, None, "", forged, "y" * 3_000_000]
-    rows = [*((at, f"http://a.example/{at}\r\nWARC-Type: x", html) for at, html in enumerate(htmls)), (None, None, large)]
+    rows = [(at, f"http://a.example/{at}\r\nWARC-Type: x", html) for at, html in enumerate(htmls)]
+    rows.append((None, None, large))
     documents(spark, [*rows, rows[0]], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
 
     expected = []
@@ -39,7 +41,8 @@ def test_archives_roll_over_and_never_replace_anything(spark, tmp_path):
     assert written["request"]["http_head"] == "GET /p?q HTTP/1.1\r\nHost: a.example:8"
     assert written["metadata"]["concurrent_to"] == [written["response"]["record_id"]]
     (capture,) = assemble_captures(read_warc(spark, tmp_path / "out")).collect()
-    assert (capture.response.payload, len(capture.requests), capture.metadata[0].payload) == (b"<p>", 1, b"page-id: 1\r\n")
+    payloads = [record.payload for record in (*capture.requests, capture.response, *capture.metadata)]
+    assert payloads == [b"", b"<p>", b"page-id: 1\r\n"]
     with pytest.raises(InputError, match="not empty"):
         write_warc(records, tmp_path / "out")
 
@@ -69,13 +72,15 @@ def test_records_join_in_either_direction_and_a_crowded_capture_is_split(spark,
     crowd = [f"m{at}" for at in range(10, 60)]
     records = [
         *[("r1", "response", None), ("q1", "request", ["r1"]), ("q1", "request", ["r1"]), ("m1", "metadata", ["q1"])],
-        *[("r2", "revisit", ["q2"]), ("q2", "request", []), ("m2", "metadata", ["gone", "r2"]), ("m3", "metadata", ["q2"])],
+        *[("r2", "revisit", ["q2"]), ("q2", "request", [])],
+        *[("m2", "metadata", ["gone", "r2"]), ("m3", "metadata", ["q2"])],
         *[("q4", "request", ["lost"]), ("m4", "metadata", ["lost", None]), ("q5", "request", None)],
         *[("info", "warcinfo", None), (None, "request", ["r1"]), ("untyped", None, ["r1"])],
         *[("r6", "resource", None), *((name, "metadata", ["r6"]) for name in crowd)],
     ]
-    captures = assemble_captures(documents(spark, records, "record_id string, record_type string, concurrent_to array<string>"))
-    rows = tuples(captures.selectExpr("capture_id", "response.record_id r", "requests.record_id q", "metadata.record_id m"))
+    captures = assemble_captures(documents(spark, records, LINKS))
+    ids = (f"{role}.record_id AS {role}" for role in ("response", "requests", "metadata"))
+    rows = tuples(captures.selectExpr("capture_id", *ids))
     assert rows[:4] == [
         ("lost", None, ["q4"], ["m4"]),
         ("q5", None, ["q5"], []),
