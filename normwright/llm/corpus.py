@@ -50,14 +50,16 @@ def per_text(
     return F.arrow_udf(evaluate, returns).asNondeterministic()(whole_text(text).cast("binary"))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], allowance: int = 1
+) -> DataFrame:
     """Join `rows`, among which any key may be hot, to a smaller `table`. Null keys match.
 
-    The table is written and measured first. Up to `BROADCAST_BYTES` it is broadcast; beyond that both sides are
-    shuffled, and the rows of a hot key are dealt out by a hash of `spread_by`.
+    The table is written and measured first. Up to `allowance` times `BROADCAST_BYTES` it is broadcast; beyond that
+    both sides are shuffled, and the rows of a hot key are dealt out by a hash of `spread_by`.
     """
     stored, measured = materialize_measured(table, size="sum(16 + octet_length(CAST(struct(*) AS string)))")
-    if (measured["size"] or 0) <= BROADCAST_BYTES:
+    if (measured["size"] or 0) <= allowance * BROADCAST_BYTES:
         return join_on(rows, F.broadcast(stored), keys, how)
     return join_salted(rows, stored, keys, how, spread_by=spread_by)
 

@@ -104,7 +104,8 @@ def _known_shingles(documents: DataFrame, passages: DataFrame, widths: list[int]
     joined = (" || ' ' || ".join(f"run.`{ahead}`" for ahead in range(width)) for width in widths)
     shingles = runs.selectExpr(*ROW_KEY, "n_words", "place", f"posexplode(array({', '.join(joined)})) AS (kind, token)")
     vocabulary = passages.selectExpr("explode(tokens) AS token", "true AS known").distinct()
-    marked = look_up(shingles, vocabulary, ["token"], "left", ROW_KEY)
+    # The other route would shuffle every shingle of the corpus, which is worth a much larger broadcast to avoid.
+    marked = look_up(shingles, vocabulary, ["token"], "left", ROW_KEY, allowance=32)
     kept = extend(marked, is_first="coalesce(place, 0) = 0 AND kind = 0").filter("is_first OR known")
     return kept.selectExpr(*ROW_KEY, "n_words", "is_first", "place", "if(known, token, NULL) AS token")
 
