@@ -73,7 +73,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_bytes
         return paired.applyInArrow(lambda rows, received: step(_Shard(rows, window, count), received), schema)
 
     # All three passes over the texts read the same shuffle.
-    shards = by_shard(extend(texts, shard=f"int(pmod(xxhash64(doc_id, if(doc_id IS NULL, text, NULL)), {count}))"))
+    shards = by_shard(extend(texts, shard=f"int(pmod(xxhash64(doc_id, text), {count}))"))
     probes = shards.applyInArrow(lambda rows: _Shard(rows, window, count).blocks_and_probes(), _MESSAGES)
     anchors = by_shard(probes).applyInArrow(_find_anchors, _MESSAGES)
     extended = with_texts(anchors, _Shard.extend_hits, _MESSAGES)
