@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 
 from normwright.llm.identifiers import find_identifiers
 from normwright.llm.personal_data import (
-    LABELS,
     SPANS_SCHEMA,
     Tokens,
     find_spans,
@@ -89,12 +88,14 @@ def test_a_cue_reaches_other_mentions_but_only_in_its_own_text(tagger):
     assert find_spans(tagger, [b"Ask Dr. Okafor", later.encode()])[1] == []
 
 
-def test_ordinary_prose_gains_its_credentials_and_next_to_nothing_else(spark, tagger):
+def test_ordinary_prose_gains_its_credentials_and_accounts_and_next_to_nothing_else(spark, tagger):
     docs, with_others = table(spark, data_folder("sf0.01"), "documents"), 0
     for text, spans in docs.select("text", personal_spans(tagger)).collect():
         secrets = [text[start:end] for kind, start, end in spans if kind == "secret"]
         assert secrets == re.findall(r'(?i)token = "(\w+)"', text)
-        with_others += any(kind in LABELS and kind != "secret" for kind, _, _ in spans)
+        accounts = {text[start:end].lower() for kind, start, end in spans if kind == "account"}
+        assert accounts <= set(re.findall(r"(\w+)\.\d+@", text.lower()))
+        with_others += any(kind in ("name", "number") for kind, _, _ in spans)
     assert with_others <= 0.003 * docs.count()
 
 
