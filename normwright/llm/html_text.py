@@ -6,7 +6,7 @@ sum is the core of the article. The lowest density on the path from there to the
 further parts of the article from lists of links.
 
 A notice or a reader's comment can be as dense as the article, so what the markup itself declares to be page furniture
-adds nothing to any sum, and a core inside a declared article is widened to all of it.
+adds nothing to any sum. The core is sought inside a declared article, and widened to all of it, or else near the title.
 """
 
 import math
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from normwright.llm.corpus import per_text
-from normwright.llm.html_tree import CONTAINERS, HEADINGS, Element, Page
+from normwright.llm.html_tree import CONTAINERS, HEADINGS, Element, Page, Run
 
 # Tags and ARIA roles that never hold the article, and words that suggest as much in a class or id.
 FURNITURE_TAGS = frozenset(
@@ -27,10 +27,14 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adslot alert aside banner comment commentlist comments consent copyright disqus foot gdpr login "
+    "masthead menu modal nav navbar notice pager popup promo rail related replies reply share sharing side signup "
+    "social subscribe toolbar topbar widget".split()
 )
+# These suggest it even within a longer word.
+FURNITURE_STEMS = "adsby advert breadcrumb cookie footer navigation newsletter pagination sidebar sponsor".split()
+# Headings that open a section of readers' comments.
+COMMENT_HEADINGS = frozenset("comentarios commentaires comments kommentare replies responses".split())
 
 _CONTENT, _SUSPECT, _FURNITURE = range(3)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -92,7 +96,7 @@ class Densities:
         # On a page without links the logarithm would lose its base.
         share = max(self.link_chars[0] / (self.chars[0] or 1), 0.01)
         self.density = [composite_density(*counts, share) for counts in zip(self.chars, tags, self.link_chars, links)]
-        self._dropped = self._furniture()
+        self._dropped = self._furniture(page.runs)
         # Text directly inside an element counts as one more child.
         own_text = zip(own_chars, own_link_chars)
         self.density_sum = [composite_density(size, 1, linked, 0, share) for size, linked in own_text]
@@ -100,8 +104,10 @@ class Densities:
             if not self._dropped[element.number]:
                 self.density_sum[element.parent] += self.density[element.number]
         self._has_text = [own > 0 and not dropped for own, dropped in zip(own_chars, self._dropped)]
+        self._has_title = [element.tag == "h1" and not dropped for element, dropped in zip(elements, self._dropped)]
         for element in elements[:0:-1]:
             self._has_text[element.parent] |= self._has_text[element.number]
+            self._has_title[element.parent] |= self._has_title[element.number]
 
     def content(self) -> list[bool]:
         """Whether the text directly inside each element belongs to the article."""
@@ -119,10 +125,15 @@ class Densities:
         return kept
 
     def _candidates(self) -> list[int]:
-        """The elements with text; only those in a declared article or main part, if there are any."""
-        declared = self._inherited([element.tag in ("article", "main") for element in self._elements])
+        """The elements with text in a declared article or main part, if any, and with a title, if these can compete."""
+        elements, sums = self._elements, self.density_sum
+        declared = self._inherited([element.tag in ("article", "main") for element in elements])
         numbers = [number for number, has_text in enumerate(self._has_text) if has_text]
-        return [number for number in numbers if declared[number]] or numbers
+        numbers = [number for number in numbers if declared[number]] or numbers
+        holders = {elements[number].parent for number in numbers if elements[number].tag == "h1"}
+        least = max(sums[number] for number in numbers) / 4
+        titled = self._inherited([number in holders and sums[number] >= least for number in range(len(elements))])
+        return [number for number in numbers if titled[number]] or numbers
 
     def _parts(self, path: list[Element], threshold: float) -> set[int]:
         """The container of the core, and those neighbors of it and its ancestors that continue it."""
@@ -137,24 +148,35 @@ class Densities:
         return {core.number, *(other.number for other in continuing)}
 
     def _continues(self, other: Element, sibling: Element, core: Element, threshold: float) -> bool:
-        number = other.number
+        """Whether `other` belongs to the same article as its `sibling`, which holds the `core`."""
+        number, density, has_title = other.number, self.density, self._has_title
         if not self._has_text[number] or self._mostly_links(number):
             return False
-        if other.tag in HEADINGS or other.tag == "header":
-            return number < core.number or sibling is core and other.parent > 0
-        if other.tag not in CONTAINERS:
-            return sibling is core and other.parent > 0
-        if (other.tag, other.source) == (sibling.tag, sibling.source) and other.source and sibling is core:
+        if sibling is core and other.source and (other.tag, other.source) == (core.tag, core.source):
             return True
-        is_dense = self.density[number] >= max(threshold, self.density[core.number] / 2)
-        return other.tag == sibling.tag == "section" or is_dense and 2 * self.chars[number] >= self.chars[core.number]
-
-    def _furniture(self) -> list[bool]:
+        is_dense = density[number] >= max(threshold, density[core.number] / 2)
+        if has_title[sibling.number]:
+            # What has its title is complete, unless it is only the lead to a longer text.
+            return is_dense and number > core.number and self.chars[number] > 1.5 * self.chars[sibling.number]
+        if has_title[number] or other.tag in HEADINGS and number < core.number:
+            return number < core.number
+        if other.parent and (has_title[other.parent] or other.tag not in CONTAINERS or other.tag == "section"):
+            return is_dense or other.tag not in CONTAINERS or not self.link_chars[number]
+        return is_dense and 2 * self.chars[number] >= self.chars[core.number]
+
+    def _furniture(self, runs: list[Run]) -> list[bool]:
         """Whether each element lies in furniture. A suspect that wraps the title and most of the text is spared."""
         elements = self._elements
         in_article = self._inherited([element.tag == "article" for element in elements])
         in_main = self._inherited([element.tag == "main" for element in elements])
         ratings = [_rating(element, in_article[element.parent], in_main[element.parent]) for element in elements]
+        for run in runs:
+            block = elements[elements[run.element].block]
+            if block.tag == "pre":
+                # Highlighted source code has comments too.
+                ratings[run.element] = ratings[block.number]
+            elif block.tag in HEADINGS and block.number == block.parent + 1 and _announces_comments(block, run.text):
+                ratings[block.parent] = max(ratings[block.parent], _SUSPECT)
         worst = self._inherited(ratings)
         landmarks = [element.number for element in elements if element.tag in ("article", "h1", "main")]
         if not any(worst[number] == _CONTENT for number in landmarks):
@@ -186,7 +208,7 @@ class Densities:
 
 def _rating(element: Element, in_article: bool, in_main: bool) -> int:
     """What an element's own markup says of it. An article inside another is a comment on it."""
-    tag, words = element.tag, set()
+    tag, names = element.tag, ""
     if tag in FURNITURE_TAGS or tag == "article" and in_article or tag == "header" and not (in_article or in_main):
         return _FURNITURE
     if element.source:
@@ -196,6 +218,16 @@ def _rating(element: Element, in_article: bool, in_main: bool) -> int:
             return _FURNITURE
         # The id of a heading is usually made from its words.
         names = attributes.get("class", "") + " " + ("" if tag in HEADINGS else attributes.get("id", ""))
-        words = set(map(str.lower, _NAME_WORDS.findall(_DESCRIPTIVE_NAME.sub("", names))))
-    is_suspect = tag == "form" or words & FURNITURE_WORDS or "header" in words and not (in_article or in_main)
-    return _SUSPECT if is_suspect else _CONTENT
+    return _SUSPECT if tag == "form" or names and _names_furniture(names, in_article or in_main) else _CONTENT
+
+
+def _names_furniture(names: str, in_content: bool) -> bool:
+    names = _DESCRIPTIVE_NAME.sub("", names)
+    words = set(map(str.lower, _NAME_WORDS.findall(names)))
+    is_page_header = "header" in words and not in_content
+    return is_page_header or bool(words & FURNITURE_WORDS) or any(stem in names.lower() for stem in FURNITURE_STEMS)
+
+
+def _announces_comments(heading: Element, text: str) -> bool:
+    words = _NAME_WORDS.findall(text.lower())
+    return heading.parent > 0 and heading.tag != "h1" and len(words) <= 2 and not COMMENT_HEADINGS.isdisjoint(words)

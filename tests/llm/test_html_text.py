@@ -26,6 +26,8 @@ PAGES = {
         <div class="ad slot">Buy</div></div><div id="comments">{f"<p>{OTHER}</p>" * 9}</div><form>Your name</form>""",
     "anonymous": f"""<div>{LINKS}</div><div>We use cookies to improve this site.</div><div><div>{ARTICLE}</div>
         <div><h3>See also</h3>{LINKS}</div></div><div>{REMARKS}</div><div>&copy; Site <a href=i>Imprint</a></div>""",
+    "outweighed by remarks": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{REMARKS * 120}</div>",
+    "announced comments": f"<div>{ARTICLE}</div><div><h3>2 Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div>",
     "table layout": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>&copy; Site</table>",
     "title apart": f"<div>{LINKS}</div><div><h1>Title</h1><div>{BODY}</div><div>{LINKS}</div></div>",
     "split by an advert": f"""<div>{LINKS}</div><div><div class=text><h1>Title</h1><p>{FIRST}</p></div>
@@ -51,9 +53,10 @@ def test_the_whole_article_and_nothing_else(html):
         ('<p title="a > b" class=it\'s>kept</p><p>cut <a href="', "kept\ncut"),
         ("<b><p>one</b> two</p></div></span>", "one two"),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A �"),
+        ("<pre>x = 1 <span class=comment># one</span></pre><p class=sitefooter>Imprint</p>", "x = 1 # one"),
         (f"<nav>{LINKS}</nav><div class=ad>{OTHER}</div><article></article>", ""),
     ],
-    ids=["references", "unclosed", "attributes", "misnested", "long numbers", "only furniture"],
+    ids=["references", "unclosed", "attributes", "misnested", "long numbers", "source code", "only furniture"],
 )
 def test_odd_markup(html, text):
     assert extract(html) == text
