@@ -52,10 +52,14 @@ def replace_table(df: DataFrame, path: PathLike, format: str = "parquet") -> Dat
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: PathLike) -> Iterator[Location]:
-    """Yield a new location to write to, and put it in the place of `path` if the block succeeds."""
+def replacing(spark: SparkSession, path: PathLike, recovering: bool = True) -> Iterator[Location]:
+    """Yield a new location to write to, and put it in the place of `path` if the block succeeds.
+
+    `recovering` first looks through the parent folder for an earlier replacement that was stopped halfway.
+    """
     target = Location(spark, path)
-    recover(target)
+    if recovering:
+        recover(target)
     version = f".{target.name}.{run_label()}"
     staged, retired = target.parent / f"{version}.new", target.parent / f"{version}.old"
     try:

@@ -67,7 +67,7 @@ class DerivedUnits(StreamJob):
         self.units = self._keyed_table("units", _UNITS, WORK_KEY)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        if not self.units.exists():
+        if not self.units.has_starting_rows():
             export = read_table(self.spark, self.assignments)
             require_workflow_columns(export, read_table(self.spark, self.norms), ["row_id"], ["row_id"])
             self.material.upsert(BEFORE_FIRST_BATCH, filter_type(prepare_assignments(export), MATERIAL))

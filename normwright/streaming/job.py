@@ -89,7 +89,7 @@ class StreamJob(ABC):
     def _snapshot(self, name: str, schema: str, by: Sequence[str], build: Callable[[], DataFrame]) -> AppendTable:
         """A static input, computed at its first use and stored, so that every batch and restart sees the same."""
         table = self._append_table(name, schema, by)
-        if not table.exists():
+        if not table.has_starting_rows():
             table.append(BEFORE_FIRST_BATCH, build())
         return table
 

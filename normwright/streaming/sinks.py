@@ -37,15 +37,15 @@ class AppendTable:
         self._stored = StructType.fromDDL(schema)
         self.columns = [name for name in self._stored.names if not name.startswith("_")]
 
-    def exists(self) -> bool:
-        return any(not name.startswith(".") for name in self._root.each_name())
+    def has_starting_rows(self) -> bool:
+        return Location(self._spark, self._folder(BEFORE_FIRST_BATCH)).exists()
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of a batch, which are evaluated once."""
         layers = self._layers(batch_id)
-        with replacing(self._spark, self._folder(batch_id)) as staged:
+        with replacing(self._spark, self._folder(batch_id), recovering=False) as staged:
             self._write(align_schema(rows, self._stored), staged / "new", len(layers))
-            touched = [int(name.partition("=")[2]) for name in (staged / "new").names() if "=" in name]
+            touched = [int(name.partition("=")[2]) for name in (staged / "new").each_name() if "=" in name]
             folded = {partition: _add_layer(layers[partition], batch_id) for partition in touched}
             if fresh := [f"{staged.path}/new/partition={partition}" for partition in touched if folded[partition]]:
                 together = self._load([*self._paths(folded), *fresh])
@@ -118,7 +118,7 @@ class KeyedTable(AppendTable):
     def upsert(self, batch_id: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Replace the rows of each key in `rows`. Keys that are only in `touched` lose their rows."""
         stored = extend(rows.select(self.columns), _removal="false")
-        if touched is not None and self.exists():
+        if touched is not None and any(self._layers(batch_id).values()):
             stored = union_widening(stored, extend(touched.select(self._keys).distinct(), _removal="true"))
         self.append(batch_id, extend(stored, _batch=f"{batch_id}L"))
 

@@ -118,11 +118,12 @@ def test_after_forty_batches_a_small_one_reads_and_rewrites_only_its_partition(s
     table = sinks.KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"], ["key"], partitions=16)
     table.upsert(0, spark.range(200).selectExpr("id AS key", "0 AS value"))
     one_key = spark.range(7, 8, numPartitions=1).toDF("key")
+    # No batch may list the table's folders, which grow in number.
+    monkeypatch.delattr(Location, "names")
     for batch_id in range(1, 40):
         table.upsert(batch_id, one_key.selectExpr("key", f"{batch_id} AS value"))
-    assert tuples(table.read()) == [(key, 39 * (key == 7)) for key in range(200)]
+    assert tuples(table.read(before=40)) == [(key, 39 * (key == 7)) for key in range(200)]
 
-    monkeypatch.setattr(Location, "names", None)
     found = table.matching(one_key, before=40)
     assert tuples(found) == [(7, 39)]
     assert len(found.inputFiles()) == 40 // sinks.COMPACT_AFTER
