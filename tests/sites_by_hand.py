@@ -155,17 +155,23 @@ def workbook_snapshot_diff(sites):
             yield from ((folder, outcome, *key, old, new) for old in before or [None] for new in after or [None])
 
 
-def read_assignment_workbooks(sites):
+def _export_values(row):
     texts = ["rsrc_id", "task_id", STATUS, "role_id", "acct_id", "rsrc_type", "rsrc__rsrc_name"]
     numbers = ["target_cost", "act_cost", "remain_cost", *QUANTITIES]
+    columns = [*texts, *numbers, "user_field_130", "user_field_131", "delete_record_flag"]
+    return [number(row[name]) if name in numbers else row[name] for name in columns]
+
+
+def read_assignment_workbooks(sites):
     for row_id, (path, row) in enumerate(_rows_by_path(sites, "assignments.xlsx", "after.xlsx"), 1):
-        columns = [*texts, *numbers, "user_field_130", "user_field_131", "delete_record_flag"]
-        yield path, row["sheet_row"], row_id, *(number(row[name]) if name in numbers else row[name] for name in columns)
+        yield path, row["sheet_row"], row_id, *_export_values(row)
 
 
 def read_workbooks(sites):
-    for row_id, (path, row) in enumerate(_rows_by_path(sites, "boq.xlsx"), 1):
-        yield path, row["sheet_row"], row_id, row[ITEM], row[RESOURCE], number(row[NORM]), row[TYPE]
+    every_name = {name for files in sites.values() for name in files}
+    for row_id, (path, row) in enumerate(_rows_by_path(sites, *every_name), 1):
+        of_bills = row[ITEM], row[RESOURCE], number(row[NORM]), row[TYPE]
+        yield path, row["sheet_row"], row_id, *_export_values(row), *of_bills
 
 
 def read_boq_workbooks(sites):

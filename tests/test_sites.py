@@ -43,12 +43,6 @@ def test_rows_match_a_folder_by_folder_calculation(spark, awkward, name):
     assert_same_rows(tuples(all_queries()[name](spark, awkward)), expected)
 
 
-def test_the_rows_of_every_readable_workbook_are_loaded(spark, awkward):
-    files = [file for site in sites_by_hand.load_sites(awkward).values() for file in site.values()]
-    counts = all_queries()["read_workbooks"](spark, awkward).groupBy("path").count()
-    assert dict(tuples(counts)) == {file.path: len(file.rows) for file in files if file.rows}
-
-
 def test_a_site_that_overflows_a_sheet_continues_in_order(spark, awkward, as_if_huge, monkeypatch):
     monkeypatch.setattr(sites, "write_sheets", partial(sites.write_sheets, rows_per_workbook=7))
     monkeypatch.setattr(workbook_queries, "ROWS_PER_WORKBOOK", 7)
