@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from normwright.llm.corpus import per_text, whole_text
 from normwright.llm.prefix_table import PrefixTable, Vocabulary
-from normwright.llm.words import portions
+from normwright.llm.words import portions, structs
 
 # The pieces that are encoded separately: contractions, letters, digits, other signs, and white space.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -36,7 +36,7 @@ _NEWER_LETTERS = re.compile(
 _RANKS = bytes(0 if bytes([byte]).isspace() else 1 + bytes([byte]).isalpha() for byte in range(128))
 _RANK_BEFORE, _RANK_AFTER = _RANKS + b"\0" * 128, _RANKS + b"\2" * 128
 
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 4 << 20
 _PORTION_TOKENS = 1 << 19
 
 
@@ -51,16 +51,23 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes = batch.value_lengths().fill_null(0).to_numpy()
-            for portion in portions(sizes, _PORTION_TOKENS):
-                lists, bounds = batch[portion], pa.array(np.cumsum([0, *sizes[portion]]), pa.int32())
-                flat = lists.flatten().fill_null(-1).to_numpy()
-                parts = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-                yield pc.binary_join(pa.ListArray.from_arrays(bounds, parts, mask=lists.is_null()), b"")
+            for portion in portions(batch.value_lengths().fill_null(0).to_numpy(), _PORTION_TOKENS):
+                yield _decode_lists(tokens, batch[portion])
 
     return F.arrow_udf(evaluate, "binary")(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's `ids` and the bytes `decoded` from them, in one Python process instead of two."""
+    table, tokens = PrefixTable(vocabulary), pa.array(vocabulary.tokens, pa.binary())
+
+    def both_ways(texts: list[bytes]) -> pa.Array:
+        ids = encode_texts(vocabulary, table, texts)
+        return structs(ids=ids, decoded=_decode_lists(tokens, ids))
+
+    return per_text(both_ways, "ids array<int>, decoded binary", text, _PORTION_BYTES)
+
+
 def splice(
     ids: Column | str, start: Column | str, end: Column | str, replacement: Column | str, vocabulary: Vocabulary
 ) -> Column:
@@ -123,6 +130,13 @@ def splice_ids(
     return ids[: np.searchsorted(offsets, left)] + middle[0].as_py() + ids[np.searchsorted(offsets, right) :]
 
 
+def _decode_lists(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    flat = lists.flatten().fill_null(-1).to_numpy()
+    parts = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
+    bounds = pa.array(np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, parts, mask=lists.is_null()), b"")
+
+
 def _pieces(text: str) -> list[str]:
     if text.isascii() or not _NEWER_LETTERS.search(text):
         return PIECES.findall(text)

@@ -58,9 +58,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
-    vocabulary = default_vocabulary()
-    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return extend(encoded, decoded=bpe.decode("ids", vocabulary)).selectExpr(
+    coded = _documents(spark, data_dir).select("doc_id", bpe.round_trip("text", default_vocabulary()).alias("both"))
+    return coded.select("doc_id", "both.*").selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
