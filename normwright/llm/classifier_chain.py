@@ -55,14 +55,14 @@ class Chain(NamedTuple):
         return probabilities
 
 
-def fit_chain(texts: Sequence[bytes], labels: np.ndarray, categories: Sequence[str], folds: int = 3) -> Chain:
-    """Fit one link per column of `labels`, which hold 1, 0, or NaN where unknown."""
+def fit_links(texts: Sequence[bytes], labels: np.ndarray, folds: int = 3) -> tuple[np.ndarray, list[Link]]:
+    """A vocabulary, and over it one link per column of `labels`, which hold 1, 0, or NaN where unknown."""
     vocabulary = _vocabulary([text for text, row in zip(texts, labels) if (row == 1).any()])
     terms = _terms(texts, vocabulary)
     earlier = out_of_fold(terms, len(vocabulary), labels[:, :-1], folds)
-    links = [_fit_link(terms, len(vocabulary), earlier[:, :at], labels[:, at]) for at in range(len(categories))]
+    links = [_fit_link(terms, len(vocabulary), earlier[:, :at], target) for at, target in enumerate(labels.T)]
     used = np.any([link.terms for link in links], axis=0)
-    return Chain(tuple(categories), vocabulary[used], [link._replace(terms=link.terms[used]) for link in links])
+    return vocabulary[used], [link._replace(terms=link.terms[used]) for link in links]
 
 
 def out_of_fold(terms: Terms, width: int, labels: np.ndarray, folds: int) -> np.ndarray:

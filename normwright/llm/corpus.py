@@ -84,8 +84,8 @@ def draw_rows(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     return df.filter(draw < int(share * _DRAWS)).orderBy(draw).limit(max_rows)
 
 
-def collect_texts(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """Fetch a repeatable random part of a bounded `sample` whose `text`, returned as bytes, fits in `max_bytes`.
+def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """A repeatable random part of a bounded `sample` whose `text`, as bytes, fits in `max_bytes`, in one partition.
 
     Repeated rows count once, and no one text may take over a tenth of the room.
     """
@@ -94,4 +94,4 @@ def collect_texts(sample: DataFrame, max_bytes: int) -> pa.Table:
     sizes = sorted(stored.select("_draw", "_bytes").collect())
     beyond = (draw for (draw, _), used in zip(sizes, accumulate(size for _, size in sizes)) if used > max_bytes)
     fitting = stored.filter(F.col("_draw") < next(beyond, (1 << 63) - 1))
-    return fitting.toArrow().sort_by("_draw").drop_columns(["_draw", "_bytes"])
+    return fitting.coalesce(1).sortWithinPartitions("_draw").drop("_draw", "_bytes")

@@ -12,9 +12,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
-from normwright.llm.corpus import collect_texts, draw_rows, per_text
+from normwright.llm.corpus import draw_rows, per_text, within_bytes
 from normwright.llm.identifiers import Span, find_identifiers
 from normwright.llm.skip_chain import Field, Graph, fit_field
 from normwright.llm.starter_examples import NAME_CUES, SECRET_CUES, Example, starter_examples
@@ -40,13 +40,17 @@ def train_tagger(
     `annotated` has `text` and its `spans`, of the kinds in `LABELS`; without it the starter examples are used. From
     each table a sample of at most `max_rows` rows and `max_bytes` of text is taken. Either may be empty.
     """
+
+    def sample(rows: DataFrame, key: str) -> list[Row]:
+        return within_bytes(draw_rows(rows, key, max_rows).drop("doc_id"), max_bytes).collect()
+
     if annotated is None:
         examples = starter_examples()
     else:
-        rows = collect_texts(draw_rows(annotated.select("text", "spans"), "text", max_rows), max_bytes).to_pylist()
-        examples = [(row["text"].decode(), [Span(**span) for span in row["spans"] or []]) for row in rows]
-    sample = collect_texts(draw_rows(documents.select("doc_id", "text"), "doc_id", max_rows).select("text"), max_bytes)
-    ordinary = [text for text in map(bytes.decode, sample["text"].to_pylist()) if not _ANY_CUE.search(text)]
+        rows = sample(annotated.select("text", "spans"), "text")
+        examples = [(text.decode(), [Span(**span.asDict()) for span in spans or []]) for text, spans in rows]
+    texts = (text.decode() for (text,) in sample(documents.select("doc_id", "text"), "doc_id"))
+    ordinary = [text for text in texts if not _ANY_CUE.search(text)]
     return fit_tagger([*examples, *((text, []) for text in ordinary if not find_identifiers(text))])
 
 

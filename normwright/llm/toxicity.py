@@ -1,6 +1,6 @@
 """Score documents for toxicity with a classifier chain: first the kinds of offence, then the overall verdict."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normwright.llm.classifier_chain import Chain, fit_chain
-from normwright.llm.corpus import collect_texts, draw_rows, per_text
-from normwright.llm.words import ALPHANUMERIC, Words, index_in, portions, structs, sum_between
+from normwright.llm.classifier_chain import Chain, Link, fit_links
+from normwright.llm.corpus import draw_rows, per_text, within_bytes
+from normwright.llm.words import ALPHANUMERIC, Words, index_in, nested, portions, structs, sum_between
 from normwright.operators.frames import summarize
 from normwright.sources.scratch import materialize
 
@@ -21,6 +21,8 @@ SEED_WORDS = {
     "threat": "hurt kill murder punch shoot stab strangle",
 }
 
+_MODEL = "vocabulary binary, links array<struct<terms: array<double>, earlier: array<double>, bias: double>>"
+
 
 def train_toxicity_chain(
     documents: DataFrame,
@@ -31,7 +33,7 @@ def train_toxicity_chain(
     max_bytes: int = 24 << 20,
     folds: int = 3,
 ) -> Chain:
-    """Fit a chain on a bounded sample of the labelled documents.
+    """Fit a chain, in one task, on a bounded sample of the labelled documents.
 
     `labels` has `doc_id` and a 0/1 column for each of the `categories`, the last of which is the overall verdict.
     Kinds of offence that have no labels are derived from `seed_words`, and go first in the chain. The sample has at
@@ -44,11 +46,11 @@ def train_toxicity_chain(
     merged = materialize(summarize(known, ["doc_id"], **{name: f"double(max(int({name})) > 0)" for name in categories}))
     toxic, clean = (draw_rows(merged.filter(f"{categories[-1]} = {side}"), "doc_id", max_rows // 2) for side in (1, 0))
     labelled = documents.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    sample = collect_texts(labelled.drop("doc_id"), max_bytes)
+    sample = within_bytes(labelled.select("text", *categories), max_bytes)
 
-    texts, given = sample["text"].to_pylist(), [sample[name].to_numpy() for name in categories]
-    derived = [given[-1] * mentions for mentions in _mentions(texts, list(seed_words.values()))]
-    return fit_chain(texts, np.column_stack([*derived, *given]), [*seed_words, *categories], folds)
+    fitted = sample.mapInArrow(partial(_fit, list(seed_words.values()), len(categories), folds), _MODEL).first()
+    links = [Link(np.array(terms), np.array(earlier), bias) for terms, earlier, bias in fitted.links]
+    return Chain((*seed_words, *categories), np.frombuffer(fitted.vocabulary, np.uint64), links)
 
 
 def toxicity_scores(chain: Chain, text: Column | str = "text") -> Column:
@@ -64,6 +66,17 @@ def drop_toxic(documents: DataFrame, chain: Chain, threshold: float = 0.5) -> Da
     return documents.filter(toxicity_scores(chain)[chain.categories[-1]] < threshold)
 
 
+def _fit(word_lists: list[str], labels: int, folds: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+    texts, given = [row[0] for row in rows], np.array([row[1:] for row in rows], float).reshape(-1, labels)
+    derived = [given[:, -1] * mentions for mentions in _mentions(texts, word_lists)]
+    vocabulary, links = fit_links(texts, np.column_stack([*derived, given]), folds)
+    terms, earlier, biases = zip(*links)
+    weights = partial(pa.array, type=pa.list_(pa.float64()))
+    listed = nested(np.array([0, len(links)]), terms=weights(terms), earlier=weights(earlier), bias=np.array(biases))
+    yield pa.record_batch({"vocabulary": [vocabulary.tobytes()], "links": listed})
+
+
 def _scores(chain: Chain, texts: list[bytes]) -> pa.Array:
     return structs(**dict(zip(chain.categories, chain.predict(texts).T.copy())))
 

@@ -4,7 +4,7 @@ from random import Random
 
 import numpy as np
 
-from normwright.llm.classifier_chain import Terms, fit_chain, out_of_fold
+from normwright.llm.classifier_chain import Chain, Terms, fit_links, out_of_fold
 from normwright.llm.toxicity import drop_toxic, toxicity_scores, train_toxicity_chain
 from normwright.queries.data_folder import tables
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -35,7 +35,7 @@ def test_a_later_link_learns_from_the_earlier_ones():
     kinds = [random.choice(["", "", "", "", "rude", "menace"]) for _ in range(400)]
     texts = [" ".join([*prose(at, 30, 50), kind]).encode() for at, kind in enumerate(kinds)]
     labels = np.array([[kind == "rude", kind == "menace", kind != ""] for kind in kinds], float)
-    chain = fit_chain(texts, labels, ["insult", "threat", "toxic"])
+    chain = Chain(("insult", "threat", "toxic"), *fit_links(texts, labels))
     assert (chain.links[-1].earlier > 0).all()
     assert (chain.predict([b"so RUDE", b"a menace", b"w1 w2"]) >= 0.5).tolist() == [[1, 0, 1], [0, 1, 1], [0, 0, 0]]
 
