@@ -35,10 +35,10 @@ from normwright.operators.frames import extend, summarize
 from normwright.operators.skew import task_count
 from normwright.sources.scratch import materialize, materialize_counted
 
+# Each side of a tile holds at most this much text. Within the range of texts, tiles shrink until all tasks have some.
 TILE_BYTES = 2 << 20
+TILE_TEXTS = (128, 1024)
 
-# A text takes at least this much of a tile, which bounds the number of texts in it.
-_LEAST_BYTES = 2 << 10
 _ROUNDING = 1e-9
 
 
@@ -85,10 +85,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of all verified links between distinct texts."""
-    members = _bucket_members(originals)
+    members, count = materialize_counted(_bucket_members(originals))
     texts = materialize(look_up(texts, members.select("doc_id").distinct(), ["doc_id"], "semi", ["text"]).distinct())
     around_pivots = members.selectExpr("pivot AS bucket", "doc_id", "bytes", "doc_id AS class_id").distinct()
-    components = connected_components(_links(extend(around_pivots, asks="doc_id = bucket"), texts, similarity))
+    components = connected_components(_links(extend(around_pivots, asks="doc_id = bucket"), count, texts, similarity))
 
     others = _with_classes(members.filter("doc_id != pivot").drop("pivot"), components)
     unsettled, count = materialize_counted(_in_mixed_buckets(others))
@@ -96,7 +96,7 @@ def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity)
         return components
     loners = _loners(texts.join(unsettled.select("doc_id").distinct(), "doc_id", "semi"), similarity)
     remaining = _in_mixed_buckets(look_up(unsettled.drop("asks"), loners, ["doc_id"], "anti", ["bucket"]))
-    return connected_components(components.union(_links(remaining, texts, similarity)))
+    return connected_components(components.union(_links(remaining, count, texts, similarity)))
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     central = materialize(summarize(members, ["doc_id", "bytes"], company="sum(texts)", buckets="collect_set(bucket)"))
     members = central.selectExpr("explode(buckets) AS bucket", "doc_id", "bytes", "company")
     pivots = summarize(members, ["bucket"], pivot="min_by(doc_id, struct(-company, doc_id))")
-    return materialize(look_up(members.drop("company"), pivots, ["bucket"], "inner", ["doc_id"]))
+    return look_up(members.drop("company"), pivots, ["bucket"], "inner", ["doc_id"])
 
 
 def _with_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -135,12 +135,14 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return lone.join(summarize(texts, ["doc_id"], versions="count(*)").filter("versions > 1"), "doc_id", "anti")
 
 
-def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each member that `asks` with all members of its bucket, and return pairs of classes to merge.
+def _links(members: DataFrame, count: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Of up to `count` members, compare each that `asks` with all of its bucket, and return pairs of classes to merge.
 
     A bucket is cut into a grid. An asking text goes to all tiles of one row and every text to all of one column.
     """
-    cuts = f"ceil(sum(if({{}}, greatest(bytes, {_LEAST_BYTES}), 0)) / {TILE_BYTES})"
+    tasks = task_count(members.sparkSession)
+    least_bytes = TILE_BYTES // np.clip(count // (2 * tasks), *TILE_TEXTS)
+    cuts = f"ceil(sum(if({{}}, greatest(bytes, {least_bytes}), 0)) / {TILE_BYTES})"
     grids = summarize(members, ["bucket"], height=cuts.format("asks"), width=cuts.format("true")).filter("width > 1")
     sized = look_up(members, grids, ["bucket"], "left", ["doc_id"]).fillna(1, ["height", "width"])
     placed = extend(sized, y="pmod(xxhash64(doc_id, 1), height)", x="pmod(xxhash64(doc_id, 2), width)")
@@ -148,7 +150,7 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     dealt = extend(placed.join(texts, "doc_id"), tile=f"explode(array_union(if(asks, {row}, array()), {column}))")
     entry = "struct(class_id, asks AND tile DIV width = y AS asks, tile % width = x AS answers, binary(text) AS text)"
     # An explicit count keeps Spark from merging tiles because near copies compress so well.
-    spread = dealt.repartition(task_count(members.sparkSession), "bucket", "tile")
+    spread = dealt.repartition(tasks, "bucket", "tile")
     tiles = summarize(spread, ["bucket", "tile"], entries=f"collect_list({entry})").select("entries")
     return tiles.mapInArrow(partial(_link_tiles, similarity), "one long, other long")
 

@@ -58,7 +58,7 @@ def test_signatures_estimate_the_exact_similarity_and_the_ceiling_bounds_it():
 def test_classes_equal_those_of_comparing_all_pairs(spark, request, monkeypatch, route):
     if route != "broadcast":
         request.getfixturevalue("never_broadcast")
-        monkeypatch.setattr(near_duplicates, "TILE_BYTES", 24_000)
+        monkeypatch.setattr(near_duplicates, "TILE_TEXTS", (12, 12))
     random, template, passage, chain = Random(4), prose("template", 110), prose("passage", 70), [prose("chain", 100)]
     for _ in range(15):
         chain.append(edited(chain[-1], random, 2))
