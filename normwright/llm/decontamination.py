@@ -2,7 +2,8 @@
 
 A *passage* is a run of consecutive words of a benchmark item, or the whole item. Its shingles are joined to the
 blocks of the corpus in order of rarity (see `set_join`). In each block that could hold it, containment is then
-verified over every window of the passage's own length. Shingles are compared as text, so no hash can collide.
+verified over every window of the passage's own length. A Bloom filter of bounded size first sets aside the shingles
+that no passage has. The rest are compared as text, so no collision of hashes can change a result.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -10,7 +11,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normwright.llm.corpus import ROW_KEY, drop_rows, look_up, row_key, whole_text
+from normwright.llm.corpus import ROW_KEY, drop_rows, row_key, whole_text
+from normwright.llm.key_filter import flag_candidates
 from normwright.llm.set_join import containing_blocks
 from normwright.operators.frames import extend, summarize
 from normwright.operators.joins import join_on
@@ -38,7 +40,7 @@ def find_passages(
         _passages(items, window, shingle_words), stride="max(size(tokens))", widths="bit_or(shiftleft(1L, width))"
     )
     widths = [width for width in range(1, shingle_words + 1) if (shape["widths"] or 0) >> width & 1]
-    scanned = materialize(_known_shingles(documents, passages, widths or [shingle_words]))
+    scanned = materialize(_candidate_shingles(documents, passages, widths or [shingle_words]))
     occurrences = scanned.filter("token IS NOT NULL").select(*ROW_KEY, "place", "token")
 
     stride = shape["stride"] or 1
@@ -93,21 +95,24 @@ def _runs(words: str, length: str) -> str:
     return f"transform(sequence(1, size({words}) - {length} + 1), start -> slice({words}, start, {length}))"
 
 
-def _known_shingles(documents: DataFrame, passages: DataFrame, widths: list[int]) -> DataFrame:
-    """In one pass over the texts, each shingle that a passage has too, and one row per text that `is_first`."""
+def _candidate_shingles(documents: DataFrame, passages: DataFrame, widths: list[int]) -> DataFrame:
+    """In one pass over the texts, each shingle that a passage may have too, and one row per text that `is_first`."""
     split = documents.select(*row_key(), _words().alias("words"))
     shifted = ", ".join(f"slice(words, {ahead + 1}, size(words))" for ahead in range(max(widths)))
     runs = split.selectExpr(
         *ROW_KEY, "bigint(size(words)) AS n_words", f"posexplode_outer(arrays_zip({shifted})) AS (place, run)"
     )
+    shingles = [[f"run.`{ahead}`" for ahead in range(width)] for width in widths]
+    hashes = ", ".join(f"xxhash64({', '.join(words)})" for words in shingles)
+    hashed = runs.selectExpr("*", f"posexplode(array({hashes})) AS (kind, hash)")
+    # An array hashes like the list of its elements.
+    known = passages.selectExpr("explode(tokens) AS token").selectExpr("xxhash64(split(token, ' '))")
+    flagged = extend(flag_candidates(hashed, "hash", known), is_first="coalesce(place, 0) = 0 AND kind = 0")
     # A run that the end of the text cuts short has null words, and so gives no shingle.
-    joined = (" || ' ' || ".join(f"run.`{ahead}`" for ahead in range(width)) for width in widths)
-    shingles = runs.selectExpr(*ROW_KEY, "n_words", "place", f"posexplode(array({', '.join(joined)})) AS (kind, token)")
-    vocabulary = passages.selectExpr("explode(tokens) AS token", "true AS known").distinct()
-    # The other route would shuffle every shingle of the corpus, which is worth a much larger broadcast to avoid.
-    marked = look_up(shingles, vocabulary, ["token"], "left", ROW_KEY, allowance=32)
-    kept = extend(marked, is_first="coalesce(place, 0) = 0 AND kind = 0").filter("is_first OR known")
-    return kept.selectExpr(*ROW_KEY, "n_words", "is_first", "place", "if(known, token, NULL) AS token")
+    joined = ", ".join(" || ' ' || ".join(words) for words in shingles)
+    return flagged.filter("is_first OR is_candidate").selectExpr(
+        *ROW_KEY, "n_words", "is_first", "place", f"if(is_candidate, elt(kind + 1, {joined}), NULL) AS token"
+    )
 
 
 def _verified_windows(blocks: DataFrame, stride: int) -> DataFrame:

@@ -19,9 +19,9 @@ _RAREST_FIRST = "sort_array(collect_set(struct(frequency, token))).token"
 def containing_blocks(occurrences: DataFrame, templates: DataFrame, threshold: float, stride: int) -> DataFrame:
     """Every pair of a block and a template of whose distinct tokens the block holds a share of `threshold` or more.
 
-    `occurrences` has a row key, a `place` and a `token` for each token in the corpus that any template has.
-    `templates` has a `template_id` and its `tokens`. Block n of a text spans the places from n * `stride` up to
-    (n + 2) * `stride`, so each stretch of `stride` places lies within the block in whose first half it starts.
+    `occurrences` has a row key, a `place` and a `token` for each token in the corpus that any template has, and may
+    have others. `templates` has a `template_id` and its `tokens`. Block n of a text spans the places from n * `stride`
+    up to (n + 2) * `stride`, so each stretch of `stride` places lies within the block in whose first half it starts.
 
     The result has the row key, `block`, its `places` as sorted (place, token) pairs, the template's columns, its
     `size` in distinct tokens, how many are `needed`, and the `overlap`.

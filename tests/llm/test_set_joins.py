@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from normwright.errors import InputError
+from normwright.llm import key_filter
 from normwright.llm.decontamination import contamination, drop_contaminated, find_passages
 from normwright.llm.licenses import TEMPLATES, scan_licenses
 from normwright.llm.set_join import containing_blocks
@@ -60,10 +61,11 @@ def test_a_license_scan_of_nothing_and_with_unusable_templates(spark):
         scan_licenses(documents(spark, []), [("short", "two words")])
 
 
-@pytest.mark.parametrize("route", ["broadcast", "shuffled"])
-def test_hits_equal_those_of_trying_every_window(spark, request, route):
-    if route == "shuffled":
+@pytest.mark.parametrize("route", ["broadcast", "shuffled with a full filter"])
+def test_hits_equal_those_of_trying_every_window(spark, request, monkeypatch, route):
+    if route != "broadcast":
         request.getfixturevalue("never_broadcast")
+        monkeypatch.setattr(key_filter, "WORDS", 4)
     random = Random(6)
     items = [(at, " ".join(prose(at, length, 3))) for at, length in enumerate([4, 5, 9, 12, 13, 14, 40, 40])]
     items += [(20, "É é"), (21, "ONE"), (22, None), (23, "?"), (24, "a " * 20), (None, "no id")]
