@@ -1,20 +1,15 @@
 """The command line. Every job is a command whose options are the job's parameters."""
 
-import argparse
-import inspect
-import logging
-import sys
-from collections.abc import Callable, Sequence
-from typing import get_args
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from normwright import streaming
+from normwright.commands import Commands, run_command, summary
 from normwright.errors import InputError
 from normwright.jobs import cycle, reconcile, schedules, sites, transfer, upkeep
 from normwright.queries.catalog import all_queries
-from normwright.session import build_session
-from normwright.sources.scratch import scratch_scope
 from normwright.sources.tables import replace_table, require_apart
 from normwright.streaming.job import StreamJob
 
@@ -67,57 +62,34 @@ STREAMS: dict[str, type[StreamJob]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def list_queries() -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name:34} {summary(query)}")
+
+
+def main(arguments: list[str] | None = None) -> int:
     """Run one command. The exit status is 2 when its inputs are not fit for it."""
-    options = vars(_parser().parse_args(arguments))
-    command = options.pop("command")
+    command, options = _commands().parse(arguments)
     if command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:34} {_summary(query)}")
+        list_queries()
         return 0
-
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("normwright").setLevel(logging.INFO)
-    try:
-        _run(build_session(), command, options)
-    except InputError as error:
-        print(f"{command}: {error}", file=sys.stderr)
-        return 2
-    return 0
+    return run_command(command, partial(_run, command=command, options=options))
 
 
 def _run(spark: SparkSession, command: str, options: dict) -> None:
-    with scratch_scope(spark):
-        if command in JOBS:
-            JOBS[command](spark, **options)
-        else:
-            every = options.pop("every")
-            STREAMS[command](spark, **options).start(every).awaitTermination()
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("normwright", description="Plan labor and equipment from material and norms.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("list", help="List the ready-made queries.")
-    for name, job in (JOBS | STREAMS).items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
-        if name in STREAMS:
-            command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    return parser
-
-
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
-    kind = int if int in (parameter.annotation, *get_args(parameter.annotation)) else str
-    if parameter.annotation is bool:
-        command.add_argument(flag, action="store_true")
-    elif parameter.default is parameter.empty:
-        command.add_argument(flag, type=kind, required=True)
+    if command in JOBS:
+        JOBS[command](spark, **options)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
-
-
-def _summary(documented: Callable) -> str:
-    return inspect.getdoc(documented).splitlines()[0]
+        every = options.pop("every")
+        STREAMS[command](spark, **options).start(every).awaitTermination()
+
+
+def _commands() -> Commands:
+    commands = Commands("normwright", "Plan labor and equipment from material and norms.")
+    commands.add("list", list_queries)
+    for name, job in JOBS.items():
+        commands.add(name, job)
+    for name, stream in STREAMS.items():
+        commands.add(name, stream).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    return commands
