@@ -3,8 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder with the other tables.
 """
 
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from normwright.commands import Commands, run_command
+from normwright.jobs.cycle import Stages
 from normwright.llm import bpe
 from normwright.llm.corpus import over_all_cores
 from normwright.llm.decontamination import drop_contaminated
@@ -12,9 +17,13 @@ from normwright.llm.near_duplicates import drop_near_duplicates
 from normwright.llm.personal_data import redact_personal_data, train_tagger
 from normwright.llm.queries import default_vocabulary
 from normwright.llm.toxicity import drop_toxic, train_toxicity_chain
+from normwright.operators.checks import require_inputs
 from normwright.operators.frames import extend
-from normwright.queries.data_folder import table
+from normwright.queries.data_folder import path, paths, table
 from normwright.sources.scratch import materialize
+from normwright.sources.tables import read_table, require_apart
+
+INPUTS = {"documents": ["doc_id", "text"], "labels": ["doc_id", "toxic"], "benchmark": ["item_id", "text"]}
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +68,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def prepare(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Apply all stages, and keep the result of each as a table of its name below the output folder.
+
+    A restart keeps the finished stages as long as the input tables are unchanged. Another vocabulary needs another
+    output folder. Returns the last table.
+    """
+    require_apart(spark, [output], paths(data_dir, *INPUTS))
+    require_inputs(**{name: (read_table(spark, path(data_dir, name)), columns) for name, columns in INPUTS.items()})
+    stored, docs = Stages(spark, output, paths(data_dir, *INPUTS)), table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored.table(name, partial(stage, spark, docs, data_dir))
+    return docs
+
+
+def main(arguments: list[str] | None = None) -> int:
+    """Run the pipeline from the command line. The exit status is 2 when its inputs are not fit for it."""
+    commands = Commands("corpus_pipeline.py", "Turn raw documents into token ids.")
+    commands.add("prepare", prepare)
+    name, options = commands.parse(arguments)
+    return run_command(name, partial(prepare, **options))
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -67,3 +67,24 @@ def test_the_pipeline_accepts_empty_tables(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table(spark, data_folder("sf0.001"), name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_restarted_pipeline_keeps_its_finished_stages(spark, tmp_path, monkeypatch):
+    started = []
+
+    def even(spark, docs, sf_dir):
+        started.append("even")
+        return docs.filter("doc_id % 2 = 0")
+
+    def failing(spark, docs, sf_dir):
+        raise RuntimeError("stopped")
+
+    folder = data_folder("sf0.001")
+    arguments = ["prepare", "--data-dir", folder, "--output", str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("tokens", failing)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("tokens", corpus_pipeline.tokenize)])
+    assert corpus_pipeline.main(arguments) == 0 and started == ["even"]
+    expected = table(spark, folder, "documents").filter("doc_id % 2 = 0")
+    assert tuples(spark.read.parquet(f"{tmp_path}/tokens"), "doc_id") == tuples(expected, "doc_id")
