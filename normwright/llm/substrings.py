@@ -41,6 +41,9 @@ RESULT_SCHEMA = (
     "repeats array<struct<start: long, n_words: long, source_id: long, source_start: long>>"
 )
 
+# With more shards than this, a task takes several in turn, since Spark tracks every pair of tasks in a shuffle.
+MOST_TASKS = 50_000
+
 _MESSAGES = "shard int, sender int, entries binary"
 # A probe is 31 bits of fingerprint and a 1; an indexed block ends in 0. A false hit fails its extension.
 _PROBE = np.dtype("<u4")
@@ -66,7 +69,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_bytes
     count = max(task_count(documents.sparkSession), math.ceil(size / shard_bytes))
 
     def by_shard(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(count, "shard").groupBy("shard")
+        return rows.repartitionById(min(count, MOST_TASKS), "shard").groupBy("shard")
 
     def with_texts(answers: DataFrame, step: Callable, schema: str) -> DataFrame:
         paired = shards.cogroup(by_shard(answers))
@@ -200,11 +203,13 @@ def _pack(sender: int, receivers: np.ndarray, entries: np.ndarray) -> pa.Table:
     order = np.argsort(receivers, kind="stable")
     receivers, entries = receivers[order], entries[order]
     firsts = np.flatnonzero(begins_run(receivers))
+    offsets = pa.array(np.append(firsts, len(entries)) * entries.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(entries.tobytes())
     return pa.table(
         {
             "shard": receivers[firsts].astype(np.int32),
             "sender": np.full(len(firsts), sender, np.int32),
-            "entries": pa.array([part.tobytes() for part in np.split(entries, firsts)[1:]], pa.binary()),
+            "entries": pa.Array.from_buffers(pa.binary(), len(firsts), [None, offsets, data]),
         }
     )
 

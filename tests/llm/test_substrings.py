@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from normwright.llm import substrings
 from normwright.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, runs
 from tests.support import in_order, tuples
@@ -60,3 +61,13 @@ def test_a_very_long_text_and_an_empty_table(spark):
     result = remove_repeated_passages(documents(spark, [(1, text), (2, f"new {text}")]))
     assert tuples(result, "doc_id", "n_removed") == [(1, 0), (2, 300_000)]
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_a_task_takes_several_shards_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "MOST_TASKS", 3)
+    rows = [(at, " ".join(prose(at, 60, 3))) for at in range(100)]
+    result = remove_repeated_passages(documents(spark, rows), 8, shard_bytes=500)
+    found = result.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {row.task for row in found} == {0, 1, 2}
+    cut = in_order((row.doc_id, row.n_words, row.n_removed, row.text.encode().split()) for row in found)
+    assert cut == by_brute_force(rows, 8)
