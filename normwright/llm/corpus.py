@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from normwright.llm import key_filter
 from normwright.llm.words import portions
 from normwright.operators.frames import extend
 from normwright.operators.joins import join_on, join_salted
-from normwright.operators.skew import task_count
+from normwright.operators.skew import hot_values, task_count
 from normwright.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES = 16 << 20
@@ -50,22 +51,33 @@ def per_text(
     return F.arrow_udf(evaluate, returns).asNondeterministic()(whole_text(text).cast("binary"))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], *, wide: bool = False
+) -> DataFrame:
     """Join `rows`, among which any key may be hot, to a smaller `table`. Null keys match.
 
     The table is written and measured first. Up to `BROADCAST_BYTES` it is broadcast; beyond that both sides are
-    shuffled, and the rows of a hot key are dealt out by a hash of `spread_by`.
+    shuffled, and the rows of a hot key are dealt out by a hash of `spread_by`. `wide` rows, which carry whole texts,
+    bypass that shuffle where a Bloom filter shows that they have no match; a left or anti join then reads them twice.
     """
-    stored, measured = materialize_measured(table, size="sum(16 + octet_length(CAST(struct(*) AS string)))")
+    size = "sum(16 + octet_length(CAST(struct(*) AS string)))"
+    stored, measured = materialize_measured(table, size=size, entries="count(*)")
     if (measured["size"] or 0) <= BROADCAST_BYTES:
         return join_on(rows, F.broadcast(stored), keys, how)
-    return join_salted(rows, stored, keys, how, spread_by=spread_by)
+    if not wide or measured["entries"] > key_filter.CAPACITY:
+        return join_salted(rows, stored, keys, how, spread_by=spread_by)
+
+    alike = (F.col(name).cast(kind) for name, kind in rows.select(*keys).dtypes)
+    flagged = key_filter.flag_candidates(rows, F.xxhash64(*keys), stored.select(F.xxhash64(*alike)))
+    candidates, misses = (flagged.filter(F.col("is_candidate") == side).drop("is_candidate") for side in (True, False))
+    joined = join_salted(candidates, stored, keys, how, hot=hot_values(rows, keys), spread_by=spread_by)
+    return joined if how in ("inner", "semi") else joined.unionByName(misses, allowMissingColumns=True)
 
 
 def drop_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """`documents`, with all their columns, less the rows whose `ROW_KEY` is in `unwanted`."""
     keyed = documents.select(*row_key(), F.struct("*").alias("row"))
-    return look_up(keyed, unwanted.select(ROW_KEY).distinct(), ROW_KEY, "anti", ROW_KEY).select("row.*")
+    return look_up(keyed, unwanted.select(ROW_KEY).distinct(), ROW_KEY, "anti", ROW_KEY, wide=True).select("row.*")
 
 
 def over_all_cores(df: DataFrame, key: str) -> DataFrame:

@@ -73,7 +73,7 @@ def remove_frequent_lines(documents: DataFrame, host: Column | str = "source", l
     changed = _verdicts(documents, host, limits).filter("NOT kept OR size(removed_lines) > 0")
     changes = changed.select(*_TEXT_KEY, "kept", "removed_lines").distinct()
     keyed = documents.select(*_text_key(host), "doc_id", whole_text().alias("text"), F.struct("*").alias("row"))
-    kept = look_up(keyed, changes, _TEXT_KEY, "left", ["doc_id"]).filter("kept IS NOT false")
+    kept = look_up(keyed, changes, _TEXT_KEY, "left", ["doc_id"], wide=True).filter("kept IS NOT false")
     staying = "array_except(sequence(0, size(lines) - 1), removed_lines)"
     cleaned = F.expr(f"if(kept, array_join(transform({staying}, number -> lines[number]), '\\n'), text)")
     rows = extend(kept, lines="split(text, '\\n')").select(F.col("row").withField("text", cleaned).alias("row"))

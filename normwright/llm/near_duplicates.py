@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normwright.llm.components import connected_components
-from normwright.llm.corpus import look_up, per_text, whole_text
+from normwright.llm.corpus import look_up, per_text, row_key, whole_text
 from normwright.llm.probminhash import (
     band_keys,
     probability_jaccard,
@@ -33,7 +33,7 @@ from normwright.llm.probminhash import (
 from normwright.llm.words import nested, structs
 from normwright.operators.frames import extend, summarize
 from normwright.operators.skew import task_count
-from normwright.sources.scratch import materialize, materialize_counted
+from normwright.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Each side of a tile holds at most this much text. Within the range of texts, tiles shrink until all tasks have some.
 TILE_BYTES = 2 << 20
@@ -63,6 +63,28 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     null and empty texts form one class. Rows without id are left out. An id repeated with different texts gets the
     smallest of their classes, and may join them. Other columns are ignored; no rows give no rows.
     """
+    return _classes(documents, similarity).drop("id_rows")
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep of each class one row with its smallest id, and all rows without id. All columns pass through.
+
+    Of several rows with that id, the one whose text has the lowest hash stays.
+    """
+    affected, counts = materialize_measured(
+        _classes(documents, similarity).filter("class_id != doc_id OR id_rows > 1"), kept="count_if(class_id = doc_id)"
+    )
+    rows = documents.select(*row_key(), F.struct("*").alias("row"))
+    among = partial(look_up, rows, keys=["doc_id"], spread_by=["text_hash"], wide=True)
+    kept = among(affected.select("doc_id"), how="anti").select("row.*")
+    if not counts["kept"]:
+        return kept
+    repeated = among(affected.filter("class_id = doc_id").select("doc_id"), how="semi")
+    return kept.union(summarize(repeated, ["doc_id"], row="min_by(row, text_hash)").select("row.*"))
+
+
+def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each id with its class and its number of rows."""
     texts = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     sketch = per_text(partial(_sketch, similarity), "content binary, bytes long, buckets array<long>")
     sketches = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
@@ -72,21 +94,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     classed = _with_classes(originals.select("content", "doc_id", "copies"), _components(originals, texts, similarity))
     grouped = classed.filter("copies > 1 OR class_id != doc_id").select("content", "class_id")
     everyone = look_up(sketches.select("doc_id", "content"), grouped, ["content"], "left", ["doc_id"])
-    return summarize(everyone, ["doc_id"], class_id="min(coalesce(class_id, doc_id))")
-
-
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep of each class one row with its smallest id, and all rows without id. All columns pass through."""
-    keepers = near_duplicate_classes(documents, similarity).filter("class_id = doc_id").select("doc_id")
-    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    kept = rows.join(keepers, "doc_id", "semi").dropDuplicates(["doc_id"])
-    return kept.select("row.*").union(documents.filter("doc_id IS NULL"))
+    return summarize(everyone, ["doc_id"], class_id="min(coalesce(class_id, doc_id))", id_rows="count(*)")
 
 
 def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of all verified links between distinct texts."""
     members, count = materialize_counted(_bucket_members(originals))
-    texts = materialize(look_up(texts, members.select("doc_id").distinct(), ["doc_id"], "semi", ["text"]).distinct())
+    compared = members.select("doc_id").distinct()
+    texts = materialize(look_up(texts, compared, ["doc_id"], "semi", ["text"], wide=True).distinct())
     around_pivots = members.selectExpr("pivot AS bucket", "doc_id", "bytes", "doc_id AS class_id").distinct()
     components = connected_components(_links(extend(around_pivots, asks="doc_id = bucket"), count, texts, similarity))
 

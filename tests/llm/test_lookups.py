@@ -3,7 +3,10 @@
 import pytest
 
 from normwright.llm import key_filter
+from normwright.llm.corpus import look_up
 from normwright.llm.key_filter import flag_candidates
+from normwright.operators.joins import join_on
+from tests.support import frame, tuples
 
 
 @pytest.mark.parametrize(("keys_per_word", "false_share"), [(0, 0), (2, 0.002), (16, 0.2)])
@@ -11,6 +14,14 @@ def test_the_filter_passes_every_key_and_few_others(spark, monkeypatch, keys_per
     monkeypatch.setattr(key_filter, "WORDS", 1000)
     keys, others = 1000 * keys_per_word, 100_000
     flagged = flag_candidates(spark.range(keys + others), "xxhash64(id)", spark.range(keys).selectExpr("xxhash64(id)"))
-    found, false = flagged.filter("is_candidate").selectExpr(f"count_if(id < {keys})", f"count_if(id >= {keys})").first()
+    found, passed = flagged.filter("is_candidate").selectExpr(f"count_if(id < {keys})", "count(*)").first()
     assert flagged.columns == ["id", "is_candidate"]
-    assert found == keys and false <= false_share * others
+    assert found == keys and passed - found <= false_share * others
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_wide_rows_that_bypass_the_shuffle_change_no_result(spark, never_broadcast, monkeypatch, how):
+    monkeypatch.setattr(key_filter, "WORDS", 2)
+    rows = frame(spark, "id int, key long", enumerate([*range(200), *[3, 4, None] * 40]))
+    table = frame(spark, "key int, value string", [(key, f"for {key}") for key in (None, *range(0, 150, 3))])
+    assert tuples(look_up(rows, table, ["key"], how, ["id"], wide=True)) == tuples(join_on(rows, table, ["key"], how))
