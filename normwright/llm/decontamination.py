@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normwright.llm.corpus import ROW_KEY, drop_rows, row_key, whole_text
+from normwright.llm.corpus import ROW_KEY, drop_rows, look_up, row_key, whole_text
 from normwright.llm.key_filter import flag_candidates
 from normwright.llm.set_join import containing_blocks
 from normwright.operators.frames import extend, summarize
@@ -21,6 +21,9 @@ from normwright.sources.scratch import materialize, materialize_measured
 # After lower-casing: digits, a to z, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_PASSAGE_ID = "unhex(md5(array_join(words, ' ')))"
+_VERBATIM = "filter(matches, match -> match.verbatim)"
+
 
 def find_passages(
     documents: DataFrame, items: DataFrame, window: int | None = 13, threshold: float = 0.8, shingle_words: int = 5
@@ -30,10 +33,11 @@ def find_passages(
     Passages are all runs of `window` words of the `items` (`item_id`, `text`); a shorter item is one passage, as is
     every item if `window` is None. A match is a stretch of the passage's length that begins with one of its shingles
     and holds a share of `threshold` or more of them. It has its `start` and `end` in words from 0, that
-    `containment`, whether it is the passage `verbatim`, and the `item_ids` that have the passage.
+    `containment`, whether it is the passage `verbatim`, and the `passage_id`, which `passage_items` resolves.
+    A stretch that holds several passages names the closest, so the matches of a text do not grow with the benchmark.
 
     Null and empty texts have no words and match nothing, on either side. Repeated document rows each get their row,
-    null ids included. Repeated items count once; an item without id matches but is not listed. Other columns are
+    null ids included. A passage counts once, however many items have it, with or without id. Other columns are
     ignored. Without items nothing matches, and no documents give no rows.
     """
     passages, shape = materialize_measured(
@@ -45,7 +49,9 @@ def find_passages(
 
     stride = shape["stride"] or 1
     windows = _verified_windows(containing_blocks(occurrences, passages, threshold, stride), stride)
-    found = summarize(windows, ROW_KEY, matches="sort_array(collect_set(match))")
+    closest = summarize(windows, [*ROW_KEY, "start", "end"], best="max(struct(verbatim, containment, passage_id))")
+    match = "struct(start, end, best.containment, best.verbatim, best.passage_id)"
+    found = summarize(closest, ROW_KEY, matches=f"sort_array(collect_list({match}))")
     everyone = join_on(scanned.filter("is_first").select(*ROW_KEY, "n_words"), found, ROW_KEY, "left")
     return extend(everyone, matches="coalesce(matches, array())")
 
@@ -53,22 +59,36 @@ def find_passages(
 def contamination(found: DataFrame, percent: int = 5) -> DataFrame:
     """Judge the result of `find_passages` by its verbatim matches.
 
-    Adds `n_hit`, the words inside any of them, their distinct `item_ids`, and `contaminated`: whether there are such
-    words and they make up `percent` of the text or more. `n_near` counts the words inside any match at all.
+    Adds `n_hit`, the words inside any of them, and `contaminated`: whether there are such words and they make up
+    `percent` of the text or more. `n_near` counts the words inside any match at all.
     """
-    exact = "filter(matches, match -> match.verbatim)"
-    counted = extend(
-        found,
-        n_hit=_words_inside(exact),
-        n_near=_words_inside("matches"),
-        item_ids=f"array_distinct(flatten({exact}.item_ids))",
-    )
+    counted = extend(found, n_hit=_words_inside(_VERBATIM), n_near=_words_inside("matches"))
     return extend(counted, contaminated=f"n_hit > 0 AND 100 * n_hit >= {percent} * n_words")
 
 
+def passage_items(items: DataFrame, window: int | None = 13) -> DataFrame:
+    """One row for each `passage_id` and each `item_id` that has it. Items without id are left out."""
+    identified = _item_runs(items.filter("item_id IS NOT NULL"), window)
+    return identified.selectExpr(f"{_PASSAGE_ID} AS passage_id", "item_id").distinct()
+
+
+def name_items(found: DataFrame, items: DataFrame, window: int | None = 13) -> DataFrame:
+    """Add to the result of `find_passages` the sorted `item_ids` of which each document has a passage verbatim.
+
+    Items enter only here, as rows: an instruction that opens thousands of them is one passage in the join, and no
+    row ever holds more ids than its own document quotes.
+    """
+    stored = materialize(found)
+    quoted = stored.selectExpr(*ROW_KEY, f"explode(array_distinct({_VERBATIM}.passage_id)) AS passage_id")
+    holders = look_up(quoted, passage_items(items, window), ["passage_id"], "inner", ROW_KEY)
+    named = summarize(holders, ROW_KEY, item_ids="sort_array(collect_set(item_id))")
+    return extend(join_on(stored, named, ROW_KEY, "left"), item_ids="coalesce(item_ids, array())")
+
+
 def drop_contaminated(documents: DataFrame, items: DataFrame, window: int | None = 13, percent: int = 5) -> DataFrame:
     """The rows of `documents`, with all their columns, that `contamination` does not call contaminated."""
-    judged = contamination(find_passages(documents, items, window), percent)
+    # Only verbatim matches decide, and these hold all shingles of their passage.
+    judged = contamination(find_passages(documents, items, window, threshold=1), percent)
     return drop_rows(documents, judged.filter("contaminated"))
 
 
@@ -77,17 +97,20 @@ def _words() -> Column:
     return F.regexp_extract_all(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
 
 
-def _passages(items: DataFrame, window: int | None, shingle_words: int) -> DataFrame:
-    """Each distinct passage as a template: its shingles of `width` words in text order, and its `item_ids`."""
+def _item_runs(items: DataFrame, window: int | None) -> DataFrame:
+    """The `words` of each passage of each item."""
     split = items.select("item_id", _words().alias("words")).filter("size(words) > 0")
     length = "size(words)" if window is None else f"least(size(words), {window})"
-    runs = split.selectExpr("item_id", f"explode({_runs('words', length)}) AS words")
-    distinct = summarize(runs, ["words"], item_ids="sort_array(collect_set(item_id))")
+    return split.selectExpr("item_id", f"explode({_runs('words', length)}) AS words")
+
+
+def _passages(items: DataFrame, window: int | None, shingle_words: int) -> DataFrame:
+    """Each distinct passage as a template: its shingles of `width` words in text order."""
+    distinct = _item_runs(items, window).select("words").distinct()
     return extend(distinct, width=f"least(size(words), {shingle_words})").selectExpr(
-        "unhex(md5(array_join(words, ' '))) AS template_id",
+        f"{_PASSAGE_ID} AS template_id",
         f"transform({_runs('words', 'width')}, run -> array_join(run, ' ')) AS tokens",
         "width",
-        "item_ids",
     )
 
 
@@ -123,8 +146,11 @@ def _verified_windows(blocks: DataFrame, stride: int) -> DataFrame:
     passing = extend(windows, overlap="size(array_distinct(inside))").filter("overlap >= needed")
     return passing.selectExpr(
         *ROW_KEY,
-        "struct(start, array_max(filter(places.place, place -> place < start + size(tokens))) + width AS end,"
-        " overlap / size AS containment, inside = tokens AS verbatim, item_ids) AS match",
+        "start",
+        "array_max(filter(places.place, place -> place < start + size(tokens))) + width AS end",
+        "overlap / size AS containment",
+        "inside = tokens AS verbatim",
+        "template_id AS passage_id",
     )
 
 

@@ -109,8 +109,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in 13-word runs of benchmark items, those items, and the verdict."""
-    found = decontamination.find_passages(_documents(spark, data_dir), table(spark, data_dir, "benchmark"))
-    return decontamination.contamination(found).selectExpr(
+    items = table(spark, data_dir, "benchmark")
+    found = decontamination.find_passages(_documents(spark, data_dir), items)
+    return decontamination.contamination(decontamination.name_items(found, items)).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

@@ -6,7 +6,7 @@ import pytest
 
 from normwright.errors import InputError
 from normwright.llm import key_filter
-from normwright.llm.decontamination import contamination, drop_contaminated, find_passages
+from normwright.llm.decontamination import contamination, drop_contaminated, find_passages, name_items, passage_items
 from normwright.llm.licenses import TEMPLATES, scan_licenses
 from normwright.llm.set_join import containing_blocks
 from tests.llm.corpora import ODD_TEXTS, documents, plain_words, prose, runs
@@ -88,18 +88,30 @@ def test_hits_equal_those_of_trying_every_window(spark, request, monkeypatch, ro
         item_ids = sorted({item_id for _, run in found for item_id in windows[run]} - {None})
         expected.append((doc_id, len(words), hit, item_ids, hit > 0 and 20 * hit >= len(words)))
 
-    judged = contamination(find_passages(documents(spark, rows), documents(spark, items, ITEMS)))
-    listed = judged.selectExpr("doc_id", "n_words", "n_hit", "sort_array(item_ids) AS items", "contaminated")
-    assert tuples(listed) == in_order(expected)
+    benchmark = documents(spark, items, ITEMS)
+    judged = contamination(name_items(find_passages(documents(spark, rows), benchmark), benchmark))
+    assert tuples(judged, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == in_order(expected)
+
+
+def test_an_instruction_that_opens_many_items_does_not_multiply_the_matches(spark):
+    instruction = " ".join(prose("instruction", 13))
+    items = frame(spark, ITEMS, [(at, f"{instruction} q{at}") for at in range(5000)])
+    (named,) = name_items(find_passages(documents(spark, [(1, f"{instruction} and")]), items), items).collect()
+    assert [match[:4] for match in named.matches] == [(0, 13, 1.0, True), (1, 13, 8 / 9, False)]
+    assert named.item_ids == list(range(5000))
+    kept = drop_contaminated(documents(spark, [(1, f"{instruction} and " * 2000), (2, "clean")]), items)
+    assert tuples(kept, "doc_id") == [(2,)]
 
 
 def test_a_whole_item_matches_despite_an_edit_but_not_when_it_is_torn_apart(spark):
     item = prose("item", 44)
     texts = [["x", *item], [*item[:20], "changed", *item[21:]], [*item[:22], *prose("gap", 20), *item[22:]]]
     rows = documents(spark, enumerate(map(" ".join, texts)))
-    found = find_passages(rows, frame(spark, ITEMS, [(7, " ".join(item))]), window=None).collect()
-    first = {row.doc_id: row.matches[:1] for row in found}
-    assert first == {0: [(1, 45, 1.0, True, [7])], 1: [(0, 44, 35 / 40, False, [7])], 2: []}
+    items = frame(spark, ITEMS, [(7, " ".join(item))])
+    ((passage_id, item_id),) = tuples(passage_items(items, window=None))
+    first = {row.doc_id: row.matches[:1] for row in find_passages(rows, items, window=None).collect()}
+    assert first == {0: [(1, 45, 1.0, True, passage_id)], 1: [(0, 44, 35 / 40, False, passage_id)], 2: []}
+    assert item_id == 7
 
 
 def test_contaminated_rows_go_and_an_empty_benchmark_drops_nothing(spark):
