@@ -2,16 +2,19 @@
 
 The field labels names, secrets, and the parts of an identifier that turn up again without their telling form: the
 account of an e-mail address, or the last digits of a card or phone number. Evidence at one mention of a word reaches
-all its other mentions in the text through skip edges. Only *marked* words can be personal: those with a capital or
-a digit, in an identifier, or after an equals sign or colon. The others serve as their context.
+all its other mentions in the text through skip edges, also those in another case, without accents or with a final s.
+Only *marked* words can be personal: those with a capital or a digit, in an identifier, or after an equals sign or
+colon. The others serve as their context.
 """
 
 import re
+import unicodedata
 from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Row
 
 from normwright.llm.corpus import draw_rows, per_text, within_bytes
@@ -28,6 +31,12 @@ _LABEL_OF_KIND = {"email": "account", "ip": "number", "card": "number", "phone":
 _ANY_CUE = re.compile("|".join(rf"\b{re.escape(cue)}\W" for cue in NAME_CUES + SECRET_CUES), re.IGNORECASE)
 # Shorter words get no skip edges: they recur by chance.
 _SHORTEST_WORD, _SHORTEST_ACCOUNT = 3, 5
+_SHORTEST_STEM = 4
+_ACCENTS = re.compile("[\u0300-\u036f]")
+# ASCII signs, each with the typographic ones that are read as it.
+_SIGNS = {'"': "“”„«»", "'": "‘’‚‹›", "-": "‐‑", ",": "–—", ".": "…", " ": "\u00a0\u2009\u202f\u3000¡¿•"}
+_PLAIN_SIGN = {sign.encode(): plain.encode() for plain, signs in _SIGNS.items() for sign in signs}
+_TYPOGRAPHIC = re.compile(b"|".join(_PLAIN_SIGN))
 # The capital letters that take one or two bytes, as the number that these bytes spell.
 _CAPITALS = np.array([int.from_bytes(chr(code).encode()) for code in range(0x800) if chr(code).isupper()])
 
@@ -90,7 +99,7 @@ class Tokens:
 
     def __init__(self, texts: Sequence[bytes]):
         self.identifiers = [find_identifiers(text.decode()) for text in texts]
-        self._words = words = Words(texts, ALPHANUMERIC)
+        self._words = words = Words([_with_plain_signs(text) for text in texts], ALPHANUMERIC)
         data = np.frombuffer(words.data, np.uint8)
         self._continuations = np.flatnonzero(data >> 6 == 2)
 
@@ -104,7 +113,7 @@ class Tokens:
         self.ruled, self._owners = ruled[self.marked], words.owners()[self.marked]
 
     def graph(self) -> Graph:
-        """Chain edges join marked neighbors in a phrase. Skip edges join each mention of a word to its first."""
+        """Chain edges join marked neighbors in a phrase. Skip edges join each word to the first with its stem."""
         words, marked, lowered = self._words, self.marked, self._words.data.lower()
         starts, ends = words.starts[marked], words.ends[marked]
         word, shape = hash_spans(lowered, starts, ends), self._shapes[marked]
@@ -129,7 +138,9 @@ class Tokens:
         numbers = np.arange(len(marked))
         joined = np.flatnonzero((after[:-1] == marked[1:]) & (starts[1:] - ends[:-1] == 1))
         shortest = np.where(self.ruled == LABELS.index("account"), _SHORTEST_ACCOUNT, _SHORTEST_WORD)
-        mentions = _combined(0, [word, np.where(ends - starts >= shortest, self._owners, ~numbers)])
+        _, spelled, spellings = np.unique(word, return_index=True, return_inverse=True)
+        stems = np.array([_stem(lowered[start:end]) for start, end in zip(starts[spelled], ends[spelled])], np.uint64)
+        mentions = _combined(0, [stems[spellings], np.where(ends - starts >= shortest, self._owners, ~numbers)])
         _, firsts, groups, sizes = np.unique(mentions, return_index=True, return_inverse=True, return_counts=True)
         skip = np.array([firsts[groups], numbers])[:, firsts[groups] != numbers]
         chain = np.array([joined, joined + 1])
@@ -169,6 +180,18 @@ class Tokens:
         return offsets - np.searchsorted(self._continuations, offsets)
 
 
+def _with_plain_signs(text: bytes) -> bytes:
+    """One code point replaces one, so spans stay where they are."""
+    return text if text.isascii() else _TYPOGRAPHIC.sub(lambda sign: _PLAIN_SIGN[sign[0]], text)
+
+
+def _stem(word: bytes) -> int:
+    """A hash of a word whose A to Z are in lower case, without other case, accents, and a plural or genitive s."""
+    if not word.isascii():
+        word = _ACCENTS.sub("", unicodedata.normalize("NFKD", word.decode()).casefold()).encode()
+    return xxhash.xxh3_64_intdigest(word.removesuffix(b"s") if len(word) > _SHORTEST_STEM and word.isalpha() else word)
+
+
 def _combined(kind: int, parts: list[np.ndarray]) -> np.ndarray:
     hashes = np.full(len(parts[0]), kind + 1, np.uint64)
     for part in parts:

@@ -88,6 +88,17 @@ def test_a_cue_reaches_other_mentions_but_only_in_its_own_text(tagger):
     assert find_spans(tagger, [b"Ask Dr. Okafor", later.encode()])[1] == []
 
 
+@pytest.mark.parametrize("mention", ["Müllers", "MÜLLER", "Muller", "Mu\u0308ller"])
+def test_a_cue_reaches_similar_spellings(tagger, mention):
+    found = tagged(tagger, f"Ask Dr. Müller. Later we saw {mention} near Mülheim.")
+    assert found == [("name", "Müller"), ("name", mention)]
+
+
+@pytest.mark.parametrize("mention", ["Okafor’s", "“Okafor”", "«\u00a0Okafor\u00a0»", "it—Okafor…", "¿Okafor?"])
+def test_typographic_signs_hide_no_mention(tagger, mention):
+    assert tagged(tagger, f"Ask Dr.\u00a0Okafor. Later we saw {mention} near it.") == [("name", "Okafor")] * 2
+
+
 def test_ordinary_prose_gains_its_credentials_and_accounts_and_next_to_nothing_else(spark, tagger):
     docs, with_others = table(spark, data_folder("sf0.01"), "documents"), 0
     for text, spans in docs.select("text", personal_spans(tagger)).collect():
