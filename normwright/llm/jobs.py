@@ -72,7 +72,7 @@ def drop_near_duplicates(spark: SparkSession, documents: PathLike, output: PathL
 
 
 def remove_repeated_passages(spark: SparkSession, documents: PathLike, output: PathLike, window: int = 50) -> DataFrame:
-    """Store each id with its text less the passages of earlier documents, and with the sources of those."""
+    """Cut the passages of earlier documents from each text, and add the sources of those."""
     rows = _input(spark, documents, output, ["doc_id", "text"])
     return replace_table(substrings.remove_repeated_passages(rows, window), output)
 

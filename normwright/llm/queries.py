@@ -51,7 +51,7 @@ def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 50-word runs of an earlier one, and a digest of the words that stay."""
     spaced = r"trim(regexp_replace(text, r'\s{2,}+|[\x09-\x0D]', ' '))"
-    return remove_repeated_passages(table(spark, data_dir, "documents")).selectExpr(
+    return remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
         "doc_id", "n_words", "n_removed", f"sha2({spaced}, 256) AS kept_sha256", "bigint(size(repeats)) AS n_repeats"
     )
 

@@ -18,8 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from normwright.errors import InputError
+from normwright.functions.sql import quoted
 from normwright.llm.corpus import whole_text
 from normwright.llm.words import (
     GOLDEN,
@@ -60,18 +63,23 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_bytes
     `shard_bytes` of text at a time.
 
     Texts shorter than the window, null and empty ones too, lose nothing. Rows with equal ids are not sources for each
-    other, and a row without id comes after all others. Other columns are ignored; no rows give no rows.
+    other, and a row without id comes after all others. Other columns travel with the texts and follow these, unless
+    they have one of their names. No rows give no rows.
     """
     if window < 1:
         raise InputError("a window needs at least one word")
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    size = texts.selectExpr("coalesce(sum(length(text) + 32), 0)").first()[0]
+    result = StructType.fromDDL(RESULT_SCHEMA)
+    others = {f"other_{at}": name for at, name in enumerate(documents.columns) if name.lower() not in result.names}
+    carried = (F.col(quoted(name)).alias(alias) for alias, name in others.items())
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"), *carried)
+    row_bytes = " + ".join(["32 + length(text)", *(f"coalesce(octet_length(string({name})), 0)" for name in others)])
+    size = texts.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     count = max(task_count(documents.sparkSession), math.ceil(size / shard_bytes))
 
     def by_shard(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(min(count, MOST_TASKS), "shard").groupBy("shard")
 
-    def with_texts(answers: DataFrame, step: Callable, schema: str) -> DataFrame:
+    def with_texts(answers: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         paired = shards.cogroup(by_shard(answers))
         return paired.applyInArrow(lambda rows, received: step(_Shard(rows, window, count), received), schema)
 
@@ -81,18 +89,19 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_bytes
     anchors = by_shard(probes).applyInArrow(_find_anchors, _MESSAGES)
     extended = with_texts(anchors, _Shard.extend_hits, _MESSAGES)
     sources = by_shard(extended).applyInArrow(_find_sources, _MESSAGES)
-    return with_texts(sources, _Shard.cut_repeats, RESULT_SCHEMA)
+    schema = StructType([*result, *(texts.schema[name] for name in others)])
+    cut = with_texts(sources, partial(_Shard.cut_repeats, schema=to_arrow_schema(schema)), schema)
+    return cut.toDF(*result.names, *others.values())
 
 
 class _Shard:
     """The documents of one shard in id order, with the hash of the block that starts at each of their words."""
 
     def __init__(self, rows: pa.Table, window: int, buckets: int):
-        rows = rows.sort_by("doc_id")
+        self.rows = rows = rows.sort_by("doc_id")
         self.window, self.block, self.buckets = window, (window + 1) // 2, buckets
         self.send = partial(_pack, rows["shard"][0].as_py())
-        self.doc_ids = rows["doc_id"]
-        self.ranks = self.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
+        self.ranks = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         self.words = Words(rows["text"].to_pylist(), NON_SPACE)
         self.blocks = window_hashes(self.words.hashes(), self.block)
 
@@ -118,7 +127,7 @@ class _Shard:
         head, tail = self._halves(starts)
         return self.send(self._bucket(mix(head) + tail), np.rec.fromarrays(fields, dtype=_WINDOW))
 
-    def cut_repeats(self, sources: pa.Table) -> pa.Table:
+    def cut_repeats(self, sources: pa.Table, schema: pa.Schema) -> pa.Table:
         """Chain the windows that have an earlier source into repeats, and cut their words out."""
         _, known = _unpack(sources, _WINDOW)
         starts = np.flatnonzero(self.words.fit(self.window))
@@ -127,15 +136,14 @@ class _Shard:
         earlier = source["doc_id"] < self.ranks[self.words.owners()[starts]]
         starts, source = starts[earlier], source[earlier]
         removed = covered(np.bincount(starts, minlength=len(self.blocks)), self.window)
-        return pa.table(
-            {
-                "doc_id": self.doc_ids,
-                "text": self._without(removed),
-                "n_words": self.words.counts,
-                "n_removed": sum_between(removed, self.words.bounds),
-                "repeats": self._chains(starts, source),
-            }
-        )
+        columns = dict(zip(self.rows.column_names, self.rows.columns)) | {
+            "text": self._without(removed),
+            "n_words": self.words.counts,
+            "n_removed": sum_between(removed, self.words.bounds),
+            "repeats": self._chains(starts, source),
+        }
+        # Timestamps arrive in the session's time zone, but must go back in that of the schema.
+        return pa.table(columns).select(schema.names).cast(schema)
 
     def _chains(self, starts: np.ndarray, source: np.ndarray) -> pa.Array:
         """A chain goes on while the windows advance by one word both here and in the same source."""

@@ -56,6 +56,16 @@ def test_repeats_are_maximal_name_their_source_and_leave_the_spacing_alone(spark
     assert all(result[at].repeats == [(0, 80, 1, 3)] for at in range(3, 400))
 
 
+def test_other_columns_stay_with_their_rows(spark, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    others = {"seen.at": "timestamp_seconds(doc_id)", "tags": "map('a', array(doc_id))", "other_1": "nullif(doc_id, 1)"}
+    rows = documents(spark, [(2, "a b c"), (1, "a b")])
+    rows = rows.selectExpr("*", *(f"{value} AS `{name}`" for name, value in others.items()))
+    result, names = remove_repeated_passages(rows, window=2), ["doc_id", "shard", *others]
+    assert tuples(result, *names) == tuples(rows, *names)
+    assert tuples(result, "doc_id", "text", "n_words") == [(1, "a b", 2), (2, "c", 3)]
+
+
 def test_a_very_long_text_and_an_empty_table(spark):
     text = " ".join(prose("long", 300_000))
     result = remove_repeated_passages(documents(spark, [(1, text), (2, f"new {text}")]))
