@@ -40,7 +40,7 @@ def page_records(pages: DataFrame, date: str, revisit_bytes: int = 1000) -> Data
     named = extend(hashed, seed=f"md5(concat_ws(' ', {literal(date)}, digest, string(page_id), '', target_uri))")
     large = named.filter(f"length(html) >= {revisit_bytes}")
     groups = summarize(large, _PAYLOAD_KEY, pages="count(*)", original="max(struct(page_id, seed)).seed")
-    placed = look_up(named, groups.filter("pages > 1").drop("pages"), _PAYLOAD_KEY, "left", ["seed"])
+    placed = look_up(named, groups.filter("pages > 1").drop("pages"), _PAYLOAD_KEY, "left", ["seed"], wide=True)
 
     concurrent = f"array({_record_id('seed', 0)})"
     host, target = (f"regexp_extract(target_uri, {literal(_HOST_AND_TARGET)}, {group})" for group in (1, 2))

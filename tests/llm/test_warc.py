@@ -17,7 +17,10 @@ PAGES = "page_id long, url string, html string"
 LINKS = "record_id string, record_type string, concurrent_to array<string>"
 
 
-def test_pages_come_back_and_large_copies_revisit_the_largest_id(spark, tmp_path):
+@pytest.mark.parametrize("route", ["broadcast", "shuffled"])
+def test_pages_come_back_and_large_copies_revisit_the_largest_id(spark, tmp_path, request, route):
+    if route == "shuffled":
+        request.getfixturevalue("never_broadcast")
     large, small, forged = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     htmls = [large, large, large, small, small, None, "", forged, "y" * 3_000_000]
     rows = [(at, f"http://a.example/{at}\r\nWARC-Type: x", html) for at, html in enumerate(htmls)]
