@@ -18,8 +18,8 @@ from normwright.operators.frames import extend, summarize
 from normwright.operators.joins import join_on
 from normwright.sources.scratch import materialize, materialize_measured
 
-# After lower-casing: digits, a to z, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# After lower-casing: digits, a to z, and everything beyond ASCII. Written as a negation, it matches far more slowly.
+WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 
 _PASSAGE_ID = "unhex(md5(array_join(words, ' ')))"
 _VERBATIM = "filter(matches, match -> match.verbatim)"

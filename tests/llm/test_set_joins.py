@@ -93,6 +93,12 @@ def test_hits_equal_those_of_trying_every_window(spark, request, monkeypatch, ro
     assert tuples(judged, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == in_order(expected)
 
 
+def test_only_ascii_signs_separate_words(spark):
+    rows = [(code, f"a{chr(code)}b") for code in [*range(0x100), 0x2028, 0xD7FF, 0xE000, 0xFFFF, 0x1F642, 0x10FFFF]]
+    found = find_passages(documents(spark, rows), frame(spark, ITEMS, []))
+    assert tuples(found, "doc_id", "n_words") == [(code, len(plain_words(text))) for code, text in rows]
+
+
 def test_an_instruction_that_opens_many_items_does_not_multiply_the_matches(spark):
     instruction = " ".join(prose("instruction", 13))
     items = frame(spark, ITEMS, [(at, f"{instruction} q{at}") for at in range(5000)])
