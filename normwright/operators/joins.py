@@ -15,6 +15,7 @@ from normwright.operators.skew import (
     HotValues,
     hot_values,
     is_small_for_cluster,
+    only_looks_small,
     task_count,
     will_be_broadcast,
 )
@@ -55,9 +56,11 @@ def join_salted(
 
     The left side is sampled for its hot values unless they are given. If it is itself the result of a join, pass
     those of the table that it started from. `fans_out` says that the join multiplies rows, so that even a small
-    input is worth all cores.
+    input is worth all cores. A right side that `only_looks_small` is shuffled instead of being broadcast.
     """
-    if hot != NONE_HOT and not fans_out and will_be_broadcast(right):
+    if only_looks_small(right):
+        right = right.hint("merge")
+    elif hot != NONE_HOT and not fans_out and will_be_broadcast(right):
         return join_on(left, right, keys, how)
     pairs = _pairs(keys)
     hot = hot_values(left, [ours for ours, _ in pairs]) if hot is None else hot

@@ -19,6 +19,9 @@ HOT_ROWS = 20_000
 SMALL_INPUT_BYTES = 4 << 20
 SAMPLE_SHARE = 0.01
 
+# Compressed keys swell thirtyfold in a hash table, so the size on disk justifies a broadcast only up to this.
+BROADCAST_INPUT_BYTES = 4 << 20
+
 _BYTES_PER_CORE = 64 << 20
 
 
@@ -67,6 +70,11 @@ def will_be_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def only_looks_small(df: DataFrame) -> bool:
+    """Whether Spark would broadcast `df` for its share of a compressed table that may not fit in memory."""
+    return not df.isStreaming and input_bytes(df) > BROADCAST_INPUT_BYTES and will_be_broadcast(df)
+
+
 def input_bytes(df: DataFrame) -> int:
     """The stored size of the largest table that `df` reads."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()

@@ -171,7 +171,9 @@ def near_miss_norm_keys(assignments: DataFrame, norms: DataFrame) -> DataFrame:
 
     of_items = extend(keep_matching(rates, wanted, ["boq_item"]), billed=fold_case("resource_id"))
     offered = latest(of_items.select(*NORM_KEY, "billed", "norm_row_id"), ["boq_item", "billed"], ["norm_row_id"])
-    pairs = join_on(_with_spellings(wanted, "typed"), _with_spellings(offered, "billed"), ["boq_item", "spelling"])
+    # Spark's size estimate overlooks that each key becomes many spellings, and would have them broadcast.
+    spelled = _with_spellings(offered, "billed").hint("merge")
+    pairs = join_on(_with_spellings(wanted, "typed"), spelled, ["spelling", "boq_item"])
     candidates = pairs.selectExpr(
         *key,
         "assignment_rows",

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from normwright.plans import changes, demand, snapshots, workflows
+from normwright.operators import skew
+from normwright.plans import changes, demand, quality, snapshots, workflows
 from normwright.queries.data_folder import tables
-from tests.support import assert_matches_sql
+from normwright.sources.scratch import materialize
+from tests.support import assert_matches_sql, frame, tuples
 
 
 @pytest.fixture
@@ -20,6 +22,30 @@ def plan_of(configure, capsys):
     return explain
 
 
+@pytest.fixture
+def mistyped(spark):
+    """Made-up assignments and norms: one row has a mistyped resource, and one has no item."""
+    keys = "row_id bigint, task_id string, rsrc_id string, rsrc_type string, user_field_130 string"
+    rows = [(1, "A", "M1", "Material", "7"), (2, "A", "CRAN", "Nonlabor", "7.0"), (3, "A", "CRANE", "Nonlabor", None)]
+    quantities = "target_qty string, act_qty string, remain_qty string"
+    return (
+        frame(spark, f"{keys}, {quantities}", [(*row, "10", "0", "10") for row in rows]),
+        frame(spark, "row_id bigint, boq_item string, resource_id string, norm string", [(1, "7", "CRANE", "2")]),
+    )
+
+
+@pytest.fixture
+def checks_as_if_compressed(monkeypatch):
+    """Treat every table as one that only looks small, and print the plans of what the quality checks store."""
+
+    def explained(df):
+        df.explain("formatted")
+        return materialize(df)
+
+    monkeypatch.setattr(skew, "BROADCAST_INPUT_BYTES", 0, raising=False)
+    monkeypatch.setattr(quality, "materialize", explained)
+
+
 def operators(plan: str) -> list[str]:
     """The plan's operators, each after its inputs."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -74,3 +100,10 @@ def test_an_analysis_reads_only_the_columns_that_it_needs(spark, awkward, plan_o
         {"task_id", "user_field_130", "rsrc_type", "remain_qty"},
         {"row_id", "boq_item", "resource_id", "norm"},
     ]
+
+
+def test_near_misses_broadcast_neither_norm_keys_nor_spellings(mistyped, checks_as_if_compressed, capsys):
+    misses = quality.near_miss_norm_keys(*mistyped)
+    misses.explain("formatted")
+    assert "BroadcastExchange" not in operators(capsys.readouterr().out)
+    assert tuples(misses) == [("7.0", "CRAN", 1, "7", "CRANE", 1, 1)]
