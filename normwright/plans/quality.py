@@ -40,7 +40,7 @@ from normwright.operators.derivation import (
 from normwright.operators.frames import extend, rename_columns, summarize, union_widening
 from normwright.operators.generation import first_status, inherit_status
 from normwright.operators.joins import drop_matching, join_on, join_salted, keep_matching
-from normwright.operators.skew import hot_values
+from normwright.operators.skew import NONE_HOT, hot_values
 from normwright.operators.updates import latest
 from normwright.sources.scratch import materialize
 
@@ -201,12 +201,14 @@ def suggest_missing_items(assignments: DataFrame, norms: DataFrame) -> DataFrame
     itemless = filter_types(rows, DERIVED_TYPES).filter("coalesce(user_field_130, '') = ''")
     open_rows = materialize(itemless.select("row_id", "task_id", "rsrc_id"))
     asking = open_rows.dropna()
+    # Unlike their resources, the activities of these rows grow with the schedule, so they are never broadcast.
+    tasks = asking.hint("merge")
 
-    work = keep_matching(material_rows(rows).filter("boq_item != ''").select(*WORK_KEY).distinct(), asking, ["task_id"])
+    work = keep_matching(material_rows(rows).filter("boq_item != ''").select(*WORK_KEY).distinct(), tasks, ["task_id"])
     asked_for = keep_matching(prepare_norms(norms).select(*NORM_KEY), asking, [("resource_id", "rsrc_id")])
     hot = hot_values(material_rows(rows), ["boq_item"])
     needs = join_salted(work, asked_for.distinct(), ["boq_item"], hot=hot, spread_by=["task_id"])
-    offers = keep_matching(needs, asking, ["task_id", ("resource_id", "rsrc_id")])
+    offers = keep_matching(needs, tasks, ["task_id", ("resource_id", "rsrc_id")])
     candidates = summarize(offers, ["task_id", "resource_id"], candidates="sort_array(collect_list(boq_item))")
     return extend(
         join_salted(open_rows, candidates, ["task_id", TO_RESOURCE], "left"),
@@ -228,8 +230,9 @@ def repair_assignment_keys(assignments: DataFrame, norms: DataFrame) -> DataFram
     placed = suggest_missing_items(assignments, norms).selectExpr("row_id", "suggested_item AS found_item").dropna()
     misses = materialize(near_miss_norm_keys(assignments, norms))
     matched = join_salted(own, misses, [("old_item", "user_field_130"), ("old_rsrc_id", "rsrc_id")], "left")
+    repairable = matched.filter("suggested_resource IS NOT NULL OR coalesce(old_item, '') = ''")
     edits = extend(
-        join_on(matched, materialize(placed), ["row_id"], "left"),
+        join_salted(repairable, materialize(placed), ["row_id"], "left", hot=NONE_HOT),
         repair="nvl2(found_item, 'missing_item', 'near_miss')",
         user_field_130="coalesce(found_item, suggested_item)",
         rsrc_id="nvl2(found_item, old_rsrc_id, suggested_resource)",

@@ -107,3 +107,13 @@ def test_near_misses_broadcast_neither_norm_keys_nor_spellings(mistyped, checks_
     misses.explain("formatted")
     assert "BroadcastExchange" not in operators(capsys.readouterr().out)
     assert tuples(misses) == [("7.0", "CRAN", 1, "7", "CRANE", 1, 1)]
+
+
+def test_repairs_broadcast_no_table_that_grows_with_the_schedule(mistyped, checks_as_if_compressed, capsys):
+    repairs = quality.repair_assignment_keys(*mistyped)
+    repairs.explain("formatted")
+    assert "BroadcastExchange" not in operators(capsys.readouterr().out)
+    assert tuples(repairs, "row_id", "repair", "user_field_130", "rsrc_id", "calc_target_qty") == [
+        (2, "near_miss", "7", "CRANE", 20.0),
+        (3, "missing_item", "7", "CRANE", 20.0),
+    ]
