@@ -13,7 +13,8 @@ from normwright.operators.cleaning import prepare_assignments
 from normwright.operators.derivation import rederive
 from normwright.operators.diff import only_after, only_before
 from normwright.operators.frames import append_rows, extend, fill_zero, summarize, union_widening
-from normwright.operators.ordering import with_unused_row_ids
+from normwright.operators.joins import split_candidates
+from normwright.operators.ordering import highest_row_id, with_unused_row_ids
 from normwright.plans.changes import CHANGE_COLUMNS, merge_changes, surviving_rows
 from normwright.plans.generation import NEW_ROW_ORDER, unassigned_demand
 from normwright.plans.norms import REVISION_COLUMNS, TYPED_NORM_COLUMNS, rejected_norm_sources, revise_norms
@@ -76,8 +77,8 @@ def update_cycle(
     result = stages.table("assignments", lambda: _complete(merged, missing, rates, ever_used))
 
     before = prepare_assignments(original)
-    removed = stages.table("removed", lambda: only_before(before, result, SNAPSHOT_KEY))
-    added = stages.table("added", lambda: only_after(before, result, SNAPSHOT_KEY))
+    removed = stages.table("removed", lambda: _removed(before, result, edits))
+    added = stages.table("added", lambda: _added(before, result, ever_used))
     return stages.table("summary", lambda: _summary(result, removed, added))
 
 
@@ -86,6 +87,18 @@ def _complete(merged: DataFrame, missing: DataFrame, rates: DataFrame, ever_used
     return append_rows(recalculated, with_unused_row_ids(missing, ever_used, NEW_ROW_ORDER))
 
 
+def _removed(before: DataFrame, result: DataFrame, edits: DataFrame) -> DataFrame:
+    """A row without an edit keeps its activity and resource, so only the others need to be looked for in the result."""
+    edited, _ = split_candidates(before, edits, ["row_id"])
+    return only_before(edited, result, SNAPSHOT_KEY)
+
+
+def _added(before: DataFrame, result: DataFrame, ever_used: DataFrame) -> DataFrame:
+    """Only an edited or a generated row can bring a new pair of activity and resource."""
+    arrived = result.filter(f"change_id IS NOT NULL OR row_id > {highest_row_id(ever_used)}")
+    return only_after(before, arrived, SNAPSHOT_KEY)
+
+
 def _summary(result: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """Per resource, its rows and budget in the result, and the rows whose activity it left or joined."""
     entries = union_widening(

@@ -1,6 +1,6 @@
 """Equi-joins in which a missing key matches a missing key, as blank cells do in a spreadsheet lookup.
 
-None of them asks for a broadcast: Spark chooses one only when a side is below its size threshold.
+Only a bitmap of fixed size is broadcast on request. Spark broadcasts a side only when it is below its size threshold.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normwright.functions.sql import quoted
-from normwright.operators.frames import extend, summarize
+from normwright.operators.frames import extend, summarize, union_widening
 from normwright.operators.skew import (
     NONE_HOT,
     HotValues,
@@ -19,7 +19,7 @@ from normwright.operators.skew import (
     task_count,
     will_be_broadcast,
 )
-from normwright.sources.scratch import materialize_counted
+from normwright.sources.scratch import materialize, materialize_counted
 
 # A column that both sides call the same, or a (left, right) pair of names.
 JoinKey = str | tuple[str, str]
@@ -29,6 +29,10 @@ ROWS_PER_TILE = 100_000
 # With several salts per task, a hot key spreads evenly although salts collide.
 _SALTS_PER_TASK = 8
 
+# A bitmap of keys takes 16 MB at most. With 14 million keys in it, a tenth of all other keys seem to be there too.
+BITMAP_BITS = 1 << 27
+_BITS_PER_ROW = 4096
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[JoinKey], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join. The result has the left key columns only."""
@@ -94,6 +98,27 @@ def drop_matching(rows: DataFrame, other: DataFrame, keys: Sequence[JoinKey], ho
     return join_salted(rows, _distinct_keys(other, keys), keys, "anti", hot=hot)
 
 
+def split_candidates(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the `rows` whose key may occur in `other`, and those whose key certainly does not."""
+    shared_types = rows.select(*keys).union(other.select(*keys)).dtypes
+    bit = f"pmod(xxhash64({_single_key(keys, shared_types)}), {BITMAP_BITS})"
+    place = {"_bucket": f"{bit} DIV {_BITS_PER_ROW}", "_bit": f"{bit} % {_BITS_PER_ROW}"}
+    taken = extend(other, **place).select(*place).repartition("_bucket")
+    bitmap = summarize(taken, ["_bucket"], _bits=f"substring(bitmap_construct_agg(_bit), 1, {_BITS_PER_ROW // 8})")
+
+    probed = extend(rows, **place).join(F.broadcast(materialize(bitmap)), "_bucket", "left")
+    is_taken = F.expr("getbit(int(conv(hex(substring(_bits, int(_bit DIV 8) + 1, 1)), 16, 10)), int(_bit % 8)) <=> 1")
+    return probed.filter(is_taken).drop("_bits", *place), probed.filter(~is_taken).drop("_bits", *place)
+
+
+def join_sparse(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on an id that few left rows share with `right`; the others are not shuffled. Null matches nothing."""
+    if will_be_broadcast(right) and not only_looks_small(right):
+        return left.join(right, key, "left")
+    candidates, unmatched = split_candidates(left, right, [key])
+    return union_widening(candidates.join(right.hint("merge"), key, "left"), unmatched)
+
+
 def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key of either table, its `left_rows` and `right_rows`, in one shuffle of partial counts."""
     sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false AS _left"))

@@ -127,7 +127,12 @@ def with_row_id(
 
 def with_unused_row_ids(new: DataFrame, existing: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Number `new` rows so that they follow the highest `row_id` in `existing`."""
-    return with_row_id(new, order_by, first=(existing.selectExpr("max(row_id)").first()[0] or 0) + 1)
+    return with_row_id(new, order_by, first=highest_row_id(existing) + 1)
+
+
+def highest_row_id(df: DataFrame) -> int:
+    """The highest `row_id`, or 0 if there is none."""
+    return df.selectExpr("max(row_id)").first()[0] or 0
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], count: int, place: str) -> DataFrame:

@@ -14,7 +14,7 @@ from normwright.operators.checks import require_inputs
 from normwright.operators.cleaning import prepare_assignments, prepare_norms
 from normwright.operators.derivation import derived_quantities, hot_keys, with_basis
 from normwright.operators.frames import extend, summarize, union_widening
-from normwright.operators.joins import join_on, keep_matching
+from normwright.operators.joins import join_on, join_sparse, keep_matching
 from normwright.operators.updates import latest, update_by_key, update_where
 from normwright.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def merge_changes(assignments: DataFrame, changes: DataFrame) -> DataFrame:
 
     The action is `inserted`, `updated`, `deleted` or `kept`; deleted rows are still present, for counting. Columns
     that edits do not carry keep their value, or are null on inserted rows. The winning edits are written first, so
-    Spark knows their size, and the table is not shuffled at all when they are few.
+    Spark knows their size: the table is not shuffled at all when they are few, and otherwise only its edited rows.
     """
     require_inputs(
         assignments=(assignments, ["row_id", *ASSIGNMENT_COLUMNS]), assignment_changes=(changes, CHANGE_COLUMNS)
@@ -57,7 +57,7 @@ def merge_changes(assignments: DataFrame, changes: DataFrame) -> DataFrame:
     columns, winners = [*EDITED_COLUMNS, "change_id"], materialize(latest_changes(changes))
     stored = union_widening(prepare_assignments(assignments), winners.select(columns).limit(0))
     edits = winners.selectExpr("row_id", f"struct(deleted, {', '.join(columns)}) AS _edit")
-    joined = stored.join(edits, "row_id", "left")
+    joined = join_sparse(stored, edits, "row_id")
     edited = update_where(joined, F.expr("_edit IS NOT NULL"), {name: F.expr(f"_edit.{name}") for name in columns})
     action = "CASE WHEN _edit IS NULL THEN 'kept' WHEN _edit.deleted THEN 'deleted' ELSE 'updated' END"
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -135,6 +136,17 @@ def test_a_stopped_cycle_keeps_its_finished_stages(spark, awkward, tmp_path, mon
     assert len(ids) == len(set(ids))
 
 
+def test_a_cycle_compares_only_the_rows_that_can_differ(spark, awkward, as_if_huge, tmp_path, monkeypatch):
+    monkeypatch.setattr(cycle, "only_before", removal := Mock(wraps=cycle.only_before))
+    monkeypatch.setattr(cycle, "only_after", addition := Mock(wraps=cycle.only_after))
+    inputs = paths(awkward, "assignments", "assignment_changes", "boq_norms", "norm_revisions")
+    assert_matches_sql(cycle.update_cycle(spark, *inputs, tmp_path), "update_cycle", awkward)
+
+    stored, edited = (set(tuples(read_table(spark, path), "row_id")) for path in inputs[:2])
+    compared = tuples(removal.call_args.args[0], "row_id") + tuples(addition.call_args.args[1], "row_id")
+    assert len((stored - edited).intersection(compared)) < len(stored) / 100
+
+
 def test_a_merge_keeps_a_column_called_action(spark, store):
     table = store("own", f"{ASSIGNMENT_SCHEMA}, action string", [(*row, "deleted") for row in ASSIGNMENTS])
     merged = upkeep.merge_assignment_changes(spark, table, store("none", CHANGE_FEED, []))

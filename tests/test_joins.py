@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from normwright.operators import joins
 from normwright.operators.joins import join_many_to_many, join_on, join_salted
 from normwright.operators.skew import hot_values
 from tests.support import frame, in_order, tuples
@@ -73,3 +74,11 @@ def test_a_small_input_with_a_million_pairs_is_spread(spark):
     pairs = join_many_to_many(left, right, ["key"])
     assert pairs.count() == 1500 * 1500
     assert largest_share(pairs) < 0.3
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 27])
+def test_a_sparse_join_loses_no_row_however_full_its_bitmap(spark, as_if_huge, monkeypatch, bits):
+    monkeypatch.setattr(joins, "BITMAP_BITS", bits)
+    left = frame(spark, "key int, a int", keyed_rows(4, 400, [None, *range(-100, 100)]))
+    right = frame(spark, "key bigint, b int", keyed_rows(5, 40, [None, *range(-150, 150, 10)]))
+    assert tuples(joins.join_sparse(left, right, "key")) == tuples(left.join(right, "key", "left"))
