@@ -220,14 +220,14 @@ def _fetch(folder: TaskFolder, tail: int | None, batches: Iterator[pa.RecordBatc
     for batch in batches:
         listing, contents, size = batch.select(["path", "modified_at"]), [], 0
         for end, (path, wanted) in enumerate(zip(batch["path"].to_pylist(), batch["wanted"].to_pylist()), 1):
-            contents.append(_content(folder, path, tail) if wanted else None)
+            contents.append(file_content(folder, path, tail) if wanted else None)
             size += len(contents[-1] or b"")
             if size > _BYTES_PER_BATCH or end == len(batch):
                 yield listing[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0
 
 
-def _content(folder: TaskFolder, path: str, tail: int | None) -> bytes | None:
+def file_content(folder: TaskFolder, path: str, tail: int | None = None) -> bytes | None:
     """A file that is gone or locked is its site's problem. Other errors may pass, so they fail the attempt."""
     try:
         return folder.read(path, tail)

@@ -27,7 +27,7 @@ from normwright.operators.frames import extend, project_columns, summarize, unio
 from normwright.operators.joins import join_on
 from normwright.operators.ordering import running_sum, scan_sliced, with_row_id
 from normwright.operators.skew import task_count
-from normwright.sources.files import TaskFolder, as_files, change_files, read_files, split_path
+from normwright.sources.files import TaskFolder, as_files, change_files, file_content, list_files, split_path
 from normwright.sources.scratch import materialize, materialize_counted, materialize_measured
 from normwright.sources.storage import PathLike
 from normwright.sources.tables import replacing
@@ -73,16 +73,19 @@ class Sheets:
         return Sheets(materialize(self.records), self.headers)
 
 
-def decode_workbooks(files: DataFrame, headers: Sequence[str] = (), *, keep_cells: bool = False) -> Sheets:
+def decode_workbooks(
+    files: DataFrame, headers: Sequence[str] = (), *, keep_cells: bool = False, root: TaskFolder | None = None
+) -> Sheets:
     """Decode files where `as_files` has put them. Other columns, `folder` and `name` are copied to every record.
 
     The text under `headers` is picked out of each data row; without any, files are only inspected. `keep_cells`
-    also keeps whole rows, for jobs that write them out again. Unreadable files never fail the job.
+    also keeps whole rows, for jobs that write them out again. Unreadable files never fail the job. Files that
+    were listed below `root` need no `content`: the task that decodes them reads them, one at a time.
     """
     wanted = list(dict.fromkeys(headers))
     named, added = split_path(files), from_arrow_schema(_record_fields(wanted))
     schema = StructType([*(field for field in named.schema if field.name != "content"), *added])
-    return Sheets(named.mapInArrow(partial(_decode, wanted, keep_cells), schema), wanted)
+    return Sheets(named.mapInArrow(partial(_decode, wanted, keep_cells, root=root), schema), wanted)
 
 
 def missing_headers(required: Sequence[str]) -> str:
@@ -225,8 +228,9 @@ def read_back(
     """
     fields = StructType.fromDDL(schema)
     columns = {column: (headers or {}).get(column, column) for column in fields.names}
-    files = read_files(spark, root, is_part_of(name)).filter("content IS NOT NULL").select("path", "content")
-    rows = parse_cells(decode_workbooks(files, list(columns.values())).rows(columns), fields)
+    folder, listed = list_files(spark, root)
+    files = split_path(listed).filter(is_part_of(name)).select("path")
+    rows = parse_cells(decode_workbooks(files, list(columns.values()), root=folder).rows(columns), fields)
     part = f"coalesce(try_cast(regexp_extract(name, {literal(_PART_SUFFIX)}) AS int), 1) AS part"
     return rows.selectExpr("folder", part, "sheet_row", *map(quoted, fields.names))
 
@@ -273,14 +277,19 @@ def _record_fields(wanted: Sequence[str]) -> pa.Schema:
     return pa.schema([*_FILE_FIELDS, *_ROW_FIELDS, *((name, pa.string()) for name in _text_columns(wanted))])
 
 
-def _decode(wanted: Sequence[str], keep_cells: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(
+    wanted: Sequence[str], keep_cells: bool, batches: Iterator[pa.RecordBatch], root: TaskFolder | None = None
+) -> Iterator[pa.RecordBatch]:
     fields = _record_fields(wanted)
     for batch in batches:
-        carried = batch.drop_columns(["content"])
+        if root is None:
+            carried, contents = batch.drop_columns(["content"]), (content.as_py() for content in batch["content"])
+        else:
+            carried, contents = batch, (file_content(root, path) for path in batch["path"].to_pylist())
         records = (
             (index, record)
-            for index, content in enumerate(batch["content"])
-            for record in _file_records(content.as_py(), wanted, keep_cells)
+            for index, content in enumerate(contents)
+            for record in _file_records(content, wanted, keep_cells)
         )
         for file_of, columns in _as_columns(records, fields):
             yield pa.record_batch([*carried.take(file_of).columns, *columns], pa.schema([*carried.schema, *fields]))

@@ -10,7 +10,7 @@ from normwright.sources import files
 from normwright.sources.files import TaskFolder
 from normwright.sources.storage import Location
 from normwright.sources.tables import run_label
-from normwright.sources.workbooks import read_workbooks, write_workbooks
+from normwright.sources.workbooks import read_back, read_workbooks, write_workbooks
 from tests.sheets import grid, workbook
 from tests.support import frame, tuples
 
@@ -106,3 +106,13 @@ def test_many_tasks_list_one_folder_and_skip_only_what_is_the_librarys_own(spark
     assert tuples(found, "path") == sorted(zip(listed))
     # Each listing task leaves one file.
     assert len(found.inputFiles()) >= 8
+
+
+def test_reading_back_takes_one_python_step_and_passes_no_file_contents_along(spark, tmp_path, capsys):
+    rows = [(1, "north"), (2, "south")]
+    write_workbooks(frame(spark, "row_id int, site string", rows), tmp_path / "out", ["site"])
+    read = read_back(spark, tmp_path / "out", "table", "row_id int, site string")
+    read.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "content#" not in plan
+    assert tuples(read, "row_id", "site") == rows
