@@ -43,6 +43,8 @@ IS_UNSAFE_PATH = f"""(path RLIKE {literal(_OWN_FOLDER.pattern)} OR contains(path
 _LISTING = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "size": pa.int64()})
 _BYTES_PER_BATCH = 16 << 20
 _BYTES_PER_TASK = 32 << 20
+# Files from a table reach Python thousands at a time, so a worker holds about all of its task's share at once.
+_TABLE_BYTES_PER_TASK = 2 << 20
 
 
 class TaskFolder:
@@ -160,7 +162,7 @@ def as_files(spark: SparkSession, source: PathLike | DataFrame, wanted: str = "t
     needed = extend(split_path(source), content=f"if({wanted}, content, NULL)").select(source.columns)
     # Spark's estimate is near 2 ** 63 where it knows nothing.
     size = known if (known := input_bytes(source)) < 1 << 60 else 0
-    return needed.repartition(tasks_for(spark, size, _BYTES_PER_TASK), "path")
+    return needed.repartition(tasks_for(spark, size, _TABLE_BYTES_PER_TASK), "path")
 
 
 def write_files(files: DataFrame, root: PathLike) -> int:

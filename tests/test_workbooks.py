@@ -2,8 +2,11 @@
 
 from datetime import date, datetime
 from math import inf
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from normwright.errors import InvalidRowsError
 from normwright.sources import files
@@ -12,7 +15,7 @@ from normwright.sources.storage import Location
 from normwright.sources.tables import run_label
 from normwright.sources.workbooks import read_back, read_workbooks, write_workbooks
 from tests.sheets import grid, workbook
-from tests.support import frame, tuples
+from tests.support import arrow_table, frame, tuples
 
 
 def files_below(folder) -> list[str]:
@@ -116,3 +119,12 @@ def test_reading_back_takes_one_python_step_and_passes_no_file_contents_along(sp
     plan = capsys.readouterr().out
     assert plan.count("MapInArrow") == 1 and "content#" not in plan
     assert tuples(read, "row_id", "site") == rows
+
+
+def test_a_task_gets_only_a_few_megabytes_of_a_table_of_files(spark, tmp_path):
+    # The contents are random bytes, made up for the test.
+    delivered = [(f"site {number}/boq.xlsx", Random(number).randbytes(16 << 10)) for number in range(3000)]
+    pq.write_table(arrow_table("path string, content binary", delivered), tmp_path / "files.parquet")
+    spread = files.as_files(spark, spark.read.parquet(str(tmp_path / "files.parquet")))
+    shares = [size for _, size in tuples(spread.groupBy(F.spark_partition_id()).agg(F.sum(F.length("content"))))]
+    assert sum(shares) == 3000 * (16 << 10) and max(shares) < 4 << 20
