@@ -4,6 +4,7 @@ None of them shuffles or looks at other rows or columns, so repeated rows give r
 """
 
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -14,7 +15,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from normwright.llm.corpus import per_text, whole_text
+from normwright.llm.corpus import per_text, release_freed_memory, whole_text
 from normwright.llm.prefix_table import PrefixTable, Vocabulary
 from normwright.llm.words import portions, structs
 
@@ -38,6 +39,7 @@ _RANK_BEFORE, _RANK_AFTER = _RANKS + b"\0" * 128, _RANKS + b"\2" * 128
 
 _PORTION_BYTES = 4 << 20
 _PORTION_TOKENS = 1 << 19
+_STRINGS_AT_ONCE = 4096
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -96,25 +98,24 @@ def encode_texts(vocabulary: Vocabulary, table: PrefixTable, texts: Sequence[byt
 
     The words go through the table in sorted order, so that each only appends what it does not share with the last.
     """
-    data, offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
-    ends_piece = _sure_cuts(data)
-    ends_piece[offsets] = True
-    cuts = np.flatnonzero(ends_piece).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    words, firsts = _words(texts)
     order = pc.sort_indices(words.dictionary)
+    # Splitting many texts leaves several times their size behind, which the long loop below cannot reuse.
+    if len(order) > _STRINGS_AT_ONCE:
+        release_freed_memory()
 
-    ids, bounds = [], [0]
-    for word in words.dictionary.take(order).to_numpy(zero_copy_only=False):
+    ids, bounds = array("i"), array("i", [0])
+    for word in _strings(words.dictionary.take(order)):
         for piece in map(str.encode, [word] if word.isascii() and word.removeprefix(" ").isalpha() else _pieces(word)):
             if piece in vocabulary.ranks:
                 ids.append(vocabulary.ranks[piece])
             else:
                 table.rewrite(piece)
-                ids += table.ids()
+                ids.fromlist(table.ids())
         bounds.append(len(ids))
-    distinct = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-    encoded = distinct.take(pc.sort_indices(order).take(words.indices))
-    return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, offsets)), encoded.values)
+    distinct = pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
+    encoded = distinct.take(pc.sort_indices(order).cast(pa.int32()).take(words.indices))
+    return pa.ListArray.from_arrays(encoded.offsets.take(firsts), encoded.values)
 
 
 def splice_ids(
@@ -137,6 +138,21 @@ def _decode_lists(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(bounds, parts, mask=lists.is_null()), b"")
 
 
+def _words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The stretches between the sure cuts of all texts, and at which of them each text begins and the last ends."""
+    data, offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    ends_piece = _sure_cuts(data)
+    ends_piece[offsets] = True
+    cuts = np.flatnonzero(ends_piece).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words.dictionary_encode(), np.searchsorted(cuts, offsets.astype(np.int32))
+
+
+def _strings(values: pa.StringArray) -> Iterator[str]:
+    for first in range(0, len(values), _STRINGS_AT_ONCE):
+        yield from values.slice(first, _STRINGS_AT_ONCE).to_numpy(zero_copy_only=False)
+
+
 def _pieces(text: str) -> list[str]:
     if text.isascii() or not _NEWER_LETTERS.search(text):
         return PIECES.findall(text)

@@ -46,11 +46,18 @@ def per_text(
         for batch in batches:
             for portion in portions(pc.binary_length(batch).to_numpy(), portion_bytes):
                 yield function(batch[portion].to_pylist())
+        release_freed_memory()
 
     # Otherwise Spark would evaluate it a second time for each filter on its result.
     return F.arrow_udf(evaluate, returns).asNondeterministic()(whole_text(text).cast("binary"))
 
 
+def release_freed_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system, or a reused worker keeps it through all later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], *, wide: bool = False
 ) -> DataFrame:

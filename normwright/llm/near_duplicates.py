@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normwright.llm.components import connected_components
-from normwright.llm.corpus import look_up, per_text, row_key, whole_text
+from normwright.llm.corpus import look_up, per_text, release_freed_memory, row_key, whole_text
 from normwright.llm.probminhash import (
     band_keys,
     probability_jaccard,
@@ -191,6 +191,7 @@ def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> It
     for batch in batches:
         links = np.hstack([np.zeros((2, 0), np.int64), *(_link_tile(similarity, tile.values) for tile in batch[0])])
         yield pa.record_batch({"one": links[0], "other": links[1]})
+    release_freed_memory()
 
 
 def _link_tile(similarity: Similarity, tile: pa.StructArray) -> np.ndarray:

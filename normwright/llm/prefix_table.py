@@ -6,6 +6,7 @@ the prefix before it. A table of these grows byte by byte, and never changes for
 """
 
 import base64
+from array import array
 from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
@@ -16,18 +17,24 @@ _REMEMBERED_PAIRS = 1 << 18
 
 
 class Vocabulary:
-    """Tokens by rank, how each was merged, and an Aho-Corasick automaton that finds those ending at any byte."""
+    """Tokens by rank, how each was merged, and an Aho-Corasick automaton that finds those ending at any byte.
+
+    Every task holds a copy, so the numbers per token and per state lie in flat arrays, with -1 for none.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.ranks = dict(ranks)
         self.tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
         # The two tokens whose merge completes a token. Single bytes have none, nor have tokens that no merge reaches.
-        self.halves: dict[int, tuple[int, int]] = {}
+        self.heads, self.tails = self._per_token(), self._per_token()
+        self.lengths, reachable = self._per_token(), {}
         for token, rank in ranks.items():
-            self.tokens[rank] = token
+            self.tokens[rank], self.lengths[rank] = token, len(token)
             if len(parts := self._merged_to_two(token)) == 2:
-                self.halves[rank] = ranks[parts[0]], ranks[parts[1]]
-        self._build_automaton({token: rank for token, rank in ranks.items() if len(token) == 1 or rank in self.halves})
+                self.heads[rank], self.tails[rank] = ranks[parts[0]], ranks[parts[1]]
+            if len(parts) in (1, 2):
+                reachable[token] = rank
+        self._build_automaton(reachable)
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether encoding the bytes of two tokens gives these two tokens.
@@ -35,17 +42,21 @@ class Vocabulary:
         Their merges are undone, latest first. At no stage may the parts that touch have had an earlier merge of their
         own; among equal ranks the leftmost goes first.
         """
-        ranks, tokens, halves = self.ranks, self.tokens, self.halves
+        ranks, tokens, heads, tails = self.ranks, self.tokens, self.heads, self.tails
         limit = len(tokens)
         while ranks.get(tokens[left] + tokens[right], limit) >= limit:
-            if left in halves and (left > right or right not in halves):
-                limit, left = left, halves[left][1]
-            elif right in halves:
-                limit, right = right + 1, halves[right][0]
+            tail, head = tails[left], heads[right]
+            if tail >= 0 and (left > right or head < 0):
+                limit, left = left, tail
+            elif head >= 0:
+                limit, right = right + 1, head
             else:
                 return True
         return False
 
+    def _per_token(self) -> array:
+        return array("i", [-1]) * len(self.tokens)
+
     def _merged_to_two(self, token: bytes) -> list[bytes]:
         parts, never = [token[at : at + 1] for at in range(len(token))], len(self.tokens)
         while len(parts) > 2:
@@ -57,18 +68,20 @@ class Vocabulary:
         return parts
 
     def _build_automaton(self, reachable: Mapping[bytes, int]) -> None:
-        """A state is a prefix of a token; its `endings` are the (rank, length) of the tokens it ends in."""
+        """A state is a prefix of a token. It ends in its `longest` token, and each token in the next `shorter` one."""
         prefixes = {token[:end] for token in reachable for end in range(len(token) + 1)}
         states = {prefix: state for state, prefix in enumerate(sorted(prefixes, key=len))}
         self.steps = {states[prefix[:-1]] << 8 | prefix[-1]: state for prefix, state in states.items() if prefix}
-        self.fallbacks, self.endings = [0], [()]
+        self.fallbacks, self.longest, self.shorter = array("i", [0]), array("i", [-1]), self._per_token()
         for prefix in list(states)[1:]:
             suffix = prefix[1:]
             while suffix not in states:
                 suffix = suffix[1:]
-            own = ((reachable[prefix], len(prefix)),) if prefix in reachable else ()
+            inherited = self.longest[states[suffix]]
             self.fallbacks.append(states[suffix])
-            self.endings.append(own + self.endings[states[suffix]])
+            self.longest.append(reachable.get(prefix, inherited))
+            if prefix in reachable:
+                self.shorter[reachable[prefix]] = inherited
 
 
 class PrefixTable:
@@ -83,20 +96,21 @@ class PrefixTable:
     def append(self, more: bytes) -> None:
         """Add bytes at the end, with constant work for each."""
         vocabulary, last, states, apart = self._vocabulary, self._last, self._states, self._apart
-        steps, fallbacks, endings, state = vocabulary.steps, vocabulary.fallbacks, vocabulary.endings, states[-1]
+        steps, fallbacks, state = vocabulary.steps, vocabulary.fallbacks, states[-1]
+        longest, shorter, lengths = vocabulary.longest, vocabulary.shorter, vocabulary.lengths
         for byte in more:
             while (following := steps.get(state << 8 | byte)) is None:
                 state = fallbacks[state]
-            state = following
-            for token, length in endings[state]:
-                if (before := last[-length]) < 0:
-                    break
+            state, token = following, longest[following]
+            # One of the tokens that end here is valid, so the shortest needs no test.
+            while (instead := shorter[token]) >= 0 and (before := last[-lengths[token]]) >= 0:
                 if (valid := apart.get(pair := before << 24 | token)) is None:
                     if len(apart) == _REMEMBERED_PAIRS:
                         apart.clear()
                     valid = apart[pair] = vocabulary.stay_apart(before, token)
                 if valid:
                     break
+                token = instead
             last.append(token)
             states.append(state)
         self.data += more
@@ -130,7 +144,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >> 24:
         raise InputError(f"{path} needs a token for every byte, and ranks below 2 ** 24")
     vocabulary = Vocabulary(ranks)
-    halves = vocabulary.halves
-    if any(half in halves and half > rank for rank, pair in halves.items() for half in pair):
+    heads, tails = vocabulary.heads, vocabulary.tails
+    if any(half > rank and heads[half] >= 0 for rank, pair in enumerate(zip(heads, tails)) for half in pair):
         raise InputError(f"the ranks in {path} are not the order in which its tokens were merged")
     return vocabulary
